@@ -1,0 +1,94 @@
+"""A random forest regressor for a group of examples that fits in one task.
+
+It follows MLlib's recipe: quantile bins, Poisson bootstrap, a third of the features tried at each
+node, and the split that reduces variance most. All nodes of a level are split at once.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+
+MIN_GAIN = 1e-9
+
+
+def fit_and_predict(
+    examples: pd.DataFrame, features: Sequence[str], trees: int, depth: int, bins: int, seed: int
+) -> pd.DataFrame:
+    """Learn ``label`` from the rows with a ``weight`` and give the others a ``prediction``."""
+    known = examples["weight"].notna()
+    train = examples[known].sort_values([*features, "label", "weight"])
+    test = examples[~known]
+    weights, labels = train["weight"].to_numpy(), train["label"].to_numpy()
+    cuts = {name: _bin_cuts(train[name].to_numpy(float), weights, bins) for name in features}
+    train_bins, test_bins = (
+        np.column_stack([np.searchsorted(cuts[name], rows[name]) for name in features])
+        for rows in (train, test)
+    )
+    random = np.random.default_rng(seed)
+    total = np.zeros(len(test))
+    for _ in range(trees):
+        drawn = random.poisson(weights)
+        drawn = drawn if drawn.any() else weights
+        used = drawn > 0
+        tree = _grow(train_bins[used], labels[used], drawn[used], depth, bins, random)
+        total += _descend(test_bins, *tree)
+    return test.assign(prediction=np.clip(total / trees, labels.min(), labels.max()))
+
+
+def _bin_cuts(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
+    """Up to ``bins - 1`` thresholds, midway between distinct values, at even shares of weight."""
+    distinct, which = np.unique(values, return_inverse=True)
+    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    if len(midpoints) < bins:
+        return midpoints
+    shares = np.cumsum(np.bincount(which, weights)) / weights.sum()
+    after = np.searchsorted(shares, np.arange(1, bins) / bins)
+    return midpoints[np.unique(np.minimum(after, len(midpoints) - 1))]
+
+
+def _grow(binned, labels, weights, depth, bins, random) -> tuple[list, np.ndarray]:
+    """A tree as each level's split features and thresholds, and the values of its leaves.
+
+    Node i has the children 2i and 2i + 1. A node that stops splitting sends all rows left.
+    """
+    rows, n_features = np.arange(len(binned)), binned.shape[1]
+    n_tried = math.ceil(n_features / 3)
+    node = np.zeros(len(binned), int)
+    growing = np.ones(1, bool)
+    levels = []
+    for _ in range(depth):
+        shape = (len(growing), n_tried, bins)
+        tried = random.random((len(growing), n_features)).argsort(axis=1)[:, :n_tried]
+        bin_of_tried = binned[rows[:, None], tried[node]]
+        cells = ((node[:, None] * n_tried + np.arange(n_tried)) * bins + bin_of_tried).ravel()
+        count, total = (
+            np.bincount(cells, np.repeat(amount, n_tried), math.prod(shape)).reshape(shape).cumsum(2)
+            for amount in (weights, weights * labels)
+        )
+        gains = _variance_reduction(count, total).reshape(len(growing), -1)
+        best = gains.argmax(axis=1)
+        growing = growing & (gains.max(axis=1) > MIN_GAIN)
+        feature = tried[np.arange(len(tried)), best // bins]
+        threshold = np.where(growing, best % bins, bins)
+        levels.append((feature, threshold))
+        node = 2 * node + (binned[rows, feature[node]] > threshold[node])
+        growing = np.repeat(growing, 2)
+    leaf_weights = np.bincount(node, weights, len(growing))
+    return levels, np.bincount(node, weights * labels, len(growing)) / np.maximum(leaf_weights, 1)
+
+
+def _variance_reduction(count: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The fall in squared error for each threshold, from running sums along the bins."""
+    all_count, all_total = count[..., -1:], total[..., -1:]
+    scale = count * (all_count - count) * all_count
+    imbalance = total * all_count - all_total * count
+    return np.divide(imbalance**2, scale, out=np.zeros_like(scale), where=scale > 0)
+
+
+def _descend(binned: np.ndarray, levels: list, leaves: np.ndarray) -> np.ndarray:
+    rows, node = np.arange(len(binned)), np.zeros(len(binned), int)
+    for feature, threshold in levels:
+        node = 2 * node + (binned[rows, feature[node]] > threshold[node])
+    return leaves[node]
