@@ -60,7 +60,7 @@ def _text_blocks(path: str, content: bytes) -> Iterator[dict]:
     with _open_unpacked(path, content) as stream:
         reader = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
         first_line = 1
-        text = reader.read(BLOCK_CHARACTERS).removeprefix("﻿")
+        text = reader.read(BLOCK_CHARACTERS).removeprefix("\N{BYTE ORDER MARK}")
         while text:
             text = (text + reader.readline()).removesuffix("\n")
             yield {"file_path": path, "first_line": first_line, "text": text}
