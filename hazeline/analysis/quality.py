@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import has_fields, leading_fields, to_int
 from hazeline.operators.clean import mask_sentinels
-from hazeline.operators.fill import recent_mean
+from hazeline.operators.fill import recent_mean, with_recent_means
 from hazeline.operators.ranks import with_median
-from hazeline.operators.series import SLICE, Series, previous
+from hazeline.operators.series import SLICE, Series
 from hazeline.operators.skew import find_heavy_keys, salted_join
 from hazeline.schema import MEASURES
 from hazeline.sources.feeds import WEATHER, FeedLayout
@@ -84,10 +84,10 @@ def missing_value_profile(reports: DataFrame) -> DataFrame:
 def fill_backtest(reports: DataFrame, history_sizes: Sequence[int] = (1, 3, 6)) -> DataFrame:
     """The gap fill's error on the values that are known, per measure and history length."""
     trials = {f"{name}_{size}": (name, size) for name in MEASURES for size in history_sizes}
-    looked_back = _station_series(reports).with_previous(MEASURES, max(history_sizes))
+    looked_back = with_recent_means(_station_series(reports), MEASURES, history_sizes)
     errors = looked_back.select(
         *[
-            (recent_mean(name, size) - F.col(name)).cast("double").alias(error)
+            (F.col(recent_mean(name, size)) - F.col(name)).cast("double").alias(error)
             for error, (name, size) in trials.items()
         ]
     )
@@ -144,9 +144,8 @@ def station_outages(reports: DataFrame, factor: int = 3) -> DataFrame:
     series = Series.of(reports.select("stationid", "ts"), ["stationid"], ["ts"])
     gaps = (
         replace(series, rows=series.rows.distinct())
-        .with_previous(["ts"], 1)
-        .select("stationid", F.col(previous("ts", 1)).alias("last_ts"), F.col("ts").alias("next_ts"))
-        .withColumn("gap_seconds", F.col("next_ts") - F.col("last_ts"))
+        .with_previous("ts", "last_ts")
+        .selectExpr("stationid", "last_ts", "ts AS next_ts", "ts - last_ts AS gap_seconds")
         .where(F.col("gap_seconds").isNotNull())
     )
     most_frequent = F.min(F.struct(-F.col("count"), "gap_seconds"))["gap_seconds"]

@@ -1,5 +1,6 @@
 """Labelled examples, and the ways of holding some of them out."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,6 +16,9 @@ from hazeline.workspace import materialize
 DEFAULT_SEED = 42
 TRAIN_PERCENT = 70
 
+# The fewest examples that are worth a task of their own, and the most that one task gets.
+EXAMPLES_PER_TASK = (5_000, 2_000_000)
+
 
 def labelled_pairs(pairs: Pairs) -> DataFrame:
     """One example per pair, with its AQI as ``label``."""
@@ -41,6 +45,25 @@ def assemble_features(examples: DataFrame, features: Sequence[str] = FEATURES) -
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
+def training_set(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:
+    """``features``, ``label`` and ``weight`` laid out for MLlib; None without examples.
+
+    Training costs far more per row than a scan does, so the examples are dealt out by count and
+    not by bytes. They are sorted so that a partition that is lost and rebuilt meets the same
+    bootstrap draws as before.
+    """
+    count = examples.count()
+    if not count:
+        return None
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    fewest, most = EXAMPLES_PER_TASK
+    tasks = math.ceil(max(min(cores, count / fewest), count / most))
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
+    needed = examples.select(*features, "label", weight.alias("weight"))
+    dealt = needed.repartition(tasks).sortWithinPartitions(*needed.columns)
+    return assemble_features(dealt, features)
+
+
 def split_train_test(
     examples: DataFrame, keys: Sequence[str] = (), seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from hazeline.analysis.air import HORIZONS, daily_means, with_later_means
 from hazeline.analysis.network import station_rings
 from hazeline.functions.times import utc_date
 from hazeline.functions.weather import valid_value
-from hazeline.models.examples import assemble_features, first_test_day
+from hazeline.models.examples import assemble_features, first_test_day, training_set
 from hazeline.models.forest import Forest, ForestSettings, train_forest
 from hazeline.operators.clean import keep_latest
 from hazeline.schema import HAZY_AQI, RINGS
@@ -149,9 +149,8 @@ def classify_haze_days(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
     Days whose next day is unknown are left out, and all are if there was nothing to learn from.
     """
     test_from = first_test_day(days, _day_number())
-    known = _with_known_weather(days.where(F.col("aqi_1d").isNotNull()))
     examples = (
-        assemble_features(known, DAILY_FEATURES)
+        _with_known_weather(days.where(F.col("aqi_1d").isNotNull()))
         .withColumn("hazy_next", F.col("aqi_1d") > HAZY_AQI)
         .withColumn("label", F.col("hazy_next").cast("double"))
     )
@@ -163,13 +162,11 @@ def classify_haze_days(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
         test = test.where(chance.isNotNull())
     else:
         classifier = RandomForestClassifier(
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            seed=settings.seed,
+            numTrees=settings.trees, maxDepth=settings.depth, **settings.for_mllib()
         )
         chance = vector_to_array(F.col("probability"))[1]
-        test = classifier.fit(train).transform(test)
+        model = classifier.fit(training_set(train, DAILY_FEATURES))
+        test = model.transform(assemble_features(test, DAILY_FEATURES))
     return test.select("cityname", "obs_date", "hazy_next", chance.alias("chance"))
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.models.examples import DEFAULT_SEED, assemble_features, pair_count
+from hazeline.models.examples import DEFAULT_SEED, assemble_features, pair_count, training_set
 from hazeline.schema import FEATURES
 from hazeline.sources.folders import Folder
 
@@ -24,6 +24,17 @@ class ForestSettings:
     bins: int = 32
     seed: int = DEFAULT_SEED
 
+    def for_mllib(self) -> dict:
+        """The arguments that all of MLlib's tree learners share."""
+        return {
+            "maxBins": self.bins,
+            "seed": self.seed,
+            "weightCol": "weight",
+            # Remembering each example's node saves walking down from the root at every level.
+            "cacheNodeIds": True,
+            "checkpointInterval": 20,
+        }
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -62,21 +73,19 @@ def train_forest(
 ) -> Forest:
     """Learn ``label`` from continuous features, weighing examples by ``weight`` if they have one.
 
-    MLlib reads the examples several times, so they should come from a stored table.
+    The examples are read more than once, so they should come from a stored table.
     """
-    if examples.isEmpty():
+    prepared = training_set(examples, features)
+    if prepared is None:
         return Forest(None, features)
     regressor = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.depth,
-        maxBins=settings.bins,
         impurity="variance",
         featureSubsetStrategy="onethird",
-        seed=settings.seed,
+        **settings.for_mllib(),
     )
-    if "weight" in examples.columns:
-        regressor.setWeightCol("weight")
-    return Forest(regressor.fit(assemble_features(examples, features)), features)
+    return Forest(regressor.fit(prepared), features)
 
 
 def feature_importances(forest: Forest, examples: DataFrame) -> DataFrame:

@@ -106,6 +106,7 @@ def correlate_lags(
 
     The whole sweep is one join of per-instant sums. An offset without pairs gives no rows.
     """
+    target, *measures = (_require_column(pairs, name) for name in (target, *measures))
     sums = pairs.sums([target, *measures], by, offsets)
     return pearson(sums, [*by, "offset_hours"], [(target, name) for name in measures]).select(
         *by, "offset_hours", "x", "y", "cr", F.lit(COMPUTED).alias("flag"), "n"

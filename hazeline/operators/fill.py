@@ -7,37 +7,54 @@ enter a later mean.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.operators.clean import mask_sentinels
-from hazeline.operators.series import Series, previous
+from hazeline.operators.series import Series
 from hazeline.schema import MEASURES
 
 HISTORY = 3
 
 
-def recent_mean(column: str, history: int) -> Column:
-    """The mean of up to ``history`` values from ``Series.with_previous``, cut toward zero."""
-    values = [f"`{previous(column, steps)}`" for steps in range(1, history + 1)]
-    # A sum is null if it reaches past the first value, so the longest history there is wins.
-    means = [f"(0L + {' + '.join(values[:size])}) div {size}" for size in range(history, 0, -1)]
-    return F.expr(f"coalesce({', '.join(means)})")
+def recent_mean(column: str, history: int) -> str:
+    """The name under which ``with_recent_means`` gives a column's mean."""
+    return f"_{column}_mean_of_{history}"
+
+
+def with_recent_means(series: Series, columns: Sequence[str], histories: Sequence[int]) -> DataFrame:
+    """Give each row the mean of up to ``history`` valid values before it, cut toward zero.
+
+    Each mean is the difference of two running sums, so a long history costs no more than a short
+    one. It is null where no valid value came before.
+    """
+    if min(histories) < 1:
+        raise ValueError("a mean needs a history of at least one value")
+
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        before = window.rowsBetween(Window.unboundedPreceding, -1)
+        running, means = {}, {}
+        for name in columns:
+            total, count = f"_{name}_total", f"_{name}_count"
+            running |= {total: F.sum(name).over(before), count: F.count(name).over(before)}
+            for history in histories:
+                too_old = F.expr(f"lag(nvl2(`{name}`, `{total}`, NULL), {history}) IGNORE NULLS")
+                recent = F.col(total) - F.coalesce(too_old.over(window), F.lit(0))
+                size = F.expr(f"greatest(1, least(`{count}`, {history}))")
+                means[recent_mean(name, history)] = F.call_function("div", recent, size)
+        return rows.withColumns(running).withColumns(means).drop(*running)
+
+    return series.look_back(columns, max(histories), compute)
 
 
 def fill_gaps(
     series: Series, columns: Sequence[str], history: int = HISTORY, default: int = 0
 ) -> DataFrame:
     """Fill the nulls of each integer column separately. All columns share one shuffle and sort."""
-    if history < 1:
-        raise ValueError("the fill needs a history of at least one value")
     types = dict(series.rows.dtypes)
-    filled = {
-        name: F.coalesce(name, recent_mean(name, history), F.lit(default)).cast(types[name])
-        for name in columns
-    }
-    helpers = [previous(name, steps) for name in columns for steps in range(1, history + 1)]
-    return series.with_previous(columns, history).withColumns(filled).drop(*helpers)
+    means = {name: recent_mean(name, history) for name in columns}
+    filled = {name: F.coalesce(name, means[name], F.lit(default)).cast(types[name]) for name in means}
+    return with_recent_means(series, columns, [history]).withColumns(filled).drop(*means.values())
 
 
 def fill_weather(reports: DataFrame, order: Sequence[str] = ("ts", "obs_id")) -> DataFrame:

@@ -34,27 +34,26 @@ def side_sums(
     products: Iterable[ColumnPair] = (),
 ) -> DataFrame:
     """Sum up ``columns`` per group. In each row, either all of them are null or none is."""
-    types = dict(rows.dtypes)
-    count = f"count(`{columns[0]}`)" if columns else "count(*)"
-    sums = {"n": count, "weight": f"double({count})"}
+    sums = _count_sums(columns[0] if columns else None)
     for name in columns:
-        value = f"`{name}`"
-        if types[name] == "int":
-            square = f"(bigint({value}) * {value})"
-            high, low = f"shiftright({square}, {LOW_BITS})", f"{square} & {2**LOW_BITS - 1}"
-        else:
-            high, low = "0", f"double({value}) * {value}"
-        sums |= {
-            f"{name}__sum": f"sum(double({value}))",
-            f"{name}__high": f"sum(double({high}))",
-            f"{name}__low": f"sum(double({low}))",
-            f"{name}__min": f"min({value})",
-            f"{name}__max": f"max({value})",
-        }
+        sums |= {f"{name}__{part}": sql for part, sql in _column_sums(rows, name).items()}
     sums |= {_dot(x, y): f"sum(double(`{x}`) * `{y}`)" for x, y in products}
     return _aggregate(rows, groups, sums)
 
 
+def stacked_sums(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``side_sums`` for columns with nulls of their own: the sums of ``value`` per ``measure``."""
+
+    def record(name: str) -> str:
+        sums = _count_sums(name)
+        sums |= {f"value__{part}": sql for part, sql in _column_sums(rows, name).items()}
+        fields = ", ".join(f"{sql} AS {alias}" for alias, sql in sums.items())
+        return f"struct('{name}' AS measure, {fields})"
+
+    records = {"records": f"array({', '.join(map(record, columns))})"}
+    return _aggregate(rows, groups, records).select(*groups, F.inline("records"))
+
+
 def pair_sums(
     weather: DataFrame,
     aqi: DataFrame,
@@ -76,8 +75,10 @@ def pair_sums(
     for names, partners in ((left, "_n_aqi"), (right, "_n_weather")):
         for name in names:
             merge = _merge_function(name)
-            term = f"`{name}` * {partners}" if merge == "sum" else f"if({partners} > 0, `{name}`, NULL)"
-            sums[name] = f"{merge}({term})"
+            if merge == "sum":
+                sums[name] = f"sum(`{name}` * {partners})"
+            else:
+                sums[name] = f"{merge}(if({partners} > 0, `{name}`, NULL))"
     for x in _summed_columns(left):
         for y in _summed_columns(right):
             sums[_dot(x, y)] = f"sum(`{x}__sum` * `{y}__sum`)"
@@ -96,9 +97,7 @@ def slide_sums(sums: DataFrame, window: WindowSpec) -> DataFrame:
     return sums.withColumns({name: total.over(window) for name, total in _totals(sums).items()})
 
 
-def pearson(
-    sums: DataFrame, groups: Sequence[str], wanted: Sequence[ColumnPair]
-) -> DataFrame:
+def pearson(sums: DataFrame, groups: Sequence[str], wanted: Sequence[ColumnPair]) -> DataFrame:
     """One row ``x, y, n, cr`` per row of sums and wanted pair of columns.
 
     ``cr`` is null with fewer than two rows or a constant side.
@@ -150,6 +149,27 @@ def _scaled_covariance(high: str, low: str, sum_x: str, sum_y: str, whole: bool)
     return f"coalesce(double(try_subtract({products}, try_multiply({sum_x}, {sum_y}))), {rough})"
 
 
+def _count_sums(column: str | None) -> dict[str, str]:
+    count = f"count(`{column}`)" if column else "count(*)"
+    return {"n": count, "weight": f"double({count})"}
+
+
+def _column_sums(rows: DataFrame, column: str) -> dict[str, str]:
+    value = f"`{column}`"
+    if dict(rows.dtypes)[column] == "int":
+        square = f"(bigint({value}) * {value})"
+        high, low = f"shiftright({square}, {LOW_BITS})", f"{square} & {2**LOW_BITS - 1}"
+    else:
+        high, low = "0", f"double({value}) * {value}"
+    return {
+        "sum": f"sum(double({value}))",
+        "high": f"sum(double({high}))",
+        "low": f"sum(double({low}))",
+        "min": f"min({value})",
+        "max": f"max({value})",
+    }
+
+
 def _aggregate(rows: DataFrame, groups: Sequence[str], sums: dict[str, str]) -> DataFrame:
     return rows.groupBy(*groups).agg(*[F.expr(f"{sql} AS `{name}`") for name, sql in sums.items()])
 

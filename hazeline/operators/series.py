@@ -5,7 +5,7 @@ consecutive slices, the window runs per slice, and the few rows that a slice nee
 ones are copied into it. Results equal those of the plain window wherever the cuts fall.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -20,11 +20,6 @@ SLICE = "_slice"
 SAMPLES_PER_SLICE = 32
 
 
-def previous(column: str, steps: int) -> str:
-    """The name under which ``Series.with_previous`` gives the value ``steps`` valid ones back."""
-    return f"_{column}_back_{steps}"
-
-
 @dataclass(frozen=True)
 class Series:
     """Rows that form one ordered series per key, numbered by slice in the column ``SLICE``."""
@@ -58,19 +53,27 @@ class Series:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         return slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def with_previous(self, columns: Sequence[str], depth: int) -> DataFrame:
-        """Give each row the last ``depth`` non-null values of each column before it."""
-        window = self.within_slice
-        lags = {
-            previous(name, steps): F.expr(f"lag(`{name}`, {steps}) IGNORE NULLS").over(window)
-            for name in columns
-            for steps in range(1, depth + 1)
-        }
+    def look_back(
+        self,
+        columns: Sequence[str],
+        depth: int,
+        compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    ) -> DataFrame:
+        """Apply ``compute`` to the rows and a window in series order, as if nothing were sliced.
+
+        What it gives a row may depend on the last ``depth`` non-null values before that row in
+        each of the ``columns``, and on nothing older.
+        """
         if not self.heavy:
-            return self.rows.withColumns(lags).drop(SLICE)
+            return compute(self.rows, self.within_slice).drop(SLICE)
         lent = self._rows_lent_to_later_slices(columns, depth).withColumn("_lent", F.lit(True))
         padded = self.rows.withColumn("_lent", F.lit(False)).unionByName(lent)
-        return padded.withColumns(lags).where(~F.col("_lent")).drop(SLICE, "_lent")
+        return compute(padded, self.within_slice).where(~F.col("_lent")).drop(SLICE, "_lent")
+
+    def with_previous(self, column: str, name: str) -> DataFrame:
+        """Give each row, as ``name``, the last non-null value of ``column`` before it."""
+        last = F.expr(f"lag(`{column}`) IGNORE NULLS")
+        return self.look_back([column], 1, lambda rows, past: rows.withColumn(name, last.over(past)))
 
     def with_earlier_max(self, column: str, name: str) -> DataFrame:
         """Give each row, as ``name``, the greatest value of ``column`` before it."""

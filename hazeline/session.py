@@ -17,6 +17,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw reports compress about forty times, so even a small Parquet file is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # A series, or a slice of a heavy one, is held as rows rather than in a spillable sorter.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # Streams and repeated runs plan the same steps again and again; compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

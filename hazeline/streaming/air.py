@@ -34,10 +34,11 @@ class MovingAqi(StoringJob):
     def apply(self, change: Change, batch: DataFrame, batch_id: int) -> None:
         with scratch_folder(self.spark, "batch") as scratch:
             updated = write_table(batch, f"{scratch.path}/windows")
-            versions = change.stored_and(RESULT, updated, days_of(updated, "start_ts"))
-            # A window only ever gains readings, so its fullest version is its newest.
-            current = keep_latest(versions, ["cityname", "start_ts"], ["n"])
-            change.replace_days(RESULT, current, "start_ts")
+            if days := days_of(updated, "start_ts"):
+                versions = change.stored_and(RESULT, updated, days)
+                # A window only ever gains readings, so its fullest version is its newest.
+                current = keep_latest(versions, ["cityname", "start_ts"], ["n"])
+                change.replace_days(RESULT, current, "start_ts")
 
 
 class HazeAlerts(StoringJob):

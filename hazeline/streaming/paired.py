@@ -1,12 +1,12 @@
 """Jobs that pair the two live feeds by city and instant. Only rows that are on time take part."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.weather import is_valid
 from hazeline.operators.clean import mask_sentinels
-from hazeline.operators.moments import merge_sums, pair_sums, pearson, side_sums
-from hazeline.schema import MEASURES, REPORT_MEASURES
+from hazeline.operators.moments import merge_sums, pair_sums, pearson, side_sums, stacked_sums
+from hazeline.schema import MEASURES
 from hazeline.session import concurrently
 from hazeline.sources.store import Change
 from hazeline.streaming.arrivals import EVENT_TIME, MAX_DISORDER, on_time, watermarked
@@ -16,27 +16,33 @@ from hazeline.streaming.job import RESULT, AppendingJob, StoringJob
 class LiveJoin(AppendingJob):
     """Pair each report with the valid readings of its city and instant, whichever comes first."""
 
-    COLUMNS = "obs_id BIGINT, reading_id BIGINT, cityname STRING, ts BIGINT, aqi INT, " + ", ".join(
-        f"{name} INT" for name in REPORT_MEASURES
+    COLUMNS = (
+        "obs_id BIGINT, reading_id BIGINT, cityname STRING, ts BIGINT, aqi INT, "
+        "temp INT, dewpt INT, visby INT, windspd INT, cloudhigh INT, winddir INT"
     )
 
     def transform(self, reports: DataFrame, readings: DataFrame) -> DataFrame:
         instant = ["cityname", EVENT_TIME]
-        weather = watermarked(mask_sentinels(reports, MEASURES)).select(*instant, "obs_id", *MEASURES)
-        aqi = watermarked(readings.where(is_valid("aqi"))).select(*instant, "reading_id", "ts", "aqi")
-        return weather.join(aqi, instant).drop(EVENT_TIME)
+        weather = watermarked(mask_sentinels(reports, MEASURES))
+        aqi = watermarked(readings.where(is_valid("aqi")))
+        return (
+            weather.select(*instant, "obs_id", *MEASURES)
+            .join(aqi.select(*instant, "reading_id", "ts", "aqi"), instant)
+            .drop(EVENT_TIME)
+        )
 
 
 class RunningCorrelation(StoringJob):
     """Each city's correlation of every measure with AQI, over all pairs since the feeds began.
 
-    A pair whose measure is missing is skipped for that measure only. No pairs are formed: the
-    state is each feed's sums per instant. Once both feeds have moved so far past an instant that
-    nothing more can arrive for it, its sums are folded into the city's and it is dropped.
+    A pair whose measure is missing is skipped for that measure only. An instant is open until
+    both feeds have moved so far past it that nothing more can arrive for it. The state is the rows
+    of the open instants and, per city, the sums of all others; no pairs are formed.
     """
 
     COLUMNS = "cityname STRING, measure STRING, n BIGINT, cr DOUBLE"
-    WEATHER_STATE, AQI_STATE, SETTLED = "open_weather", "open_aqi", "settled_sums"
+    OPEN_ROWS = "open_rows"
+    SUMS = "sums"
     GROUPS = ("cityname", "measure")
 
     def transform(self, reports: DataFrame, readings: DataFrame) -> DataFrame:
@@ -45,31 +51,24 @@ class RunningCorrelation(StoringJob):
         return weather.unionByName(aqi, allowMissingColumns=True)
 
     def apply(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        instant = ["cityname", "ts"]
-        values = batch.where("aqi IS NULL").unpivot(instant, list(MEASURES), "measure", "value")
-        settled_before = change.progress.get("settled_before")
-        is_open = F.lit(True) if settled_before is None else F.col("ts") >= settled_before
-        settling = None if settled_before is None else self._city_sums(change, ~is_open)
-
-        def add(state: str, rows: DataFrame, groups: list[str], column: str) -> int | None:
-            sums = change.stored_and(state, side_sums(rows, groups, [column]))
-            change.replace(state, merge_sums(sums.where(is_open), groups))
-            return change.read(state).agg(F.max("ts")).first()[0]
-
-        *newest, _ = concurrently(
+        rows = change.stored_and(self.OPEN_ROWS, batch)
+        newest = [ts for _, ts in rows.groupBy(F.isnull("aqi")).agg(F.max("ts")).collect()]
+        is_open = F.col("ts") >= min(newest) - MAX_DISORDER if len(newest) == 2 else F.lit(True)
+        sums = self._sums(change, rows, is_open)
+        concurrently(
             self.spark,
-            lambda: add(self.WEATHER_STATE, values, [*instant, "measure"], "value"),
-            lambda: add(self.AQI_STATE, batch.where("aqi IS NOT NULL"), instant, "aqi"),
-            lambda: settling and change.replace(self.SETTLED, settling),
+            lambda: change.replace(self.SUMS, sums),
+            lambda: change.replace(self.OPEN_ROWS, rows.where(is_open).hint("rebalance")),
         )
-        if None not in newest:
-            change.progress["settled_before"] = min(newest) - MAX_DISORDER
-        correlations = pearson(self._city_sums(change, F.lit(True)), self.GROUPS, [("aqi", "value")])
-        change.replace(RESULT, correlations)
+        totals = merge_sums(change.read(self.SUMS), self.GROUPS)
+        change.replace(RESULT, pearson(totals, self.GROUPS, [("aqi", "value")]).drop("x", "y"))
 
-    def _city_sums(self, change: Change, instants) -> DataFrame:
-        """The settled sums together with those of the chosen open instants."""
-        weather = change.read(self.WEATHER_STATE).where(instants)
-        aqi = change.read(self.AQI_STATE).where(instants)
-        sums = pair_sums(weather, aqi, ["cityname"], self.GROUPS)
-        return merge_sums(change.stored_and(self.SETTLED, sums), self.GROUPS)
+    def _sums(self, change: Change, rows: DataFrame, is_open: Column) -> DataFrame:
+        """The sums of each city's open instants, and apart from them those of its closed ones."""
+        instant, groups = ["cityname", "ts"], [*self.GROUPS, "is_open"]
+        weather = stacked_sums(rows.where("aqi IS NULL"), instant, MEASURES)
+        aqi = side_sums(rows.where("aqi IS NOT NULL"), instant, ["aqi"])
+        sums = pair_sums(weather.withColumn("is_open", is_open), aqi, ["cityname"], groups)
+        if not change.has(self.SUMS):
+            return sums
+        return merge_sums(sums.unionByName(change.read(self.SUMS).where("NOT is_open")), groups)
