@@ -3,7 +3,7 @@
 AQI readings are summed per instant before they meet the reports, so no pairs are formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import first_remark, leading_fields, to_int
@@ -44,7 +44,7 @@ def aqi_by_wind_sector(reports: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_reports"))
     )
     return (
-        winds.join(_instant_totals(readings.where(is_valid("aqi"))), ["cityname", "ts"])
+        winds.join(_valid_totals(readings), ["cityname", "ts"])
         .groupBy("cityname", "sector")
         .agg(
             F.expr("sum(n_reports * n_readings) AS n"),
@@ -59,7 +59,7 @@ def aqi_by_remark(reports: DataFrame, readings: DataFrame) -> DataFrame:
     remark = F.coalesce(first_remark(F.col("remarks")), F.lit(""))
     noted = reports.groupBy("cityname", "ts", remark.alias("remark")).agg(F.count("*").alias("n"))
     return (
-        noted.join(_instant_totals(readings.where(is_valid("aqi"))), ["cityname", "ts"], "left")
+        noted.join(_valid_totals(readings), ["cityname", "ts"], "left")
         .groupBy("remark")
         .agg(
             F.expr("sum(n) AS n_reports"),
@@ -88,7 +88,7 @@ def response_curves(pairs: Pairs, bins: int = 32) -> DataFrame:
     value can be several cuts in a row; the bins after the first of them are empty.
     """
     histogram = (
-        pairs.weather.join(_instant_totals(pairs.aqi, pairs.instant), pairs.instant)
+        pairs.reports_with(*_reading_totals())
         .unpivot(["n_readings", "aqi_total"], list(MEASURES), "measure", "value")
         .groupBy("measure", "value")
         .agg(F.sum("n_readings").alias("n"), F.sum("aqi_total").alias("aqi_total"))
@@ -138,9 +138,13 @@ def screen_raw_fields(lines: DataFrame, readings: DataFrame) -> DataFrame:
     return pearson(sums, ["field_no"], [("aqi", "value")]).select("field_no", "n", "cr")
 
 
-def _instant_totals(readings: DataFrame, instant=("cityname", "ts")) -> DataFrame:
-    return readings.groupBy(*instant).agg(
+def _valid_totals(readings: DataFrame) -> DataFrame:
+    return readings.where(is_valid("aqi")).groupBy("cityname", "ts").agg(*_reading_totals())
+
+
+def _reading_totals() -> list[Column]:
+    return [
         F.count("*").alias("n_readings"),
         F.sum(F.col("aqi").cast("double")).alias("aqi_total"),
         F.count_if(F.col("aqi") > HAZY_AQI).alias("n_hazy"),
-    )
+    ]

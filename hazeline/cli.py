@@ -6,11 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.jobs import downloads, load, study, training
+from hazeline.jobs import downloads, incremental, load, study, training
 from hazeline.models.examples import DEFAULT_SEED
 from hazeline.operators.views import AQI_VIEW, DEFAULT_ROW_CAP, WEATHER_VIEW, Views
 from hazeline.plans.catalog import named_queries
 from hazeline.session import build_session
+from hazeline.sources.store import Store
 from hazeline.streaming.replay import watch_text
 from hazeline.streaming.weather import WeatherIngest
 
@@ -47,6 +48,10 @@ def build_parser() -> ArgumentParser:
     files.add_argument("sources", nargs="+", help="folders to read")
     files.add_argument("target", help="new folder for the Parquet result")
 
+    landed = ArgumentParser(add_help=False)
+    landed.add_argument("landing", help="folder in which raw weather files appear")
+    landed.add_argument("folder", help="the job's own folder, the same for every run")
+
     zoned = ArgumentParser(add_help=False)
     zoned.add_argument("--zone", default="UTC", help="time zone of the feed's clock")
 
@@ -73,9 +78,8 @@ def build_parser() -> ArgumentParser:
     command("unpack", _unpack, files)
     command("folder-reports", _folder_reports, files)
 
-    ingest = command("ingest", _ingest)
-    ingest.add_argument("landing", help="folder in which raw weather files appear")
-    ingest.add_argument("folder", help="the job's own folder, the same for every run")
+    command("refresh", _refresh, landed, zoned)
+    ingest = command("ingest", _ingest, landed)
     ingest.add_argument("--once", action="store_true", help="stop when no files are waiting")
 
     query = command("query", _query, answered)
@@ -127,6 +131,11 @@ def _folder_reports(spark: SparkSession, options: Namespace) -> None:
     downloads.city_folder_reports(spark, options.sources, options.target)
 
 
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Add newly landed weather files to a filled table, correcting the fills that they change."""
+    incremental.load_landed_files(Store(spark, options.folder), options.landing, options.zone)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder for raw weather files and append their reports to a table."""
     job, lines = WeatherIngest(spark, options.folder), watch_text(spark, options.landing)

@@ -7,7 +7,7 @@ valid values, is kept as a bookmark; a run therefore reads recent days and not t
 """
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from hazeline.schema import MEASURES
 from hazeline.sources.feeds import WEATHER, read_weather
 from hazeline.sources.store import Change, Store, epoch_day
 from hazeline.sources.tables import MEASURE_COLUMNS
+from hazeline.sources.text import Paths, list_files, read_lines
 from hazeline.workspace import scratch_folder, write_table
 
 TABLE = "origin"
@@ -44,6 +45,16 @@ def load_new_deliveries(
             _refill_from(change, reports, first_day)
 
 
+def load_landed_files(store: Store, landing: Paths, zone: str = "UTC") -> None:
+    """Load the files that landed on days not yet loaded. Today's wait until the day is over.
+
+    A file's day is that of its modification time. Files of other days are skipped unopened.
+    """
+    today = datetime.now(timezone.utc).date()
+    days = [day for day in delivery_days(list_files(store.spark, landing)) if day < today]
+    load_new_deliveries(store, read_lines(store.spark, landing), days, zone)
+
+
 def loaded_weather(store: Store) -> DataFrame:
     """The filled table as it is now."""
     return store.read(TABLE, COLUMNS)

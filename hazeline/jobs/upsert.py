@@ -36,7 +36,7 @@ def delivery_days(rows: DataFrame) -> list[date]:
 
 
 def take_new_deliveries(change: Change, rows: DataFrame, days: Iterable[date]) -> DataFrame | None:
-    """Record ``days`` as loaded, and return the rows of those that weren't yet; None if all were."""
+    """Record ``days`` as loaded, and return the rows of the new ones; None if none is new."""
     loaded = set(change.progress.get("deliveries", []))
     new = sorted({day for day in days if day.isoformat() not in loaded})
     if not new:
@@ -109,7 +109,7 @@ def merge_station_lists(store: Store, lines: DataFrame) -> DataFrame:
     def newest(name: str) -> Column:
         return F.when(F.col("listed"), F.col(f"new.{name}")).otherwise(F.col(f"old.{name}"))
 
-    outcome = F.expr("CASE WHEN listed AND known THEN 'updated' WHEN listed THEN 'added' ELSE 'kept' END")
+    outcome = F.when(F.isnull("listed"), "kept").when(F.col("known"), "updated").otherwise("added")
     with store.change() as change:
         known = change.read(REGISTER_TABLE).withColumn("known", F.lit(True))
         listed = read_station_lists(lines).withColumn("listed", F.lit(True))

@@ -32,12 +32,11 @@ def weighted_examples(pairs: Pairs) -> DataFrame:
     least-squares model learns from these what it would from the pairs, and their number doesn't
     grow with the readings per instant.
     """
-    labels = pairs.aqi.groupBy(*pairs.instant).agg(
+    return pairs.reports_with(
         F.count("*").cast("double").alias("weight"),
         F.avg("aqi").alias("label"),
         F.var_pop("aqi").alias("label_spread"),
     )
-    return pairs.weather.join(labels, pairs.instant)
 
 
 def assemble_features(examples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -45,14 +44,22 @@ def assemble_features(examples: DataFrame, features: Sequence[str] = FEATURES) -
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
 
 
-def training_set(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:
-    """``features``, ``label`` and ``weight`` laid out for MLlib; None without examples.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Rows of ``features``, ``label`` and ``weight``, and their least and greatest label."""
+
+    rows: DataFrame
+    label_range: Sequence[float]
+
+
+def training_set(examples: DataFrame, features: Sequence[str]) -> TrainingSet | None:
+    """Lay examples out for MLlib; None if there are none.
 
     Training costs far more per row than a scan does, so the examples are dealt out by count and
     not by bytes. They are sorted so that a partition that is lost and rebuilt meets the same
     bootstrap draws as before.
     """
-    count = examples.count()
+    count, *label_range = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if not count:
         return None
     cores = examples.sparkSession.sparkContext.defaultParallelism
@@ -61,7 +68,7 @@ def training_set(examples: DataFrame, features: Sequence[str]) -> DataFrame | No
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
     needed = examples.select(*features, "label", weight.alias("weight"))
     dealt = needed.repartition(tasks).sortWithinPartitions(*needed.columns)
-    return assemble_features(dealt, features)
+    return TrainingSet(assemble_features(dealt, features), label_range)
 
 
 def split_train_test(
@@ -89,7 +96,7 @@ def first_test_day(rows: DataFrame, day: Column) -> int:
 
 @dataclass(frozen=True)
 class Holdout:
-    """Weighted examples of earlier days to learn from, and of later days to test on."""
+    """Weighted examples to learn from and to test on, and the pairs that they come from."""
 
     train: DataFrame
     test: DataFrame
@@ -99,10 +106,6 @@ class Holdout:
         """The pairs that some of the weighted examples stand for."""
         return replace(self.pairs, weather=examples.drop("weight", "label", "label_spread"))
 
-    def per_pair(self, examples: DataFrame) -> DataFrame:
-        """Expand weighted examples to their pairs, each with its own ``label``."""
-        return labelled_pairs(self.pairs_of(examples))
-
 
 def hold_out_later_days(pairs: Pairs) -> Holdout:
     """Split by time, so that a model is tested on days it has never seen."""
@@ -111,6 +114,12 @@ def hold_out_later_days(pairs: Pairs) -> Holdout:
     return Holdout(examples.where(~is_test), examples.where(is_test), pairs)
 
 
+def hold_out_instants(pairs: Pairs, seed: int = DEFAULT_SEED) -> Holdout:
+    """Split at random, keeping all examples of an instant together because they share a label."""
+    split = materialize(split_train_test(weighted_examples(pairs), pairs.instant, seed), "examples")
+    return Holdout(split.where("split = 'train'"), split.where("split = 'test'"), pairs)
+
+
 def mean_squared_error(scored: DataFrame) -> DataFrame:
     """One row with the number of pairs ``n``, their ``mse`` and the variance of their labels."""
     return scored.agg(

@@ -3,7 +3,6 @@
 All models take the table of ``forecast_features``, which should be stored, as they read it often.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -16,7 +15,7 @@ from hazeline.analysis.network import station_rings
 from hazeline.functions.times import utc_date
 from hazeline.functions.weather import valid_value
 from hazeline.models.examples import assemble_features, first_test_day, training_set
-from hazeline.models.forest import Forest, ForestSettings, train_forest
+from hazeline.models.forest import ForestSettings, train_forest
 from hazeline.operators.clean import keep_latest
 from hazeline.schema import HAZY_AQI, RINGS
 from hazeline.session import concurrently, small_table
@@ -63,29 +62,6 @@ def forecast_features(reports: DataFrame, readings: DataFrame, stations: DataFra
     return with_later_means(daily_means(readings).join(weather, ["cityname", "obs_date"], "left"))
 
 
-@dataclass(frozen=True)
-class HorizonModel:
-    """A forest for the mean AQI some days ahead, held within the labels that it has seen."""
-
-    forest: Forest
-    n_train: int
-    least: float | None
-    greatest: float | None
-
-    @classmethod
-    def train(cls, days: DataFrame, horizon: int, settings: ForestSettings) -> "HorizonModel":
-        """Learn from those of the days whose label is known."""
-        known = _with_known_weather(days).withColumn("label", F.col(f"aqi_{horizon}d"))
-        examples = known.where(F.col("label").isNotNull())
-        labels = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        return cls(train_forest(examples, DAILY_FEATURES, settings), *labels)
-
-    def predict(self, days: DataFrame, name: str) -> DataFrame:
-        """Add the forecast as ``name``; null if there was nothing to learn from."""
-        bounded = F.least(F.greatest(name, F.lit(self.least)), F.lit(self.greatest))
-        return self.forest.predict(_with_known_weather(days), name).withColumn(name, bounded)
-
-
 def forecast_daily_aqi(days: DataFrame, settings: ForestSettings = DAILY_FOREST) -> DataFrame:
     """Forecast each of the later 30% of the days at every horizon, beside what was ``observed``.
 
@@ -102,7 +78,7 @@ def forecast_daily_aqi(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
 
 
 def pick_best_day(days: DataFrame, settings: ForestSettings = DAILY_FOREST) -> DataFrame:
-    """From each city's latest day, forecast the next three and name the cleanest, earliest first."""
+    """Forecast the three days after each city's latest and name the cleanest."""
     latest = keep_latest(days, ["cityname"], ["obs_date"])
     forecasts = {h: F.col(f"forecast_{h}d") for h in HORIZONS}
     lowest = F.least(*forecasts.values())
@@ -125,15 +101,16 @@ def backtest_forecasts(
     from or nothing to forecast is left out.
     """
     spark = days.sparkSession
-    known = days.where(F.col("aqi_1d").isNotNull())
+    known = _labelled(days, 1)
     last_day = known.agg(F.max(_day_number())).first()[0] or 0
 
     def replay(week_no: int) -> tuple:
         start = last_day + 1 - 7 * (weeks + 1 - week_no)
-        model = HorizonModel.train(known.where(_day_number() < start), 1, settings)
-        week = model.predict(known.where(_day_number().between(start, start + 6)), "forecast")
-        errors = [F.avg((F.col("aqi_1d") - F.col(name)) ** 2) for name in ("mean_aqi", "forecast")]
-        return week_no, start, model.n_train, *week.agg(F.count("*"), *errors).first()
+        earlier = known.where(_day_number() < start)
+        forest = train_forest(earlier, DAILY_FEATURES, settings)
+        week = forest.predict(known.where(_day_number().between(start, start + 6)))
+        errors = [F.avg((F.col("label") - F.col(name)) ** 2) for name in ("mean_aqi", "prediction")]
+        return week_no, start, earlier.count(), *week.agg(F.count("*"), *errors).first()
 
     rows = concurrently(spark, *[partial(replay, week_no) for week_no in range(1, weeks + 1)])
     return (
@@ -150,8 +127,8 @@ def classify_haze_days(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
     """
     test_from = first_test_day(days, _day_number())
     examples = (
-        _with_known_weather(days.where(F.col("aqi_1d").isNotNull()))
-        .withColumn("hazy_next", F.col("aqi_1d") > HAZY_AQI)
+        _labelled(days, 1)
+        .withColumn("hazy_next", F.col("label") > HAZY_AQI)
         .withColumn("label", F.col("hazy_next").cast("double"))
     )
     train = examples.where(_day_number() + 1 < test_from)
@@ -165,7 +142,7 @@ def classify_haze_days(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
             numTrees=settings.trees, maxDepth=settings.depth, **settings.for_mllib()
         )
         chance = vector_to_array(F.col("probability"))[1]
-        model = classifier.fit(training_set(train, DAILY_FEATURES))
+        model = classifier.fit(training_set(train, DAILY_FEATURES).rows)
         test = model.transform(assemble_features(test, DAILY_FEATURES))
     return test.select("cityname", "obs_date", "hazy_next", chance.alias("chance"))
 
@@ -174,12 +151,22 @@ def _with_forecasts(
     days: DataFrame, training: dict[int, DataFrame], settings: ForestSettings
 ) -> DataFrame:
     """Train one model per horizon on its days, and add each one's ``forecast_<h>d``."""
-    steps = [partial(HorizonModel.train, rows, h, settings) for h, rows in training.items()]
-    for horizon, model in zip(training, concurrently(days.sparkSession, *steps)):
-        days = model.predict(days, f"forecast_{horizon}d")
+    steps = [
+        partial(train_forest, _labelled(own_days, horizon), DAILY_FEATURES, settings)
+        for horizon, own_days in training.items()
+    ]
+    days = _with_known_weather(days)
+    for horizon, forest in zip(training, concurrently(days.sparkSession, *steps)):
+        days = forest.predict(days, f"forecast_{horizon}d")
     return days
 
 
+def _labelled(days: DataFrame, horizon: int) -> DataFrame:
+    """The days whose AQI at the horizon is known, with that as their ``label``."""
+    label = F.col(f"aqi_{horizon}d")
+    return _with_known_weather(days).where(label.isNotNull()).withColumn("label", label)
+
+
 def _with_known_weather(days: DataFrame) -> DataFrame:
     return days.fillna(UNKNOWN_WEATHER, list(WEATHER_COLUMNS))
 

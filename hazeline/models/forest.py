@@ -8,11 +8,18 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.models.examples import DEFAULT_SEED, assemble_features, pair_count, training_set
+from hazeline.models.examples import (
+    DEFAULT_SEED,
+    Holdout,
+    assemble_features,
+    labelled_pairs,
+    pair_count,
+    training_set,
+)
 from hazeline.schema import FEATURES
 from hazeline.sources.folders import Folder
 
-FEATURES_FILE = "features.json"
+FACTS_FILE = "forest.json"
 
 
 @dataclass(frozen=True)
@@ -38,32 +45,43 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A trained forest and the columns it reads. One that had no examples predicts null."""
+    """A trained forest, the columns it reads and the least and greatest label that it has seen.
+
+    One that had no examples has no ``model`` and predicts null.
+    """
 
-    model: RandomForestRegressionModel | None
     features: Sequence[str]
+    label_range: Sequence[float] | None = None
+    model: RandomForestRegressionModel | None = None
+
+    @property
+    def is_trained(self) -> bool:
+        return self.model is not None
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction to a table or stream whose feature columns hold no nulls."""
-        if self.model is None:
+        if not self.is_trained:
             return rows.withColumn(name, F.lit(None).cast("double"))
+        # Among very few examples a tree's bootstrap can draw none, and that tree votes for 0.
+        least, greatest = map(F.lit, self.label_range)
+        bounded = F.least(F.greatest("prediction", least), greatest)
         scored = self.model.transform(assemble_features(rows, self.features))
-        return scored.drop("features").withColumnRenamed("prediction", name)
+        return scored.select(*rows.columns, bounded.alias(name))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest to a new folder."""
-        if self.model is not None:
+        if self.is_trained:
             self.model.write().session(spark).save(f"{path}/model")
-        Folder(spark, path).publish_text(FEATURES_FILE, json.dumps(list(self.features)))
+        facts = {"features": list(self.features), "label_range": self.label_range}
+        Folder(spark, path).publish_text(FACTS_FILE, json.dumps(facts))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read a forest that ``save`` wrote."""
-        folder = Folder(spark, path)
-        features = json.loads(folder.read_text(FEATURES_FILE))
-        if not (folder / "model").exists():
-            return cls(None, features)
-        return cls(RandomForestRegressionModel.read().session(spark).load(f"{path}/model"), features)
+        facts = json.loads(Folder(spark, path).read_text(FACTS_FILE))
+        if facts["label_range"]:
+            facts["model"] = RandomForestRegressionModel.read().session(spark).load(f"{path}/model")
+        return cls(**facts)
 
 
 def train_forest(
@@ -77,7 +95,7 @@ def train_forest(
     """
     prepared = training_set(examples, features)
     if prepared is None:
-        return Forest(None, features)
+        return Forest(features)
     regressor = RandomForestRegressor(
         numTrees=settings.trees,
         maxDepth=settings.depth,
@@ -85,7 +103,16 @@ def train_forest(
         featureSubsetStrategy="onethird",
         **settings.for_mllib(),
     )
-    return Forest(regressor.fit(prepared), features)
+    return Forest(features, prepared.label_range, regressor.fit(prepared.rows))
+
+
+def score_test_pairs(forest: Forest, holdout: Holdout) -> DataFrame:
+    """Every test pair with its own ``label`` and a ``prediction``; none if nothing was learned.
+
+    Each report is scored once, however many readings it pairs with.
+    """
+    scored = labelled_pairs(holdout.pairs_of(forest.predict(holdout.test)))
+    return scored.where(F.lit(forest.is_trained))
 
 
 def feature_importances(forest: Forest, examples: DataFrame) -> DataFrame:

@@ -83,10 +83,12 @@ def robust_linear_fit(
 
     # The fit runs on standardised measures, whose raw scales differ by five orders of magnitude.
     scales = [1 / spread if spread else 0.0 for spread in spreads]
-    terms = [(F.col(name) - centre) * scale for name, centre, scale in zip(measures, centres, scales)]
+    terms = [(F.col(m) - centre) * scale for m, centre, scale in zip(measures, centres, scales)]
     design = examples.select(
-        F.col("weight") / n, "aqi", F.lit(1.0), *terms
-    ).toDF("share", "aqi", *[f"z{index}" for index in range(len(measures) + 1)])
+        (F.col("weight") / n).alias("share"),
+        "aqi",
+        *[term.alias(f"z{index}") for index, term in enumerate([F.lit(1.0), *terms])],
+    )
     fit = _minimise_huber(design, np.array([mean_aqi, *[0.0] * len(measures)]), threshold)
     slopes = fit.coefficients[1:] * scales
     intercept = float(fit.coefficients[0] - slopes @ centres)

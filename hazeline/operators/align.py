@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import HOUR, period_number
+from hazeline.functions.times import DAY, HOUR, period_number, period_start
 from hazeline.functions.weather import is_valid
 
 
@@ -82,11 +82,16 @@ def join_latest_aqi(weather: DataFrame, aqi: DataFrame, max_age: int = 3 * HOUR)
         .groupBy(F.col("cityname").alias("_city"), F.col("ts").alias("_from"))
         .agg(F.max("reading_id").alias("reading_id"), F.max_by("aqi", "reading_id").alias("aqi"))
     )
-    replaced_at = F.lead("_from").over(Window.partitionBy("_city").orderBy("_from"))
     start, until, ts = F.col("_from"), F.col("_until"), F.col("ts")
-    hours = F.sequence(period_number(start, HOUR), period_number(until, HOUR))
-    current = latest.withColumn("_until", F.least(replaced_at - 1, start + max_age)).withColumn(
-        "_hour", F.explode(hours)
+    # The intervals are cut per day, so that no window holds a city's whole history.
+    days = F.sequence(period_start(start, DAY), period_start(start + max_age, DAY), F.lit(DAY))
+    replaced_at = F.lead(start).over(Window.partitionBy("_city", "_day").orderBy(start))
+    hours = F.sequence(period_number(F.greatest(start, "_day"), HOUR), period_number(until, HOUR))
+    current = (
+        latest.withColumn("_day", F.explode(days))
+        .withColumn("_until", F.least(replaced_at - 1, start + max_age, F.col("_day") + DAY - 1))
+        .where(until >= F.col("_day"))
+        .withColumn("_hour", F.explode(hours))
     )
     same_hour = (F.col("cityname") == F.col("_city")) & (period_number(ts, HOUR) == F.col("_hour"))
     return weather.join(current, same_hour & ts.between(start, until), "left").select(

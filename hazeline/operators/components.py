@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(both_ways.distinct(), "links")
         if merges and links.isEmpty():
             break
-        leaders = _choose_leaders(links, seed=len(merges))
+        leaders = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
         merges.append(leaders)
         links = (
             links.where("a < b")
@@ -39,6 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    candidates = links.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("leader"))
+    candidates = links.selectExpr("a AS node", "explode(array(a, b)) AS leader")
     drawn = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
     return candidates.groupBy("node").agg(F.min(drawn)["leader"].alias("leader"))

@@ -40,7 +40,8 @@ def correlate_columns(table: DataFrame | Pairs, wanted: Sequence[ColumnPair]) ->
             for side, other in ((a, b), (b, a))
         )
         ratio = f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))"
-        count, cr = F.expr(f"regr_count({a}, {b}) AS n"), F.expr(f"if({varies}, {ratio}, NULL) AS cr")
+        count = F.expr(f"regr_count({a}, {b}) AS n")
+        cr = F.expr(f"if({varies}, {ratio}, NULL) AS cr")
         results.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), count, cr))
     return (
         numbered.agg(F.array(*results).alias("results"))
@@ -120,7 +121,7 @@ def count_matches(weather: DataFrame, aqi: DataFrame, offsets: Sequence[int]) ->
         reports = weather.groupBy(*keys, "ts").agg(F.count("*").alias("n_reports"))
         readings = aqi.groupBy(*keys, "ts").agg(F.count("*").alias("n_readings"))
         matches = join_lagged(reports, readings, offsets, keys)
-        return matches.select("offset_hours", (F.col("n_reports") * F.col("n_readings")).alias(name))
+        return matches.selectExpr("offset_hours", f"n_reports * n_readings AS {name}")
 
     every_offset = weather.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(offsets)).cast("array<int>")).alias("offset_hours")

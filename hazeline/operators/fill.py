@@ -22,7 +22,9 @@ def recent_mean(column: str, history: int) -> str:
     return f"_{column}_mean_of_{history}"
 
 
-def with_recent_means(series: Series, columns: Sequence[str], histories: Sequence[int]) -> DataFrame:
+def with_recent_means(
+    series: Series, columns: Sequence[str], histories: Sequence[int]
+) -> DataFrame:
     """Give each row the mean of up to ``history`` valid values before it, cut toward zero.
 
     Each mean is the difference of two running sums, so a long history costs no more than a short
@@ -53,7 +55,9 @@ def fill_gaps(
     """Fill the nulls of each integer column separately. All columns share one shuffle and sort."""
     types = dict(series.rows.dtypes)
     means = {name: recent_mean(name, history) for name in columns}
-    filled = {name: F.coalesce(name, means[name], F.lit(default)).cast(types[name]) for name in means}
+    filled = {
+        name: F.coalesce(name, means[name], F.lit(default)).cast(types[name]) for name in columns
+    }
     return with_recent_means(series, columns, [history]).withColumns(filled).drop(*means.values())
 
 

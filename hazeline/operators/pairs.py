@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hazeline.operators.align import join_on_time
 from hazeline.operators.moments import ColumnPair, pair_sums, side_sums
@@ -41,6 +41,12 @@ class Pairs:
         """One row for each pair."""
         return join_on_time(self.weather, self.aqi, self.keys).select(*self.columns)
 
+    def reports_with(self, *aggregates: Column) -> DataFrame:
+        """Each report that has a pair, once, with aggregates of the readings that it pairs with."""
+        instants = self.aqi.groupBy(*self.instant).agg(*aggregates)
+        # Adaptive execution splits a crowded instant only if the join shuffles both sides itself.
+        return self.weather.join(instants.hint("rebalance"), self.instant)
+
     def sums(
         self,
         columns: Sequence[str],

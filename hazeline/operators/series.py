@@ -72,8 +72,11 @@ class Series:
 
     def with_previous(self, column: str, name: str) -> DataFrame:
         """Give each row, as ``name``, the last non-null value of ``column`` before it."""
-        last = F.expr(f"lag(`{column}`) IGNORE NULLS")
-        return self.look_back([column], 1, lambda rows, past: rows.withColumn(name, last.over(past)))
+
+        def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn(name, F.expr(f"lag(`{column}`) IGNORE NULLS").over(window))
+
+        return self.look_back([column], 1, compute)
 
     def with_earlier_max(self, column: str, name: str) -> DataFrame:
         """Give each row, as ``name``, the greatest value of ``column`` before it."""

@@ -12,7 +12,7 @@ from hazeline.functions.geo import AXES, chord, distance_km, length, rounded_km
 from hazeline.operators.skew import find_heavy_keys, salted_join
 from hazeline.workspace import materialize
 
-# Searches reach a centimetre further than asked, to find all that rounds to the same distance.
+# Searches reach a centimetre further than asked, so that no tie at the limit is missed.
 SLACK = chord(1e-5)
 
 # A target is compared with many origins, so a crowded cell is split this much sooner than a key.
@@ -33,8 +33,8 @@ def with_cells_in_reach(origins: DataFrame, side: float, km: float, name: str) -
     here, reach = F.col("here"), chord(km) + SLACK
     rows = origins
     for axis in AXES:
-        span = F.sequence(F.floor((here[axis] - reach) / side), F.floor((here[axis] + reach) / side))
-        rows = rows.withColumn(f"_{axis}", F.explode(span))
+        first, last = F.floor((here[axis] - reach) / side), F.floor((here[axis] + reach) / side)
+        rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
     low = {axis: F.col(f"_{axis}") * side for axis in AXES}
     high = {axis: low[axis] + side for axis in AXES}
     cell = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])

@@ -1,4 +1,4 @@
-"""Queries that clean the history and judge its quality."""
+"""Queries that clean the history and measure its quality."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

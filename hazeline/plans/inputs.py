@@ -52,7 +52,7 @@ def history_pairs(spark: SparkSession, data_dir: str) -> Pairs:
 
 
 def history_views(spark: SparkSession, data_dir: str) -> Views:
-    """The filled tables as the views ``origin`` and ``aqi``; SQL fills only the columns it reads."""
+    """The filled tables as the views ``origin`` and ``aqi``, for a single query."""
     return register_views(*filled_history(spark, data_dir))
 
 

@@ -17,8 +17,8 @@ from hazeline.workspace import materialize, scratch_path
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the AQI files with its comma-separated fields, before any layout is applied."""
     with restored_text(read_table(spark, data_dir, "aqi_lines")) as files:
-        records = text.read_delimited(spark, files)
-        return materialize(records.selectExpr("line", "size(fields) AS n_fields", "fields"), "fields")
+        records = text.read_delimited(spark, files).withColumn("n_fields", F.size("fields"))
+        return materialize(records.select("line", "n_fields", "fields"), "fields")
 
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ class Store:
         return Snapshot(self.spark, self.folder.path, manifest)
 
     def read(self, table: str, columns: str) -> DataFrame:
-        """The given columns, with their types, of a table as it is now; empty if it is unwritten."""
+        """The ``columns``, given as DDL, of a table as it is now; no rows if it is unwritten."""
         snapshot, empty = self.snapshot(), small_table(self.spark, [], columns)
         return snapshot.read(table).select(*empty.columns) if snapshot.has(table) else empty
 

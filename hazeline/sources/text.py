@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import split_fields
@@ -16,14 +16,26 @@ def path_list(paths: Paths) -> list[str]:
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files, globs or folders of any depth as ``file_path`` and ``line``.
+    """Read files, globs or folders of any depth as ``file_path``, ``line`` and ``received_at``.
 
     Spark unpacks ``.gz`` files by itself but not ``.Z`` files; ``read_archives`` reads those.
     """
     files = spark.read.text(path_list(paths), recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("line"))
+    return files.select("_metadata.file_path", F.col("value").alias("line"), _received_at())
+
+
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_path`` and ``received_at`` of the files that ``read_lines`` reads, unopened."""
+    files = spark.read.load(path_list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path", _received_at())
 
 
 def read_delimited(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read comma-separated files without a schema: each line with the array of its ``fields``."""
     return read_lines(spark, paths).withColumn("fields", split_fields(F.col("line")))
+
+
+def _received_at() -> Column:
+    """When the file was last written, on the UTC clock."""
+    since_epoch = "unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}").alias("received_at")

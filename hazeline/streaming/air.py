@@ -55,8 +55,8 @@ class HazeAlerts(StoringJob):
     def transform(self, readings: DataFrame) -> DataFrame:
         # Between the two thresholds a reading says nothing, and the alert stays as it is.
         hazy = F.when(F.col("aqi") > HAZY_AQI, True).when(F.col("aqi") <= GOOD_AQI, False)
-        valid = readings.where(is_valid("aqi"))
-        return valid.select("reading_id", "cityname", "ts", "aqi", "received_at", hazy.alias("hazy"))
+        valid = readings.where(is_valid("aqi")).withColumn("hazy", hazy)
+        return valid.select("reading_id", "cityname", "ts", "aqi", "received_at", "hazy")
 
     def apply(self, change: Change, batch: DataFrame, batch_id: int) -> None:
         rows = change.stored_and(self.STATE, with_arrival(batch, batch_id))

@@ -24,8 +24,9 @@ def on_time(feed: DataFrame) -> DataFrame:
 
 
 def watermarked(feed: DataFrame) -> DataFrame:
-    """The on-time rows with an ``EVENT_TIME`` whose watermark frees state but drops none of them."""
-    timed = on_time(feed).withColumn(EVENT_TIME, F.timestamp_seconds(F.col("ts") + EVENT_TIME_OFFSET))
+    """The on-time rows with an ``EVENT_TIME`` whose watermark frees state but drops none."""
+    event_time = F.timestamp_seconds(F.col("ts") + EVENT_TIME_OFFSET)
+    timed = on_time(feed).withColumn(EVENT_TIME, event_time)
     return timed.withWatermark(EVENT_TIME, f"{MAX_DISORDER + 1} seconds")
 
 
@@ -36,5 +37,8 @@ def event_ts(event_time: Column) -> Column:
 
 def with_arrival(batch: DataFrame, batch_id: int) -> DataFrame:
     """Replace ``received_at`` with ``batch_id`` and ``arrived``, by which arrivals are ordered."""
-    arrival = {"batch_id": F.lit(batch_id).cast("long"), "arrived": epoch_micros(F.col("received_at"))}
-    return batch.withColumns(arrival).drop("received_at")
+    return (
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .withColumn("arrived", epoch_micros(F.col("received_at")))
+        .drop("received_at")
+    )

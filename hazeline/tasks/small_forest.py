@@ -64,7 +64,7 @@ def _grow(binned, labels, weights, depth, bins, random) -> tuple[list, np.ndarra
         bin_of_tried = binned[rows[:, None], tried[node]]
         cells = ((node[:, None] * n_tried + np.arange(n_tried)) * bins + bin_of_tried).ravel()
         count, total = (
-            np.bincount(cells, np.repeat(amount, n_tried), math.prod(shape)).reshape(shape).cumsum(2)
+            np.bincount(cells, amount.repeat(n_tried), math.prod(shape)).reshape(shape).cumsum(2)
             for amount in (weights, weights * labels)
         )
         gains = _variance_reduction(count, total).reshape(len(growing), -1)

@@ -31,7 +31,7 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows; floats may differ by rounding."""
     table = actual.toArrow()
     assert table.column_names == expected.column_names
-    assert list(map(_plain_type, table.schema.types)) == list(map(_plain_type, expected.schema.types))
+    assert _types(table) == _types(expected)
     assert_same_rows(_tuples(table), _tuples(expected))
 
 
@@ -45,8 +45,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _plain_type(kind: pa.DataType) -> str:
-    return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
+def _types(table: pa.Table) -> list[str]:
+    kinds = table.schema.types
+    return [f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind) for kind in kinds]
 
 
 def _sort_key(row: tuple) -> list:

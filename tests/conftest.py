@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -21,12 +22,20 @@ def spark():
     return session
 
 
+@contextmanager
+def pieces_of(spark, rows):
+    spark.conf.set(MIN_PIECE_ROWS_SETTING, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.unset(MIN_PIECE_ROWS_SETTING)
+
+
 @pytest.fixture
 def tiny_pieces(spark):
     """Make even the keys of a tiny table count as heavy, so that they are split."""
-    spark.conf.set(MIN_PIECE_ROWS_SETTING, "2")
-    yield
-    spark.conf.unset(MIN_PIECE_ROWS_SETTING)
+    with pieces_of(spark, 2):
+        yield
 
 
 @pytest.fixture(params=["whole keys", "split keys"])

@@ -17,8 +17,8 @@ HOUR, DAY = 3600, 86400
 # Two days before the clocks of North America went forward in 2024.
 MARCH_8 = 1709856000
 
-WEATHER_FIELDS = {"winddir": 7, "windspd": 10, "cloudhigh": 12, "visby": 16, "temp": 20, "dewpt": 22}
-CODES = {"winddir": 999, "windspd": 999, "cloudhigh": 99999, "visby": 9999, "temp": 9999, "dewpt": 9999}
+WEATHER_FIELDS = dict(winddir=7, windspd=10, cloudhigh=12, visby=16, temp=20, dewpt=22)
+CODES = dict(winddir=999, windspd=999, cloudhigh=99999, visby=9999, temp=9999, dewpt=9999)
 
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -41,9 +41,9 @@ CITIES = {
     "": (float("nan"), 0.0),
 }
 NUMBER_TEXTS = [
-    *("", "abc", "NaN", "Infinity", "3e10", "1e2", " 7 ", "\t8", "+0012", "-3.7", ".5", "5.", "-0.9"),
+    *("", "abc", "NaN", "Infinity", "3e10", "1e2", " 7 ", "\t8", "+0012", "-3.7", ".5", "5."),
     *("-999", "-999.5", "999", "999.9", "9999", "99999", "999999", "16777217", "1 2", "--1", "1e"),
-    *("2147483647", "-2147483648", "\N{ARABIC-INDIC DIGIT THREE}", "1_0"),
+    *("2147483647", "-2147483648", "\N{ARABIC-INDIC DIGIT THREE}", "1_0", "-0.9"),
 ]
 REMARKS = [None, "", ";", ";auto", "haze", "haze;auto", "Haze", " haze ;x", "\N{FOG};manual"]
 
@@ -122,14 +122,15 @@ def awkward_download(seed: int = 7) -> dict[str, bytes]:
     def aqi() -> bytes:
         return "\r\n".join(_aqi_lines(dice)).encode() + b"\r\n"
 
+    south = "_s\N{LATIN SMALL LETTER U WITH DIAERESIS}d 100%+"
     return {
         "north/air.csv": b"\xef\xbb\xbf" + aqi(),
         "north/ring/1dat.txt.gz": gzip.compress(weather() + b"\n") + gzip.compress(weather()),
         "north/ring/deep/er/2dat.txt.Z": unix_compress(weather()),
         "north/ring/3dat.txt.gz": gzip.compress(weather())[:-20],
         "north": weather(),
-        "_s\N{LATIN SMALL LETTER U WITH DIAERESIS}d 100%+/air.csv.Z": gzip.compress(aqi()),
-        "_s\N{LATIN SMALL LETTER U WITH DIAERESIS}d 100%+/.a=b:[c]*/4dat.txt.gz": unix_compress(weather()),
+        f"{south}/air.csv.Z": gzip.compress(aqi()),
+        f"{south}/.a=b:[c]*/4dat.txt.gz": unix_compress(weather()),
         "lonely/air.csv.gz": gzip.compress(aqi()),
         "odd/../ends.txt": b"a\rb\r\n\nc\x0b\x0c\xc2\x85d\xff\xe2\x82\n\n",
         "odd//one-blank.txt": b"\n",
@@ -158,7 +159,8 @@ def _arrival(dice: random.Random, ts: int) -> datetime:
 
 
 def _station(dice: random.Random) -> str:
-    return dice.choice(["999999"] * 4 + ["000001", "000002", "000003", "000004", "1", "", "000001 "])
+    others = ["000001", "000002", "000003", "000004", "1", "", "000001 "]
+    return dice.choice(["999999"] * 4 + others)
 
 
 def _city(dice: random.Random) -> str:
@@ -179,7 +181,8 @@ def _report(dice: random.Random) -> tuple:
         values = dict.fromkeys(values, dice.choice([1, 1, None]))
     else:
         values = {
-            name: dice.choice([value] * 7 + [None, -999, CODES[name]]) for name, value in values.items()
+            name: dice.choice([value] * 7 + [None, -999, CODES[name]])
+            for name, value in values.items()
         }
     return station, city, ts, *values.values(), dice.choice(REMARKS), _arrival(dice, ts)
 
@@ -208,8 +211,9 @@ def _weather_lines(dice: random.Random) -> list[tuple]:
     ]
     lines += [lines[0]] * 30 + ["", ",,,", "," * 1100, "Station,Date"]
     lines += [weather_line(width=1007), weather_line(last=""), weather_line(width=1200)]
-    lines += [weather_line(day=day) for day in ("Date", "20130230", "20240229", "2013011", "20131301")]
-    lines += [weather_line(time=time) for time in ("2400", "0060", "030", "00300", "-030", "0030\x85")]
+    days = ("Date", "20130230", "20240229", "2013011", "20131301")
+    times = ("2400", "0060", "030", "00300", "-030", "0030\x85")
+    lines += [weather_line(day=day) for day in days] + [weather_line(time=time) for time in times]
     lines += [weather_line(day="19700101", time="0000")]
     return [
         (f"a/ring/{file}dat.txt", line, clock(MARCH_8 + file * DAY // 2 - 1))
@@ -225,7 +229,8 @@ def _aqi_lines(dice: random.Random) -> list[str]:
         *("1970-01-01 00:00", "2024003009008000", "2024\N{FOG}03\x8509\N{LINE SEPARATOR}08:00"),
         *("1/1/2013 8:00", "2013-01-01 8:00", "2013-02-30 08:00", "2013-01-01 24:00", "Date"),
     ]
-    return [*lines, *lines[:5], *(aqi_line(time=time) for time in times), aqi_line(last=""), "", ","]
+    lines += [*lines[:5], *(aqi_line(time=time) for time in times)]
+    return [*lines, aqi_line(last=""), "", ","]
 
 
 def _station_line(dice: random.Random) -> str:
@@ -238,7 +243,8 @@ def _station_line(dice: random.Random) -> str:
 
 
 def _inventory_line(dice: random.Random) -> str:
-    counts = "".join(f" {dice.choice(['0', '0', '17', '1480', '****', '', '-1']):>4}" for _ in range(12))
+    texts = ["0", "0", "17", "1480", "****", "", "-1"]
+    counts = "".join(f" {dice.choice(texts):>4}" for _ in range(12))
     year = dice.choice(["2024", "2024", "1969", "1970", " 202"])
     line = f"{_station(dice):6.6} 99999 {'RIDGE':30} {year}{counts}"
     return dice.choice([line] * 5 + [line[:62], "", "Station-years in all: 6"])
@@ -250,7 +256,8 @@ def _stations(dice: random.Random) -> list[tuple]:
     rows = []
     for station in ids:
         near = (dice.gauss(10, 5), (dice.gauss(0, 5) % 360) - 180)
-        position = dice.choice([dice.choice(places), near, (dice.uniform(78, 90), dice.uniform(-180, 180))])
+        polar = (dice.uniform(78, 90), dice.uniform(-180, 180))
+        position = dice.choice([dice.choice(places), near, polar])
         ring = dice.choice(["100km", "300km", "600km", "1000km", "ocean", "Ocean"])
         rows.append((station, "SITE", _city(dice), ring, *position, dice.choice([None, 4.0])))
     return rows + rows[:4]

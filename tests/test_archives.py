@@ -64,7 +64,8 @@ def test_each_folder_gets_the_report_of_a_study_of_its_own(spark, data_dir, tiny
         )
         pairs = stated_frame("query_loaded_feeds", alone).drop(columns="ts")
         correlations = pairs.corr()["aqi"].drop("aqi").replace(float("nan"), None)
-        expected += [(folder, name, len(pairs), cr) for name, cr in correlations.items() if len(pairs)]
+        if len(pairs):
+            expected += [(folder, name, len(pairs), cr) for name, cr in correlations.items()]
     assert expected
     assert_same_rows(rows_of(studies.city_folder_reports(spark, data_dir)), expected)
 
@@ -75,7 +76,8 @@ def test_reports_are_retrievable_by_folder_and_unpaired_folders_are_named(spark,
         (root / folder).mkdir(parents=True)
         hours = [(3600 * hour, hour) for hour in range(1, 4)]
         (root / folder / "dat.txt").write_text("\n".join(report_at(ts, temp=n) for ts, n in hours))
-        (root / folder / "a.csv").write_text("\n".join(reading_at(ts + shift, "A", n) for ts, n in hours))
+        readings = [reading_at(ts + shift, "Alpha", n) for ts, n in hours]
+        (root / folder / "air.csv").write_text("\n".join(readings))
     downloads.city_folder_reports(spark, str(root), str(tmp_path / "reports"))
     report = downloads.read_folder_report(spark, str(tmp_path / "reports"), "west")
     assert rows_of(report.dropna()) == [("west", "temp", 3, 1.0)]
@@ -89,7 +91,9 @@ def test_a_file_too_large_to_hold_still_comes_whole(monkeypatch, pack):
     lines = ["\N{FOG}" * (number % 70) for number in range(2000)]
     blocks = list(unpack.file_blocks("big.Z", pack("\r\n".join(lines).encode())))
     numbered = [
-        line for block in blocks for line in enumerate(block["text"].split("\n"), block["first_line"])
+        line
+        for block in blocks
+        for line in enumerate(block["text"].split("\n"), block["first_line"])
     ]
     assert numbered == list(enumerate(lines, 1))
 

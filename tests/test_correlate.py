@@ -28,7 +28,8 @@ def hourly(spark, name, values):
 @pytest.fixture
 def pairs(spark):
     """AQI is ten times the temperature of an hour before."""
-    return Pairs(hourly(spark, "temp", [1, 3, 2, 5, 4, 7]), hourly(spark, "aqi", [50, 10, 30, 20, 50, 40]))
+    weather = hourly(spark, "temp", [1, 3, 2, 5, 4, 7])
+    return Pairs(weather, hourly(spark, "aqi", [50, 10, 30, 20, 50, 40]))
 
 
 def test_a_sweep_finds_the_lag_and_leaves_out_empty_offsets(pairs, capsys):
@@ -55,7 +56,7 @@ def test_empty_offsets_are_counted_as_zero(pairs):
     ]
 
 
-@pytest.mark.parametrize("offsets", [[], [4], [0, 1, 9], range(-7, 9, 3), range(6, -1, -1)], ids=str)
+@pytest.mark.parametrize("offsets", [[], [4], [0, 1, 9], range(-7, 9, 3), range(6, -1, -1)])
 def test_a_lagged_join_equals_comparing_all_rows(spark, offsets):
     dice = random.Random(1)
     times = [[(n, dice.randrange(-40, 40) * 1800) for n in range(90)] for _side in range(2)]

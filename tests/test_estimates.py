@@ -40,7 +40,8 @@ def test_coverage_of_a_small_network_is_exact(spark, data_dir):
 
 
 def test_coverage_of_a_large_network_is_close_and_blind_to_repeats(spark):
-    reports = spark.range(200_000).selectExpr("string(id div 2) AS stationid", "id % 2 * 3600 AS ts")
+    ids = spark.range(200_000)
+    reports = ids.selectExpr("string(id div 2) AS stationid", "id % 2 * 3600 AS ts")
     estimates = ("stations_day", "station_hours_day", "stations_week")
     (once,) = rows_of(network_coverage(reports), *estimates)
     assert once == pytest.approx((100_000, 200_000, 100_000), rel=0.03)

@@ -38,9 +38,9 @@ def test_a_report_is_read_by_position_and_loses_its_fractions(spark):
 
 
 def test_only_a_measures_own_code_is_missing(spark):
-    coded = weather_line(winddir=999, windspd=999.9, cloudhigh=99999, visby=9999, temp=-999, dewpt="x")
-    stray = weather_line(winddir=9999, windspd=0, cloudhigh=9999, visby=999999, temp=999.9, dewpt=999)
-    parsed = read_weather(lines_of(spark, coded, stray))
+    coded = dict(winddir=999, windspd=999.9, cloudhigh=99999, visby=9999, temp=-999, dewpt="x")
+    stray = dict(winddir=9999, windspd=0, cloudhigh=9999, visby=999999, temp=999.9, dewpt=999)
+    parsed = read_weather(lines_of(spark, weather_line(**coded), weather_line(**stray)))
     assert rows_of(parsed, *WEATHER.values) == [(None,) * 6, (9999, 0, 9999, 999999, 999, 999)]
 
 

@@ -28,7 +28,8 @@ KNOWN_FILLS = {
 
 def series_of(spark, values_by_key):
     rows = [(key, *cell) for key, values in values_by_key.items() for cell in enumerate(values)]
-    return Series.of(small_table(spark, rows[::-1], "key STRING, at INT, value INT"), ["key"], ["at"])
+    table = small_table(spark, rows[::-1], "key STRING, at INT, value INT")
+    return Series.of(table, ["key"], ["at"])
 
 
 def values_of(table, column="value"):
@@ -66,7 +67,9 @@ def test_known_fills(spark, either_way):
     history=st.integers(1, 5),
     default=st.integers(-1, 1),
 )
-def test_a_sliced_fill_equals_filling_one_by_one(spark, tiny_pieces, values_by_key, history, default):
+def test_a_sliced_fill_equals_filling_one_by_one(
+    spark, tiny_pieces, values_by_key, history, default
+):
     filled = fill_gaps(series_of(spark, values_by_key), ["value"], history, default)
     assert values_of(filled) == {
         key: list(filled_one_by_one(values, history, default))

@@ -42,11 +42,11 @@ def days(spark):
 
 def with_another_future(days):
     """The same days, except for every label that falls on a test day."""
-    changed = {
-        f"aqi_{h}d": F.col(f"aqi_{h}d") + 500 * (F.date_add("obs_date", h) >= FIRST_TEST_DAY).cast("int")
-        for h in (1, 2, 3)
-    }
-    return days.withColumns(changed)
+    for horizon in (1, 2, 3):
+        label = f"aqi_{horizon}d"
+        on_test_day = F.date_add("obs_date", horizon) >= FIRST_TEST_DAY
+        days = days.withColumn(label, F.col(label) + 500 * on_test_day.cast("int"))
+    return days
 
 
 def test_forecasts_beat_the_mean_and_never_see_the_future(days):
@@ -86,8 +86,9 @@ def test_the_best_day_has_the_lowest_forecast(days):
 
 def test_a_horizon_without_labels_has_no_forecast(days):
     labels = {"aqi_1d": F.lit(None).cast("double"), "aqi_2d": F.lit(87.3), "aqi_3d": F.lit(87.3)}
-    picks = forecast.pick_best_day(days.withColumns(labels)).drop("cityname", "obs_date", "mean_aqi")
-    assert rows_of(picks.distinct()) == [(None, 87.3, 87.3, FIRST_DAY + timedelta(41))]
+    picks = forecast.pick_best_day(days.withColumns(labels))
+    answers = picks.drop("cityname", "obs_date", "mean_aqi").distinct()
+    assert rows_of(answers) == [(None, 87.3, 87.3, FIRST_DAY + timedelta(41))]
 
 
 def test_the_backtest_replays_the_last_four_weeks(spark, sample_dir):

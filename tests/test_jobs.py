@@ -1,6 +1,7 @@
 """The command line and what the jobs leave on disk. The input files are made up."""
 
 import gzip
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from hazeline import workspace
 from hazeline.cli import main
 from hazeline.jobs import load
+from hazeline.jobs.incremental import loaded_weather
 from hazeline.session import small_table
+from hazeline.sources.store import Store
 from hazeline.sources.tables import LINE_COLUMNS
 from tests.comparing import rows_of
-from tests.made_up import HOUR, aqi_line, reading_at, report_at, weather_line
+from tests.made_up import DAY, HOUR, MARCH_8, aqi_line, reading_at, report_at, weather_line
 
 
 @pytest.fixture
@@ -22,7 +25,8 @@ def feeds(spark, tmp_path):
     readings = [reading_at(h * HOUR, "Alpha", 10 * (t or 5)) for h, t in enumerate(temperatures, 2)]
     (tmp_path / "weather/late").mkdir(parents=True)
     (tmp_path / "weather/1dat.txt").write_text("\n".join(["Station,Date", *reports[5:]]))
-    (tmp_path / "weather/late/2dat.txt.gz").write_bytes(gzip.compress("\n".join(reports[:5]).encode()))
+    packed = gzip.compress("\n".join(reports[:5]).encode())
+    (tmp_path / "weather/late/2dat.txt.gz").write_bytes(packed)
     (tmp_path / "air.csv").write_text("\n".join(readings))
     return str(tmp_path / "weather"), str(tmp_path / "air.csv")
 
@@ -62,6 +66,21 @@ def test_ingest_takes_each_landed_file_once(spark, feeds, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/job/result").count() == 11
 
 
+def test_a_refresh_takes_finished_days_and_never_reopens_their_files(spark, feeds, tmp_path):
+    command = ["refresh", feeds[0], f"{tmp_path}/store"]
+    store = Store(spark, f"{tmp_path}/store")
+    early, recent = tmp_path / "weather/late/2dat.txt.gz", tmp_path / "weather/1dat.txt"
+    os.utime(early, (MARCH_8, MARCH_8))
+    main(command)
+    assert store.snapshot().progress["deliveries"] == ["2024-03-08"]
+
+    early.write_text("corrupted for the test: reading this as gzip would fail")
+    os.utime(early, (MARCH_8, MARCH_8))
+    os.utime(recent, (MARCH_8 + DAY, MARCH_8 + DAY))
+    main(command)
+    assert rows_of(loaded_weather(store).selectExpr("count(*)", "sum(temp)")) == [(10, 50)]
+
+
 def test_the_quarantine_keeps_lines_unchanged_and_counts_each_file(spark, tmp_path):
     weather = [(1, "a", weather_line()), (2, "a", " cut ,,"), (3, "b", weather_line())]
     aqi = [(1, "a", aqi_line(time="never"))]

@@ -4,13 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hazeline.models import linear, selection, variants
-from hazeline.models.examples import (
-    hold_out_later_days,
-    mean_squared_error,
-    split_train_test,
-    weighted_examples,
-)
+from hazeline.models import linear, selection
+from hazeline.models.examples import mean_squared_error, split_train_test, weighted_examples
 from hazeline.models.forest import Forest, ForestSettings, train_forest
 from hazeline.operators.pairs import Pairs
 from hazeline.plans import learning, live, studies
@@ -18,7 +13,8 @@ from hazeline.plans.inputs import history_pairs
 from hazeline.schema import FEATURES, REPORT_MEASURES
 from hazeline.session import small_table
 from tests.comparing import rows_of, stated_frame
-from tests.made_up import DAY
+from tests.conftest import pieces_of
+from tests.made_up import DAY, clock, write_tables
 
 PAIR_ID = ["obs_id", "reading_id"]
 QUICK = ForestSettings(trees=4, depth=4)
@@ -137,12 +133,11 @@ def test_city_forests_beat_city_means_whether_or_not_a_city_fits_a_task(spark, s
     train, test = split_by_day(sample_dir)
     labels = train.groupby("cityname").aqi.agg(["size", "mean", "min", "max"]).query("size >= 100")
     test = test.join(labels, on="cityname", how="inner")
-    holdout = hold_out_later_days(history_pairs(spark, sample_dir))
+    all_in_tasks = learning.train_per_city(spark, sample_dir)
+    with pieces_of(spark, labels["size"].max()):
+        largest_across_tasks = learning.train_per_city(spark, sample_dir)
     errors = []
-    for scored in (
-        learning.train_per_city(spark, sample_dir),
-        variants.train_per_city(holdout, max_examples_per_task=int(labels["size"].max())),
-    ):
+    for scored in (all_in_tasks, largest_across_tasks):
         both = assert_beats_the_mean(scored.toPandas(), train, test, ["cityname", *FEATURES])
         assert (both.n_train == both["size"]).all()
         assert both.prediction.between(both["min"], both["max"]).all()
@@ -188,6 +183,39 @@ def test_the_stream_scores_complete_reports_by_their_measures(spark, sample_dir)
     assert both.prediction[both.visby < 5000].mean() > both.prediction[both.visby >= 5000].mean()
 
 
+def days_of_one_pair(folder, *aqi_by_day):
+    times = [day * DAY for day in range(len(aqi_by_day))]
+    return write_tables(
+        folder,
+        weather_obs=[(ts, "1", "Alpha", ts, 1, 2, 3, 4, 5, 6, None, clock(ts)) for ts in times],
+        aqi_obs=[(ts, "Alpha", ts, aqi, clock(ts)) for ts, aqi in zip(times, aqi_by_day)],
+        stations=[("1", "SITE", "Alpha", "100km", 0.0, 0.0, None)],
+        cities=[("Alpha", 0.0, 0.0)],
+    )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        learning.predict,
+        learning.train_on_strong_measures,
+        learning.train_with_distance,
+        learning.compare_regressors,
+        learning.tune_forest,
+    ],
+)
+def test_a_single_day_leaves_nothing_to_learn_from(spark, tmp_path, query):
+    assert query(spark, days_of_one_pair(tmp_path, 80)).isEmpty()
+
+
+def test_every_model_predicts_its_only_training_label(spark, tmp_path):
+    ranking = learning.compare_regressors(spark, days_of_one_pair(tmp_path, 80, 90))
+    assert rows_of(ranking) == [
+        (name, 1, 1, 100.0, 100.0, rank)
+        for rank, name in enumerate(["boosted", "forest", "linear", "tree"], 1)
+    ]
+
+
 def design(pairs, measures):
     return np.column_stack([np.ones(len(pairs)), *(pairs[name] for name in measures)])
 
@@ -246,11 +274,12 @@ def test_no_reweighting_improves_on_the_robust_fit(linear_pairs):
 
 
 def test_regimes_are_tight_clusters_of_standardised_weather(spark, sample_dir):
-    days = learning.weather_regimes(spark, sample_dir).toPandas().set_index(["cityname", "obs_date"])
+    city_day = ["cityname", "obs_date"]
+    days = learning.weather_regimes(spark, sample_dir).toPandas().set_index(city_day)
     plausible = "-90 <= temp <= 60 and -90 <= dewpt <= 60 and 0 <= windspd <= 100"
     reports = stated_frame("_valid_weather", sample_dir).query(plausible)
-    means = reports.groupby(["cityname", "obs_date"])[["temp", "dewpt", "windspd"]].mean()
-    air = stated_frame("daily_aqi", sample_dir).set_index(["cityname", "obs_date"]).mean_aqi
+    means = reports.groupby(city_day)[["temp", "dewpt", "windspd"]].mean()
+    air = stated_frame("daily_aqi", sample_dir).set_index(city_day).mean_aqi
     pd.testing.assert_frame_equal(days.drop(columns="regime").sort_index(), means.join(air))
 
     points = (means - means.mean()) / means.std(ddof=0)

@@ -8,7 +8,7 @@ from hazeline.session import small_table
 from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.streaming.air import HazeAlerts, MovingAqi
 from hazeline.streaming.paired import RunningCorrelation
-from hazeline.streaming.replay import replay, watch_parquet
+from hazeline.streaming.replay import replay
 from hazeline.streaming.weather import ArrivalScreening, LiveFill
 from tests.comparing import assert_same_table, rows_of, stated_result
 from tests.made_up import DAY, HOUR, MARCH_8, clock
@@ -45,7 +45,9 @@ def stopping_in_its_second_batch(job_class):
         (RunningCorrelation, ["weather_obs", "aqi_obs"], "stream_running_correlation"),
     ],
 )
-def test_stops_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path, job_class, tables, query):
+def test_stops_and_batch_boundaries_change_nothing(
+    spark, awkward_dir, tmp_path, job_class, tables, query
+):
     job = stopping_in_its_second_batch(job_class)(spark, str(tmp_path))
     result = replay(job, *[read_table(spark, awkward_dir, name) for name in tables], batches=4)
     assert job.stops == []

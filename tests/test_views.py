@@ -52,7 +52,8 @@ def test_shifts_do_not_add_up_and_spare_the_table_for_training(views):
 def test_sweeping_sql_agrees_with_sweeping_sums_and_restores_the_view(views):
     swept = views.correlate_lags(JOIN.lower(), start=-2, end=3, step=2)
     assert rows_of(views.run_sql("select min(ts) from w")) == [(0,)]
-    assert_same_rows(rows_of(swept), rows_of(correlate_lags(views.pairs(), [-2, 0, 2], ["windspd"])))
+    summed = correlate_lags(views.pairs(), [-2, 0, 2], ["windSpd"])
+    assert_same_rows(rows_of(swept), rows_of(summed))
 
 
 def test_a_failed_sweep_restores_the_view_too(views):
