@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.analysis.air import daily_means
 from hazeline.analysis.network import city_points
-from hazeline.functions.geo import chord, distance_km, rounded_km
+from hazeline.functions.geo import chord, is_within
 from hazeline.functions.times import HOUR, period_number
 from hazeline.functions.weather import is_valid
 from hazeline.operators.components import connected_components
@@ -108,7 +108,7 @@ def _spell_links(hazy: DataFrame, spells: DataFrame, side: float, km: float) ->
     in_range = (
         (F.col("near_cell") == F.col("other_cell"))
         & (F.col("near_date") == F.col("other_date"))
-        & (rounded_km(distance_km(F.col("here"), F.col("there"))) <= km)
+        & is_within(F.col("here"), F.col("there"), km)
     )
     adjacent_days = F.array(*[F.date_add("obs_date", days) for days in (-1, 0, 1)])
     cell_spells = spells.select("cell", "obs_date", "spell")

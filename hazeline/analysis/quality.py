@@ -93,10 +93,15 @@ def fill_backtest(reports: DataFrame, history_sizes: Sequence[int] = (1, 3, 6))
     )
     scores = ", ".join(
         f"struct('{name}' AS measure, {size} AS history_size, count({error}) AS n, "
-        f"avg(abs({error})) AS mae, avg({error} * {error}) AS mse)"
+        f"sum(abs({error})) AS absolute, sum({error} * {error}) AS squared)"
         for error, (name, size) in trials.items()
     )
-    return errors.selectExpr(f"array({scores}) AS scores").select(F.inline("scores"))
+    means = ["try_divide(absolute, n) AS mae", "try_divide(squared, n) AS mse"]
+    return (
+        errors.selectExpr(f"array({scores}) AS scores")
+        .select(F.inline("scores"))
+        .selectExpr("measure", "history_size", "n", *means)
+    )
 
 
 def suspect_values(

@@ -18,6 +18,7 @@ MIN_PIECE_ROWS_SETTING = "spark.hazeline.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 100_000
 
 PIECES_PER_TASK = 4
+SALT = "_salt"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,8 @@ class HeavyKeys:
 
     def pieces(self) -> Column:
         """Into how many pieces the row's key must be cut; 1 for a light key."""
+        if not self:
+            return F.lit(1)
         hashes = F.lit(list(self.counts)).cast("array<long>")
         pieces = F.lit([math.ceil(rows / self.piece_rows) for rows in self.counts.values()])
         of_heavy_key = F.map_from_arrays(hashes, pieces)[F.xxhash64(*self.keys)]
@@ -62,20 +65,31 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) ->
     return HeavyKeys(keys, piece_rows, heavy)
 
 
+def with_salt(
+    facts: DataFrame, lookup: DataFrame, heavy: HeavyKeys, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``SALT`` to both sides of a join on ``heavy.keys``, to be joined on as well.
+
+    The facts of a heavy key are dealt out by a hash of ``spread_by``, and only that key's lookup
+    rows are copied to each piece. The keys must have one type on both sides.
+    """
+    pieces = heavy.pieces()
+    dealt = facts.withColumn(SALT, F.pmod(F.hash(spread_by), pieces))
+    return dealt, lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, heavy: HeavyKeys, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join on ``heavy.keys`` that spreads each heavy key of ``facts`` over tasks.
 
-    The rows of a heavy key are dealt out by a hash of ``spread_by``, and only that key's lookup
-    rows are copied to each piece. Adaptive execution can't split such a key by itself when the
-    lookup side is an aggregate on the join keys. The keys must have one type on both sides.
+    Adaptive execution can't split such a key by itself when the lookup side is an aggregate on
+    the join keys.
     """
     if not heavy:
         return facts.join(lookup, list(heavy.keys), how)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), heavy.pieces()))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), heavy.pieces() - 1)))
-    return dealt.join(copied, [*heavy.keys, "_salt"], how).drop("_salt")
+    dealt, copied = with_salt(facts, lookup, heavy, spread_by)
+    return dealt.join(copied, [*heavy.keys, SALT], how).drop(SALT)
 
 
 def spread_scan(rows: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions.geo import AXES, chord, distance_km, length, rounded_km
-from hazeline.operators.skew import find_heavy_keys, salted_join
+from hazeline.functions.geo import AXES, chord, distance_km, is_within, length, rounded_km
+from hazeline.operators.skew import PIECES_PER_TASK, SALT, find_heavy_keys, with_salt
+from hazeline.session import parallelism
 from hazeline.workspace import materialize
 
+CELL_TYPE = "struct<x: bigint, y: bigint, z: bigint>"
+
 # Searches reach a centimetre further than asked, so that no tie at the limit is missed.
 SLACK = chord(1e-5)
 
@@ -25,7 +28,7 @@ LEAF_TARGETS = 64
 
 def cell_of(point: Column, side: Column | float) -> Column:
     """The grid cell that holds a point."""
-    return F.struct(*[F.floor(point[axis] / side).alias(axis) for axis in AXES])
+    return F.struct(*[F.floor(point[axis] / side) for axis in AXES]).cast(CELL_TYPE)
 
 
 def with_cells_in_reach(origins: DataFrame, side: float, km: float, name: str) -> DataFrame:
@@ -37,20 +40,30 @@ def with_cells_in_reach(origins: DataFrame, side: float, km: float, name: str) -
         rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
     low = {axis: F.col(f"_{axis}") * side for axis in AXES}
     high = {axis: low[axis] + side for axis in AXES}
-    cell = F.struct(*[F.col(f"_{axis}").alias(axis) for axis in AXES])
+    cell = F.struct(*[f"_{axis}" for axis in AXES]).cast(CELL_TYPE)
     return rows.where(_gap_to_box(low, high) <= reach).select(*origins.columns, cell.alias(name))
 
 
 def join_within(origins: DataFrame, targets: DataFrame, km: float) -> DataFrame:
-    """Join each origin with every target at most ``km`` away, adding ``distance_km``."""
-    side = chord(km) + SLACK
+    """Join each origin with every target at most ``km`` away, adding ``distance_km``.
+
+    The join's work is a product of its inputs, which Spark can't tell from their size in bytes, so
+    its partitioning is fixed here. Aggregate the result rather than shuffling it.
+    """
+    side = (chord(km) + SLACK) / 2
     placed = targets.withColumn("_cell", cell_of(F.col("there"), side))
     reaching = with_cells_in_reach(origins, side, km, "_cell")
+    heavy = find_heavy_keys(placed, ["_cell"], TARGET_COST)
+    tasks = PIECES_PER_TASK * parallelism(origins.sparkSession)
+    dealt, copied = (
+        rows.repartition(tasks, "_cell", SALT)
+        for rows in with_salt(placed, reaching, heavy, "there")
+    )
     return (
-        salted_join(placed, reaching, find_heavy_keys(placed, ["_cell"], TARGET_COST), "there")
-        .drop("_cell")
+        copied.join(dealt.hint("shuffle_hash"), ["_cell", SALT])
+        .drop("_cell", SALT)
+        .where(is_within(F.col("here"), F.col("there"), km))
         .withColumn("distance_km", distance_km(F.col("here"), F.col("there")))
-        .where(rounded_km(F.col("distance_km")) <= km)
     )
 
 
