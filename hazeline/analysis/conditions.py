@@ -6,7 +6,7 @@ AQI readings are summed per instant before they meet the reports, so no pairs ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.text import first_remark, leading_fields, to_int
+from hazeline.functions.text import first_remark, to_int
 from hazeline.functions.times import HOUR, period_start
 from hazeline.functions.weather import (
     is_valid,
@@ -19,10 +19,10 @@ from hazeline.operators.moments import pearson
 from hazeline.operators.pairs import Pairs
 from hazeline.operators.ranks import at_or_below, group_size
 from hazeline.schema import HAZY_AQI, MEASURES, MISSING
-from hazeline.sources.feeds import WEATHER, drop_malformed
+from hazeline.sources.feeds import WEATHER, drop_malformed, used_fields
 
-# The fields of a raw report between its time and its remarks.
-SCREENED_FIELDS = range(4, 1006)
+# The first and last field of a raw report between its time and its remarks.
+SCREENED_FIELDS = (4, 1005)
 
 
 def hourly_city_weather(reports: DataFrame) -> DataFrame:
@@ -114,7 +114,6 @@ def screen_raw_fields(lines: DataFrame, readings: DataFrame) -> DataFrame:
 
     Finds measures worth adding to the layout. Values pair with the readings of every city.
     """
-    fields = F.posexplode(leading_fields(F.col("line"), SCREENED_FIELDS.stop))
     own_code = F.coalesce(
         *[
             F.when(F.col("field_no") == position, WEATHER.missing_codes[name])
@@ -123,13 +122,10 @@ def screen_raw_fields(lines: DataFrame, readings: DataFrame) -> DataFrame:
         F.lit(MISSING),
     )
     values = (
-        drop_malformed(lines.select("line"), WEATHER)
-        .select("ts", fields.alias("field_no", "text"))
-        .where(
-            (F.col("field_no") >= SCREENED_FIELDS.start)
-            & (F.col("text") != "")
-            & F.col("text").rlike("[0-9]")
-        )
+        used_fields(drop_malformed(lines.select("line"), WEATHER))
+        .where(F.col("field_no").between(*SCREENED_FIELDS))
+        # Most fields are letter flags, which sort after all numbers and are slow to fail as one.
+        .where(F.col("text") < "A")
         .select("ts", "field_no", to_int(F.col("text")).alias("value"))
         .where(~F.col("value").isin(MISSING, own_code))
     )

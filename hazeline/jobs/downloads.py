@@ -23,12 +23,7 @@ def unpack_archives(spark: SparkSession, roots: Paths, target: str) -> DataFrame
     Files that can't be unpacked don't stop the job. They are logged, and all listed with their
     ``error`` in the table's partition ``outcome=unreadable``.
     """
-    outcome = F.when(F.col("error").isNull(), "unpacked").otherwise("unreadable")
-    rows = read_archives(spark, roots).withColumn("outcome", outcome)
-    rows.write.partitionBy("outcome").parquet(target)
-    table = spark.read.schema(rows.schema).parquet(target)
-    unreadable = table.where("outcome = 'unreadable'").select("file_path", "error")
-    warn_of_rows(unreadable, "files that can't be unpacked")
+    table = _store_unpacked(spark, roots, target)
     return table.where("outcome = 'unpacked'").select("file_path", "line_no", "line")
 
 
@@ -39,8 +34,9 @@ def city_folder_reports(spark: SparkSession, roots: Paths, target: str) -> DataF
     on time alone. The folder is just one more key, so any number of studies is one job.
     """
     with scratch_folder(spark, "download") as scratch:
-        lines = unpack_archives(spark, roots, f"{scratch.path}/lines")
-        lines = lines.withColumn("folder", F.substring_index("file_path", "/", 1))
+        table = _store_unpacked(spark, roots, f"{scratch.path}/lines")
+        table = table.withColumn("folder", F.substring_index("file_path", "/", 1))
+        lines = table.where("outcome = 'unpacked'")
         is_aqi = F.col("file_path").rlike(AQI_FILE_NAME)
 
         def load(own_lines: DataFrame, layout: FeedLayout) -> DataFrame:
@@ -56,7 +52,7 @@ def city_folder_reports(spark: SparkSession, roots: Paths, target: str) -> DataF
         correlations = lag_correlations(Pairs(weather, aqi, ["folder"]), [0], by=["folder"])
         by_folder = correlations.drop("offset_hours").sortWithinPartitions("folder")
         reports = write_table(by_folder, target)
-        unpaired = lines.select("folder").distinct().join(reports, "folder", "left_anti")
+        unpaired = table.select("folder").distinct().join(reports, "folder", "left_anti")
         warn_of_rows(unpaired, "folders without pairs")
     return reports
 
@@ -64,3 +60,13 @@ def city_folder_reports(spark: SparkSession, roots: Paths, target: str) -> DataF
 def read_folder_report(spark: SparkSession, target: str, folder: str) -> DataFrame:
     """One folder's rows from the reports that ``city_folder_reports`` stored, sorted by folder."""
     return spark.read.parquet(target).where(F.col("folder") == folder)
+
+
+def _store_unpacked(spark: SparkSession, roots: Paths, target: str) -> DataFrame:
+    outcome = F.when(F.col("error").isNull(), "unpacked").otherwise("unreadable")
+    rows = read_archives(spark, roots).withColumn("outcome", outcome)
+    rows.write.partitionBy("outcome").parquet(target)
+    table = spark.read.schema(rows.schema).parquet(target)
+    unreadable = table.where("outcome = 'unreadable'").select("file_path", "error")
+    warn_of_rows(unreadable, "files that can't be unpacked")
+    return table

@@ -18,6 +18,7 @@ MIN_PIECE_ROWS_SETTING = "spark.hazeline.minPieceRows"
 DEFAULT_MIN_PIECE_ROWS = 100_000
 
 PIECES_PER_TASK = 4
+MAX_PIECES = 100_000
 SALT = "_salt"
 
 
@@ -57,7 +58,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) ->
     key can exceed it. ``row_cost`` says how many ordinary rows' worth of work one row causes.
     """
     spark = rows.sparkSession
-    budget = PIECES_PER_TASK * parallelism(spark)
+    budget = min(PIECES_PER_TASK * parallelism(spark), MAX_PIECES)
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))) / row_cost
     largest = dict(rows.groupBy(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(budget))
     piece_rows = math.ceil(max(smallest, sum(largest.values()) / budget))

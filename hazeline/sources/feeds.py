@@ -18,6 +18,9 @@ from hazeline.schema import MISSING_CODES
 # many are split off; a later one is looked up on its own.
 LEADING_FIELDS = 24
 
+# The number of commas in a row that is worth skipping in one step.
+EMPTY_RUN = 16
+
 
 @dataclass(frozen=True)
 class FeedLayout:
@@ -78,7 +81,7 @@ def check_lines(lines: DataFrame, layout: FeedLayout, zone: str = "UTC") -> Data
     The reason is the first that applies of 'too_few_fields', 'bad_time' and 'zero_time'. A bad or
     missing value never drops a line.
     """
-    return _split_and_check(lines, layout, zone).drop("_leading")
+    return _cut_and_check(lines, layout, zone).select(*lines.columns, "ts", "reason")
 
 
 def drop_malformed(lines: DataFrame, layout: FeedLayout, zone: str = "UTC") -> DataFrame:
@@ -91,16 +94,9 @@ def read_feed(lines: DataFrame, layout: FeedLayout, zone: str = "UTC") -> DataFr
 
     ``zone`` is the time zone of the feed's clock.
     """
-    texts = {name: _field(position) for name, position in layout.value_fields.items()}
-    texts[layout.key] = _field(0)
-    if layout.remarks_field:
-        texts["remarks"] = first_remark(_field(layout.remarks_field))
-    good = _split_and_check(lines, layout, zone).where(F.col("reason").isNull())
-    typed = coerce_ints(good.withColumns(texts), layout.values)
-    carried = [name for name in lines.columns if name != "line"]
-    return mask_sentinels(typed, layout.values, layout.missing_codes).select(
-        *carried, *layout.columns
-    )
+    good = _cut_and_check(lines, layout, zone).where(F.col("reason").isNull())
+    masked = mask_sentinels(coerce_ints(good, layout.values), layout.values, layout.missing_codes)
+    return masked.select(*lines.drop("line").columns, *layout.columns)
 
 
 def read_weather(lines: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -113,21 +109,46 @@ def read_aqi(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     return read_feed(lines, AQI, zone)
 
 
+def used_fields(lines: DataFrame) -> DataFrame:
+    """Turn each line into one row of ``field_no`` and ``text`` per field that isn't empty.
+
+    A report is mostly long runs of commas. Those are cut out first and only counted.
+    """
+    carried = lines.drop("line").columns
+    pieces = lines.withColumn("_pieces", F.split("line", f",{{{EMPTY_RUN}}}"))
+    text_before = F.array_join(F.slice("_pieces", 1, F.col("_runs")), "")
+    first_field = EMPTY_RUN * F.col("_runs") + F.size(F.split(text_before, ",")) - 1
+    return (
+        pieces.select("*", F.posexplode("_pieces").alias("_runs", "_piece"))
+        .where(F.col("_piece") != "")
+        .withColumn("_first", first_field)
+        .select("*", F.posexplode(F.split("_piece", ",")).alias("_place", "text"))
+        .where(F.col("text") != "")
+        .select(*carried, (F.col("_first") + F.col("_place")).alias("field_no"), "text")
+    )
+
+
 def _field(position: int) -> Column:
     if position < LEADING_FIELDS:
-        return F.get("_leading", position)
+        return F.get(leading_fields(F.col("line"), LEADING_FIELDS), position)
     return field_at(F.col("line"), position)
 
 
-def _split_and_check(lines: DataFrame, layout: FeedLayout, zone: str) -> DataFrame:
-    split = lines.withColumn("_leading", leading_fields(F.col("line"), LEADING_FIELDS))
-    clock_text = F.concat_ws(",", *map(_field, layout.clock_fields))
-    timed = parse_timestamps(split, clock_text, layout.clock, zone)
-    reason = F.when(~has_fields(F.col("line"), layout.min_fields), "too_few_fields")
-    reason = reason.when(F.col("ts").isNull(), "bad_time")
+def _cut_and_check(lines: DataFrame, layout: FeedLayout, zone: str) -> DataFrame:
+    """Add the layout's columns as text, and then ``ts`` and ``reason``."""
+    # In one projection, so that Spark evaluates the searches that these share only once.
+    texts = {name: _field(position) for name, position in layout.value_fields.items()}
+    texts[layout.key] = _field(0)
+    texts["_clock"] = F.concat_ws(",", *map(_field, layout.clock_fields))
+    texts["_is_whole"] = has_fields(F.col("line"), layout.min_fields)
+    if layout.remarks_field:
+        texts["remarks"] = first_remark(_field(layout.remarks_field))
+    cut = lines.withColumns(texts)
+
+    reason = F.when(~F.col("_is_whole"), "too_few_fields").when(F.col("ts").isNull(), "bad_time")
     if layout.drops_zero_time:
         reason = reason.when(F.col("ts") == 0, "zero_time")
     # A filter can't be pushed through a generator. Without this one, every later condition on
     # the time or the reason would get its own copy of the split.
     verdict = F.inline(F.array(F.struct("ts", reason.alias("reason"))))
-    return timed.select(*split.columns, verdict)
+    return parse_timestamps(cut, F.col("_clock"), layout.clock, zone).select(*cut.columns, verdict)

@@ -27,9 +27,9 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, table.select(*columns or "*").collect()), key=_sort_key)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows; floats may differ by rounding."""
-    table = actual.toArrow()
+    table = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert table.column_names == expected.column_names
     assert _types(table) == _types(expected)
     assert_same_rows(_tuples(table), _tuples(expected))
