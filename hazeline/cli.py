@@ -1,6 +1,7 @@
 """The command line: ``python -m hazeline <command>``, or this package under ``spark-submit``."""
 
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -34,8 +35,8 @@ def build_parser() -> ArgumentParser:
         return added
 
     feeds = ArgumentParser(add_help=False)
-    feeds.add_argument("weather", help="file, glob or folder of raw weather reports")
-    feeds.add_argument("aqi", help="file, glob or folder of raw AQI readings")
+    feeds.add_argument("weather", type=_paths, help="raw weather reports: paths, comma-separated")
+    feeds.add_argument("aqi", type=_paths, help="raw AQI readings: paths, comma-separated")
     feeds.add_argument("--weather-zone", default="UTC", help="time zone of the reports' clock")
     feeds.add_argument("--aqi-zone", default="UTC", help="time zone of the readings' clock")
     feeds.add_argument("--weather-name", default=WEATHER_VIEW, help="name of the weather view")
@@ -150,6 +151,11 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _answer(named_queries()[options.name](spark, options.data_dir), options)
 
 
+def _paths(text: str) -> list[str]:
+    """Split at the commas that aren't part of a glob such as ``{a,b}``."""
+    return re.split(r",(?![^{]*})", text)
+
+
 def _views(spark: SparkSession, options: Namespace) -> Views:
     return study.load_study(
         spark,

@@ -11,7 +11,7 @@ from hazeline.operators.report import warn_of_rows
 from hazeline.session import concurrently
 from hazeline.sources.archives import read_archives
 from hazeline.sources.feeds import AQI, WEATHER, FeedLayout, read_feed
-from hazeline.sources.text import Paths
+from hazeline.sources.folders import Paths
 from hazeline.workspace import scratch_folder, write_table
 
 AQI_FILE_NAME = r"\.csv(\.gz|\.Z)?\z"

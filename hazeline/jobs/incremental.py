@@ -17,9 +17,10 @@ from hazeline.jobs.upsert import delivery_days, take_new_deliveries
 from hazeline.operators.fill import HISTORY, fill_gaps
 from hazeline.schema import MEASURES
 from hazeline.sources.feeds import WEATHER, read_weather
+from hazeline.sources.folders import Paths
 from hazeline.sources.store import Change, Store, epoch_day
 from hazeline.sources.tables import MEASURE_COLUMNS
-from hazeline.sources.text import Paths, list_files, read_lines
+from hazeline.sources.text import list_files, read_lines
 from hazeline.workspace import scratch_folder, write_table
 
 TABLE = "origin"
@@ -48,7 +49,7 @@ def load_new_deliveries(
 def load_landed_files(store: Store, landing: Paths, zone: str = "UTC") -> None:
     """Load the files that landed on days not yet loaded. Today's wait until the day is over.
 
-    A file's day is that of its modification time. Files of other days are skipped unopened.
+    A file's day is that of its modification time. Files of other days are never parsed.
     """
     today = datetime.now(timezone.utc).date()
     days = [day for day in delivery_days(list_files(store.spark, landing)) if day < today]

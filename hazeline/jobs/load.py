@@ -14,7 +14,8 @@ from hazeline.operators.views import AQI_VIEW, WEATHER_VIEW
 from hazeline.schema import MEASURES
 from hazeline.session import concurrently
 from hazeline.sources.feeds import AQI, WEATHER, FeedLayout, check_lines, read_feed
-from hazeline.sources.text import Paths, read_lines
+from hazeline.sources.folders import Paths
+from hazeline.sources.text import read_lines
 from hazeline.workspace import scratch_folder, write_table
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from hazeline.operators.report import correlation_report, print_report, warn_of_
 from hazeline.operators.views import AQI_VIEW, NO_CAP, WEATHER_VIEW, Views, register_views
 from hazeline.schema import CORRELATED, REPORT_MEASURES
 from hazeline.session import concurrently, small_table
-from hazeline.sources.text import Paths
+from hazeline.sources.folders import Paths
 from hazeline.workspace import materialize, scratch_path
 
 # The study's standard query: every report with every reading of its instant.

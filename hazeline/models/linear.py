@@ -70,7 +70,7 @@ def robust_linear_fit(
     )
     readings = pairs.aqi.groupBy(*pairs.instant, "aqi").agg(F.count("*").alias("weight"))
     examples = materialize(
-        pairs.weather.join(readings, pairs.instant).select("weight", "aqi", *measures), "examples"
+        pairs.join_reports(readings).select("weight", "aqi", *measures), "examples"
     )
     n, mean_aqi, centres, spreads = examples.agg(
         F.sum("weight"),

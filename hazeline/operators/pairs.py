@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 
-from hazeline.operators.align import join_on_time
+from hazeline.operators.align import join_lagged, join_on_time
 from hazeline.operators.moments import ColumnPair, pair_sums, side_sums
 
 
@@ -39,13 +39,21 @@ class Pairs:
 
     def rows(self) -> DataFrame:
         """One row for each pair."""
-        return join_on_time(self.weather, self.aqi, self.keys).select(*self.columns)
+        return self.join_reports(self.aqi).select(*self.columns)
+
+    def lagged_rows(self, offsets: Iterable[int]) -> DataFrame:
+        """One row for each pair at each of the offsets."""
+        return join_lagged(self._reports(), self.aqi, offsets, self.keys)
+
+    def join_reports(self, by_instant: DataFrame) -> DataFrame:
+        """Join the reports with a table that was derived from the readings."""
+        return join_on_time(self._reports(), by_instant, self.keys)
 
     def reports_with(self, *aggregates: Column) -> DataFrame:
         """Each report that has a pair, once, with aggregates of the readings that it pairs with."""
         instants = self.aqi.groupBy(*self.instant).agg(*aggregates)
         # Adaptive execution splits a crowded instant only if the join shuffles both sides itself.
-        return self.weather.join(instants.hint("rebalance"), self.instant)
+        return self.join_reports(instants.hint("rebalance"))
 
     def sums(
         self,
@@ -73,3 +81,8 @@ class Pairs:
             by if offsets is None else [*by, "offset_hours"],
             offsets,
         )
+
+    def _reports(self) -> DataFrame:
+        # Matched by city, both sides grow with the data, and Spark underestimates a filled table
+        # enough to broadcast it. On time alone, the few cities' readings may well be broadcast.
+        return self.weather.hint("merge") if self.keys else self.weather

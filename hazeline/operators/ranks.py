@@ -71,7 +71,7 @@ def rank_correlation(
     )
     totals = ("n", "aqi_ranks", "aqi_squares")
     histogram = (
-        pairs.weather.join(partner_ranks, pairs.instant)
+        pairs.join_reports(partner_ranks)
         .unpivot([*groups, *totals], list(measures), "measure", "value")
         .groupBy(*groups, "measure", "value")
         .agg(*[F.sum(name).alias(name) for name in totals])

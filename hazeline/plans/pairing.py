@@ -45,8 +45,8 @@ def join_on_city_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with its city's weather at offsets of -6, 0, 6 and 12 hours."""
-    pairs = history_pairs(spark, data_dir)
-    return align.join_lagged(pairs.weather, pairs.aqi, (-6, 0, 6, 12), pairs.keys).select(
+    pairs = history_pairs(spark, data_dir).lagged_rows((-6, 0, 6, 12))
+    return pairs.select(
         "offset_hours", "obs_id", "reading_id", "cityname", "ts", "aqi", *REPORT_MEASURES
     )
 

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.sources.folders import Folder
-from hazeline.sources.text import Paths, path_list
+from hazeline.sources.folders import Folder, Paths, path_list
 from hazeline.tasks.unpack import BLOCK_COLUMNS, PACKED_SUFFIXES, unpack_files
 
 _SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
@@ -45,7 +44,7 @@ def read_files(spark: SparkSession, roots: Paths) -> DataFrame:
 
 
 def unpack_lines(files: DataFrame) -> DataFrame:
-    """Unpack ``file_path`` and ``file_bytes`` into ``file_path, line_no, line, error``.
+    """Unpack the ``file_bytes`` of each ``file_path`` into ``line_no, line, error``.
 
     A name ending in .Z or .gz means packed, in whichever of the two formats the first bytes show.
     A packed file that is broken gives no lines, only one row with its ``error``. Text is UTF-8,
@@ -54,11 +53,12 @@ def unpack_lines(files: DataFrame) -> DataFrame:
     Only the unpacking of a file is tied to one task. Its text leaves in blocks that are dealt out
     evenly, so the lines of a huge file are split and parsed by many.
     """
-    blocks = files.select("file_path", "file_bytes").mapInArrow(unpack_files, BLOCK_COLUMNS)
+    described = files.drop("file_bytes")
+    blocks = files.mapInArrow(unpack_files, f"{described.schema.toDDL()}, {BLOCK_COLUMNS}")
     return (
         blocks.hint("rebalance")
         .select("*", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
-        .selectExpr("file_path", "first_line + position AS line_no", "line", "error")
+        .selectExpr(*described.columns, "first_line + position AS line_no", "line", "error")
     )
 
 

@@ -19,7 +19,7 @@ from hazeline.schema import MISSING_CODES
 LEADING_FIELDS = 24
 
 # The number of commas in a row that is worth skipping in one step.
-EMPTY_RUN = 16
+EMPTY_RUN = 32
 
 
 @dataclass(frozen=True)
@@ -115,11 +115,13 @@ def used_fields(lines: DataFrame) -> DataFrame:
     A report is mostly long runs of commas. Those are cut out first and only counted.
     """
     carried = lines.drop("line").columns
-    pieces = lines.withColumn("_pieces", F.split("line", f",{{{EMPTY_RUN}}}"))
+    # A line holds no line break, and splitting at one character needs no regular expression.
+    broken = F.replace("line", F.lit("," * EMPTY_RUN), F.lit("\n"))
+    pieces = lines.withColumn("_pieces", F.split(broken, "\n"))
     text_before = F.array_join(F.slice("_pieces", 1, F.col("_runs")), "")
     first_field = EMPTY_RUN * F.col("_runs") + F.size(F.split(text_before, ",")) - 1
     return (
-        pieces.select("*", F.posexplode("_pieces").alias("_runs", "_piece"))
+        pieces.select("*", F.posexplode_outer("_pieces").alias("_runs", "_piece"))
         .where(F.col("_piece") != "")
         .withColumn("_first", first_field)
         .select("*", F.posexplode(F.split("_piece", ",")).alias("_place", "text"))

@@ -1,33 +1,35 @@
 """Text files as tables of lines."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import split_fields
-
-Paths = str | Sequence[str]
-
-
-def path_list(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
+from hazeline.sources.archives import unpack_lines
+from hazeline.sources.folders import Paths, path_list
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read files, globs or folders of any depth as ``file_path``, ``line`` and ``received_at``.
+    """Read files, globs or folders of any depth as ``file_path``, ``received_at`` and ``line``.
 
-    Spark unpacks ``.gz`` files by itself but not ``.Z`` files; ``read_archives`` reads those.
+    Files may be plain, .gz or .Z, and a broken one fails the job. ``read_archives`` is the reader
+    for downloads that are expected to hold some.
     """
-    files = spark.read.text(path_list(paths), recursiveFileLookup=True)
-    return files.select("_metadata.file_path", F.col("value").alias("line"), _received_at())
+    scan = spark.read.text(path_list(paths), recursiveFileLookup=True)
+    # Spark has no codec for .Z and would pass such a file's bytes off as text.
+    known_format = scan.where(~F.col("_metadata.file_name").endswith(".Z"))
+    lines = known_format.select(*_file_columns(), F.col("value").alias("line"))
+    compressed = _binary_files(spark, paths, pathGlobFilter="*.Z")
+    if not compressed.inputFiles():
+        return lines
+    files = compressed.select(*_file_columns(), F.col("content").alias("file_bytes"))
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
+    unpacked = unpack_lines(files).withColumn("line", F.coalesce("line", failure))
+    return lines.union(unpacked.select(*lines.columns))
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``file_path`` and ``received_at`` of the files that ``read_lines`` reads, unopened."""
-    files = spark.read.load(path_list(paths), format="binaryFile", recursiveFileLookup=True)
-    return files.select("_metadata.file_path", _received_at())
+    return _binary_files(spark, paths).select(*_file_columns())
 
 
 def read_delimited(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -35,7 +37,12 @@ def read_delimited(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths).withColumn("fields", split_fields(F.col("line")))
 
 
-def _received_at() -> Column:
-    """When the file was last written, on the UTC clock."""
+def _binary_files(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
+    return spark.read.load(path_list(paths), "binaryFile", recursiveFileLookup=True, **options)
+
+
+def _file_columns() -> list[Column]:
+    """A file's path, and when it was last written on the UTC clock."""
     since_epoch = "unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND"
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}").alias("received_at")
+    received_at = F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_epoch}")
+    return [F.col("_metadata.file_path"), received_at.alias("received_at")]

@@ -20,10 +20,8 @@ BLOCK_CHARACTERS = 256 * 1024
 HELD_BLOCKS = 128
 
 # A block is whole lines joined by LF. A file that can't be unpacked is one row with an error.
-BLOCK_COLUMNS = "file_path STRING, first_line BIGINT, text STRING, error STRING"
-BLOCK_SCHEMA = pa.schema(
-    {"file_path": pa.string(), "first_line": pa.int64(), "text": pa.string(), "error": pa.string()}
-)
+BLOCK_COLUMNS = "first_line BIGINT, text STRING, error STRING"
+BLOCK_SCHEMA = pa.schema({"first_line": pa.int64(), "text": pa.string(), "error": pa.string()})
 
 
 class UnpackError(Exception):
@@ -31,15 +29,20 @@ class UnpackError(Exception):
 
 
 def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_path`` and ``file_bytes`` into batches of blocks."""
-    blocks = (
-        block
-        for batch in batches
-        for path, content in zip(batch["file_path"], batch["file_bytes"])
-        for block in file_blocks(path.as_py(), content.as_py())
-    )
-    while some := list(islice(blocks, HELD_BLOCKS)):
-        yield pa.RecordBatch.from_pylist(some, BLOCK_SCHEMA)
+    """Replace the ``file_bytes`` of each ``file_path`` with its blocks, one row each."""
+    for batch in batches:
+        files = enumerate(zip(batch["file_path"], batch["file_bytes"]))
+        numbered = (
+            (row, block)
+            for row, (path, content) in files
+            for block in file_blocks(path.as_py(), content.as_py())
+        )
+        while some := list(islice(numbered, HELD_BLOCKS)):
+            rows, blocks = zip(*some)
+            described = batch.drop_columns("file_bytes").take(pa.array(rows))
+            texts = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
+            names = described.column_names + texts.column_names
+            yield pa.record_batch(described.columns + texts.columns, names)
 
 
 def file_blocks(path: str, content: bytes) -> Iterator[dict]:
@@ -52,7 +55,7 @@ def file_blocks(path: str, content: bytes) -> Iterator[dict]:
         held = list(islice(blocks, HELD_BLOCKS))
         n_not_held = sum(1 for _ in blocks)
     except (UnpackError, gzip.BadGzipFile, EOFError, zlib.error) as error:
-        return iter([{"file_path": path, "error": str(error)}])
+        return iter([{"error": str(error)}])
     return _text_blocks(path, content) if n_not_held else iter(held)
 
 
@@ -63,7 +66,7 @@ def _text_blocks(path: str, content: bytes) -> Iterator[dict]:
         text = reader.read(BLOCK_CHARACTERS).removeprefix("\N{BYTE ORDER MARK}")
         while text:
             text = (text + reader.readline()).removesuffix("\n")
-            yield {"file_path": path, "first_line": first_line, "text": text}
+            yield {"first_line": first_line, "text": text}
             first_line += text.count("\n") + 1
             text = reader.read(BLOCK_CHARACTERS)
 

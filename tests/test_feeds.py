@@ -133,5 +133,19 @@ def test_delimited_files_are_read_from_several_trees_without_quoting(spark, tmp_
     (tmp_path / "one/deep").mkdir(parents=True)
     (tmp_path / "one/deep/a.txt").write_text('a,"b,c",,\n,,\n')
     (tmp_path / "b.txt.gz").write_bytes(gzip.compress(b",x, ,"))
+    # The lines "a,1" and "b,2" as the Unix compress tool packs them.
+    (tmp_path / "one/c.txt.Z").write_bytes(bytes.fromhex("1f9d906158c4502086850c05"))
     records = read_delimited(spark, [str(tmp_path / "one"), str(tmp_path / "b.txt.gz")])
-    assert rows_of(records, "fields") == [([],), (["", "x", " "],), (["a", '"b', 'c"'],)]
+    assert [fields for (fields,) in rows_of(records, "fields")] == [
+        [],
+        ["", "x", " "],
+        ["a", '"b', 'c"'],
+        ["a", "1"],
+        ["b", "2"],
+    ]
+
+
+def test_a_broken_file_fails_a_plain_read_rather_than_vanishing(spark, tmp_path):
+    (tmp_path / "a.txt.Z").write_text("The server is busy")
+    with pytest.raises(Exception, match="a.txt.Z: neither gzip nor compress data"):
+        read_delimited(spark, str(tmp_path)).collect()

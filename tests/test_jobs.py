@@ -45,7 +45,9 @@ def test_a_wrong_zone_moves_every_lag(feeds, capsys):
 
 def test_sql_runs_over_shifted_and_renamed_views(spark, feeds, tmp_path):
     text = "select distinct aqi div temp as ratio from w join aqi using (ts)"
-    main(["sql", *feeds, text, "--shift=1", "--weather-name=w", f"--output={tmp_path}/answer"])
+    weather = f"{feeds[0]}/{{0,1}}dat.txt,{feeds[0]}/late"
+    options = ["--shift=1", "--weather-name=w", f"--output={tmp_path}/answer"]
+    main(["sql", weather, feeds[1], text, *options])
     assert rows_of(spark.read.parquet(f"{tmp_path}/answer")) == [(10,)]
 
 
