@@ -1,10 +1,9 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from hazeline.operators.skew import MIN_PIECE_ROWS_SETTING
-from hazeline.session import build_session
+from hazeline.session import build_session, changed_settings
 from tests.made_up import write_awkward_tables, write_tables
 
 
@@ -15,7 +14,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        # On tables this small, optimising code takes longer than running it.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xms2g"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -23,19 +25,10 @@ def spark():
     return session
 
 
-@contextmanager
-def pieces_of(spark, rows):
-    spark.conf.set(MIN_PIECE_ROWS_SETTING, str(rows))
-    try:
-        yield
-    finally:
-        spark.conf.unset(MIN_PIECE_ROWS_SETTING)
-
-
 @pytest.fixture
 def tiny_pieces(spark):
     """Make even the keys of a tiny table count as heavy, so that they are split."""
-    with pieces_of(spark, 2):
+    with changed_settings(spark, {MIN_PIECE_ROWS_SETTING: "2"}):
         yield
 
 

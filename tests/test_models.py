@@ -8,12 +8,12 @@ from hazeline.models import linear, selection
 from hazeline.models.examples import mean_squared_error, split_train_test, weighted_examples
 from hazeline.models.forest import Forest, ForestSettings, train_forest
 from hazeline.operators.pairs import Pairs
+from hazeline.operators.skew import MIN_PIECE_ROWS_SETTING
 from hazeline.plans import learning, live, studies
 from hazeline.plans.inputs import history_pairs
 from hazeline.schema import FEATURES, REPORT_MEASURES
-from hazeline.session import small_table
+from hazeline.session import changed_settings, small_table
 from tests.comparing import rows_of, stated_frame
-from tests.conftest import pieces_of
 from tests.made_up import DAY, clock, write_tables
 
 PAIR_ID = ["obs_id", "reading_id"]
@@ -134,7 +134,7 @@ def test_city_forests_beat_city_means_whether_or_not_a_city_fits_a_task(spark, s
     labels = train.groupby("cityname").aqi.agg(["size", "mean", "min", "max"]).query("size >= 100")
     test = test.join(labels, on="cityname", how="inner")
     all_in_tasks = learning.train_per_city(spark, sample_dir)
-    with pieces_of(spark, labels["size"].max()):
+    with changed_settings(spark, {MIN_PIECE_ROWS_SETTING: str(labels["size"].max())}):
         largest_across_tasks = learning.train_per_city(spark, sample_dir)
     errors = []
     for scored in (all_in_tasks, largest_across_tasks):

@@ -27,12 +27,12 @@ def stopping_in_its_second_batch(job_class):
             if stop:
                 raise InterruptedError(stop)
 
-        def catch_up(self, *feeds):
+        def catch_up(self, *feeds, **options):
             try:
-                super().catch_up(*feeds)
+                super().catch_up(*feeds, **options)
             except StreamingQueryException as error:
                 assert "InterruptedError" in str(error)
-                self.catch_up(*feeds)
+                self.catch_up(*feeds, **options)
 
     return Stopping
 
