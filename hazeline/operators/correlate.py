@@ -8,13 +8,14 @@ correlation and 1 for a column that was skipped.
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.align import join_lagged
 from hazeline.operators.moments import ColumnPair, pearson, within_unit_range
 from hazeline.operators.pairs import Pairs
 from hazeline.schema import CORRELATED, REPORT_MEASURES
+from hazeline.session import small_table
 
 COMPUTED = 0
 SKIPPED = 1
@@ -65,14 +66,8 @@ def correlate_target(
     others = [name for name in table.columns if name != target]
     computed = chosen_columns(others, chosen)
     spark = (table.weather if isinstance(table, Pairs) else table).sparkSession
-    skipped = F.lit([name for name in others if name not in computed]).cast("array<string>")
-    rows = spark.range(1, numPartitions=1).select(
-        F.lit(target).alias("x"),
-        F.explode(skipped).alias("y"),
-        F.lit(0).cast("long").alias("n"),
-        F.lit(0.0).alias("cr"),
-        F.lit(SKIPPED).alias("flag"),
-    )
+    skipped = [(target, name, 0, 0.0, SKIPPED) for name in others if name not in computed]
+    rows = small_table(spark, skipped, "x STRING, y STRING, n BIGINT, cr DOUBLE, flag INT")
     if computed:
         results = correlate_columns(table, [(target, name) for name in computed])
         rows = rows.unionByName(results.withColumn("flag", F.lit(COMPUTED)))
@@ -115,23 +110,27 @@ def correlate_lags(
 
 
 def count_matches(weather: DataFrame, aqi: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    """Count the pairs at every offset, on time alone and within each city; 0 if there are none."""
+    """Count the pairs at every offset, on time alone and within each city.
+
+    A count is 0 without pairs, and null if it is too large for a BIGINT.
+    """
 
     def count_pairs(keys: Sequence[str], name: str) -> DataFrame:
         reports = weather.groupBy(*keys, "ts").agg(F.count("*").alias("n_reports"))
         readings = aqi.groupBy(*keys, "ts").agg(F.count("*").alias("n_readings"))
+        pairs = F.col("n_reports").cast("decimal(18, 0)") * F.col("n_readings")
         matches = join_lagged(reports, readings, offsets, keys)
-        return matches.selectExpr("offset_hours", f"n_reports * n_readings AS {name}")
+        return matches.select("offset_hours", pairs.alias(name))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).try_cast("long").alias(name)
 
-    every_offset = weather.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(offsets)).cast("array<int>")).alias("offset_hours")
-    )
     return (
-        every_offset.unionByName(count_pairs([], "n_time_only"), allowMissingColumns=True)
+        small_table(weather.sparkSession, [(offset,) for offset in offsets], "offset_hours INT")
+        .unionByName(count_pairs([], "n_time_only"), allowMissingColumns=True)
         .unionByName(count_pairs(["cityname"], "n_same_city"), allowMissingColumns=True)
         .groupBy("offset_hours")
-        .agg(F.sum("n_time_only").alias("n_time_only"), F.sum("n_same_city").alias("n_same_city"))
-        .fillna(0)
+        .agg(total("n_time_only"), total("n_same_city"))
     )
 
 

@@ -68,10 +68,9 @@ def pair_sums(
     left, right = _sum_names(weather), _sum_names(aqi)
     weather = weather.withColumnRenamed("n", "_n_weather").drop("weight")
     aqi = aqi.withColumnRenamed("n", "_n_aqi").drop("weight")
-    sums = {
-        "n": "try_sum(try_multiply(_n_weather, _n_aqi))",
-        "weight": "sum(double(_n_weather) * _n_aqi)",
-    }
+    weight = "sum(double(_n_weather) * _n_aqi)"
+    count = "try_sum(try_multiply(_n_weather, _n_aqi))"
+    sums = {"n": f"if({weight} < {2**63 - 1}, {count}, NULL)", "weight": weight}
     for names, partners in ((left, "_n_aqi"), (right, "_n_weather")):
         for name in names:
             merge = _merge_function(name)

@@ -19,6 +19,7 @@ DEFAULT_MIN_PIECE_ROWS = 100_000
 
 PIECES_PER_TASK = 4
 MAX_PIECES = 100_000
+SAMPLES_PER_PIECE = 1000
 SALT = "_salt"
 
 
@@ -51,16 +52,25 @@ class HeavyKeys:
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HeavyKeys:
-    """Count the rows of each key and name the keys that exceed a fair piece of the table.
+    """Estimate the rows of the largest keys, and name those that exceed a fair piece.
 
-    This runs one job over the key columns. It fetches a few counts per task of the session,
-    however many keys there are: a piece is at least the mean of the largest counts, so no other
-    key can exceed it. ``row_cost`` says how many ordinary rows' worth of work one row causes.
+    This runs one job over a sample of the key columns; an error in it costs balance, never a row.
+    It fetches a few counts per task of the session, however many keys there are: a piece is at
+    least the mean of the largest counts, so no other key can exceed it. ``row_cost`` says how many
+    ordinary rows' worth of work one row causes.
     """
     spark = rows.sparkSession
     budget = min(PIECES_PER_TASK * parallelism(spark), MAX_PIECES)
     smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))) / row_cost
-    largest = dict(rows.groupBy(F.xxhash64(*keys)).count().orderBy(F.desc("count")).take(budget))
+    share = min(1.0, SAMPLES_PER_PIECE / smallest)
+    estimates = (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(F.xxhash64(*keys))
+        .agg(F.ceil(F.count("*") / share).alias("rows"))
+        .where(F.col("rows") > smallest)
+    )
+    largest = dict(estimates.orderBy(F.desc("rows")).take(budget))
     piece_rows = math.ceil(max(smallest, sum(largest.values()) / budget))
     heavy = {key_hash: count for key_hash, count in largest.items() if count > piece_rows}
     return HeavyKeys(keys, piece_rows, heavy)

@@ -70,7 +70,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """A handful of computed figures as a table; Arrow spares starting Python workers for them."""
+    """A handful of rows as a table; Arrow spares starting Python workers for them."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
