@@ -17,7 +17,7 @@ from hazeline.functions.weather import (
 )
 from hazeline.operators.moments import pearson
 from hazeline.operators.pairs import Pairs
-from hazeline.operators.ranks import at_or_below, group_size
+from hazeline.operators.ranks import with_cumulative_counts
 from hazeline.schema import HAZY_AQI, MEASURES, MISSING
 from hazeline.sources.feeds import WEATHER, drop_malformed, used_fields
 
@@ -92,12 +92,12 @@ def response_curves(pairs: Pairs, bins: int = 32) -> DataFrame:
         .unpivot(["n_readings", "aqi_total"], list(MEASURES), "measure", "value")
         .groupBy("measure", "value")
         .agg(F.sum("n_readings").alias("n"), F.sum("aqi_total").alias("aqi_total"))
-        .withColumns({"reached": at_or_below(["measure"]), "n_all": group_size(["measure"])})
     )
     in_bin = F.col("bin_no") == F.col("own_bin")
     count = F.sum(F.when(in_bin, F.col("n")))
     return (
-        histogram.withColumn("own_bin", F.expr(f"int((reached - n) * {bins} div n_all) + 1"))
+        with_cumulative_counts(histogram, ["measure"])
+        .withColumn("own_bin", F.expr(f"int((reached - n) * {bins} div n_all) + 1"))
         .withColumn("last_cut", F.expr(f"int(reached * {bins} div n_all)"))
         .withColumn("bin_no", F.explode(F.sequence("own_bin", F.greatest("own_bin", "last_cut"))))
         .groupBy("measure", "bin_no")

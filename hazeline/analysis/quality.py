@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.text import has_fields, leading_fields, to_int
 from hazeline.operators.clean import mask_sentinels
 from hazeline.operators.fill import recent_mean, with_recent_means
-from hazeline.operators.ranks import with_median
+from hazeline.operators.ranks import lower_median, with_cumulative_counts
 from hazeline.operators.series import SLICE, Series
 from hazeline.operators.skew import find_heavy_keys, salted_join
 from hazeline.schema import MEASURES
@@ -121,16 +121,20 @@ def suspect_values(
         .groupBy(*series, "value")
         .agg(F.count("*").alias("n"))
     )
-    deviations = with_median(histogram, series, "value", "median").withColumn(
-        "deviation", F.abs(F.col("value").cast("long") - F.col("median"))
+    heavy = find_heavy_keys(reports, ["stationid"])
+    counted = with_cumulative_counts(histogram, series)
+    medians = counted.groupBy(*series).agg(lower_median()).toDF("stationid", "median_of", "median")
+    deviations = (
+        salted_join(counted, medians, heavy, "value")
+        .where("measure = median_of")
+        .selectExpr(*series, "median", "n", "abs(bigint(value) - median) AS value")
     )
     norms = (
-        with_median(deviations, series, "deviation", "mad")
+        with_cumulative_counts(deviations, series)
         .groupBy("stationid")
         .pivot("measure", list(measures))
-        .agg(F.max("median").alias("median"), F.max("mad").alias("mad"))
+        .agg(F.max("median").alias("median"), lower_median().alias("mad"))
     )
-    heavy = find_heavy_keys(reports, ["stationid"])
     values = ", ".join(
         f"struct('{name}' AS measure, {name} AS observed, "
         f"{name}_median AS station_median, {name}_mad AS station_mad)"

@@ -1,43 +1,43 @@
 """Exact ranks and quantiles from histograms.
 
 Sorting a group's rows would send a heavy group to one task. Counting each distinct value first
-leaves one row per value, and measured whole numbers have few of those however long the history.
+leaves one row per value, and a group that has very many even of those is sliced like any series.
 A histogram has its group's columns, ``value`` and the count ``n``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import HOUR
 from hazeline.operators.align import join_lagged
 from hazeline.operators.moments import within_unit_range
 from hazeline.operators.pairs import Pairs
+from hazeline.operators.series import Series
 from hazeline.schema import MEASURES
+from hazeline.workspace import materialize
 
 
-def at_or_below(groups: Sequence[str], value: str = "value") -> Column:
-    """In a histogram, the number of the group's rows with this value or a smaller one."""
-    return F.sum("n").over(Window.partitionBy(*groups).orderBy(value))
-
-
-def group_size(groups: Sequence[str]) -> Column:
-    """In a histogram, the number of all the group's rows."""
-    return F.sum("n").over(Window.partitionBy(*groups))
+def with_cumulative_counts(
+    histogram: DataFrame, groups: Sequence[str], value: str = "value"
+) -> DataFrame:
+    """Add ``reached``, the group's rows at or below each value, and ``n_all``, all its rows."""
+    series = Series.of(materialize(histogram, "histogram"), groups, [value])
+    return series.with_running_sum("n", running="reached", total="n_all")
 
 
-def with_median(histogram: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the group's median of ``value`` as ``name``: the lower middle one of an even count."""
-    upper_half = F.when(2 * at_or_below(groups, value) >= group_size(groups), F.col(value))
-    return histogram.withColumn(name, upper_half).withColumn(
-        name, F.min(name).over(Window.partitionBy(*groups))
-    )
+def lower_median(value: str = "value") -> Column:
+    """Aggregates cumulative counts to the median, the lower middle value of an even count."""
+    return F.min(F.when(2 * F.col("reached") >= F.col("n_all"), F.col(value)))
 
 
-def centred_rank(groups: Sequence[str], value: str = "value") -> Column:
-    """In a histogram, the mean rank of this value's rows, minus that of the whole group."""
-    return at_or_below(groups, value) - (F.col("n") + group_size(groups)) / 2
+def with_centred_rank(
+    histogram: DataFrame, groups: Sequence[str], value: str = "value"
+) -> DataFrame:
+    """Add ``rank``: the mean rank of the value's rows, minus that of the whole group."""
+    counted = with_cumulative_counts(histogram, groups, value)
+    return counted.withColumn("rank", F.expr("reached - (n + n_all) / 2"))
 
 
 def rank_correlation(
@@ -56,11 +56,8 @@ def rank_correlation(
     reports = pairs.weather.groupBy(*pairs.instant).agg(F.count("*").alias("n_reports"))
     readings = pairs.aqi.groupBy(*pairs.instant, "aqi").agg(F.count("*").alias("n_readings"))
     matched = join_lagged(reports, readings, offsets, pairs.keys)
-    aqi_ranks = (
-        matched.groupBy(*groups, "aqi")
-        .agg(F.expr("sum(n_reports * n_readings) AS n"))
-        .select(*groups, "aqi", centred_rank(groups, "aqi").alias("rank"))
-    )
+    aqi_counts = matched.groupBy(*groups, "aqi").agg(F.expr("sum(n_reports * n_readings) AS n"))
+    aqi_ranks = with_centred_rank(aqi_counts, groups, "aqi").select(*groups, "aqi", "rank")
     partners = matched.join(aqi_ranks, [*groups, "aqi"]).groupBy(
         *pairs.keys, "offset_hours", F.expr(f"ts - {HOUR}L * offset_hours AS ts")
     )
@@ -78,7 +75,7 @@ def rank_correlation(
     )
     rho = F.expr("try_divide(sum(rank * aqi_ranks), sqrt(sum(n * rank * rank) * sum(aqi_squares)))")
     return (
-        histogram.withColumn("rank", centred_rank([*groups, "measure"]))
+        with_centred_rank(histogram, [*groups, "measure"])
         .groupBy(*groups, "measure")
         .agg(F.sum("n").alias("n"), within_unit_range(rho).alias("rho"))
     )

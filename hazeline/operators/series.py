@@ -93,6 +93,27 @@ class Series:
         padded = self.rows.unionByName(lent, allowMissingColumns=True)
         return padded.withColumn(name, before).where(F.col("_lent").isNull()).drop(SLICE, "_lent")
 
+    def with_running_sum(self, column: str, running: str, total: str) -> DataFrame:
+        """Give each row the sum of ``column`` so far, ties included, and over its whole series.
+
+        The keys must not be null.
+        """
+        rows = self.rows.withColumn(running, F.sum(column).over(self.within_slice))
+        whole_series = F.sum(column).over(Window.partitionBy(*self.keys))
+        if not self.heavy:
+            return rows.withColumn(total, whole_series).drop(SLICE)
+        earlier = F.coalesce(F.sum(column).over(self.earlier_slices), F.lit(0))
+        slices = (
+            self.rows.groupBy(*self.keys, SLICE)
+            .agg(F.sum(column).alias(column))
+            .select(*self.keys, SLICE, earlier.alias("_earlier"), whole_series.alias(total))
+        )
+        return (
+            rows.join(slices, [*self.keys, SLICE])
+            .withColumn(running, F.col(running) + F.col("_earlier"))
+            .drop(SLICE, "_earlier")
+        )
+
     def tails(self, columns: Sequence[str], depth: int) -> DataFrame:
         """The few rows of each series on which a continuation of it can depend.
 

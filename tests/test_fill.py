@@ -93,6 +93,12 @@ def test_the_earlier_maximum_carries_across_slices(spark, either_way):
     assert highest == {"a": [_, 3, *[9] * 21, 12], "b": [_]}
 
 
+def test_a_running_sum_carries_across_slices(spark, either_way):
+    summed = series_of(spark, {"a": [2] * 30, "b": [7]}).with_running_sum("value", "so_far", "all")
+    assert values_of(summed, "so_far") == {"a": list(range(2, 61, 2)), "b": [7]}
+    assert values_of(summed, "all") == {"a": [60] * 30, "b": [7]}
+
+
 @pytest.fixture
 def lopsided(spark):
     """A third of the rows have one key and even one time."""
