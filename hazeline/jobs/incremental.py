@@ -2,8 +2,9 @@
 
 The table keeps each report's values both as reported and as filled, so that a filled value is
 never mistaken for a valid one. A late report can change the fills after it, so a run refills the
-days from its earliest new report on. What those need of the days before, each station's last
-valid values, is kept as a bookmark; a run therefore reads recent days and not the whole history.
+stations that it has news of, from the day of its earliest report on, and rewrites the days in
+which anything changed. What that needs of the days before, each station's last valid values, is
+kept as a bookmark; a run therefore reads recent days and not the whole history.
 """
 
 from collections.abc import Iterable
@@ -12,13 +13,14 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.jobs.load import feed_series, numbered
+from hazeline.jobs.load import COPY_NO, feed_series, numbered
 from hazeline.jobs.upsert import delivery_days, take_new_deliveries
 from hazeline.operators.fill import HISTORY, fill_gaps
+from hazeline.operators.skew import find_heavy_keys, salted_join
 from hazeline.schema import MEASURES
 from hazeline.sources.feeds import WEATHER, read_weather
 from hazeline.sources.folders import Paths
-from hazeline.sources.store import Change, Store, epoch_day
+from hazeline.sources.store import Change, Store, days_of, epoch_day
 from hazeline.sources.tables import MEASURE_COLUMNS
 from hazeline.sources.text import list_files, read_lines
 from hazeline.workspace import scratch_folder, write_table
@@ -43,7 +45,7 @@ def load_new_deliveries(
         reports = write_table(parsed, f"{scratch.path}/reports")
         first_day = reports.agg(F.min(epoch_day())).first()[0]
         if first_day is not None:
-            _refill_from(change, reports, first_day)
+            _add_reports(change, reports, first_day, scratch.path)
 
 
 def load_landed_files(store: Store, landing: Paths, zone: str = "UTC") -> None:
@@ -61,15 +63,37 @@ def loaded_weather(store: Store) -> DataFrame:
     return store.read(TABLE, COLUMNS)
 
 
-def _refill_from(change: Change, reports: DataFrame, first_day: int) -> None:
+def _add_reports(change: Change, new: DataFrame, first_day: int, scratch: str) -> None:
     stored_days = change.days(TABLE)
-    if later := [day for day in stored_days if day >= first_day]:
-        reports = reports.unionByName(_as_reported(change.read(TABLE, later)))
+    if not stored_days:
+        change.replace_days(TABLE, _filled(new))
+        return
+
+    reports = change.read(TABLE, [day for day in stored_days if day >= first_day])
+    heavy = find_heavy_keys(reports, ["stationid"])
+    stations = new.select("stationid", F.lit(True).alias("has_news")).distinct()
+    reports = _as_reported(reports.withColumn("as_stored", F.struct(*MEASURES)))
     if bookmark := _move_bookmark(change, [day for day in stored_days if day < first_day]):
-        reports = reports.unionByName(change.read(bookmark))
-    reports = reports.withColumn("reported", F.struct(*MEASURES))
-    filled = fill_gaps(feed_series(reports, WEATHER), MEASURES)
-    change.replace_days(TABLE, filled.where(epoch_day() >= first_day))
+        reports = reports.unionByName(change.read(bookmark), allowMissingColumns=True)
+    affected = salted_join(reports, stations, heavy, COPY_NO).drop("has_news")
+    refilled = write_table(
+        _filled(affected.unionByName(new, allowMissingColumns=True))
+        .where(epoch_day() >= first_day)
+        .withColumn("is_changed", ~F.col("as_stored").eqNullSafe(F.struct(*MEASURES)))
+        .drop("as_stored"),
+        f"{scratch}/refilled",
+    )
+
+    days = days_of(refilled.where("is_changed"))
+    stored = change.read(TABLE, days)
+    others = salted_join(stored, stations, heavy, COPY_NO, "left").where("has_news IS NULL")
+    rewritten = refilled.where(epoch_day().isin(days)).select(*stored.columns)
+    change.replace_days(TABLE, rewritten.union(others.select(*stored.columns)))
+
+
+def _filled(reports: DataFrame) -> DataFrame:
+    kept = reports.withColumn("reported", F.struct(*MEASURES))
+    return fill_gaps(feed_series(kept, WEATHER), MEASURES)
 
 
 def _move_bookmark(change: Change, settled_days: list[int]) -> str | None:

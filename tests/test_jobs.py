@@ -60,6 +60,25 @@ def test_a_load_is_stored_and_registered_and_never_overwrites(spark, feeds, tmp_
     assert spark.read.parquet(f"{tmp_path}/origin").count() == 10
 
 
+@pytest.mark.parametrize("command, n_rows", [("load-aqi", 10), ("unpack", 21)])
+def test_file_commands_store_their_table(spark, feeds, tmp_path, tmp_path_factory, command, n_rows):
+    target = str(tmp_path_factory.mktemp("tables") / "table")
+    main([command, str(tmp_path), target])
+    assert spark.read.parquet(target).count() == n_rows
+
+
+def test_a_ready_made_query_is_run_by_name(spark, awkward_dir, capsys):
+    main(["query", "daily_aqi", awkward_dir, "--show", "1"])
+    assert "peak_ts" in capsys.readouterr().out
+
+
+def test_the_study_command_prints_its_report_and_its_error(feeds, capsys):
+    main(["study", *feeds, "--seed", "1"])
+    printed = capsys.readouterr().out.splitlines()
+    assert printed[0] == "%table offset\ttemp\tdewpt\tvisby\twindspd\tcloudhigh\twinddir"
+    assert printed[-1].startswith("test mean squared error: ")
+
+
 def test_ingest_takes_each_landed_file_once(spark, feeds, tmp_path):
     command = ["ingest", feeds[0], f"{tmp_path}/job", "--once"]
     main(command)

@@ -81,7 +81,7 @@ def test_old_values_reach_a_new_gap_without_old_days_being_read(spark, store, mo
     days_read, read = [], Snapshot.read
 
     def watched_read(snapshot, table, days=None):
-        days_read.extend(days or [])
+        days_read.extend(day for day in days or [] if day in snapshot.days(table))
         return read(snapshot, table, days)
 
     monkeypatch.setattr(Snapshot, "read", watched_read)
@@ -90,6 +90,14 @@ def test_old_values_reach_a_new_gap_without_old_days_being_read(spark, store, mo
     assert rows_of(incremental.loaded_weather(store), "temp") == [(10,)] * 3
 
 
+def test_a_very_late_report_rewrites_only_the_days_that_it_changes(spark, store):
+    lines = delivered(spark, (5, 2, ""), (5, 3, 30), (5, 4, 40), (6, 1, 10))
+    for day in upsert.delivery_days(lines):
+        incremental.load_new_deliveries(store, lines, [day])
+    assert rows_of(incremental.loaded_weather(store), "temp") == [(10,), (10,), (30,), (40,)]
+    assert [Path(folder).name for folder in store.unused_folders()] == ["epoch_day=2"]
+
+
 def test_deliveries_in_any_order_give_the_table_of_one_load(spark, store, tmp_path):
     dice = random.Random(3)
     lines = [
