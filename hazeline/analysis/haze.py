@@ -12,7 +12,7 @@ from hazeline.functions.times import HOUR, period_number
 from hazeline.functions.weather import is_valid
 from hazeline.operators.components import connected_components
 from hazeline.operators.skew import find_heavy_keys, salted_join
-from hazeline.operators.spatial import cell_of, with_cells_in_reach
+from hazeline.operators.spatial import cell_of, join_cells_in_reach
 from hazeline.schema import HAZY_AQI
 from hazeline.workspace import materialize
 
@@ -100,11 +100,8 @@ def _spell_links(hazy: DataFrame, spells: DataFrame, side: float, km: float) ->
     """Link two spells of different cells as soon as one pair of their cities is in range."""
     sites = hazy.where(F.col("cell").isNotNull()).select("cell", "here", "obs_date").distinct()
     others = sites.toDF("other_cell", "there", "other_date")
-    nearby = (
-        with_cells_in_reach(sites.select("cell", "here").distinct(), side, km, "near_cell")
-        .where(F.col("near_cell") > F.col("cell"))
-        .join(sites.select(F.col("cell").alias("near_cell")).distinct(), "near_cell")
-    )
+    points = sites.select("cell", "here").distinct()
+    nearby = join_cells_in_reach(points, others, side, km, "near_cell").where("near_cell > cell")
     in_range = (
         (F.col("near_cell") == F.col("other_cell"))
         & (F.col("near_date") == F.col("other_date"))

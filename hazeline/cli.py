@@ -21,7 +21,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Without all its arguments, print its usage and don't start Spark."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("hazeline").setLevel(logging.INFO)
     options.run(build_session(), options)
 
 

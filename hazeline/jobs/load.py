@@ -1,6 +1,5 @@
 """From raw files to stored, validated and gap-filled tables."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.text import split_fields
 from hazeline.operators.fill import fill_gaps
-from hazeline.operators.report import format_records
+from hazeline.operators.report import format_records, warn_of_rows
 from hazeline.operators.series import Series
 from hazeline.operators.views import AQI_VIEW, WEATHER_VIEW
 from hazeline.schema import MEASURES
@@ -18,8 +17,6 @@ from hazeline.sources.folders import Paths
 from hazeline.sources.text import read_lines
 from hazeline.workspace import scratch_folder, write_table
 
-log = logging.getLogger(__name__)
-
 COPY_NO = "copy_no"
 
 
@@ -91,8 +88,8 @@ def quarantine_malformed(weather_lines: DataFrame, aqi_lines: DataFrame, target:
         .toDF("feed", "file_path", "n_kept", "n_dropped")
     )
     totals = [F.sum(name).alias(name) for name in ("n_kept", "n_dropped")]
-    tallies.groupBy("feed", "file_path").agg(*totals).write.parquet(f"{target}/counts")
-    log.info("kept and dropped counts per file are in %s/counts", target)
+    counts = write_table(tallies.groupBy("feed", "file_path").agg(*totals), f"{target}/counts")
+    warn_of_rows(counts.where("n_dropped > 0"), "files with dropped lines, kept and dropped")
     return quarantine
 
 

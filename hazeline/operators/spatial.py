@@ -31,17 +31,17 @@ def cell_of(point: Column, side: Column | float) -> Column:
     return F.struct(*[F.floor(point[axis] / side) for axis in AXES]).cast(CELL_TYPE)
 
 
-def with_cells_in_reach(origins: DataFrame, side: float, km: float, name: str) -> DataFrame:
-    """Repeat each origin for every cell, as ``name``, that reaches within ``km`` of it."""
-    here, reach = F.col("here"), chord(km) + SLACK
-    rows = origins
-    for axis in AXES:
-        first, last = F.floor((here[axis] - reach) / side), F.floor((here[axis] + reach) / side)
-        rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
-    low = {axis: F.col(f"_{axis}") * side for axis in AXES}
-    high = {axis: low[axis] + side for axis in AXES}
-    cell = F.struct(*[f"_{axis}" for axis in AXES]).cast(CELL_TYPE)
-    return rows.where(_gap_to_box(low, high) <= reach).select(*origins.columns, cell.alias(name))
+def join_cells_in_reach(
+    origins: DataFrame, targets: DataFrame, side: float, km: float, name: str
+) -> DataFrame:
+    """Join each origin with every cell, as ``name``, that may hold a target within ``km``."""
+    boxes = targets.groupBy(cell_of(F.col("there"), side).alias(name)).agg(*_box_around_targets())
+    return (
+        _with_cells_in_reach(origins, side, km, name)
+        .join(boxes, name)
+        .where(_gap_to_box(*_box_corners()) <= chord(km) + SLACK)
+        .select(*origins.columns, name)
+    )
 
 
 def join_within(origins: DataFrame, targets: DataFrame, km: float) -> DataFrame:
@@ -52,7 +52,7 @@ def join_within(origins: DataFrame, targets: DataFrame, km: float) -> DataFrame:
     """
     side = (chord(km) + SLACK) / 2
     placed = targets.withColumn("_cell", cell_of(F.col("there"), side))
-    reaching = with_cells_in_reach(origins, side, km, "_cell")
+    reaching = _with_cells_in_reach(origins, side, km, "_cell")
     heavy = find_heavy_keys(placed, ["_cell"], TARGET_COST)
     tasks = PIECES_PER_TASK * parallelism(origins.sparkSession)
     dealt, copied = (
@@ -102,6 +102,19 @@ def join_nearest(
     )
 
 
+def _with_cells_in_reach(origins: DataFrame, side: float, km: float, name: str) -> DataFrame:
+    """Repeat each origin for every cell, as ``name``, that reaches within ``km`` of it."""
+    here, reach = F.col("here"), chord(km) + SLACK
+    rows = origins
+    for axis in AXES:
+        first, last = F.floor((here[axis] - reach) / side), F.floor((here[axis] + reach) / side)
+        rows = rows.withColumn(f"_{axis}", F.explode(F.sequence(first, last)))
+    low = {axis: F.col(f"_{axis}") * side for axis in AXES}
+    high = {axis: low[axis] + side for axis in AXES}
+    cell = F.struct(*[f"_{axis}" for axis in AXES]).cast(CELL_TYPE)
+    return rows.where(_gap_to_box(low, high) <= reach).select(*origins.columns, cell.alias(name))
+
+
 def _occupied_cells(targets: DataFrame) -> DataFrame:
     """For every grid, each cell with its parent, its number of targets and the box around them."""
     there = F.col("there")
@@ -115,19 +128,14 @@ def _occupied_cells(targets: DataFrame) -> DataFrame:
             cell_of(there, parent_side).alias("parent"),
             cell_of(there, F.col("side")).alias("cell"),
         )
-        .agg(
-            F.count("*").alias("n"),
-            *[F.min(there[axis]).alias(f"low_{axis}") for axis in AXES],
-            *[F.max(there[axis]).alias(f"high_{axis}") for axis in AXES],
-        )
+        .agg(F.count("*").alias("n"), *_box_around_targets())
     )
 
 
 def _promising_cells(opened: DataFrame, count: int, origin_id: str) -> DataFrame:
     """Drop the cells that lie wholly beyond a radius known to hold ``count`` targets."""
     here = F.col("here")
-    low = {axis: F.col(f"low_{axis}") for axis in AXES}
-    high = {axis: F.col(f"high_{axis}") for axis in AXES}
+    low, high = _box_corners()
     far = length(*[F.greatest(here[axis] - low[axis], high[axis] - here[axis]) for axis in AXES])
     origin = Window.partitionBy(origin_id)
     holds_enough = F.sum("n").over(origin.orderBy("_far")) >= count
@@ -139,6 +147,15 @@ def _promising_cells(opened: DataFrame, count: int, origin_id: str) -> DataFrame
     )
 
 
+def _box_around_targets() -> list[Column]:
+    ends = product(("min", "max"), AXES)
+    return [F.expr(f"{end}(there.{axis}) AS {end}_{axis}") for end, axis in ends]
+
+
+def _box_corners() -> list[dict[str, Column]]:
+    return [{axis: F.col(f"{end}_{axis}") for axis in AXES} for end in ("min", "max")]
+
+
 def _gap_to_box(low: dict[str, Column], high: dict[str, Column]) -> Column:
     """The straight-line distance from ``here`` to a box, 0 inside it."""
     here = F.col("here")

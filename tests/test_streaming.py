@@ -4,12 +4,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from hazeline.jobs.training import train_and_save
+from hazeline.models.forest import Forest, ForestSettings
+from hazeline.plans.inputs import history_pairs
 from hazeline.session import small_table
+from hazeline.sources.feeds import read_weather
 from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.streaming.air import HazeAlerts, MovingAqi
 from hazeline.streaming.paired import RunningCorrelation
 from hazeline.streaming.replay import replay
-from hazeline.streaming.weather import ArrivalScreening, LiveFill
+from hazeline.streaming.weather import ArrivalScreening, LiveFill, ReportScoring
 from tests.comparing import assert_same_table, rows_of, stated_result
 from tests.made_up import DAY, HOUR, MARCH_8, clock
 
@@ -54,6 +58,16 @@ def test_stops_and_batch_boundaries_change_nothing(
     assert_same_table(result, stated_result(query, awkward_dir))
 
 
+def test_a_stream_scores_as_the_same_forest_does_in_a_batch(spark, awkward_dir, tmp_path):
+    model_path = str(tmp_path / "forest")
+    train_and_save(history_pairs(spark, awkward_dir), model_path, ForestSettings(trees=3, depth=4))
+    lines = read_table(spark, awkward_dir, "weather_lines")
+    streamed = replay(ReportScoring(spark, str(tmp_path / "job"), model_path), lines)
+    expected = Forest.load(spark, model_path).predict(read_weather(lines).dropna())
+    columns = ("line_id", "prediction")
+    assert rows_of(streamed.where("scored"), *columns) == rows_of(expected, *columns) != []
+
+
 def feed_in_batches(spark, job, table, *batches):
     for batch_id, rows in enumerate(batches):
         job.apply_once(job.transform(small_table(spark, rows, SCHEMAS[table])), batch_id)
