@@ -1,0 +1,201 @@
+"""Exact comparison of the shingle sets within each group of candidates.
+
+With the threshold p/q, sets A and B are linked when (|A| + |B|)(q - p) >= |A xor B|(q + p). That
+distance stays the same if both are replaced by their differences from any third set. So each set
+gets a ``slack`` of its own, and two are linked when their slacks and overlap add up to 0 or more.
+
+Links are counted in tiles of bounded size and never listed. In a group too large for one tile,
+sets are first reduced to their differences from the group's majority. Those with too many private
+shingles can have no link, and those of non-negative slack are all linked without being compared.
+"""
+
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hazeline.llm.batches import from_lists, offsets_of, owners_of, ranges
+from hazeline.llm.jaccard.groups import smallest_connected
+from hazeline.workspace import materialize
+
+# A set takes at least this much room in a block, which bounds the number of pairs in a tile.
+MIN_SET_WEIGHT = 768
+# A shingle is counted by a matrix product if at least one in this many pairs shares it.
+DENSE_RATIO = 256
+VALUES_PER_STEP = 2**20
+
+SET_COLUMNS = ("group_id", "doc_id", "copies", "slack", "shingles")
+
+
+def weight(size: Column) -> Column:
+    """The room that a set of ``size`` shingles takes in a block."""
+    return F.greatest(size, F.lit(MIN_SET_WEIGHT))
+
+
+def verified_links(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """Rows of ``doc_id``, an ``anchor`` connected to it, and a number of its ``links``.
+
+    ``sets`` is a stored table of distinct ``shingles`` with their ``doc_id`` and number of
+    ``copies``, and with the ``group_id``, ``group_sets`` and ``group_weight`` of their group. The
+    rows of a set add up to the documents in other sets that it is linked to, and the anchors
+    connect exactly what the links connect.
+    """
+    fits = F.col("group_weight") <= block_size
+    size = F.size("shingles")
+    whole = sets.where(fits).withColumn("slack", _slack(size, size, threshold))
+    tiles = whole.selectExpr(*SET_COLUMNS, "0 AS block", "0 AS first_block", "0 AS second_block")
+    if sets.where(~fits).isEmpty():
+        return _compare_tiles(tiles, threshold)
+    reduced = _with_blocks(_reduce(sets.where(~fits), threshold), block_size)
+    certain = reduced.where("slack >= 0").selectExpr(
+        "doc_id", "inner_anchor AS anchor", "inner_copies - copies AS links"
+    )
+    return _compare_tiles(tiles.union(_deal_to_tiles(reduced)), threshold).union(certain)
+
+
+def _slack(size: Column, distance: Column, threshold: Fraction) -> Column:
+    p, q = threshold.as_integer_ratio()
+    return size.cast("long") * (q - p) - distance.cast("long") * (q + p)
+
+
+def _reduce(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Replace sets by their shared differences from the majority; drop those that can't link."""
+    holders = (
+        sets.select("group_id", "group_sets", "doc_id", F.explode("shingles").alias("shingle"))
+        .groupBy("group_id", "group_sets", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
+    )
+    # A private list is part of one set, and a majority list at most twice the mean set.
+    lists = materialize(
+        holders.where("holders = 1 OR 2 * holders > group_sets")
+        .groupBy("group_id", F.when(F.col("holders") == 1, F.col("doc_id")).alias("doc_id"))
+        .agg(F.collect_list("shingle").alias("held")),
+        "shingle-lists",
+    )
+    private = lists.where("doc_id IS NOT NULL").selectExpr("doc_id", "held AS private")
+    majority = lists.where("doc_id IS NULL").selectExpr("group_id", "held AS majority")
+    own, core = (F.coalesce(name, F.array().cast("array<long>")) for name in ("private", "majority"))
+    size = F.size("shingles").cast("long")
+    differences = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
+    reduced = (
+        sets.join(private, "doc_id", "left")
+        .where((size - F.size(own)) * threshold.denominator >= size * threshold.numerator)
+        .join(majority, "group_id", "left")
+        .withColumn("differences", differences)
+        .withColumn("slack", _slack(size, F.size("differences"), threshold))
+        .withColumn("shingles", F.array_except("differences", own))
+    )
+    return materialize(reduced.select(*SET_COLUMNS), "reduced-sets")
+
+
+def _with_blocks(reduced: DataFrame, block_size: int) -> DataFrame:
+    """Add how many blocks the group's outer sets (of negative slack) and its inner sets fill."""
+    inner = F.col("slack") >= 0
+
+    def blocks(chosen: Column) -> Column:
+        room = F.sum(F.when(chosen, weight(F.size("shingles"))).otherwise(0))
+        return F.ceil(room / block_size).cast("int")
+
+    groups = reduced.groupBy("group_id").agg(
+        blocks(~inner).alias("outer_blocks"),
+        blocks(inner).alias("inner_blocks"),
+        F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"),
+        F.min(F.when(inner, F.col("doc_id"))).alias("inner_anchor"),
+    )
+    return reduced.join(materialize(groups, "blocks"), "group_id")
+
+
+def _deal_to_tiles(reduced: DataFrame) -> DataFrame:
+    """Send each set to the tiles of its block. Two inner blocks need no tile."""
+    inner, outer_blocks, draw = F.col("slack") >= 0, F.col("outer_blocks"), F.hash("doc_id")
+    block = F.when(inner, outer_blocks + F.pmod(draw, "inner_blocks"))
+    partners = outer_blocks + F.when(inner, 0).otherwise(F.col("inner_blocks"))
+    return (
+        reduced.where(partners > 0)
+        .withColumn("block", block.otherwise(F.pmod(draw, outer_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select(*SET_COLUMNS, "block", F.least("block", "partner"), F.greatest("block", "partner"))
+    )
+
+
+def _compare_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    gain = 2 * sum(threshold.as_integer_ratio())
+    return tiles.groupBy("group_id", "first_block", "second_block").applyInArrow(
+        lambda tile: _compare_tile(tile, gain), "doc_id long, anchor long, links long"
+    )
+
+
+def _compare_tile(tile: pa.Table, gain: int) -> pa.Table:
+    """Count the links between a tile's two blocks, or within its one block."""
+    ids, copies, slack, block = (
+        tile[name].to_numpy() for name in ("doc_id", "copies", "slack", "block")
+    )
+    first, second = tile["first_block"][0].as_py(), tile["second_block"][0].as_py()
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    shared = _overlaps(*from_lists(tile["shingles"].combine_chunks()), left, right)
+    linked = slack[left, None] + slack[right] + gain * shared >= 0
+    if first == second:
+        np.fill_diagonal(linked, False)
+
+    links = np.zeros(len(ids), np.int64)
+    links[left], links[right] = linked @ copies[right], copies[left] @ linked
+    rows, columns = np.nonzero(linked)
+    anchors = ids[smallest_connected(len(ids), left[rows], right[columns])]
+    found = links > 0
+    return pa.table({"doc_id": ids[found], "anchor": anchors[found], "links": links[found]})
+
+
+@dataclass(frozen=True)
+class _Incidence:
+    """Which of ``count`` sets hold which shingles, as entries sorted by the shingle's number."""
+
+    count: int
+    sets: np.ndarray
+    shingles: np.ndarray
+
+    def matrix(self, chosen: np.ndarray) -> np.ndarray:
+        starts, ends = np.searchsorted(self.shingles, [chosen, chosen + 1])
+        matrix = np.zeros((self.count, len(chosen)), np.float32)
+        matrix[self.sets[ranges(starts, ends - starts)], owners_of(offsets_of(ends - starts))] = 1
+        return matrix
+
+
+def _overlaps(
+    shingles: np.ndarray, offsets: np.ndarray, left_sets: np.ndarray, right_sets: np.ndarray
+) -> np.ndarray:
+    """How many shingles each left set shares with each right one, other than itself."""
+    order = np.argsort(shingles)
+    owners, shingles = owners_of(offsets)[order], shingles[order]
+    numbers = np.cumsum(np.diff(shingles, prepend=shingles[:1]) != 0)
+    holders = np.bincount(numbers)
+
+    def incidence(sets: np.ndarray) -> _Incidence:
+        places = np.full(len(offsets) - 1, -1)
+        places[sets] = np.arange(len(sets))
+        kept = (places[owners] >= 0) & (holders[numbers] > 1)
+        return _Incidence(len(sets), places[owners[kept]], numbers[kept])
+
+    left, right = incidence(left_sets), incidence(right_sets)
+    on_right = np.bincount(right.shingles, minlength=len(holders))
+    pairs = np.bincount(left.shingles, minlength=len(holders)) * on_right
+    is_dense = pairs * DENSE_RATIO > left.count * right.count
+    shared = np.zeros((left.count, right.count), np.int64)
+
+    dense = np.flatnonzero(is_dense)
+    for part in _steps(dense, np.full(len(dense), left.count + right.count)):
+        shared += (left.matrix(part) @ right.matrix(part).T).astype(np.int64)
+    sparse = np.flatnonzero(~is_dense[left.shingles])
+    for part in _steps(sparse, on_right[left.shingles[sparse]]):
+        counts = on_right[left.shingles[part]]
+        partners = right.sets[ranges(np.searchsorted(right.shingles, left.shingles[part]), counts)]
+        np.add.at(shared.ravel(), np.repeat(left.sets[part], counts) * right.count + partners, 1)
+    return shared
+
+
+def _steps(items: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
+    """Cut items into runs that cost about ``VALUES_PER_STEP`` each."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(costs) // VALUES_PER_STEP)) + 1
+    return np.split(items, cuts) if len(items) else []

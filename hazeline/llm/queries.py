@@ -9,6 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.llm import bpe, neighbours, quality, sharding, token_counts
+from hazeline.llm.decontamination import find_contamination
+from hazeline.llm.extraction.articles import extract_articles, fit_block_tree
+from hazeline.llm.extraction.examples import labelled_pages
+from hazeline.llm.jaccard.join import jaccard_join
+from hazeline.llm.pii.kinds import KINDS
+from hazeline.llm.pii.model import fit_span_classifier
+from hazeline.llm.pii.redaction import find_personal_data
 from hazeline.llm.tables import read_table
 from hazeline.workspace import materialize, scratch_path
 
@@ -20,6 +27,17 @@ BPE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a similarity of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds an exact or edited copy of a benchmark item, and where."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 40 shards of equal row counts, and list what was written where."""
     docs = read_table(spark, data_dir, "documents")
@@ -66,6 +84,30 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(asking, vectors, NEIGHBOURS)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents")
+    found = find_personal_data(docs, fit_span_classifier(docs))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.certain),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = extract_articles(pages, fit_block_tree(labelled_pages(spark)))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's BPE ids, with digests of the ids and of the text that they decode to."""
     vocabulary = bpe.BpeVocabulary.from_file(tokenizer_file(BPE_FILE))
@@ -90,3 +132,10 @@ def tokenizer_file(name: str) -> str:
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+
+
+def _listed(spans: Column) -> Column:
+    def spelled(span: Column) -> Column:
+        return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+    return F.array_join(F.transform(spans, spelled), ",")
