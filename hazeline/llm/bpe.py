@@ -38,7 +38,7 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEADS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
-MAX_REMEMBERED_STEPS = 2**17
+MAX_REMEMBERED_STEPS = 2**18
 WORD_END = ""
 
 
@@ -185,7 +185,8 @@ class TrieEncoder:
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The packed ids of each word."""
         root = {}
-        for word in words:
+        # In sorted order, neighbours in the trie become neighbours in memory.
+        for word in sorted(words):
             node = root
             for char in word:
                 node = node.get(char) or node.setdefault(char, {})
