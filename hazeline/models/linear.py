@@ -1,6 +1,5 @@
 """Linear models of AQI. Spark sums over the pairs; only a 7 x 7 system is solved locally."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -15,8 +14,6 @@ from hazeline.schema import FEATURES
 from hazeline.session import small_table
 from hazeline.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # A measure with less than this share of its variance left over depends on those already chosen.
 DEPENDENT = 1e-11
 
@@ -126,8 +123,7 @@ def _minimise_huber(design: DataFrame, start: np.ndarray, threshold: float) -> _
             caution = min(1.0, caution * 10)
         else:
             return best
-    log.warning("the robust fit was still improving after %d passes", MAX_HUBER_PASSES)
-    return best
+    raise RuntimeError(f"the robust fit was still improving after {MAX_HUBER_PASSES} passes")
 
 
 def _huber_point(design: DataFrame, coefficients: np.ndarray, threshold: float) -> _HuberPoint:

@@ -13,6 +13,10 @@ from hazeline.workspace import materialize
 REGIME_MEASURES = ("temp", "dewpt", "windspd")
 PLAUSIBLE_WIND = (0, 100)
 
+# The most passes and the tolerance of each try. A try counts only if it settles enough points.
+ATTEMPTS = ((100, 5e-3), (1000, 1e-6))
+MIN_SETTLED_SHARE = 0.98
+
 
 def weather_regimes(
     reports: DataFrame, readings: DataFrame, count: int = 6, seed: int = DEFAULT_SEED
@@ -37,10 +41,30 @@ def weather_regimes(
         if spread
     }
     if standardised:
-        points = assemble_features(days.withColumns(standardised), list(standardised))
-        clustered = KMeans(k=count, seed=seed, maxIter=100, tol=5e-3).fit(points).transform(points)
+        clustered = _cluster(days.withColumns(standardised), list(standardised), count, seed)
     else:
         clustered = days.withColumn("prediction", F.lit(0))
     return clustered.join(daily_means(readings), ["cityname", "obs_date"], "left").select(
         *days.columns, "mean_aqi", (F.col("prediction") + 1).alias("regime")
     )
+
+
+def _cluster(days: DataFrame, axes: list[str], count: int, seed: int) -> DataFrame:
+    points = assemble_features(days, axes)
+    for passes, tolerance in ATTEMPTS:
+        model = KMeans(k=count, seed=seed, maxIter=passes, tol=tolerance).fit(points)
+        clustered = model.transform(points)
+        if _settled_share(clustered, axes) >= MIN_SETTLED_SHARE:
+            return clustered
+    raise RuntimeError(f"the weather regimes had not settled after {passes} passes")
+
+
+def _settled_share(clustered: DataFrame, axes: list[str]) -> float:
+    """The share of points that are no farther from their own cluster's mean than from any other."""
+    distances = {
+        cluster: sum((F.col(axis) - mean) ** 2 for axis, mean in zip(axes, centre))
+        for cluster, *centre in clustered.groupBy("prediction").avg(*axes).collect()
+    }
+    own = F.coalesce(*[F.when(F.col("prediction") == key, to) for key, to in distances.items()])
+    is_settled = own <= F.array_min(F.array(*distances.values()))
+    return clustered.agg(F.avg(is_settled.cast("int"))).first()[0]

@@ -1,5 +1,6 @@
 """Daily forecasts, on made-up days whose air follows from the day before."""
 
+import os
 from datetime import date, timedelta
 
 import numpy as np
@@ -101,3 +102,35 @@ def test_the_backtest_replays_the_last_four_weeks(spark, sample_dir):
         assert (n_train, n_test) == ((known.obs_date < start).sum(), len(week))
         assert persistence_mse == pytest.approx(np.mean((week.aqi_1d - week.mean_aqi) ** 2))
         assert 0 < model_mse < 2 * persistence_mse
+
+
+@pytest.fixture(scope="module")
+def sample_days(spark):
+    """The daily table of the largest sample, which has enough rows for the bars below."""
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return materialize(forecasting.forecast_features(spark, data_dir), "days")
+
+
+def test_tomorrow_is_forecast_better_than_by_the_mean(sample_days):
+    rows, days = forecast.forecast_daily_aqi(sample_days).toPandas(), sample_days.toPandas()
+    tomorrow = rows[rows.horizon_days == 1].dropna()
+    mean = days.aqi_1d[days.obs_date < rows.obs_date.min() - timedelta(1)].mean()
+    error = np.mean((tomorrow.observed - tomorrow.prediction) ** 2)
+    assert error < np.mean((tomorrow.observed - mean) ** 2)
+
+
+def test_picked_forecasts_follow_todays_air(sample_days):
+    picks = forecast.pick_best_day(sample_days).toPandas()
+    assert picks.forecast_1d.corr(picks.mean_aqi) > 0.3
+
+
+def test_the_backtest_keeps_up_with_persistence(sample_days):
+    weeks = forecast.backtest_forecasts(sample_days).toPandas()
+    assert (weeks.n_train >= 5000).any()
+    assert (weeks.model_mse < 1.25 * weeks.persistence_mse).all()
+
+
+def test_hazy_days_get_higher_chances(sample_days):
+    days = forecast.classify_haze_days(sample_days).toPandas()
+    hazy, clear = days.chance[days.hazy_next].to_numpy(), days.chance[~days.hazy_next].to_numpy()
+    assert np.mean(hazy[:, None] > clear) > 0.65

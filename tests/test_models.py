@@ -1,14 +1,25 @@
 """Forests and linear models, by held-out accuracy and against NumPy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
-
-from hazeline.models import linear, selection
-from hazeline.models.examples import mean_squared_error, split_train_test, weighted_examples
+from pyspark.sql import functions as F
+
+from hazeline.jobs.study import train_and_test
+from hazeline.models import linear, regimes, variants
+from hazeline.models.city_forests import grow_city_forests, predict_by_city
+from hazeline.models.examples import (
+    hold_out_later_days,
+    mean_squared_error,
+    split_train_test,
+    weighted_examples,
+)
 from hazeline.models.forest import Forest, ForestSettings, train_forest
 from hazeline.operators.pairs import Pairs
 from hazeline.operators.skew import MIN_PIECE_ROWS_SETTING
+from hazeline.operators.views import register_views
 from hazeline.plans import learning, live, studies
 from hazeline.plans.inputs import history_pairs
 from hazeline.schema import FEATURES, REPORT_MEASURES
@@ -82,6 +93,25 @@ def test_a_random_split_scores_only_its_test_side(spark, awkward_dir):
     assert abs((rows.split == "test").sum() - 0.3 * len(rows)) <= 2 * len(rows) ** 0.5
 
 
+def test_test_labels_never_reach_the_training(spark):
+    rows = spark.range(300, numPartitions=1).selectExpr("id AS ts", "int(id % 11) AS aqi")
+    weather = rows.select("ts", *[F.col("aqi").alias(name) for name in FEATURES])
+
+    def predictions(readings):
+        scored = train_and_test(register_views(weather, readings)).where("split = 'test'")
+        return rows_of(scored, "ts", "prediction")
+
+    before = predictions(rows)
+    is_test = F.col("ts").isin([ts for ts, _ in before])
+    assert predictions(rows.withColumn("aqi", rows.aqi + 500 * is_test.cast("int"))) == before != []
+
+
+def test_a_forest_has_thirty_trees_of_depth_ten_on_32_bins(spark, awkward_dir):
+    model = train_forest(weighted_examples(history_pairs(spark, awkward_dir))).model
+    assert (model.getNumTrees, model.getMaxDepth(), model.getMaxBins()) == (30, 10, 32)
+    assert max(tree.depth for tree in model.trees) == 10
+
+
 def test_the_forest_relies_on_visibility(spark, sample_dir):
     shares = learning.train_forest(spark, sample_dir).toPandas().set_index("measure")
     assert list(shares.sort_values("feature_no").index) == list(FEATURES)
@@ -129,21 +159,40 @@ def test_pairs_without_a_distance_are_left_out(spark, sample_dir, tiny_pieces):
     np.testing.assert_allclose(both.distance_km_scored, both.distance_km, rtol=1e-9)
 
 
-def test_city_forests_beat_city_means_whether_or_not_a_city_fits_a_task(spark, sample_dir):
+def test_city_forests_beat_city_means(spark, sample_dir):
     train, test = split_by_day(sample_dir)
     labels = train.groupby("cityname").aqi.agg(["size", "mean", "min", "max"]).query("size >= 100")
     test = test.join(labels, on="cityname", how="inner")
-    all_in_tasks = learning.train_per_city(spark, sample_dir)
-    with changed_settings(spark, {MIN_PIECE_ROWS_SETTING: str(labels["size"].max())}):
-        largest_across_tasks = learning.train_per_city(spark, sample_dir)
-    errors = []
-    for scored in (all_in_tasks, largest_across_tasks):
-        both = assert_beats_the_mean(scored.toPandas(), train, test, ["cityname", *FEATURES])
-        assert (both.n_train == both["size"]).all()
-        assert both.prediction.between(both["min"], both["max"]).all()
-        errors.append(np.mean((both.aqi - both.prediction) ** 2))
-    assert max(errors) < np.mean((test.aqi - test["mean"]) ** 2)
-    assert errors[0] == pytest.approx(errors[1], rel=0.05)
+    scored = learning.train_per_city(spark, sample_dir).toPandas()
+    both = assert_beats_the_mean(scored, train, test, ["cityname", *FEATURES])
+    assert (both.n_train == both["size"]).all()
+    assert both.prediction.between(both["min"], both["max"]).all()
+    assert np.mean((both.aqi - both.prediction) ** 2) < np.mean((test.aqi - test["mean"]) ** 2)
+
+
+def test_a_citys_forest_depends_on_neither_partitions_nor_other_cities(spark, awkward_dir):
+    holdout = hold_out_later_days(history_pairs(spark, awkward_dir))
+    is_own = "cityname = 'Alpha'"
+    alone = replace(holdout, train=holdout.train.where(is_own), test=holdout.test.where(is_own))
+    expected = rows_of(variants.train_per_city(alone, 10, QUICK))
+    with changed_settings(spark, {MIN_PIECE_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "11"}):
+        among_others = variants.train_per_city(holdout, 10, QUICK)
+        assert rows_of(among_others.where(is_own)) == expected != []
+        assert among_others.count() > len(expected)
+
+
+def test_city_trees_find_each_citys_own_step(spark):
+    steps = spark.range(400).selectExpr(
+        "id AS obs_id",
+        "id AS ts",
+        "string(id % 2) AS cityname",
+        *[f"int(id div 2 % 10) AS {name}" for name in FEATURES],
+        "double(if(id % 2 = 0, if(id div 2 % 10 > 2, 90, 10), id div 2 % 10 div 4)) AS label",
+        "1D AS weight",
+    )
+    settings = ForestSettings(trees=3, depth=3)
+    scored = predict_by_city(steps, grow_city_forests(steps, settings), settings)
+    assert rows_of(scored, "obs_id", "prediction") == rows_of(steps, "obs_id", "label")
 
 
 def test_regressors_are_ranked_on_the_same_days(spark, sample_dir):
@@ -163,12 +212,12 @@ def test_tuning_marks_the_size_with_the_least_error(spark, sample_dir):
     folds = pairs.ts // (7 * DAY) % 3
     other_folds_mean = {fold: pairs.aqi[folds != fold].mean() for fold in range(3)}
     baseline = np.mean((pairs.aqi - folds.map(other_folds_mean)) ** 2)
-    sizes = selection.tune_forest(history_pairs(spark, sample_dir), (2, 6), (1, 5)).toPandas()
-    assert sorted(zip(sizes.n_trees, sizes.max_depth)) == [(2, 1), (2, 5), (6, 1), (6, 5)]
+    sizes = learning.tune_forest(spark, sample_dir).toPandas()
+    assert sorted(zip(sizes.n_trees, sizes.max_depth)) == [(30, 5), (30, 10), (60, 5), (60, 10)]
     assert set(sizes.n) == {len(pairs)}
     assert list(sizes.baseline_mse) == pytest.approx([baseline] * 4)
     (best,) = sizes[sizes.is_best].itertuples()
-    assert (best.max_depth, best.cv_mse) == (5, sizes.cv_mse.min())
+    assert best.cv_mse == sizes.cv_mse.min()
     assert best.cv_mse < baseline
 
 
@@ -273,6 +322,20 @@ def test_no_reweighting_improves_on_the_robust_fit(linear_pairs):
     assert mean_loss == pytest.approx(loss(fitted), rel=1e-9)
 
 
+def test_an_unfinished_robust_fit_is_never_returned(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_HUBER_PASSES", 1)
+    with pytest.raises(RuntimeError, match="still improving"):
+        learning.robust_linear_fit(spark, awkward_dir)
+
+
+def test_unsettled_regimes_are_fitted_further_or_refused(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(regimes, "ATTEMPTS", ((0, 0.1),))
+    with pytest.raises(RuntimeError, match="not settled"):
+        learning.weather_regimes(spark, sample_dir)
+    monkeypatch.setattr(regimes, "ATTEMPTS", ((0, 0.1), (100, 1e-2)))
+    assert not learning.weather_regimes(spark, sample_dir).isEmpty()
+
+
 def test_regimes_are_tight_clusters_of_standardised_weather(spark, sample_dir):
     city_day = ["cityname", "obs_date"]
     days = learning.weather_regimes(spark, sample_dir).toPandas().set_index(city_day)
