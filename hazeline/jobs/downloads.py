@@ -21,7 +21,8 @@ def unpack_archives(spark: SparkSession, roots: Paths, target: str) -> DataFrame
     """Unpack folder trees into a stored table, and return its ``file_path, line_no, line``.
 
     Files that can't be unpacked don't stop the job. They are logged, and all listed with their
-    ``error`` in the table's partition ``outcome=unreadable``.
+    ``error`` in the table's partition ``outcome=unreadable``; ``outcome=empty`` lists the files
+    without lines.
     """
     table = _store_unpacked(spark, roots, target)
     return table.where("outcome = 'unpacked'").select("file_path", "line_no", "line")
@@ -32,9 +33,13 @@ def city_folder_reports(spark: SparkSession, roots: Paths, target: str) -> DataF
 
     Each folder is a study of its own: its .csv files are AQI, all others weather, and they pair
     on time alone. The folder is just one more key, so any number of studies is one job.
+
+    ``<target>/reports`` holds the result. Beside it, ``unreadable`` lists every file that can't be
+    unpacked and ``unpaired`` every folder without pairs.
     """
     with scratch_folder(spark, "download") as scratch:
         table = _store_unpacked(spark, roots, f"{scratch.path}/lines")
+        write_table(_unreadable(table), f"{target}/unreadable")
         table = table.withColumn("folder", F.substring_index("file_path", "/", 1))
         lines = table.where("outcome = 'unpacked'")
         is_aqi = F.col("file_path").rlike(AQI_FILE_NAME)
@@ -51,22 +56,25 @@ def city_folder_reports(spark: SparkSession, roots: Paths, target: str) -> DataF
         )
         correlations = lag_correlations(Pairs(weather, aqi, ["folder"]), [0], by=["folder"])
         by_folder = correlations.drop("offset_hours").sortWithinPartitions("folder")
-        reports = write_table(by_folder, target)
+        reports = write_table(by_folder, f"{target}/reports")
         unpaired = table.select("folder").distinct().join(reports, "folder", "left_anti")
-        warn_of_rows(unpaired, "folders without pairs")
+        warn_of_rows(write_table(unpaired, f"{target}/unpaired"), "folders without pairs")
     return reports
 
 
 def read_folder_report(spark: SparkSession, target: str, folder: str) -> DataFrame:
     """One folder's rows from the reports that ``city_folder_reports`` stored, sorted by folder."""
-    return spark.read.parquet(target).where(F.col("folder") == folder)
+    return spark.read.parquet(f"{target}/reports").where(F.col("folder") == folder)
 
 
 def _store_unpacked(spark: SparkSession, roots: Paths, target: str) -> DataFrame:
-    outcome = F.when(F.col("error").isNull(), "unpacked").otherwise("unreadable")
+    outcome = F.expr("nvl2(error, 'unreadable', nvl2(line, 'unpacked', 'empty'))")
     rows = read_archives(spark, roots).withColumn("outcome", outcome)
     rows.write.partitionBy("outcome").parquet(target)
     table = spark.read.schema(rows.schema).parquet(target)
-    unreadable = table.where("outcome = 'unreadable'").select("file_path", "error")
-    warn_of_rows(unreadable, "files that can't be unpacked")
+    warn_of_rows(_unreadable(table), "files that can't be unpacked")
     return table
+
+
+def _unreadable(table: DataFrame) -> DataFrame:
+    return table.where("outcome = 'unreadable'").select("file_path", "error")

@@ -8,24 +8,27 @@ kept as a bookmark; a run therefore reads recent days and not the whole history.
 """
 
 from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.times import epoch_micros
 from hazeline.jobs.load import COPY_NO, feed_series, numbered
 from hazeline.jobs.upsert import delivery_days, take_new_deliveries
 from hazeline.operators.fill import HISTORY, fill_gaps
 from hazeline.operators.skew import find_heavy_keys, salted_join
 from hazeline.schema import MEASURES
+from hazeline.sources.archives import sound_lines, unpack_lines
 from hazeline.sources.feeds import WEATHER, read_weather
 from hazeline.sources.folders import Paths
 from hazeline.sources.store import Change, Store, days_of, epoch_day
 from hazeline.sources.tables import MEASURE_COLUMNS
-from hazeline.sources.text import list_files, read_lines
+from hazeline.sources.text import list_files
 from hazeline.workspace import scratch_folder, write_table
 
 TABLE = "origin"
+LOADED_FILES = "loaded_files"
 COLUMNS = f"stationid STRING, ts BIGINT, {MEASURE_COLUMNS}, remarks STRING"
 
 
@@ -37,25 +40,29 @@ def load_new_deliveries(
     A delivery is the lines of one whole UTC day of ``received_at``. However deliveries are ordered
     and grouped into runs, the table equals a load of all their lines at once.
     """
-    with store.change() as change, scratch_folder(store.spark, "delivery") as scratch:
+    with store.change() as change:
         new = take_new_deliveries(change, lines, delivery_days(lines) if days is None else days)
-        if new is None:
-            return
-        parsed = numbered(read_weather(new.select("line"), zone))
-        reports = write_table(parsed, f"{scratch.path}/reports")
-        first_day = reports.agg(F.min(epoch_day())).first()[0]
-        if first_day is not None:
-            _add_reports(change, reports, first_day, scratch.path)
+        if new is not None:
+            _add_lines(change, new, zone)
 
 
-def load_landed_files(store: Store, landing: Paths, zone: str = "UTC") -> None:
-    """Load the files that landed on days not yet loaded. Today's wait until the day is over.
+def load_landed_files(
+    store: Store, landing: Paths, zone: str = "UTC", settle: timedelta = timedelta(minutes=5)
+) -> None:
+    """Load every file that the store's table of loaded files lacks, however old its date is.
 
-    A file's day is that of its modification time. Files of other days are never parsed.
+    A file that changed within the last ``settle`` may still be growing, and waits for a later run.
+    Loaded files are never opened again.
     """
-    today = datetime.now(timezone.utc).date()
-    days = [day for day in delivery_days(list_files(store.spark, landing)) if day < today]
-    load_new_deliveries(store, read_lines(store.spark, landing), days, zone)
+    settled_at = (datetime.now(timezone.utc) - settle).timestamp() * 1_000_000
+    files = list_files(store.spark, landing).where(epoch_micros(F.col("received_at")) <= settled_at)
+    with store.change() as change, scratch_folder(store.spark, "landed") as scratch:
+        if change.has(LOADED_FILES):
+            files = files.join(change.read(LOADED_FILES), "file_path", "left_anti")
+        new = write_table(files, f"{scratch.path}/files")
+        if not new.isEmpty():
+            _add_lines(change, sound_lines(unpack_lines(new)), zone)
+            change.append(LOADED_FILES, new.select("file_path"))
 
 
 def loaded_weather(store: Store) -> DataFrame:
@@ -63,8 +70,17 @@ def loaded_weather(store: Store) -> DataFrame:
     return store.read(TABLE, COLUMNS)
 
 
+def _add_lines(change: Change, lines: DataFrame, zone: str) -> None:
+    with scratch_folder(change.spark, "delivery") as scratch:
+        parsed = numbered(read_weather(lines.select("line"), zone))
+        reports = write_table(parsed, f"{scratch.path}/reports")
+        first_day = reports.agg(F.min(epoch_day())).first()[0]
+        if first_day is not None:
+            _add_reports(change, reports, first_day, scratch.path)
+
+
 def _add_reports(change: Change, new: DataFrame, first_day: int, scratch: str) -> None:
-    stored_days = change.days(TABLE)
+    stored_days = change.parts(TABLE)
     if not stored_days:
         change.replace_days(TABLE, _filled(new))
         return

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.workspace import materialize
+from hazeline.sources.folders import ScratchFolder
+from hazeline.workspace import materialize, scratch_folder, write_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,13 +14,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     lowest. That shrinks the graph by a constant share, so even a long chain needs only a
     logarithmic number of passes, each on less data than the last.
     """
+    with scratch_folder(links.sparkSession, "contraction") as scratch:
+        *earlier, labels = _contract(links, scratch)
+        for leaders in reversed(earlier):
+            later = labels.toDF("leader", "final_leader")
+            labels = leaders.join(later, "leader", "left").select(
+                "node", F.coalesce("final_leader", "leader").alias("leader")
+            )
+        return materialize(labels.toDF("node", "component"), "components")
+
+
+def _contract(links: DataFrame, scratch: ScratchFolder) -> list[DataFrame]:
+    """The stored leaders of each pass. A pass's links are removed once the next has its own."""
     merges = []
     while True:
+        number = len(merges)
         both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        links = materialize(both_ways.distinct(), "links")
-        if merges and links.isEmpty():
-            break
-        leaders = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
+        links = write_table(both_ways.distinct(), f"{scratch.path}/links-{number}")
+        if merges:
+            scratch.remove(f"links-{number - 1}")
+            if links.isEmpty():
+                return merges
+        leaders = write_table(_choose_leaders(links, number), f"{scratch.path}/leaders-{number}")
         merges.append(leaders)
         links = (
             links.where("a < b")
@@ -29,14 +45,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .where("a != b")
         )
 
-    labels = merges.pop()
-    for leaders in reversed(merges):
-        later = labels.toDF("leader", "final_leader")
-        labels = leaders.join(later, "leader", "left").select(
-            "node", F.coalesce("final_leader", "leader").alias("leader")
-        )
-    return labels.toDF("node", "component")
-
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     candidates = links.selectExpr("a AS node", "explode(array(a, b)) AS leader")

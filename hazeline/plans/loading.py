@@ -23,12 +23,14 @@ def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a download holds: each file's lines and characters, or why it can't be unpacked."""
-    return (
-        archives.unpack_lines(read_table(spark, data_dir, "archive_files"))
-        .groupBy("file_path", "error")
-        .agg(F.count("line").alias("n_lines"), F.sum(F.length("line")).alias("n_characters"))
-        .select("file_path", "n_lines", "n_characters", "error")
-    )
+    characters = F.coalesce(F.sum(F.length("line")), F.lit(0))
+    with restored_trees(read_table(spark, data_dir, "archive_files")) as roots:
+        overview = (
+            archives.read_archives(spark, roots)
+            .groupBy(original_name(F.col("file_path")).alias("file_path"), "error")
+            .agg(F.count("line").alias("n_lines"), characters.alias("n_characters"))
+        )
+        return materialize(overview.select("file_path", "n_lines", "n_characters", "error"), "files")
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:

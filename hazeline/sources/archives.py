@@ -1,67 +1,100 @@
 """Downloaded folder trees of plain, gzip and Unix compress files, as one table of lines."""
 
-import re
-from urllib.parse import unquote
+from functools import partial, reduce
+from operator import or_
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazeline.session import parallelism, small_table
 from hazeline.sources.folders import Folder, Paths, path_list
-from hazeline.tasks.unpack import BLOCK_COLUMNS, PACKED_SUFFIXES, unpack_files
+from hazeline.tasks.files import ENTRY_COLUMNS, list_folders
+from hazeline.tasks.unpack import (
+    BLOCK_COLUMNS,
+    PACKED_SUFFIXES,
+    STRETCH,
+    count_lines,
+    unpack_stretches,
+)
+from hazeline.workspace import materialize
 
-_SCHEME_AND_HOST = r"^[^:/]+:(//[^/]*)?"
+STRETCH_BYTES = 128 * 2**20
 
 
-def read_files(spark: SparkSession, roots: Paths) -> DataFrame:
-    """Every file under the roots: its ``file_path`` relative to its root, and ``file_bytes``.
+def list_trees(spark: SparkSession, roots: Paths) -> DataFrame:
+    """A stored table of every file under the roots, whatever its name, and even if it is empty.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden, and a single
-    file may not exceed 2 GB as stored.
+    It has each file's ``uri``, its ``size`` and its ``file_path`` relative to its root. Executors
+    list the roots, and then share the walks through the folders found there.
     """
-    roots = path_list(roots)
-    scan = spark.read.load(roots, format="binaryFile", recursiveFileLookup=True)
-    files = scan.select(
-        F.regexp_replace("path", _SCHEME_AND_HOST, "").alias("file_path"),
-        F.col("content").alias("file_bytes"),
-    )
-    # The scan skips empty files, but an empty packed file is a failed download worth reporting.
-    packed = [
-        unquote(re.sub(_SCHEME_AND_HOST, "", uri))
-        for uri in scan.inputFiles()
-        if uri.endswith(PACKED_SUFFIXES)
-    ]
-    empty = (
-        spark.createDataFrame(pa.table({"file_path": pa.array(packed, pa.string())}))
-        .join(files.select("file_path"), "file_path", "left_anti")
-        .withColumn("file_bytes", F.lit(b""))
-    )
-    prefixes = (re.sub(_SCHEME_AND_HOST, "", Folder(spark, root).qualified()) for root in roots)
-    any_root = "|".join(rf"\Q{prefix}/\E" for prefix in prefixes)
-    return files.union(empty).withColumn(
-        "file_path", F.regexp_replace("file_path", f"^({any_root})", "")
+    uris = [uri for root in path_list(roots) for uri in Folder(spark, root).matching_uris()]
+    tops = small_table(spark, [(uri, "", None) for uri in uris], ENTRY_COLUMNS)
+    files = (
+        tops.mapInArrow(partial(list_folders, False), ENTRY_COLUMNS)
+        .repartition(parallelism(spark))
+        .mapInArrow(partial(list_folders, True), ENTRY_COLUMNS)
     )
+    return materialize(files, "files")
 
 
-def unpack_lines(files: DataFrame) -> DataFrame:
-    """Unpack the ``file_bytes`` of each ``file_path`` into ``line_no, line, error``.
+def unpack_lines(files: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
+    """Replace the ``uri`` and ``size`` of stored ``files`` by their ``line_no, line, error``.
 
     A name ending in .Z or .gz means packed, in whichever of the two formats the first bytes show.
-    A packed file that is broken gives no lines, only one row with its ``error``. Text is UTF-8,
-    with invalid bytes replaced, and lines end at LF, CRLF or CR.
-
-    Only the unpacking of a file is tied to one task. Its text leaves in blocks that are dealt out
-    evenly, so the lines of a huge file are split and parsed by many.
+    A packed file that is broken gives no lines, only one row with its ``error``, and a file without
+    lines one row of nulls. Text is UTF-8, with invalid bytes replaced, and lines end at LF, CRLF or
+    CR. A plain file is read by one task for every ``stretch_bytes``.
     """
-    described = files.drop("file_bytes")
-    blocks = files.mapInArrow(unpack_files, f"{described.schema.toDDL()}, {BLOCK_COLUMNS}")
-    return (
-        blocks.hint("rebalance")
-        .select("*", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
-        .selectExpr(*described.columns, "first_line + position AS line_no", "line", "error")
-    )
+    is_packed = reduce(or_, (F.col("uri").endswith(suffix) for suffix in PACKED_SUFFIXES))
+    is_cut = ~is_packed & (F.col("size") > stretch_bytes)
+    stretches = _whole(files.where(~is_cut))
+    if not files.where(is_cut).isEmpty():
+        stretches = stretches.unionByName(_cut(files.where(is_cut), stretch_bytes))
+    return _lines(stretches.repartition(parallelism(files.sparkSession)))
+
+
+def unpack_whole_files(files: DataFrame) -> DataFrame:
+    """``unpack_lines`` with one task for each file, which also works on a stream of files."""
+    return _lines(_whole(files))
+
+
+def sound_lines(unpacked: DataFrame) -> DataFrame:
+    """Just the unpacked lines. A file that can't be unpacked fails the job."""
+    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
+    is_line = F.when(F.col("error").isNull(), F.col("line").isNotNull()).otherwise(failure)
+    return unpacked.where(is_line).drop("line_no", "error")
 
 
 def read_archives(spark: SparkSession, roots: Paths) -> DataFrame:
     """Read folder trees of any depth straight into the lines of ``unpack_lines``."""
-    return unpack_lines(read_files(spark, roots))
+    return unpack_lines(list_trees(spark, roots))
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return files.selectExpr("* EXCEPT (size)", "0L AS start", "size AS end", "0L AS lines_before")
+
+
+def _cut(files: DataFrame, stretch_bytes: int) -> DataFrame:
+    """Cut plain files into stretches, and count their lines so that these can be numbered."""
+    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(stretch_bytes))
+    stretches = (
+        files.withColumn("start", F.explode(starts))
+        .withColumn("end", F.least(F.col("start") + stretch_bytes, "size"))
+        .drop("size")
+        .repartition(parallelism(files.sparkSession))
+    )
+    counted = stretches.mapInArrow(count_lines, f"{stretches.schema.toDDL()}, n_lines BIGINT")
+    so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("start"))
+    return counted.withColumn("lines_before", so_far - F.col("n_lines")).drop("n_lines")
+
+
+def _lines(stretches: DataFrame) -> DataFrame:
+    """Text leaves in blocks that are dealt out evenly, so many tasks parse a huge packed file."""
+    described = stretches.drop(*STRETCH)
+    blocks = stretches.mapInArrow(unpack_stretches, f"{described.schema.toDDL()}, {BLOCK_COLUMNS}")
+    line_no = F.expr("lines_before + first_line + position AS line_no")
+    return (
+        blocks.hint("rebalance")
+        .select("*", F.posexplode_outer(F.split("text", "\n")).alias("position", "line"))
+        .select(*described.drop("lines_before").columns, line_no, "line", "error")
+    )

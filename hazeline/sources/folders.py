@@ -1,16 +1,20 @@
 """Folder operations on any storage that Spark can reach."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 Paths = str | Sequence[str]
 
+WHOLE_FOLDER = "."
+
 
 def path_list(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
+    """Paths as a list. A text is split at the commas that aren't in a glob such as ``{a,b}``."""
+    return re.split(r",(?![^{]*})", paths) if isinstance(paths, str) else list(paths)
 
 
 class Folder:
@@ -26,9 +30,17 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def qualified(self) -> str:
-        """The absolute path with its scheme, as Spark spells it in file listings."""
-        return self._files.makeQualified(self._here).toString()
+    def uri(self) -> str:
+        """The absolute path with its scheme, percent-encoded."""
+        return self._uri(self._here)
+
+    def matching_uris(self) -> list[str]:
+        """The URI of this path if it exists, and otherwise of all that it matches as a glob."""
+        if self.exists():
+            return [self.uri()]
+        if matches := self._files.globStatus(self._here):
+            return [self._uri(match.getPath()) for match in matches]
+        raise FileNotFoundError(self.path)
 
     def exists(self) -> bool:
         return self._files.exists(self._here)
@@ -63,6 +75,9 @@ class Folder:
             stream.close()
         self._rename(draft, self._hadoop_path(self._here, name))
 
+    def _uri(self, path) -> str:
+        return quote(self._files.makeQualified(path).toString(), safe="/:@")
+
     def _rename(self, source, target) -> None:
         if self._files.exists(target):
             raise FileExistsError(target.toString())
@@ -70,11 +85,23 @@ class Folder:
             raise OSError(f"could not rename {source.toString()} to {target.toString()}")
 
 
-class ScratchFolder(Folder):
-    """A new folder with a unique name, removed when its ``with`` block or the application ends."""
+class NewFolder(Folder):
+    """A folder that this run names and makes itself. No other kind can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self, entry: str = WHOLE_FOLDER) -> None:
+        """Remove the folder, or one entry of it."""
+        self._files.delete(self._hadoop_path(self._here, entry), True)
+
+
+class ScratchFolder(NewFolder):
+    """A new folder that is removed when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/hazeline-{label}-{uuid4().hex}")
+        super().__init__(spark, parent, f"hazeline-{label}")
         self.create()
         self._files.deleteOnExit(self._here)
 
@@ -82,5 +109,5 @@ class ScratchFolder(Folder):
         return self
 
     def __exit__(self, *error) -> None:
-        self._files.delete(self._here, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._here)

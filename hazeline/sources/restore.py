@@ -7,7 +7,6 @@ the table is left. The files go to the shared folder and are removed when the ``
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +15,19 @@ from hazeline.operators.skew import spread_scan
 from hazeline.tasks.files import write_files
 from hazeline.workspace import scratch_folder
 
-# Escapes for what Spark would hide, or a file system collapse, at the start of a path segment.
-SEGMENT_START_ESCAPES = {r"\.": "%2E", "_": "%5F", "/": "%2F"}
+# Escapes for the path segments that a file system would collapse: ".", ".." and the empty one.
+SEGMENT_START_ESCAPES = {r"\.(?=\.?(/|$))": "%2E", "/": "%2F"}
 
 
 @contextmanager
-def restored_text(lines: DataFrame) -> Iterator[str]:
-    """A folder of text files that hold the ``line`` column."""
-    with scratch_folder(lines.sparkSession, "lines") as folder:
-        path = f"{folder.path}/text"
-        lines.select("line").write.text(path)
-        yield path
+def restored_text(lines: DataFrame, folders: int = 1) -> Iterator[str]:
+    """The comma-joined paths of some folders of gzip files, which hold the ``line`` column."""
+    with scratch_folder(lines.sparkSession, "lines") as scratch:
+        paths = [f"{scratch.path}/text-{number}" for number in range(folders)]
+        for number, path in enumerate(paths):
+            share = lines.where(F.pmod("line_id", F.lit(folders)) == number)
+            spread_scan(share.select("line")).write.text(path, compression="gzip")
+        yield ",".join(paths)
 
 
 @contextmanager
@@ -34,14 +35,14 @@ def restored_trees(files: DataFrame) -> Iterator[list[str]]:
     """The roots of folder trees that hold each ``file_bytes`` at its ``file_path``.
 
     Paths of each depth get a root of their own, so that no file can be in a folder's way. Unusual
-    characters are percent-encoded, so that no path is hidden or leaves its root;
+    characters are percent-encoded, so that no path leaves its root;
     ``original_name`` undoes that.
     """
     with scratch_folder(files.sparkSession, "files") as folder:
         path = _safe_name(F.col("file_path"))
         depth = F.size(F.split(path, "/"))
         placed = files.select(F.concat_ws("/", depth, path).alias("file_path"), "file_bytes")
-        write = partial(write_files, quote(folder.qualified(), safe="/:@"))
+        write = partial(write_files, folder.uri())
         written = spread_scan(placed).mapInArrow(write, "file_path STRING")
         depths = written.select(F.substring_index("file_path", "/", 1)).distinct().collect()
         yield [f"{folder.path}/{depth}" for (depth,) in depths] or [folder.path]

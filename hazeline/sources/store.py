@@ -4,15 +4,14 @@ A change writes new folders and then publishes a small numbered JSON file that l
 now in force, together with the job's progress. Readers go by the newest such file, so they see a
 change whole or not at all, and a job that is run again knows what it has already done.
 
-One job writes to a store at a time. Nothing is overwritten or deleted; ``unused_folders`` names
-what a retention job may remove.
+One job writes to a store at a time, and nothing is overwritten. A running job can ``tidy`` away
+what it wrote itself and has replaced since; ``unused_folders`` also names what earlier runs left.
 """
 
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +19,10 @@ from pyspark.sql.types import StructType
 
 from hazeline.functions.times import DAY, period_number
 from hazeline.session import small_table
-from hazeline.sources.folders import Folder
+from hazeline.sources.folders import WHOLE_FOLDER, Folder, NewFolder
 
 DAY_COLUMN = "epoch_day"
+PART_COLUMN = "part"
 
 
 def epoch_day(time_column: str = "ts") -> Column:
@@ -50,35 +50,39 @@ class Snapshot:
     def has(self, table: str) -> bool:
         return table in self.manifest["tables"]
 
-    def days(self, table: str) -> list[int]:
-        """The days that a table partitioned by day holds."""
+    def parts(self, table: str) -> list[int]:
+        """The numbers of a partitioned table's parts, such as its days."""
         return sorted(map(int, self.manifest["tables"][table]["parts"])) if self.has(table) else []
 
-    def read(self, table: str, days: Iterable[int] | None = None) -> DataFrame:
-        """A whole table, or only the given day partitions of it."""
+    def read(self, table: str, parts: Iterable[int] | None = None) -> DataFrame:
+        """A whole table, or only the given parts of it."""
         entry = self.manifest["tables"][table]
-        wanted = entry["parts"] if days is None else set(map(str, days))
+        wanted = entry["parts"] if parts is None else set(map(str, parts))
         folders = [f"{self.path}/{at}" for part, at in entry["parts"].items() if part in wanted]
         reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
         return reader.parquet(*folders, recursiveFileLookup=True)
 
     def stored_and(
-        self, table: str, rows: DataFrame, days: Iterable[int] | None = None
+        self, table: str, rows: DataFrame, parts: Iterable[int] | None = None
     ) -> DataFrame:
         """``rows`` together with those of the table, which need not exist yet."""
         if not self.has(table):
             return rows
-        return self.read(table, days).select(*rows.columns).union(rows)
+        return self.read(table, parts).select(*rows.columns).union(rows)
 
 
 class Change(Snapshot):
     """A change in the making. It reads its own writes; others see none until it is published."""
 
+    def __init__(self, spark: SparkSession, path: str, manifest: dict, written: list[NewFolder]):
+        super().__init__(spark, path, manifest)
+        self._written = written
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         folder = self._new_folder(table)
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._parts(table, rows)[folder] = folder
+        rows.write.parquet(folder.path)
+        self._listing(table, rows)[folder.name] = f"data/{folder.name}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table."""
@@ -87,22 +91,34 @@ class Change(Snapshot):
 
     def replace_days(self, table: str, rows: DataFrame, time_column: str = "ts") -> None:
         """Replace the days that occur in ``rows``, leaving the files of all others untouched."""
+        self.replace_parts(table, rows, epoch_day(time_column), DAY_COLUMN)
+
+    def replace_parts(
+        self, table: str, rows: DataFrame, number: Column, name: str = PART_COLUMN
+    ) -> None:
+        """Replace the parts whose ``number`` occurs in ``rows``; ``name`` names their folders."""
         folder = self._new_folder(table)
-        by_day = rows.withColumn(DAY_COLUMN, epoch_day(time_column)).hint("rebalance", DAY_COLUMN)
-        by_day.write.partitionBy(DAY_COLUMN).parquet(f"{self.path}/{folder}")
-        written = Folder(self.spark, f"{self.path}/{folder}").names()
-        self._parts(table, rows).update(
-            {name.removeprefix(f"{DAY_COLUMN}="): f"{folder}/{name}" for name in written}
+        numbered = rows.withColumn(name, number).hint("rebalance", name)
+        numbered.write.partitionBy(name).parquet(folder.path)
+        self._listing(table, rows).update(
+            {entry.partition("=")[2]: f"data/{folder.name}/{entry}" for entry in folder.names()}
         )
 
     def drop(self, table: str) -> None:
         """Stop listing a table."""
         self.manifest["tables"].pop(table, None)
 
-    def _new_folder(self, table: str) -> str:
-        return f"data/{table}-{uuid4().hex}"
+    def drop_parts(self, table: str, parts: Iterable[int]) -> None:
+        """Stop listing those of the given parts that the table has."""
+        for part in set(parts).intersection(self.parts(table)):
+            del self.manifest["tables"][table]["parts"][str(part)]
 
-    def _parts(self, table: str, rows: DataFrame) -> dict:
+    def _new_folder(self, table: str) -> NewFolder:
+        folder = NewFolder(self.spark, f"{self.path}/data", table)
+        self._written.append(folder)
+        return folder
+
+    def _listing(self, table: str, rows: DataFrame) -> dict:
         fresh = {"schema": rows.schema.jsonValue(), "parts": {}}
         return self.manifest["tables"].setdefault(table, fresh)["parts"]
 
@@ -114,6 +130,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._commits = self.folder / "commits"
+        self._written: list[NewFolder] = []
 
     def snapshot(self) -> Snapshot:
         """The state after the last published change."""
@@ -131,23 +148,41 @@ class Store:
     def change(self) -> Iterator[Change]:
         """Publish all that the ``with`` block writes at once, or nothing if it fails."""
         before = self.snapshot().manifest
-        change = Change(self.spark, self.folder.path, deepcopy(before))
+        change = Change(self.spark, self.folder.path, deepcopy(before), self._written)
         yield change
         if change.manifest != before:
             change.manifest["number"] += 1
             name = f"{change.manifest['number']:012d}.json"
             self._commits.publish_text(name, json.dumps(change.manifest))
 
+    def tidy(self) -> None:
+        """Remove what was written through this object and is out of use. Call between changes."""
+        used = self._used_entries()
+        for folder in self._written:
+            for entry in _unused_entries(folder, used.get(folder.name)):
+                folder.remove(entry)
+        self._written[:] = [folder for folder in self._written if folder.name in used]
+
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced or never published. Ask only between changes."""
-        tables = self.snapshot().manifest["tables"].values()
-        used = {folder for table in tables for folder in table["parts"].values()}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        unused = []
-        for folder in (f"data/{name}" for name in (self.folder / "data").names()):
-            if folder in partly_used:
-                days = (f"{folder}/{name}" for name in (self.folder / folder).names())
-                unused += [day for day in days if day not in used]
-            elif folder not in used:
-                unused.append(folder)
-        return [f"{self.folder.path}/{folder}" for folder in unused]
+        used, data = self._used_entries(), self.folder / "data"
+        return [
+            f"{data.path}/{name}/{entry}".removesuffix(f"/{WHOLE_FOLDER}")
+            for name in data.names()
+            for entry in _unused_entries(data / name, used.get(name))
+        ]
+
+    def _used_entries(self) -> dict[str, set[str]]:
+        """For each data folder in use, which of its entries are."""
+        used = {}
+        for table in self.snapshot().manifest["tables"].values():
+            for path in table["parts"].values():
+                name, _, entry = path.removeprefix("data/").partition("/")
+                used.setdefault(name, set()).add(entry or WHOLE_FOLDER)
+        return used
+
+
+def _unused_entries(folder: Folder, used: set[str] | None) -> list[str]:
+    if used is None:
+        return [WHOLE_FOLDER]
+    return [] if WHOLE_FOLDER in used else [entry for entry in folder.names() if entry not in used]

@@ -1,35 +1,38 @@
-"""Text files as tables of lines."""
+"""Text files as tables and streams of lines."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.text import split_fields
-from hazeline.sources.archives import unpack_lines
+from hazeline.sources.archives import sound_lines, unpack_whole_files
 from hazeline.sources.folders import Paths, path_list
 
+BINARY_FILE_COLUMNS = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files, globs or folders of any depth as ``file_path``, ``received_at`` and ``line``.
 
-    Files may be plain, .gz or .Z, and a broken one fails the job. ``read_archives`` is the reader
-    for downloads that are expected to hold some.
+    Files may be plain, .gz or .Z, and a broken one fails the job. As everywhere in Spark, names
+    that start with a dot or an underscore are taken for unfinished files and markers.
+    ``read_archives`` is the reader for downloads, where every name counts and some are broken.
     """
-    scan = spark.read.text(path_list(paths), recursiveFileLookup=True)
-    # Spark has no codec for .Z and would pass such a file's bytes off as text.
-    known_format = scan.where(~F.col("_metadata.file_name").endswith(".Z"))
-    lines = known_format.select(*_file_columns(), F.col("value").alias("line"))
-    compressed = _binary_files(spark, paths, pathGlobFilter="*.Z")
-    if not compressed.inputFiles():
-        return lines
-    files = compressed.select(*_file_columns(), F.col("content").alias("file_bytes"))
-    failure = F.raise_error(F.concat_ws(": ", "file_path", "error"))
-    unpacked = unpack_lines(files).withColumn("line", F.coalesce("line", failure))
-    return lines.union(unpacked.select(*lines.columns))
+    text = spark.read.text(path_list(paths), recursiveFileLookup=True)
+    return _with_compressed(text, _binary_files(spark, paths, pathGlobFilter="*.Z"))
+
+
+def watch_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """``read_lines`` as a stream of the files that appear in a folder tree."""
+    text = spark.readStream.text(landing, recursiveFileLookup=True)
+    compressed = spark.readStream.load(
+        landing, "binaryFile", BINARY_FILE_COLUMNS, recursiveFileLookup=True, pathGlobFilter="*.Z"
+    )
+    return _with_compressed(text, compressed)
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_path`` and ``received_at`` of the files that ``read_lines`` reads, unopened."""
-    return _binary_files(spark, paths).select(*_file_columns())
+    """The files that ``read_lines`` reads, unopened: ``file_path, received_at, uri, size``."""
+    return _listing(_binary_files(spark, paths))
 
 
 def read_delimited(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -37,10 +40,22 @@ def read_delimited(spark: SparkSession, paths: Paths) -> DataFrame:
     return read_lines(spark, paths).withColumn("fields", split_fields(F.col("line")))
 
 
+def _with_compressed(text: DataFrame, compressed: DataFrame) -> DataFrame:
+    # Spark has no codec for .Z and would pass such a file's bytes off as text.
+    known_format = text.where(~F.col("_metadata.file_name").endswith(".Z"))
+    lines = known_format.select(*_file_columns(), F.col("value").alias("line"))
+    return lines.unionByName(sound_lines(unpack_whole_files(_listing(compressed))))
+
+
 def _binary_files(spark: SparkSession, paths: Paths, **options: str) -> DataFrame:
     return spark.read.load(path_list(paths), "binaryFile", recursiveFileLookup=True, **options)
 
 
+def _listing(binary_files: DataFrame) -> DataFrame:
+    location = F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size")
+    return binary_files.select(*_file_columns(), *location)
+
+
 def _file_columns() -> list[Column]:
     """A file's path, and when it was last written on the UTC clock."""
     since_epoch = "unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND"

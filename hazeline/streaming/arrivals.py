@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.times import DAY, epoch_micros
+from hazeline.functions.times import DAY, HOUR, epoch_micros, period_number
 
 # A row is on time if it is received within this many seconds of its ts, either way.
 MAX_DELAY = DAY
@@ -16,6 +16,9 @@ EVENT_TIME_OFFSET = 719_162 * DAY
 
 EVENT_TIME = "event_time"
 
+# State is stored in parts of this many seconds, so that a batch rewrites only those it touches.
+STATE_PERIOD = 6 * HOUR
+
 
 def on_time(feed: DataFrame) -> DataFrame:
     """The rows that were received within ``MAX_DELAY`` of their time."""
@@ -42,3 +45,8 @@ def with_arrival(batch: DataFrame, batch_id: int) -> DataFrame:
         .withColumn("arrived", epoch_micros(F.col("received_at")))
         .drop("received_at")
     )
+
+
+def state_part(ts: Column) -> Column:
+    """The number of the part of the state that holds a time."""
+    return period_number(ts, STATE_PERIOD)

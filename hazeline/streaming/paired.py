@@ -1,6 +1,8 @@
 """Jobs that pair the two live feeds by city and instant. Only rows that are on time take part."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.weather import is_valid
@@ -9,40 +11,54 @@ from hazeline.operators.moments import merge_sums, pair_sums, pearson, side_sums
 from hazeline.schema import MEASURES
 from hazeline.session import concurrently
 from hazeline.sources.store import Change
-from hazeline.streaming.arrivals import EVENT_TIME, MAX_DISORDER, on_time, watermarked
+from hazeline.streaming.arrivals import (
+    EVENT_TIME,
+    MAX_DISORDER,
+    STATE_PERIOD,
+    on_time,
+    state_part,
+    watermarked,
+)
 from hazeline.streaming.job import RESULT, AppendingJob, StoringJob
+from hazeline.workspace import scratch_folder, write_table
 
 
 class LiveJoin(AppendingJob):
-    """Pair each report with the valid readings of its city and instant, whichever comes first."""
+    """Pair each report with the valid readings of its city and instant, whichever comes first.
+
+    A live batch holds few instants, and Spark never splits a key of a stateful join. So a city's
+    reports are dealt to ``SALTS`` keys, each with a copy of its readings. A job has to keep that
+    number for as long as its folder.
+    """
 
     COLUMNS = (
         "obs_id BIGINT, reading_id BIGINT, cityname STRING, ts BIGINT, aqi INT, "
         "temp INT, dewpt INT, visby INT, windspd INT, cloudhigh INT, winddir INT"
     )
+    SALTS = 8
 
     def transform(self, reports: DataFrame, readings: DataFrame) -> DataFrame:
-        instant = ["cityname", EVENT_TIME]
         weather = watermarked(mask_sentinels(reports, MEASURES))
         aqi = watermarked(readings.where(is_valid("aqi")))
-        return (
-            weather.select(*instant, "obs_id", *MEASURES)
-            .join(aqi.select(*instant, "reading_id", "ts", "aqi"), instant)
-            .drop(EVENT_TIME)
-        )
+        own_salt = F.pmod(F.hash("obs_id"), F.lit(self.SALTS)).alias("salt")
+        every_salt = F.explode(F.lit(list(range(self.SALTS)))).alias("salt")
+        dealt = weather.select("cityname", EVENT_TIME, own_salt, "obs_id", *MEASURES)
+        copied = aqi.select("cityname", EVENT_TIME, every_salt, "reading_id", "ts", "aqi")
+        return dealt.join(copied, ["cityname", EVENT_TIME, "salt"]).drop(EVENT_TIME, "salt")
 
 
 class RunningCorrelation(StoringJob):
     """Each city's correlation of every measure with AQI, over all pairs since the feeds began.
 
-    A pair whose measure is missing is skipped for that measure only. An instant is open until
-    both feeds have moved so far past it that nothing more can arrive for it. The state is the rows
-    of the open instants and, per city, the sums of all others; no pairs are formed.
+    A pair whose measure is missing is skipped for that measure only. The state is each city's sums
+    over its pairs, and each feed's sums per instant; no rows are kept and no pairs formed. A batch
+    reads and rewrites only the parts of the state that hold its own times. A part is dropped once
+    both feeds have moved so far past it that nothing more can arrive for it.
     """
 
     COLUMNS = "cityname STRING, measure STRING, n BIGINT, cr DOUBLE"
-    OPEN_ROWS = "open_rows"
-    SUMS = "sums"
+    WEATHER, AIR, SUMS = "weather_sums", "aqi_sums", "pair_sums"
+    INSTANT = ("cityname", "ts")
     GROUPS = ("cityname", "measure")
 
     def transform(self, reports: DataFrame, readings: DataFrame) -> DataFrame:
@@ -51,24 +67,44 @@ class RunningCorrelation(StoringJob):
         return weather.unionByName(aqi, allowMissingColumns=True)
 
     def apply(self, change: Change, batch: DataFrame, batch_id: int) -> None:
-        rows = change.stored_and(self.OPEN_ROWS, batch)
-        newest = [ts for _, ts in rows.groupBy(F.isnull("aqi")).agg(F.max("ts")).collect()]
-        is_open = F.col("ts") >= min(newest) - MAX_DISORDER if len(newest) == 2 else F.lit(True)
-        sums = self._sums(change, rows, is_open)
-        concurrently(
-            self.spark,
-            lambda: change.replace(self.SUMS, sums),
-            lambda: change.replace(self.OPEN_ROWS, rows.where(is_open).hint("rebalance")),
-        )
-        totals = merge_sums(change.read(self.SUMS), self.GROUPS)
-        change.replace(RESULT, pearson(totals, self.GROUPS, [("aqi", "value")]).drop("x", "y"))
-
-    def _sums(self, change: Change, rows: DataFrame, is_open: Column) -> DataFrame:
-        """The sums of each city's open instants, and apart from them those of its closed ones."""
-        instant, groups = ["cityname", "ts"], [*self.GROUPS, "is_open"]
-        weather = stacked_sums(rows.where("aqi IS NULL"), instant, MEASURES)
-        aqi = side_sums(rows.where("aqi IS NOT NULL"), instant, ["aqi"])
-        sums = pair_sums(weather.withColumn("is_open", is_open), aqi, ["cityname"], groups)
-        if not change.has(self.SUMS):
-            return sums
-        return merge_sums(sums.unionByName(change.read(self.SUMS).where("NOT is_open")), groups)
+        with scratch_folder(self.spark, "batch") as scratch:
+            rows = write_table(batch, f"{scratch.path}/rows")
+            touched, first_open = self._advance(change, rows)
+            weather = stacked_sums(rows.where("aqi IS NULL"), self.INSTANT, MEASURES)
+            air = side_sums(rows.where("aqi IS NOT NULL"), self.INSTANT, ["aqi"])
+
+            # New pairs are new reports with all readings, and earlier reports with new readings.
+            all_air = change.stored_and(self.AIR, air, touched[self.WEATHER])
+            gained = pair_sums(weather, all_air, ["cityname"], self.GROUPS)
+            if change.has(self.WEATHER):
+                earlier = change.read(self.WEATHER, touched[self.AIR])
+                gained = gained.unionByName(pair_sums(earlier, air, ["cityname"], self.GROUPS))
+
+            def keep(feed: str, sums: DataFrame, *keys: str) -> None:
+                part = state_part(F.col("ts"))
+                still_open = change.stored_and(feed, sums, touched[feed]).where(part >= first_open)
+                change.drop_parts(feed, [old for old in change.parts(feed) if old < first_open])
+                change.replace_parts(feed, merge_sums(still_open, keys), part)
+
+            concurrently(
+                self.spark,
+                lambda: self._add_pairs(change, gained),
+                lambda: keep(self.WEATHER, weather, *self.INSTANT, "measure"),
+                lambda: keep(self.AIR, air, *self.INSTANT),
+            )
+
+    def _advance(self, change: Change, rows: DataFrame) -> tuple[dict[str, list[int]], float]:
+        """Record how far each feed has come; give the parts it touches, and the first open one."""
+        feed = F.when(F.isnull("aqi"), self.WEATHER).otherwise(self.AIR)
+        touched = {self.WEATHER: [], self.AIR: []}
+        newest = change.progress.setdefault("newest_parts", {})
+        for name, part in rows.select(feed, state_part(F.col("ts"))).distinct().collect():
+            touched[name].append(part)
+            newest[name] = max(part, newest.get(name, part))
+        slowest = min(newest.get(name, -math.inf) for name in touched)
+        return touched, slowest - MAX_DISORDER // STATE_PERIOD
+
+    def _add_pairs(self, change: Change, gained: DataFrame) -> None:
+        change.replace(self.SUMS, merge_sums(change.stored_and(self.SUMS, gained), self.GROUPS))
+        correlations = pearson(change.read(self.SUMS), self.GROUPS, [("aqi", "value")])
+        change.replace(RESULT, correlations.drop("x", "y"))

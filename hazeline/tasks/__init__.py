@@ -1,7 +1,7 @@
 """The little Python that runs on executors, always on Arrow batches.
 
-These modules import nothing else from the package, and their code travels with each task, so
-executors need no installed copy of it.
+These modules import nothing from the rest of the package, and their code travels with each task,
+so executors need no installed copy of it.
 """
 
 import sys

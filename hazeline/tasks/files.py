@@ -1,22 +1,45 @@
-"""Writing binary files from executors, for which Spark has no sink."""
+"""Listing and writing files from executors. Spark hides some names, and has no binary sink."""
 
 import posixpath
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 
 # Hadoop's names for the storage schemes that Arrow calls differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# An entry of a folder tree. A folder, or a root that nobody has looked at yet, has no size.
+ENTRY_COLUMNS = "uri STRING, file_path STRING, size BIGINT"
+ENTRY_SCHEMA = pa.schema({"uri": pa.string(), "file_path": pa.string(), "size": pa.int64()})
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The storage of a percent-encoded URI, and the path within it."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='%/:@')}")
+
+
+def list_folders(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its entries, or by all files below it. Files are passed on."""
+    for batch in batches:
+        yield batch.filter(batch["size"].is_valid())
+        waiting = batch.filter(batch["size"].is_null()).to_pylist()
+        while waiting:
+            entries = pa.RecordBatch.from_pylist(_entries(waiting.pop()), ENTRY_SCHEMA)
+            if recursive:
+                waiting += entries.filter(entries["size"].is_null()).to_pylist()
+                entries = entries.filter(entries["size"].is_valid())
+            yield entries
+
 
 def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each ``file_bytes`` to its ``file_path`` under the root, and yield the paths.
 
     A retried task writes the same bytes to the same paths.
     """
-    scheme, _, rest = root_uri.partition(":")
-    storage, root = FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    storage, root = locate(root_uri)
     for batch in batches:
         for path, content in zip(batch["file_path"], batch["file_bytes"]):
             target = f"{root}/{path.as_py()}"
@@ -24,3 +47,18 @@ def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             with storage.open_output_stream(target, compression=None) as file:
                 file.write(content.as_buffer())
         yield batch.select(["file_path"])
+
+
+def _entries(folder: dict) -> list[dict]:
+    storage, path = locate(folder["uri"])
+    if not folder["file_path"] and (root := storage.get_file_info(path)).is_file:
+        return [{"uri": folder["uri"], "file_path": root.base_name, "size": root.size}]
+    return [
+        {
+            "uri": f"{folder['uri']}/{quote(entry.base_name)}",
+            "file_path": posixpath.join(folder["file_path"], entry.base_name),
+            "size": entry.size if entry.is_file else None,
+        }
+        for entry in storage.get_file_info(FileSelector(path))
+        if entry.type in (FileType.File, FileType.Directory)
+    ]

@@ -1,25 +1,35 @@
-"""Unpacking downloaded files into blocks of text, in bounded memory."""
+"""Unpacking stored files into blocks of text. Files are streamed, so their size doesn't matter."""
 
 import gzip
 import io
+import re
+import shutil
 import subprocess
-import threading
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from itertools import islice
 from typing import BinaryIO
 
 import pyarrow as pa
 
+from hazeline.tasks.files import locate
+
 PACKED_SUFFIXES = (".Z", ".gz")
 GZIP_MAGIC = b"\x1f\x8b"
 COMPRESS_MAGIC = b"\x1f\x9d"
+LINE_END = re.compile(rb"\r\n?|\n")
 
 BLOCK_CHARACTERS = 256 * 1024
 HELD_BLOCKS = 128
+SEARCH_BYTES = 16 * 1024
+
+# A stretch is the lines of a file that begin between two of its bytes. A packed file has just one.
+STRETCH = ["uri", "start", "end"]
 
-# A block is whole lines joined by LF. A file that can't be unpacked is one row with an error.
+# A block is whole lines joined by LF. A file that can't be unpacked is one row with an error, and
+# a file without lines is one row of nulls.
 BLOCK_COLUMNS = "first_line BIGINT, text STRING, error STRING"
 BLOCK_SCHEMA = pa.schema({"first_line": pa.int64(), "text": pa.string(), "error": pa.string()})
 
@@ -28,42 +38,53 @@ class UnpackError(Exception):
     """The content of a packed file is broken."""
 
 
-def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the ``file_bytes`` of each ``file_path`` with its blocks, one row each."""
+def unpack_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the ``STRETCH`` columns of each row with the stretch's blocks, one row each."""
     for batch in batches:
-        files = enumerate(zip(batch["file_path"], batch["file_bytes"]))
-        numbered = (
-            (row, block)
-            for row, (path, content) in files
-            for block in file_blocks(path.as_py(), content.as_py())
-        )
+        stretches = enumerate(batch.select(STRETCH).to_pylist())
+        numbered = ((row, block) for row, stretch in stretches for block in file_blocks(**stretch))
         while some := list(islice(numbered, HELD_BLOCKS)):
             rows, blocks = zip(*some)
-            described = batch.drop_columns("file_bytes").take(pa.array(rows))
+            described = batch.drop_columns(STRETCH).take(pa.array(rows))
             texts = pa.RecordBatch.from_pylist(blocks, BLOCK_SCHEMA)
             names = described.column_names + texts.column_names
             yield pa.record_batch(described.columns + texts.columns, names)
 
 
-def file_blocks(path: str, content: bytes) -> Iterator[dict]:
-    """All blocks of a file or none, since damage may only show at its end.
+def count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``n_lines`` to each stretch of a plain file."""
+    for batch in batches:
+        counts = [
+            sum(block["text"].count("\n") + 1 for block in _text_blocks(**stretch))
+            for stretch in batch.select(STRETCH).to_pylist()
+        ]
+        yield batch.append_column("n_lines", pa.array(counts, pa.int64()))
+
+
+def file_blocks(uri: str, start: int, end: int) -> Iterator[dict]:
+    """All blocks of a stretch or none, since damage may only show at the end of a packed file.
 
     A file too large to hold unpacked is checked to the end first and then unpacked again.
     """
     try:
-        blocks = _text_blocks(path, content)
+        blocks = _text_blocks(uri, start, end)
         held = list(islice(blocks, HELD_BLOCKS))
-        n_not_held = sum(1 for _ in blocks)
+        if uri.endswith(PACKED_SUFFIXES) and sum(1 for _ in blocks):
+            held, blocks = [], _text_blocks(uri, start, end)
+        elif not held and not start:
+            held = [{}]
     except (UnpackError, gzip.BadGzipFile, EOFError, zlib.error) as error:
-        return iter([{"error": str(error)}])
-    return _text_blocks(path, content) if n_not_held else iter(held)
+        held, blocks = [{"error": str(error)}], []
+    yield from held
+    yield from blocks
 
 
-def _text_blocks(path: str, content: bytes) -> Iterator[dict]:
-    with _open_unpacked(path, content) as stream:
+def _text_blocks(uri: str, start: int, end: int) -> Iterator[dict]:
+    storage, path = locate(uri)
+    with storage.open_input_file(path) as file, _open_unpacked(uri, file, start, end) as stream:
         reader = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None)
         first_line = 1
-        text = reader.read(BLOCK_CHARACTERS).removeprefix("\N{BYTE ORDER MARK}")
+        text = reader.read(BLOCK_CHARACTERS).removeprefix("" if start else "\N{BYTE ORDER MARK}")
         while text:
             text = (text + reader.readline()).removesuffix("\n")
             yield {"first_line": first_line, "text": text}
@@ -71,31 +92,48 @@ def _text_blocks(path: str, content: bytes) -> Iterator[dict]:
             text = reader.read(BLOCK_CHARACTERS)
 
 
-def _open_unpacked(path: str, content: bytes):
-    if not path.endswith(PACKED_SUFFIXES):
-        return io.BytesIO(content)
-    if content.startswith(GZIP_MAGIC):
-        return gzip.GzipFile(fileobj=io.BytesIO(content))
-    if content.startswith(COMPRESS_MAGIC):
-        return _uncompress(content)
-    raise UnpackError("neither gzip nor compress data" if content else "empty file")
+def _open_unpacked(uri: str, file: pa.NativeFile, start: int, end: int):
+    if not uri.endswith(PACKED_SUFFIXES):
+        start, end = _next_line_start(file, start), _next_line_start(file, end)
+        return file.get_stream(start, end - start)
+    magic = file.read(len(GZIP_MAGIC))
+    file.seek(0)
+    if magic == GZIP_MAGIC:
+        return gzip.GzipFile(fileobj=file)
+    if magic == COMPRESS_MAGIC:
+        return _uncompress(file)
+    raise UnpackError("neither gzip nor compress data" if magic else "empty file")
+
+
+def _next_line_start(file: pa.NativeFile, place: int) -> int:
+    """The first byte from ``place`` on at which a line begins, or else the end of the file."""
+    if not place:
+        return 0
+    for start in range(place - 1, file.size(), SEARCH_BYTES):
+        # One byte more is read, to see whether a last CR is followed by LF.
+        found = LINE_END.search(file.read_at(SEARCH_BYTES + 1, start))
+        if found and found.start() < SEARCH_BYTES:
+            return start + found.end()
+    return file.size()
 
 
 @contextmanager
-def _uncompress(content: bytes) -> Iterator[BinaryIO]:
+def _uncompress(file: BinaryIO) -> Iterator[BinaryIO]:
     """Neither Python nor Hadoop reads Unix compress, but the system's gzip does."""
     pipe = subprocess.PIPE
-    with subprocess.Popen(["gzip", "-dc"], stdin=pipe, stdout=pipe, stderr=pipe) as process:
+    with (
+        ThreadPoolExecutor(1) as feeder,
+        subprocess.Popen(["gzip", "-dc"], stdin=pipe, stdout=pipe, stderr=pipe) as process,
+    ):
 
         def feed() -> None:
             # gzip stops reading at the first damage, which its exit status then reports.
             with suppress(BrokenPipeError), process.stdin:
-                process.stdin.write(content)
+                shutil.copyfileobj(file, process.stdin)
 
-        feeder = threading.Thread(target=feed, daemon=True)
-        feeder.start()
+        fed = feeder.submit(feed)
         yield process.stdout
-        feeder.join()
+        fed.result()
         complaint = process.stderr.read().decode(errors="replace").strip()
     if process.returncode < 0:
         raise ChildProcessError(f"gzip was ended by signal {-process.returncode}")

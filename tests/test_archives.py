@@ -9,6 +9,7 @@ import pytest
 
 from hazeline.jobs import downloads
 from hazeline.plans import loading, studies
+from hazeline.sources.archives import list_trees, read_archives, unpack_lines
 from hazeline.tasks import unpack
 from tests.comparing import assert_same_rows, rows_of, stated_frame
 from tests.made_up import clock, reading_at, report_at, unix_compress, write_tables
@@ -42,13 +43,32 @@ def test_a_tree_unpacks_to_the_lines_of_its_sound_files(spark, data_dir, caplog)
 
 def test_the_overview_counts_each_files_lines(spark, awkward_dir):
     overview = loading.read_archives(spark, awkward_dir)
-    assert rows_of(overview.selectExpr("file_path", "n_lines", "error IS NOT NULL")) == sorted(
-        (path, len(lines or []), lines is None)
+    assert rows_of(overview.withColumn("error", overview.error.isNotNull())) == sorted(
+        (path, len(lines or []), sum(map(len, lines or [])), lines is None)
         for path, content in files_of(awkward_dir).items()
-        if (lines := lines_by_gzip_tool(path, content)) != []
+        for lines in [lines_by_gzip_tool(path, content)]
     )
 
 
+def test_names_that_spark_would_hide_are_read_from_a_real_folder(spark, tmp_path):
+    names = [".c/d.txt", "_old/a.txt", "c00/_b.txt", "c00/deep/er/.e 100%"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    assert rows_of(read_archives(spark, str(tmp_path))) == [(name, 1, name, None) for name in names]
+    chosen = list_trees(spark, f"{tmp_path}/_o*,{tmp_path}/c00/_b.txt")
+    assert rows_of(chosen, "file_path") == [("_b.txt",), ("a.txt",)]
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 10])
+def test_a_plain_file_is_read_by_byte_ranges_wherever_they_fall(spark, tmp_path, stretch_bytes):
+    mark = "\N{BYTE ORDER MARK}"
+    content = f"{mark}a\r\n\r\n\N{FOG}\r\r{'long' * 9}\n{mark}b\n\n".encode() * 3 + b"\xe2end"
+    (tmp_path / "big.txt").write_bytes(content)
+    lines = unpack_lines(list_trees(spark, str(tmp_path)), stretch_bytes)
+    assert rows_of(lines, "line_no", "line") == list(enumerate(lines_by_gzip_tool("", content), 1))
+
+
 def test_each_folder_gets_the_report_of_a_study_of_its_own(spark, data_dir, tiny_pieces, tmp_path):
     folders = {}
     for path, content in files_of(data_dir).items():
@@ -84,12 +104,28 @@ def test_reports_are_retrievable_by_folder_and_unpaired_folders_are_named(spark,
     assert "folders without pairs (1 in all):\n  off" in caplog.text
 
 
+def test_every_broken_file_and_unpaired_folder_can_be_read_back(spark, tmp_path):
+    folders = [f"city{number:02d}" for number in range(30)]
+    for folder in folders:
+        (tmp_path / "download" / folder).mkdir(parents=True)
+        (tmp_path / "download" / folder / "dat.txt.Z").write_text("corrupted for the test")
+    downloads.city_folder_reports(spark, f"{tmp_path}/download", f"{tmp_path}/out")
+    unreadable = spark.read.parquet(f"{tmp_path}/out/unreadable")
+    assert rows_of(unreadable, "file_path") == [(f"{folder}/dat.txt.Z",) for folder in folders]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/unpaired")) == [(name,) for name in folders]
+
+
+def blocks_of(path, content):
+    path.write_bytes(content)
+    return list(unpack.file_blocks(path.as_uri(), 0, len(content)))
+
+
 @pytest.mark.parametrize("pack", [gzip.compress, unix_compress])
-def test_a_file_too_large_to_hold_still_comes_whole(monkeypatch, pack):
+def test_a_file_too_large_to_hold_still_comes_whole(monkeypatch, tmp_path, pack):
     monkeypatch.setattr(unpack, "BLOCK_CHARACTERS", 50)
     monkeypatch.setattr(unpack, "HELD_BLOCKS", 2)
     lines = ["\N{FOG}" * (number % 70) for number in range(2000)]
-    blocks = list(unpack.file_blocks("big.Z", pack("\r\n".join(lines).encode())))
+    blocks = blocks_of(tmp_path / "big.Z", pack("\r\n".join(lines).encode()))
     numbered = [
         line
         for block in blocks
@@ -98,8 +134,8 @@ def test_a_file_too_large_to_hold_still_comes_whole(monkeypatch, pack):
     assert numbered == list(enumerate(lines, 1))
 
 
-def test_damage_at_the_end_of_a_large_file_withholds_all_of_it(monkeypatch):
+def test_damage_at_the_end_of_a_large_file_withholds_all_of_it(monkeypatch, tmp_path):
     monkeypatch.setattr(unpack, "BLOCK_CHARACTERS", 50)
     wrong_checksum = gzip.compress(b"line\n" * 50_000)[:-8] + bytes(8)
-    (block,) = unpack.file_blocks("big.gz", wrong_checksum)
+    (block,) = blocks_of(tmp_path / "big.gz", wrong_checksum)
     assert "CRC" in block["error"]

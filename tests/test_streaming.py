@@ -1,5 +1,7 @@
 """Streaming jobs across batches and restarts. All rows are made up."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,16 +13,47 @@ from hazeline.session import small_table
 from hazeline.sources.feeds import read_weather
 from hazeline.sources.tables import SCHEMAS, read_table
 from hazeline.streaming.air import HazeAlerts, MovingAqi
-from hazeline.streaming.paired import RunningCorrelation
-from hazeline.streaming.replay import replay
-from hazeline.streaming.weather import ArrivalScreening, LiveFill, ReportScoring
+from hazeline.streaming.arrivals import STATE_PERIOD
+from hazeline.streaming.job import StoringJob
+from hazeline.streaming.paired import LiveJoin, RunningCorrelation
+from hazeline.streaming.replay import replay, watch_parquet
+from hazeline.streaming.weather import ArrivalScreening, LiveFill, ReportScoring, WeatherIngest
 from tests.comparing import assert_same_table, rows_of, stated_result
-from tests.made_up import DAY, HOUR, MARCH_8, clock
+from tests.made_up import DAY, HOUR, clock
 
 
 def stopping_in_its_second_batch(job_class):
     """The job, but it dies once before and once after publishing that batch, and is restarted."""
+    return (stopping_store if issubclass(job_class, StoringJob) else stopping_sink)(job_class)
+
+
+def stopping_sink(job_class):
+    class Stopping(job_class):
+        stops = ["before", "after"]
+        is_failing = False
+
+        def transform(self, *feeds):
+            rows = super().transform(*feeds)
+            failure = F.raise_error(F.concat(F.lit("stopped at "), "ts"))
+            return rows.withColumn("ts", failure.cast("long")) if self.is_failing else rows
+
+        def catch_up(self, *feeds, **options):
+            commits = Path(self.path, "checkpoint/commits")
+            if self.stops and (commits / "0").exists():
+                self.stops, self.is_failing = [], True
+                with pytest.raises(StreamingQueryException, match="stopped at"):
+                    super().catch_up(*feeds, **options)
+                self.is_failing = False
+                super().catch_up(*feeds, **options)
+                # As if the job had died after the sink's commit and before the checkpoint's.
+                for name in ("1", ".1.crc"):
+                    (commits / name).unlink()
+            super().catch_up(*feeds, **options)
+
+    return Stopping
+
 
+def stopping_store(job_class):
     class Stopping(job_class):
         stops = ["before", "after"]
 
@@ -44,7 +77,11 @@ def stopping_in_its_second_batch(job_class):
 @pytest.mark.parametrize(
     "job_class, tables, query",
     [
+        (WeatherIngest, ["weather_lines"], "stream_weather_ingest"),
         (LiveFill, ["weather_obs"], "stream_fill_weather"),
+        (ArrivalScreening, ["weather_obs"], "stream_screen_arrivals"),
+        (LiveJoin, ["weather_obs", "aqi_obs"], "stream_join_readings"),
+        (HazeAlerts, ["aqi_obs"], "stream_haze_alerts"),
         (MovingAqi, ["aqi_obs"], "stream_moving_aqi"),
         (RunningCorrelation, ["weather_obs", "aqi_obs"], "stream_running_correlation"),
     ],
@@ -58,11 +95,13 @@ def test_stops_and_batch_boundaries_change_nothing(
     assert_same_table(result, stated_result(query, awkward_dir))
 
 
-def test_a_stream_scores_as_the_same_forest_does_in_a_batch(spark, awkward_dir, tmp_path):
+def test_a_stopped_stream_scores_as_the_same_forest_does_in_a_batch(spark, awkward_dir, tmp_path):
     model_path = str(tmp_path / "forest")
     train_and_save(history_pairs(spark, awkward_dir), model_path, ForestSettings(trees=3, depth=4))
     lines = read_table(spark, awkward_dir, "weather_lines")
-    streamed = replay(ReportScoring(spark, str(tmp_path / "job"), model_path), lines)
+    job = stopping_in_its_second_batch(ReportScoring)(spark, str(tmp_path / "job"), model_path)
+    streamed = replay(job, lines)
+    assert job.stops == []
     expected = Forest.load(spark, model_path).predict(read_weather(lines).dropna())
     columns = ("line_id", "prediction")
     assert rows_of(streamed.where("scored"), *columns) == rows_of(expected, *columns) != []
@@ -108,9 +147,47 @@ def test_verdicts_remember_the_last_version_and_forget_late_times(spark, tmp_pat
     assert rows_of(job.store.snapshot().read(job.STATE), "ts") == [(DAY,), (DAY + 1,)]
 
 
-def test_running_correlations_keep_only_two_days_of_rows(spark, awkward_dir, tmp_path):
-    job = RunningCorrelation(spark, str(tmp_path))
-    feeds = [read_table(spark, awkward_dir, name) for name in ("weather_obs", "aqi_obs")]
-    job.apply_once(job.transform(*feeds), 0)
-    oldest = job.store.snapshot().read(job.OPEN_ROWS).agg(F.min("ts")).first()[0]
-    assert oldest >= MARCH_8 + DAY
+def hourly_feeds(spark, hours):
+    """One report and one reading for each of the hours, received at once."""
+    reports = [(h, "1", "Alpha", h * HOUR, *[h % 7] * 6, None, clock(h * HOUR)) for h in hours]
+    readings = [(h, "Alpha", h * HOUR, h % 7, clock(h * HOUR)) for h in hours]
+    tables = {"weather_obs": reports, "aqi_obs": readings}
+    return [small_table(spark, rows, SCHEMAS[name]) for name, rows in tables.items()]
+
+
+@pytest.mark.parametrize(
+    "job_class, n_feeds, state, kept",
+    [
+        (RunningCorrelation, 2, RunningCorrelation.WEATHER, 2 * DAY),
+        (ArrivalScreening, 1, ArrivalScreening.STATE, DAY),
+    ],
+)
+def test_a_small_batch_rewrites_one_part_and_old_state_goes(
+    spark, tmp_path, job_class, n_feeds, state, kept
+):
+    job = job_class(spark, str(tmp_path))
+
+    def state_files(batch_id, hours):
+        job.apply_once(job.transform(*hourly_feeds(spark, hours)[:n_feeds]), batch_id)
+        table = job.store.snapshot().read(state)
+        assert table.agg(F.min("ts")).first()[0] > max(hours) * HOUR - kept - STATE_PERIOD
+        return set(table.inputFiles())
+
+    first, second = state_files(0, range(100)), state_files(1, [100])
+    (replaced,) = first - second
+    assert len(first) == len(second) > 3
+    state_files(2, [120])
+    assert not Path(replaced.removeprefix("file://")).exists()
+
+
+def test_the_live_join_spreads_one_city_and_instant_over_tasks(spark, tmp_path):
+    reports, readings = hourly_feeds(spark, [1])
+    crowd = reports.withColumn("obs_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(400))))
+    streams = []
+    for name, feed in {"weather": crowd, "aqi": readings}.items():
+        feed.write.parquet(f"{tmp_path}/{name}")
+        streams.append(watch_parquet(spark, f"{tmp_path}/{name}", feed.schema))
+    job = LiveJoin(spark, f"{tmp_path}/job")
+    job.catch_up(*streams)
+    per_task = [count for _, count in job.result().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 250

@@ -51,6 +51,15 @@ def test_a_change_rewrites_only_its_days(spark, store):
     assert [Path(folder).name for folder in store.unused_folders()] == ["epoch_day=0"]
 
 
+def test_tidying_spares_what_another_run_wrote(spark, store):
+    for writer in (Store(spark, store.folder.path), store, store):
+        with writer.change() as change:
+            change.replace("t", spark.range(3))
+    assert len(store.unused_folders()) == 2
+    store.tidy()
+    assert (len(store.unused_folders()), store.snapshot().read("t").count()) == (1, 3)
+
+
 def test_a_second_writer_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.change() as slow:
         slow.progress["by"] = "slow"
@@ -81,7 +90,7 @@ def test_old_values_reach_a_new_gap_without_old_days_being_read(spark, store, mo
     days_read, read = [], Snapshot.read
 
     def watched_read(snapshot, table, days=None):
-        days_read.extend(day for day in days or [] if day in snapshot.days(table))
+        days_read.extend(day for day in days or [] if day in snapshot.parts(table))
         return read(snapshot, table, days)
 
     monkeypatch.setattr(Snapshot, "read", watched_read)
