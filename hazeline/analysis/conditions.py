@@ -131,7 +131,8 @@ def screen_raw_fields(lines: DataFrame, readings: DataFrame) -> DataFrame:
     )
     pairs = Pairs(values, readings.where(is_valid("aqi")), keys=())
     sums = pairs.sums(["aqi", "value"], by=["field_no"])
-    return pearson(sums, ["field_no"], [("aqi", "value")]).select("field_no", "n", "cr")
+    correlations = pearson(sums, ["field_no"], [("aqi", "value")])
+    return correlations.select("field_no", F.col("n").cast("long"), "cr")
 
 
 def _valid_totals(readings: DataFrame) -> DataFrame:

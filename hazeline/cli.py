@@ -1,7 +1,6 @@
 """The command line: ``python -m hazeline <command>``, or this package under ``spark-submit``."""
 
 import logging
-import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -11,9 +10,10 @@ from hazeline.jobs import downloads, incremental, load, study, training
 from hazeline.models.examples import DEFAULT_SEED
 from hazeline.operators.views import AQI_VIEW, DEFAULT_ROW_CAP, WEATHER_VIEW, Views
 from hazeline.plans.catalog import named_queries
+from hazeline.schema import CORRELATED
 from hazeline.session import build_session
 from hazeline.sources.store import Store
-from hazeline.streaming.replay import watch_text
+from hazeline.sources.text import watch_lines
 from hazeline.streaming.weather import WeatherIngest
 
 
@@ -34,8 +34,8 @@ def build_parser() -> ArgumentParser:
         return added
 
     feeds = ArgumentParser(add_help=False)
-    feeds.add_argument("weather", type=_paths, help="raw weather reports: paths, comma-separated")
-    feeds.add_argument("aqi", type=_paths, help="raw AQI readings: paths, comma-separated")
+    feeds.add_argument("weather", help="raw weather reports: paths, comma-separated")
+    feeds.add_argument("aqi", help="raw AQI readings: paths, comma-separated")
     feeds.add_argument("--weather-zone", default="UTC", help="time zone of the reports' clock")
     feeds.add_argument("--aqi-zone", default="UTC", help="time zone of the readings' clock")
     feeds.add_argument("--weather-name", default=WEATHER_VIEW, help="name of the weather view")
@@ -67,6 +67,9 @@ def build_parser() -> ArgumentParser:
     lags.add_argument("--end", type=int, default=1, help="offset at which to stop, excluded")
     lags.add_argument("--step", type=int, default=1, help="hours between offsets")
     lags.add_argument("--sql", help="query to correlate instead of the join on time")
+    lags.add_argument("--target", default="aqi", help="column to correlate the others with")
+    lags.add_argument("--columns", nargs="+", default=CORRELATED, help="columns to correlate")
+    lags.add_argument("--factor", type=int, default=100, help="what a correlation of 1 prints as")
 
     sql = command("sql", _sql, feeds, answered)
     sql.add_argument("text", help="the query")
@@ -101,7 +104,16 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _lags(spark: SparkSession, options: Namespace) -> None:
     """Print how strongly each measure tracks AQI at each hour offset."""
-    study.lag_report(_views(spark, options), options.start, options.end, options.step, options.sql)
+    study.lag_report(
+        _views(spark, options),
+        options.start,
+        options.end,
+        options.step,
+        options.sql,
+        options.target,
+        options.columns,
+        options.factor,
+    )
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -138,7 +150,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Watch a folder for raw weather files and append their reports to a table."""
-    job, lines = WeatherIngest(spark, options.folder), watch_text(spark, options.landing)
+    job, lines = WeatherIngest(spark, options.folder), watch_lines(spark, options.landing)
     if options.once:
         job.catch_up(lines)
     else:
@@ -150,11 +162,6 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _answer(named_queries()[options.name](spark, options.data_dir), options)
 
 
-def _paths(text: str) -> list[str]:
-    """Split at the commas that aren't part of a glob such as ``{a,b}``."""
-    return re.split(r",(?![^{]*})", text)
-
-
 def _views(spark: SparkSession, options: Namespace) -> Views:
     return study.load_study(
         spark,

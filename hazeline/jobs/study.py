@@ -1,17 +1,21 @@
 """One study: all stations of a download against a few cities' air, paired on time alone."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.jobs.load import load_aqi, load_weather
+from hazeline.jobs.load import load_aqi, load_feed
 from hazeline.jobs.training import print_test_error
 from hazeline.models.examples import DEFAULT_SEED, labelled_pairs, split_train_test
 from hazeline.models.forest import ForestSettings, train_forest
-from hazeline.operators.correlate import chosen_columns, correlate_lags
+from hazeline.operators.correlate import chosen_columns, correlate_lags, require_column
 from hazeline.operators.report import correlation_report, print_report, warn_of_empty_offsets
 from hazeline.operators.views import AQI_VIEW, NO_CAP, WEATHER_VIEW, Views, register_views
-from hazeline.schema import CORRELATED, REPORT_MEASURES
+from hazeline.schema import CORRELATED, FEATURES, REPORT_MEASURES
 from hazeline.session import concurrently, small_table
+from hazeline.sources.feeds import WEATHER, FeedLayout
 from hazeline.sources.folders import Paths
 from hazeline.workspace import materialize, scratch_path
 
@@ -34,17 +38,18 @@ def load_study(
     aqi_name: str = AQI_VIEW,
     weather_zone: str = "UTC",
     aqi_zone: str = "UTC",
+    layout: FeedLayout = WEATHER,
 ) -> Views:
     """Load both feeds and register them, so that no query has to parse the files again.
 
     The tables are stored under ``target``, or without one in the shared folder until the
-    application ends.
+    application ends. ``layout`` says which measures the weather reports are read for.
     """
     target = target or scratch_path(spark, "study")
     weather, aqi = concurrently(
         spark,
-        lambda: load_weather(
-            spark, weather_paths, f"{target}/{weather_name}", weather_name, weather_zone
+        lambda: load_feed(
+            spark, weather_paths, layout, f"{target}/{weather_name}", weather_name, weather_zone
         ),
         lambda: load_aqi(spark, aqi_paths, f"{target}/{aqi_name}", aqi_name, aqi_zone),
     )
@@ -52,57 +57,84 @@ def load_study(
 
 
 def sweep_offsets(
-    views: Views, start: int = 0, end: int = 1, step: int = 1, query: str | None = None
+    views: Views,
+    start: int = 0,
+    end: int = 1,
+    step: int = 1,
+    query: str | None = None,
+    target: str = "aqi",
+    columns: Sequence[str] = CORRELATED,
 ) -> DataFrame:
-    """Correlate AQI with the weather at each offset below ``end``, and warn of empty offsets.
+    """Correlate ``target`` with ``columns`` at each offset below ``end``; warn of empty offsets.
 
     The rows are those of the SQL ``query``, or without one the standard join, which is far
-    cheaper. Returns the stored correlations.
+    cheaper. Columns that they lack are ignored, but an absent target is an error, and so is
+    having no column left. Returns the stored correlations.
     """
     offsets = range(start, end, step)
+    measures = _present_columns(views, query, target, columns)
     if query is None:
-        correlations = correlate_lags(views.pairs(), offsets)
+        correlations = correlate_lags(views.pairs(), offsets, measures, target=target)
     else:
-        correlations = views.correlate_lags(query, start, end, step)
+        correlations = views.correlate_lags(query, start, end, step, target, measures)
     stored = materialize(correlations, "correlations")
     warn_of_empty_offsets(offsets, stored)
     return stored
 
 
 def lag_report(
-    views: Views, start: int = 0, end: int = 1, step: int = 1, query: str | None = None
+    views: Views,
+    start: int = 0,
+    end: int = 1,
+    step: int = 1,
+    query: str | None = None,
+    target: str = "aqi",
+    columns: Sequence[str] = CORRELATED,
+    factor: int = 100,
 ) -> DataFrame:
-    """Print and return ``sweep_offsets`` as a report with one row per offset."""
-    measures = REPORT_MEASURES
-    if query is not None:
-        measures = chosen_columns(views.run_sql(query, NO_CAP).drop("aqi").columns, CORRELATED)
-    report = correlation_report(sweep_offsets(views, start, end, step, query), measures)
+    """Print and return ``sweep_offsets`` as a report with one row per offset.
+
+    Its headings are the chosen columns in the order and spelling of the query's result.
+    """
+    correlations = sweep_offsets(views, start, end, step, query, target, columns)
+    measures = _present_columns(views, query, target, columns)
+    report = correlation_report(correlations, measures, target, factor)
     print_report(report)
     return report
 
 
-def train_and_test(views: Views, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_and_test(
+    views: Views, seed: int = DEFAULT_SEED, forests: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Train the forest on a random 70% of the pairs and score the rest.
 
-    Returns all pairs with their ``split``, ``label`` and, on the test side, ``prediction``. The
+    Returns all pairs with their ``split``, ``label`` and, on the test side, ``prediction``. To
+    compare several forests on one split, give the features of each under its column's name. The
     weather is unshifted, whatever SQL is shown.
     """
+    forests = forests or {"prediction": FEATURES}
     examples = split_train_test(labelled_pairs(views.pairs()).drop("remarks", "aqi"), seed=seed)
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
-    forest = train_forest(train, settings=ForestSettings(seed=seed))
-    scored = materialize(forest.predict(test), "predictions")
-    return scored.unionByName(train, allowMissingColumns=True)
+    settings = ForestSettings(seed=seed)
+    fits = [partial(train_forest, train, features, settings) for features in forests.values()]
+    for name, forest in zip(forests, concurrently(train.sparkSession, *fits)):
+        test = forest.predict(test, name)
+    return materialize(test, "predictions").unionByName(train, allowMissingColumns=True)
 
 
 def run_study(views: Views, seed: int = DEFAULT_SEED) -> DataFrame:
     """Print the report at offset 0, some test predictions and the test error; sum up in one row."""
-    correlations = sweep_offsets(views)
-    report = correlation_report(correlations)
+    correlations, scored = concurrently(
+        views.aqi.unshifted.sparkSession,
+        partial(sweep_offsets, views),
+        partial(train_and_test, views, seed),
+    )
+    report = correlation_report(correlations, REPORT_MEASURES)
     print_report(report)
     cells = report.select(*REPORT_MEASURES).first() or [None] * len(REPORT_MEASURES)
-    n_pairs = correlations.agg(F.max("n")).first()[0] or 0
+    n_pairs = int(correlations.agg(F.max("n")).first()[0] or 0)
 
-    test = train_and_test(views, seed).where("split = 'test'")
+    test = scored.where("split = 'test'")
     print("label\tprediction")
     for label, prediction in test.select("label", "prediction").take(PRINTED_PREDICTIONS):
         print(f"{label}\t{prediction}")
@@ -115,3 +147,18 @@ def run_study(views: Views, seed: int = DEFAULT_SEED) -> DataFrame:
         [(n_pairs, *cells, error.n, error.mse, variance)],
         f"n_pairs BIGINT, {columns}, n_test BIGINT, test_mse DOUBLE, test_variance DOUBLE",
     )
+
+
+def _present_columns(
+    views: Views, query: str | None, target: str, columns: Sequence[str]
+) -> list[str]:
+    """The chosen columns but the target, as the query or the standard join orders them."""
+    if query is None:
+        joined = views.pairs().columns
+        present = list(dict.fromkeys([*chosen_columns(REPORT_MEASURES, joined), *joined]))
+    else:
+        present = views.run_sql(query, NO_CAP).columns
+    target = require_column(present, target)
+    if chosen := [name for name in chosen_columns(present, columns) if name != target]:
+        return chosen
+    raise ValueError(f"none of the chosen columns is among {', '.join(present)}")

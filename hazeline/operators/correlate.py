@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.align import join_lagged
-from hazeline.operators.moments import ColumnPair, pearson, within_unit_range
+from hazeline.operators.moments import ColumnPair, within_unit_range
 from hazeline.operators.pairs import Pairs
 from hazeline.schema import CORRELATED, REPORT_MEASURES
 from hazeline.session import small_table
@@ -24,15 +24,14 @@ SKIPPED = 1
 def correlate_columns(table: DataFrame | Pairs, wanted: Sequence[ColumnPair]) -> DataFrame:
     """One row ``x, y, n, cr`` for each wanted pair of columns, from a single pass.
 
-    In a DataFrame, a row with a null in either column is left out of that correlation only.
+    A row with a null in either column is left out of that correlation only.
     """
-    columns = list(dict.fromkeys(name for pair in wanted for name in pair))
     if isinstance(table, Pairs):
-        return pearson(table.sums(columns, products=wanted), [], wanted)
+        return table.correlations(wanted)
 
     # A query may name its columns anything, so they go by number from here on.
     numbered = table.toDF(*[f"c{number}" for number in range(len(table.columns))])
-    value = {name: f"double(c{table.columns.index(name)})" for name in columns}
+    value = {name: f"double(c{table.columns.index(name)})" for pair in wanted for name in pair}
     results = []
     for x, y in wanted:
         a, b = value[x], value[y]
@@ -62,7 +61,7 @@ def correlate_target(
     A column that wasn't chosen is marked as skipped, with ``cr`` and ``n`` 0. A chosen column that
     the table lacks is ignored, but a missing target is an error. ``offset`` only labels the rows.
     """
-    target = _require_column(table, target)
+    target = require_column(table.columns, target)
     others = [name for name in table.columns if name != target]
     computed = chosen_columns(others, chosen)
     spark = (table.weather if isinstance(table, Pairs) else table).sparkSession
@@ -79,7 +78,7 @@ def correlate_all(
     table: DataFrame | Pairs, chosen: Sequence[str] = CORRELATED, offset: int = 0
 ) -> DataFrame:
     """The correlation matrix of the chosen columns without its diagonal, one row per cell."""
-    columns = [_require_column(table, name) for name in chosen]
+    columns = [require_column(table.columns, name) for name in chosen]
     if len(columns) < 2:
         raise ValueError("a correlation matrix needs at least two columns")
     return correlate_columns(table, list(combinations(columns, 2))).select(
@@ -102,9 +101,8 @@ def correlate_lags(
 
     The whole sweep is one join of per-instant sums. An offset without pairs gives no rows.
     """
-    target, *measures = (_require_column(pairs, name) for name in (target, *measures))
-    sums = pairs.sums([target, *measures], by, offsets)
-    return pearson(sums, [*by, "offset_hours"], [(target, name) for name in measures]).select(
+    target, *measures = (require_column(pairs.columns, name) for name in (target, *measures))
+    return pairs.correlations([(target, name) for name in measures], by, offsets).select(
         *by, "offset_hours", "x", "y", "cr", F.lit(COMPUTED).alias("flag"), "n"
     )
 
@@ -112,7 +110,7 @@ def correlate_lags(
 def count_matches(weather: DataFrame, aqi: DataFrame, offsets: Sequence[int]) -> DataFrame:
     """Count the pairs at every offset, on time alone and within each city.
 
-    A count is 0 without pairs, and null if it is too large for a BIGINT.
+    A count is 0 without pairs. It is a DECIMAL(38, 0), since it can outgrow a BIGINT.
     """
 
     def count_pairs(keys: Sequence[str], name: str) -> DataFrame:
@@ -123,7 +121,7 @@ def count_matches(weather: DataFrame, aqi: DataFrame, offsets: Sequence[int]) ->
         return matches.select("offset_hours", pairs.alias(name))
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0)).try_cast("long").alias(name)
+        return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
     return (
         small_table(weather.sparkSession, [(offset,) for offset in offsets], "offset_hours INT")
@@ -140,8 +138,9 @@ def chosen_columns(columns: Sequence[str], chosen: Sequence[str]) -> list[str]:
     return [name for name in columns if name.lower() in wanted]
 
 
-def _require_column(table: DataFrame | Pairs, name: str) -> str:
-    found = chosen_columns(table.columns, [name])
+def require_column(columns: Sequence[str], name: str) -> str:
+    """A column's own spelling. Raises ``ValueError`` if it is absent."""
+    found = chosen_columns(columns, [name])
     if not found:
-        raise ValueError(f"no column {name!r} among {', '.join(table.columns)}")
+        raise ValueError(f"no column {name!r} among {', '.join(columns)}")
     return found[0]

@@ -5,7 +5,8 @@ from one row per side: the sum of x over the pairs is the sum of x over the repo
 number of readings, and so on. A table of sums has these columns beside its keys:
 
 ``n``, ``weight``
-    the number of rows, as a BIGINT (null if it doesn't fit) and as a DOUBLE
+    the number of rows, exact and as a DOUBLE; pairs on time alone grow with the square of the
+    tables, so their ``n`` is a DECIMAL(38, 0), and any other a BIGINT
 ``<x>__sum``, ``<x>__min``, ``<x>__max``
     the extremes tell a constant column from one that rounding merely makes look so
 ``<x>__high``, ``<x>__low``
@@ -33,8 +34,8 @@ def side_sums(
     columns: Sequence[str],
     products: Iterable[ColumnPair] = (),
 ) -> DataFrame:
-    """Sum up ``columns`` per group. In each row, either all of them are null or none is."""
-    sums = _count_sums(columns[0] if columns else None)
+    """Sum up ``columns`` per group. In a group, each must be null in all rows or in none."""
+    sums = _count_sums(None)
     for name in columns:
         sums |= {f"{name}__{part}": sql for part, sql in _column_sums(rows, name).items()}
     sums |= {_dot(x, y): f"sum(double(`{x}`) * `{y}`)" for x, y in products}
@@ -68,9 +69,8 @@ def pair_sums(
     left, right = _sum_names(weather), _sum_names(aqi)
     weather = weather.withColumnRenamed("n", "_n_weather").drop("weight")
     aqi = aqi.withColumnRenamed("n", "_n_aqi").drop("weight")
-    weight = "sum(double(_n_weather) * _n_aqi)"
-    count = "try_sum(try_multiply(_n_weather, _n_aqi))"
-    sums = {"n": f"if({weight} < {2**63 - 1}, {count}, NULL)", "weight": weight}
+    n_weather = "_n_weather" if keys else "cast(_n_weather AS DECIMAL(19, 0))"
+    sums = {"n": f"sum({n_weather} * _n_aqi)", "weight": "sum(double(_n_weather) * _n_aqi)"}
     for names, partners in ((left, "_n_aqi"), (right, "_n_weather")):
         for name in names:
             merge = _merge_function(name)
@@ -127,6 +127,28 @@ def pearson(sums: DataFrame, groups: Sequence[str], wanted: Sequence[ColumnPair]
     )
 
 
+def pairwise_pearson(
+    sums: DataFrame, groups: Sequence[str], wanted: Sequence[ColumnPair]
+) -> DataFrame:
+    """``pearson`` for groups that have one row of sums for each pattern of null columns.
+
+    Each correlation is taken over the rows in which both of its columns have values.
+    """
+
+    def case(x: str, y: str) -> str:
+        sources = {"n": "n", "weight": "weight", _dot("a", "b"): _dot(x, y)}
+        for side, name in (("a", x), ("b", y)):
+            sources |= {f"{side}__{part}": f"{name}__{part}" for part in COLUMN_SUMS}
+        fields = ", ".join(f"`{source}` AS {alias}" for alias, source in sources.items())
+        complete = f"`{x}__min` IS NOT NULL AND `{y}__min` IS NOT NULL"
+        return f"struct('{x}' AS _x, '{y}' AS _y, if({complete}, struct({fields}), NULL) AS sums)"
+
+    cases = sums.selectExpr(*groups, f"inline(array({', '.join(case(*pair) for pair in wanted)}))")
+    labels = [*groups, "_x", "_y"]
+    merged = merge_sums(cases.select(*labels, "sums.*"), labels)
+    return pearson(merged, labels, [("a", "b")]).selectExpr(*groups, "_x x", "_y y", "n", "cr")
+
+
 def within_unit_range(correlation: Column) -> Column:
     """Pull back a correlation that rounding has carried just past 1 or -1."""
     return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
@@ -175,7 +197,7 @@ def _aggregate(rows: DataFrame, groups: Sequence[str], sums: dict[str, str]) ->
 
 def _totals(sums: DataFrame) -> dict[str, Column]:
     totals = {name: F.expr(f"{_merge_function(name)}(`{name}`)") for name in _sum_names(sums)}
-    return {"n": F.try_sum("n"), "weight": F.sum("weight"), **totals}
+    return {"n": F.sum("n"), "weight": F.sum("weight"), **totals}
 
 
 def _dot(x: str, y: str) -> str:

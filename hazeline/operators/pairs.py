@@ -4,9 +4,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hazeline.operators.align import join_lagged, join_on_time
-from hazeline.operators.moments import ColumnPair, pair_sums, side_sums
+from hazeline.operators.moments import ColumnPair, pair_sums, pairwise_pearson, pearson, side_sums
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,11 @@ class Pairs:
 
     def lagged_rows(self, offsets: Iterable[int]) -> DataFrame:
         """One row for each pair at each of the offsets."""
-        return join_lagged(self._reports(), self.aqi, offsets, self.keys)
+        return join_lagged(self._guarded(self.weather), self.aqi, offsets, self.keys)
 
     def join_reports(self, by_instant: DataFrame) -> DataFrame:
         """Join the reports with a table that was derived from the readings."""
-        return join_on_time(self._reports(), by_instant, self.keys)
+        return join_on_time(self._guarded(self.weather), by_instant, self.keys)
 
     def reports_with(self, *aggregates: Column) -> DataFrame:
         """Each report that has a pair, once, with aggregates of the readings that it pairs with."""
@@ -55,34 +56,71 @@ class Pairs:
         # Adaptive execution splits a crowded instant only if the join shuffles both sides itself.
         return self.join_reports(instants.hint("rebalance"))
 
-    def sums(
+    def sums(self, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+        """The sums of ``columns`` over the pairs in which none of them is null.
+
+        Groups are formed ``by`` columns of the weather. Products are summed across the two sides.
+        """
+        weather, aqi = (
+            side.dropna(subset=names) if names else side for side, names in self._sides(columns)
+        )
+        return replace(self, weather=weather, aqi=aqi)._sums(columns, by)
+
+    def correlations(
         self,
-        columns: Sequence[str],
+        wanted: Sequence[ColumnPair],
         by: Sequence[str] = (),
         offsets: Iterable[int] | None = None,
-        products: Sequence[ColumnPair] = (),
     ) -> DataFrame:
-        """The sums of ``columns``, which hold no nulls, over the pairs of each group.
+        """Rows of ``x, y, n, cr``, per group ``by`` weather columns and per offset if any.
 
-        Groups are formed ``by`` columns of the weather and, given offsets, by ``offset_hours``.
-        Products across the two sides are always summed, those within one only if listed.
+        A pair with a null is left out of that column's correlations only. For that, rows are summed
+        apart by which of their columns are null, which costs next to nothing where none is.
         """
+        columns = list(dict.fromkeys(name for pair in wanted for name in pair))
+        groups = by if offsets is None else [*by, "offset_hours"]
+        sides = self._sides(columns)
+        if not any(side.schema[name].nullable for side, names in sides for name in names):
+            return pearson(self._sums(columns, by, offsets, wanted), groups, wanted)
+        patterns = ("_weather_nulls", "_aqi_nulls")
+        weather, aqi = (
+            side.withColumn(pattern, _null_pattern(names))
+            for pattern, (side, names) in zip(patterns, sides)
+        )
+        marked = replace(self, weather=weather, aqi=aqi)
+        sums = marked._sums(columns, [*by, *patterns], offsets, wanted)
+        return pairwise_pearson(sums, groups, wanted)
 
-        def summed(side: DataFrame, groups: Sequence[str], names: Sequence[str]) -> DataFrame:
+    def _sums(
+        self,
+        columns: Sequence[str],
+        by: Sequence[str],
+        offsets: Iterable[int] | None = None,
+        products: Sequence[ColumnPair] = (),
+    ) -> DataFrame:
+        def summed(side: DataFrame, names: Sequence[str], groups: Sequence[str]) -> DataFrame:
             within = [(x, y) for x, y in products if x in names and y in names]
-            return side_sums(side, list(dict.fromkeys(groups)), names, within)
+            return side_sums(side, list(dict.fromkeys([*self.instant, *groups])), names, within)
+
+        weather, aqi = (
+            summed(side, names, groups)
+            for (side, names), (_, groups) in zip(self._sides(columns), self._sides(by))
+        )
+        groups = by if offsets is None else [*by, "offset_hours"]
+        return pair_sums(self._guarded(weather), aqi, self.keys, groups, offsets)
 
+    def _sides(self, columns: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
+        """Both tables with their share of the columns; one that both have goes to the weather."""
         of_weather = [name for name in columns if name in self.weather.columns]
         of_aqi = [name for name in columns if name not in of_weather]
-        return pair_sums(
-            summed(self.weather, [*self.instant, *by], of_weather),
-            summed(self.aqi, self.instant, of_aqi),
-            self.keys,
-            by if offsets is None else [*by, "offset_hours"],
-            offsets,
-        )
+        return [(self.weather, of_weather), (self.aqi, of_aqi)]
 
-    def _reports(self) -> DataFrame:
+    def _guarded(self, weather: DataFrame) -> DataFrame:
         # Matched by city, both sides grow with the data, and Spark underestimates a filled table
         # enough to broadcast it. On time alone, the few cities' readings may well be broadcast.
-        return self.weather.hint("merge") if self.keys else self.weather
+        return weather.hint("merge") if self.keys else weather
+
+
+def _null_pattern(names: Sequence[str]) -> Column:
+    """A number with one bit for each column that is null."""
+    return sum((F.isnull(name).cast("long") * 2**bit for bit, name in enumerate(names)), F.lit(0))

@@ -49,29 +49,45 @@ def rank_correlation(
     """Spearman's ``rho`` of each measure with ``aqi``, per offset and per group of pairing keys.
 
     The pairs are never formed. A reading is ranked with the weight of the reports it meets; each
-    report then takes along the summed ranks of its readings into the measure's histogram.
+    report then takes along the summed ranks of its readings into the measure's histogram. The
+    offsets travel as columns, so a report is repeated once per measure however many there are.
     ``rho`` is null with fewer than two pairs or a constant side.
     """
     groups = [*by, "offset_hours"]
     reports = pairs.weather.groupBy(*pairs.instant).agg(F.count("*").alias("n_reports"))
     readings = pairs.aqi.groupBy(*pairs.instant, "aqi").agg(F.count("*").alias("n_readings"))
-    matched = join_lagged(reports, readings, offsets, pairs.keys)
+    matched = materialize(join_lagged(reports, readings, offsets, pairs.keys), "matched")
     aqi_counts = matched.groupBy(*groups, "aqi").agg(F.expr("sum(n_reports * n_readings) AS n"))
     aqi_ranks = with_centred_rank(aqi_counts, groups, "aqi").select(*groups, "aqi", "rank")
-    partners = matched.join(aqi_ranks, [*groups, "aqi"]).groupBy(
-        *pairs.keys, "offset_hours", F.expr(f"ts - {HOUR}L * offset_hours AS ts")
+    terms = {
+        "n": "n_readings",
+        "aqi_ranks": "n_readings * rank",
+        "aqi_squares": "n_readings * rank * rank",
+    }
+    offsets = sorted(set(offsets))
+    totals = {
+        f"`{name} at {offset}`": f"sum(if(offset_hours = {offset}, {term}, 0))"
+        for offset in offsets
+        for name, term in terms.items()
+    }
+    partners = (
+        matched.join(aqi_ranks, [*groups, "aqi"])
+        .groupBy(*pairs.keys, F.expr(f"ts - {HOUR}L * offset_hours AS ts"))
+        .agg(*[F.expr(f"{total} AS {column}") for column, total in totals.items()])
     )
-    partner_ranks = partners.agg(
-        F.expr("sum(n_readings) AS n"),
-        F.expr("sum(n_readings * rank) AS aqi_ranks"),
-        F.expr("sum(n_readings * rank * rank) AS aqi_squares"),
-    )
-    totals = ("n", "aqi_ranks", "aqi_squares")
+
+    def summed_at(offset: int) -> Column:
+        sums = (F.sum(f"{name} at {offset}").alias(name) for name in terms)
+        return F.struct(F.lit(offset).alias("offset_hours"), *sums)
+
+    values = F.create_map(*[part for name in measures for part in (F.lit(name), name)])
     histogram = (
-        pairs.join_reports(partner_ranks)
-        .unpivot([*groups, *totals], list(measures), "measure", "value")
-        .groupBy(*groups, "measure", "value")
-        .agg(*[F.sum(name).alias(name) for name in totals])
+        pairs.join_reports(partners.hint("rebalance"))
+        .select("*", F.explode(values).alias("measure", "value"))
+        .groupBy(*by, "measure", "value")
+        .agg(F.array(*map(summed_at, offsets)).alias("offsets"))
+        .select(*by, "measure", "value", F.inline("offsets"))
+        .where("n > 0")
     )
     rho = F.expr("try_divide(sum(rank * aqi_ranks), sqrt(sum(n * rank * rank) * sum(aqi_squares)))")
     return (

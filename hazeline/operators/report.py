@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.times import utc_text
 from hazeline.operators.correlate import COMPUTED
-from hazeline.schema import REPORT_MEASURES
 
 log = logging.getLogger(__name__)
 
 # Notebooks render output that starts like this as a table.
 REPORT_HEADER = "%table offset"
 
+# A warning is a pointer to a stored table, so it spells out no more rows than these.
 NAMED_IN_A_WARNING = 20
 
 
@@ -41,29 +41,52 @@ def print_correlations(correlations: DataFrame) -> None:
 
 def correlation_report(
     correlations: DataFrame,
-    measures: Sequence[str] = REPORT_MEASURES,
+    measures: Sequence[str] | None = None,
     target: str = "aqi",
     factor: int = 100,
 ) -> DataFrame:
     """Pivot the target's correlations into one row per offset and one column per measure.
 
-    A cell is ``cr * factor`` cut toward zero. ``report_line`` holds the row separated by tabs.
+    Without ``measures``, the columns are all ``y`` of the input as they first occur, which reads it
+    once more. Case never matters. A cell is ``cr * factor`` cut toward zero, and ``report_line``
+    holds the row separated by tabs.
     """
+    own = correlations.where((F.lower("x") == target.lower()) & (F.col("flag") == COMPUTED))
+    if measures is None:
+        seen = own.select(F.struct(F.monotonically_increasing_id(), "y").alias("seen"), "y")
+        firsts = seen.groupBy(F.lower("y")).agg(F.min("seen")).collect()
+        measures = [name for _, name in sorted(first for _, first in firsts)]
     # Rounding first keeps a perfect correlation from being cut to 99.
-    cell = F.round(F.col("cr") * factor, 9).cast("int")
-    return (
-        correlations.where((F.lower("x") == target.lower()) & (F.col("flag") == COMPUTED))
-        .groupBy("offset_hours")
-        .agg(*[F.max(F.when(F.col("y") == name, cell)).alias(name) for name in measures])
-        .withColumn("report_line", _joined("\t", map(F.col, ["offset_hours", *measures])))
+    value = F.round(F.col("cr") * factor, 9).cast("int")
+    cells = [F.max(F.when(F.lower("y") == name.lower(), value)) for name in measures]
+    line = _joined("\t", [F.col("offset_hours"), *cells])
+    return own.groupBy("offset_hours").agg(
+        *[cell.alias(name) for cell, name in zip(cells, measures)], line.alias("report_line")
     )
 
 
+def report_lines(report: DataFrame) -> list[str]:
+    """A ``correlation_report`` as text: its header, then its rows by ascending offset."""
+    rows = sorted(report.select("offset_hours", "report_line").collect())
+    return ["\t".join([REPORT_HEADER, *report.columns[1:-1]]), *(line for _, line in rows)]
+
+
 def print_report(report: DataFrame) -> None:
-    """Print a ``correlation_report`` under its header, by ascending offset."""
-    print("\t".join([REPORT_HEADER, *report.drop("offset_hours", "report_line").columns]))
-    for _, line in sorted(report.select("offset_hours", "report_line").collect()):
-        print(line)
+    """Print the ``report_lines``."""
+    print("\n".join(report_lines(report)))
+
+
+def narrow_counts(table: DataFrame, *counts: str) -> DataFrame:
+    """Turn the exact counts of a stored table, which has a few rows per offset, into BIGINT.
+
+    One that doesn't fit becomes null, and is logged in full.
+    """
+    narrow = {name: F.col(name).try_cast("long") for name in counts}
+    for name, narrowed in narrow.items():
+        too_large = table.where(narrowed.isNull()).select("offset_hours", name).distinct()
+        for offset, count in sorted(too_large.collect()):
+            log.warning("%s at offset %d is %d, too large for a BIGINT", name, offset, count)
+    return table.withColumns(narrow)
 
 
 def preview(rows: DataFrame, order: Sequence[str], count: int = 10) -> DataFrame:

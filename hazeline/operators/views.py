@@ -21,13 +21,23 @@ NO_CAP = -1
 _QUOTED_OR_COMMENT = re.compile(
     r"""(?P<quoted>'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL
 )
-_FINAL_LIMIT = re.compile(r"\blimit\s+(\d+|all)(\s+offset\s+\d+)?[\s;]*\Z", re.IGNORECASE)
+_BRACKETS = re.compile(r"\([^()]*\)")
+# Spark lets a column be named limit. The clause follows a finished expression, and an operand
+# follows it; no other clause may come after that, except OFFSET.
+_LIMIT_AS_NAME = re.compile(
+    r"([.,=<>+*/%-]|\b(and|as|by|else|from|having|join|not|on|or|select|then|when|where))\s*limit\b"
+)
+_FINAL_LIMIT = re.compile(
+    r"\blimit\s+(?!.*\b(by|except|from|having|intersect|minus|union|where)\b)[\w+-]", re.DOTALL
+)
 
 
 def ends_in_limit(query: str) -> bool:
-    """Whether the last clause of the SQL text, comments aside, is a LIMIT."""
-    bare = _QUOTED_OR_COMMENT.sub(lambda match: "''" if match["quoted"] else " ", query)
-    return _FINAL_LIMIT.search(bare) is not None
+    """Whether the last clause of the SQL text is a LIMIT, with whatever expression."""
+    bare = _QUOTED_OR_COMMENT.sub(lambda match: " _ " if match["quoted"] else " ", query).lower()
+    while _BRACKETS.search(bare):
+        bare = _BRACKETS.sub(" _ ", bare)
+    return _FINAL_LIMIT.search(_LIMIT_AS_NAME.sub(r"\1 _", bare)) is not None
 
 
 class ShiftableView:

@@ -46,13 +46,14 @@ def correlate_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over all cities, each with its own weather, at offsets from 0 to 24 hours."""
     swept = correlate.correlate_lags(history_pairs(spark, data_dir), range(25))
-    return report.correlation_report(swept)
+    return report.correlation_report(swept, REPORT_MEASURES)
 
 
 def correlate_lags_time_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every third offset up to three days, with every station meeting every city."""
     pairs = history_pairs(spark, data_dir)
-    return lags.lag_correlations(Pairs(pairs.weather, pairs.aqi, keys=()), range(0, 73, 3))
+    swept = lags.lag_correlations(Pairs(pairs.weather, pairs.aqi, keys=()), range(0, 73, 3))
+    return report.narrow_counts(materialize(swept, "correlations"), "n")
 
 
 def correlate_lags_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def count_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = correlate.count_matches(reports(spark, data_dir), readings(spark, data_dir), offsets)
     stored = materialize(counts, "matches")
     report.warn_of_empty_offsets(offsets, stored.where("n_time_only > 0"))
-    return stored
+    return report.narrow_counts(stored, "n_time_only", "n_same_city")
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def shift_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """One SQL text run under the default row cap, under its own limit, and with no cap."""
-    tables = history_views(spark, data_dir)
+    tables = views.register_views(*stored_history(spark, data_dir))
 
     def run(name: str, query: str, cap: int = views.DEFAULT_ROW_CAP) -> DataFrame:
         return tables.run_sql(query, cap).select(F.lit(name).alias("run_name"), "*")

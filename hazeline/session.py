@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Only a measured size decides a broadcast; the estimate for a filled table is far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Raw reports compress about forty times, so even a small Parquet file is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # A series, or a slice of a heavy one, is held as rows rather than in a spillable sorter.

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hazeline.operators import correlate
 from hazeline.operators.align import join_lagged, shift_time
 from hazeline.operators.correlate import (
     correlate_all,
@@ -12,8 +14,15 @@ from hazeline.operators.correlate import (
     correlate_target,
     count_matches,
 )
+from hazeline.operators.moments import pair_sums, pearson, side_sums
 from hazeline.operators.pairs import Pairs
-from hazeline.operators.report import correlation_report, print_correlations, print_report
+from hazeline.operators.report import (
+    correlation_report,
+    narrow_counts,
+    print_correlations,
+    print_report,
+)
+from hazeline.plans import pairing
 from hazeline.session import small_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -94,6 +103,42 @@ def test_billions_of_pairs_at_one_instant_are_never_formed(spark):
     assert rows_of(correlate_lags(crowded, [0], ["temp"]), "n", "cr") == [(2 * 10**10, 1.0)]
 
 
+def test_more_pairs_than_a_bigint_holds_are_counted_exactly(pairs, caplog):
+    def crowded(side, name):
+        return side_sums(side, ["ts"], [name]).withColumn("n", F.lit(10**10 + 1))
+
+    sides = crowded(pairs.weather, "temp"), crowded(pairs.aqi, "aqi")
+    sums = pair_sums(*sides, [], ["offset_hours"], [0])
+    counted = pearson(sums, ["offset_hours"], [("aqi", "temp")])
+    assert rows_of(counted, "n") == [(6 * (10**10 + 1) ** 2,)]
+    assert rows_of(narrow_counts(counted, "n"), "n") == [(None,)]
+    assert f"n at offset 0 is {6 * (10**10 + 1) ** 2}" in caplog.text
+
+
+def test_the_fullest_offsets_are_not_reported_as_empty(spark, pairs, empty_dir, monkeypatch, caplog):
+    counts = count_matches(pairs.weather, pairs.aqi, range(0, 2401, 120))
+    huge = counts.withColumn("n_time_only", (counts.n_time_only + 10) * 10**18)
+    monkeypatch.setattr(correlate, "count_matches", lambda *_arguments: huge)
+    pairing.count_matches(spark, empty_dir)
+    assert f"offset 0 is {16 * 10**18}" in caplog.text and "no rows" not in caplog.text
+
+
+def test_pairs_with_nulls_correlate_as_their_rows_do(spark):
+    dice = random.Random(3)
+
+    def side(count, columns):
+        values = [[dice.choice([None, *range(5)]) for _ in range(2)] for _ in range(count)]
+        rows = [("Alpha", dice.randrange(9) * HOUR, *own, None) for own in values]
+        return small_table(spark, rows, f"cityname STRING, ts BIGINT, {columns}")
+
+    gappy = Pairs(side(60, "temp INT, dewpt INT, visby INT"), side(30, "aqi INT, pm INT, o3 INT"))
+    chosen = ["aqi", "pm", "temp", "dewpt", "visby"]
+    expected = correlate_all(gappy.rows(), chosen)
+    assert_same_rows(rows_of(correlate_all(gappy, chosen)), rows_of(expected))
+    swept = correlate_lags(gappy, [0], chosen[1:])
+    assert_same_rows(rows_of(swept), rows_of(expected.where("x = 'aqi'")))
+
+
 @pytest.fixture
 def answer(spark):
     rows = [(1, 10, 1.0, 4, "a"), (2, 20, 2.0, 4, "b"), (9, 30, 4.0, 4, "c"), (3, 99, None, 4, "d")]
@@ -118,6 +163,13 @@ def test_the_target_is_found_by_name_and_other_columns_are_marked(answer, capsys
     ]
 
 
+def test_a_report_takes_its_columns_from_its_input_in_any_case(answer, capsys):
+    result = correlate_target(answer, "aqi", ["avg(o.windspd)", "ts"])
+    print_report(correlation_report(result))
+    assert capsys.readouterr().out == "%table offset\tts\tavg(o.windSpd)\n0\t4\t98\n"
+    assert rows_of(correlation_report(result, ["TS"])) == [(0, 4, "0\t4")]
+
+
 def test_the_matrix_is_symmetric_and_needs_no_aqi(answer):
     cr = np.corrcoef([1, 2, 9], [1, 2, 4])[0, 1]
     matrix = correlate_all(answer, ["ts", "avg(o.windSpd)"])

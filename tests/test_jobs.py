@@ -9,12 +9,21 @@ import pytest
 from hazeline import workspace
 from hazeline.cli import main
 from hazeline.jobs import load
-from hazeline.jobs.incremental import loaded_weather
+from hazeline.jobs.incremental import LOADED_FILES, loaded_weather
 from hazeline.session import small_table
 from hazeline.sources.store import Store
 from hazeline.sources.tables import LINE_COLUMNS
 from tests.comparing import rows_of
-from tests.made_up import DAY, HOUR, MARCH_8, aqi_line, reading_at, report_at, weather_line
+from tests.made_up import (
+    DAY,
+    HOUR,
+    MARCH_8,
+    aqi_line,
+    reading_at,
+    report_at,
+    unix_compress,
+    weather_line,
+)
 
 
 @pytest.fixture
@@ -43,6 +52,17 @@ def test_a_wrong_zone_moves_every_lag(feeds, capsys):
     assert capsys.readouterr().out.splitlines()[1::2] == ["1\t100\t\t\t\t\t", "-7\t100\t\t\t\t\t"]
 
 
+def test_the_sweep_takes_a_target_columns_and_a_factor(feeds, capsys):
+    options = ["--start=1", "--end=2", "--factor=10"]
+    main(["lags", *feeds, *options, "--target=TEMP", "--columns", "aqi", "dewpt", "rain"])
+    text = "select aqi, avg(temp) as t from origin join aqi using (ts) group by aqi"
+    main(["lags", *feeds, *options, f"--sql={text}", "--columns", "T"])
+    assert capsys.readouterr().out.splitlines() == [
+        *("%table offset\tdewpt\taqi", "1\t\t10"),
+        *("%table offset\tt", "1\t10"),
+    ]
+
+
 def test_sql_runs_over_shifted_and_renamed_views(spark, feeds, tmp_path):
     text = "select distinct aqi div temp as ratio from w join aqi using (ts)"
     weather = f"{feeds[0]}/{{0,1}}dat.txt,{feeds[0]}/late"
@@ -87,13 +107,38 @@ def test_ingest_takes_each_landed_file_once(spark, feeds, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/job/result").count() == 11
 
 
-def test_a_refresh_takes_finished_days_and_never_reopens_their_files(spark, feeds, tmp_path):
+def test_ingest_takes_compress_files_once_across_restarts(spark, feeds, tmp_path):
+    command = ["ingest", feeds[0], f"{tmp_path}/job", "--once"]
+    for station in ("first", "second"):
+        packed = unix_compress(weather_line(station).encode())
+        (tmp_path / f"weather/{station} \N{FOG}.Z").write_bytes(packed)
+        main(command)
+    main(command)
+    stations = spark.read.parquet(f"{tmp_path}/job/result").groupBy("stationid").count()
+    assert rows_of(stations) == [("100001", 10), ("first", 1), ("second", 1)]
+
+
+def test_a_refresh_loads_a_new_file_dated_on_a_day_already_loaded(spark, feeds, tmp_path):
+    def refresh():
+        for path in (tmp_path / "weather").rglob("*"):
+            os.utime(path, (MARCH_8, MARCH_8))
+        main(["refresh", feeds[0], f"{tmp_path}/store"])
+        return rows_of(loaded_weather(Store(spark, f"{tmp_path}/store")))
+
+    assert len(refresh()) == 10
+    late = report_at(6 * HOUR + 60, temp=40)
+    (tmp_path / "weather/moved in.Z").write_bytes(unix_compress(late.encode()))
+    full_load = load.load_weather(spark, feeds[0], f"{tmp_path}/origin")
+    assert refresh() == refresh() == rows_of(full_load)
+
+
+def test_a_refresh_takes_settled_files_and_never_reopens_them(spark, feeds, tmp_path):
     command = ["refresh", feeds[0], f"{tmp_path}/store"]
     store = Store(spark, f"{tmp_path}/store")
     early, recent = tmp_path / "weather/late/2dat.txt.gz", tmp_path / "weather/1dat.txt"
     os.utime(early, (MARCH_8, MARCH_8))
     main(command)
-    assert store.snapshot().progress["deliveries"] == ["2024-03-08"]
+    assert rows_of(store.snapshot().read(LOADED_FILES)) == [(f"file:{early}",)]
 
     early.write_text("corrupted for the test: reading this as gzip would fail")
     os.utime(early, (MARCH_8, MARCH_8))

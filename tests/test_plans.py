@@ -30,6 +30,17 @@ def test_all_six_fills_share_one_shuffle_and_one_sort(spark, sample_dir, plan_of
     assert (steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 1)
 
 
+def test_a_sliced_fill_shuffles_all_rows_once_and_the_heavy_ones_again(
+    spark, sample_dir, tiny_pieces, plan_of
+):
+    plan = plan_of(cleaning.fill_weather(spark, sample_dir))
+    assert [steps(plan, name) for name in ("Scan", "Exchange", "Sort", r"\w+Join")] == [2, 3, 3, 0]
+
+
+def test_repeated_sql_reads_stored_fills(spark, sample_dir, plan_of):
+    assert steps(plan_of(pairing.run_sql(spark, sample_dir)), "Window") == 0
+
+
 def test_no_filter_gets_its_own_copy_of_the_split(spark, sample_dir, capsys):
     loading.read_weather(spark, sample_dir).where("ts > 0").explain()
     (projection,) = [step for step in capsys.readouterr().out.splitlines() if "split(" in step]
@@ -39,7 +50,7 @@ def test_no_filter_gets_its_own_copy_of_the_split(spark, sample_dir, capsys):
 def test_a_sweep_is_one_join_and_reads_each_table_once(spark, sample_dir, plan_of):
     plan = plan_of(correlation.correlate_lags(spark, sample_dir))
     assert (steps(plan, r"\w+Join"), steps(plan, "Scan")) == (1, 2)
-    assert "remarks" not in plan
+    assert "remarks" not in plan and "Broadcast" not in plan
 
 
 def test_sql_fills_only_the_measures_that_it_reads(spark, sample_dir, plan_of):

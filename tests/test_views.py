@@ -25,6 +25,11 @@ def views(spark):
         ("select * from t LiMiT\n 5 ; ", True),
         ("select * from t limit 5 offset 2 -- the next page", True),
         ("select '--' from t limit /* most */ all", True),
+        ("select * from t LIMIT(1500)", True),
+        ("select limit from t order by limit limit 1000 + length('from') offset (2)", True),
+        ("select * from t order by limit desc", False),
+        ("select * from t where limit - 1 > t.limit + 2", False),
+        ("select 5 limit from t", False),
         ("select speed_limit from t", False),
         ("select * from t -- limit 5", False),
         ("select * from t where note = 'it\\'s limit 5'", False),
@@ -42,6 +47,11 @@ def test_the_cap_yields_to_the_querys_own_limit(views):
     assert rows_of(views.run_sql("select ts div 3600 from w order by ts desc", cap=1)) == [(1199,)]
 
 
+@pytest.mark.parametrize("limit", ["(1100)", "1000+100", "CAST(1100 AS INT)"])
+def test_a_limit_may_be_any_expression(views, limit):
+    assert views.run_sql(f"select * from w LIMIT {limit}").count() == 1100
+
+
 def test_shifts_do_not_add_up_and_spare_the_table_for_training(views):
     for hours in (5, -3, 0):
         views.weather.shift(hours)
