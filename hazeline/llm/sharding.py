@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import MAX_BATCH_BYTES, offsets_of
+from hazeline.operators.skew import find_heavy_keys
 from hazeline.workspace import materialize
 
 RECORD_OVERHEAD_BYTES = 16
@@ -33,15 +34,14 @@ def write_shuffled_shards(
     so neither the partitioning nor a repeated task changes it.
 
     All rows and columns are kept, also nulls and repeated rows; columns named ``shard`` or ``slot``
-    are replaced. Copies of a text scatter like any other rows, and only rows equal in both
-    ``doc_id`` and ``text`` always share a bucket. An empty table gives no shard folders.
+    are replaced. Copies of a text scatter like any other rows. Rows equal in both ``doc_id`` and
+    ``text`` share a bucket, unless they are a heavy key; those are numbered as they come, which is
+    the one case in which the partitioning matters. An empty table gives no shard folders.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
-    draws = materialize(docs.select(draw, record_size().alias("size")), "draws")
+    records, draws = _with_draws(docs.drop("shard", "slot"), seed)
     total_bytes = draws.agg(F.sum("size")).first()[0] or 0
     buckets = max(shards, math.ceil(total_bytes / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
@@ -50,11 +50,9 @@ def write_shuffled_shards(
     def shuffle_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _shuffled(pa.Table.from_batches(batches), bucket_starts.value, shards, seed)
 
-    tiebreak = F.to_json(F.struct(F.isnull("text"), F.struct("*").dropFields("text")))
-    scattered = docs.select(F.struct("*").alias("record"), draw, tiebreak.alias("tiebreak"))
-    schema = scattered.select("record").schema.add("shard", "integer").add("slot", "long")
+    schema = records.select("record").schema.add("shard", "integer").add("slot", "long")
     placed = (
-        scattered.select("*", bucket)
+        records.select("*", bucket)
         .groupBy("bucket")
         .applyInArrow(shuffle_bucket, schema)
         .select("record.*", "slot", "shard")
@@ -73,6 +71,23 @@ def fisher_yates(count: int, generator: np.random.Generator) -> np.ndarray:
     return np.array(order, np.int64)
 
 
+def _with_draws(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each row as a ``record`` with its seeded ``draw``, and a stored table of draws and sizes."""
+    records = docs.select(
+        F.struct("*").alias("record"),
+        F.to_json(F.struct(F.isnull("text"), F.struct("*").dropFields("text"))).alias("tiebreak"),
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        record_size().alias("size"),
+    )
+    draws = materialize(records.select("draw", "size"), "draws")
+    if heavy := find_heavy_keys(draws, ["draw"]):
+        redrawn = F.xxhash64("draw", F.monotonically_increasing_id())
+        floods = materialize(records.where(heavy.holds_row()).withColumn("draw", redrawn), "floods")
+        records = records.where(~heavy.holds_row()).union(floods)
+        draws = draws.where(~heavy.holds_row()).union(floods.select("draw", "size"))
+    return records, draws
+
+
 def _bucket_starts(scattered: DataFrame, buckets: int) -> np.ndarray:
     """Each bucket's first place in the whole order: eight bytes for every bucket of data."""
     counted = scattered.groupBy("bucket").count().toArrow()

@@ -42,6 +42,13 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(docs, tmp_path):
     assert first == order("again", docs.repartition(5), 1) != order("other", docs, 2)
 
 
+def test_a_flood_of_one_row_is_scattered_too(spark, tiny_pieces, tmp_path):
+    docs = spark.range(900).selectExpr("if(id < 300, 0, id) AS doc_id", "'same' AS text")
+    rows = write_shuffled_shards(docs, str(tmp_path / "out"), 9).toPandas()
+    assert (rows.doc_id == 0).groupby(rows.shard).sum().between(18, 50).all()
+    assert (len(rows), (rows.doc_id == 0).sum()) == (900, 300)
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_fewer_rows_than_shards(spark, tmp_path, count):
     written = write_shuffled_shards(documents(spark, ["a"] * count), str(tmp_path / "out"), 40)
