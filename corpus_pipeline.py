@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Cheap filters come first, so that the
 costlier stages see less, and texts are only changed once nothing more has to be matched in them.
+
+Every stage reads whole texts and turns an empty table into an empty table. All but the last keep
+every column as it came, extra ones too, and nulls outside ``doc_id`` and ``text`` play no part.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,24 +21,37 @@ from hazeline.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those that it rejects."""
+    """Train the quality classifier on the labelled documents, and drop those that it rejects.
+
+    Each row is judged by its text alone, a null text as an empty one. Without labels all stay.
+    """
     statistics = quality.document_statistics(docs)
     model = quality.fit_quality_model(statistics, training_labels(spark, sf_dir))
     return quality.keep_good_documents(docs, model, MIN_QUALITY_SCORE)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    Empty texts are copies of one another. Rows with a null text or id stay, and rows that share an
+    id are one document.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item.
+
+    Null and empty texts and null ids stay, and rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and correct ``n_chars`` where a text changed."""
+    """Replace personal data by marks, and correct ``n_chars`` where a text changed.
+
+    No row is dropped or merged, and null and empty texts stay as they are.
+    """
     beside = docs.select(F.struct("*").alias("original"), "text")
     redacted = redact(beside, fit_span_classifier(docs))
     original, text = F.col("original"), F.col("text")
@@ -45,7 +61,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text as BPE ids, and decode them again for a digest that proves the round trip."""
+    """Encode each text as BPE ids, and decode them for a digest that proves the round trip.
+
+    Every row gives one row, and a null or empty text has no tokens.
+    """
     return encoded_with_digests(docs)
 
 
