@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.jobs.load import load_aqi, load_feed
-from hazeline.jobs.training import print_test_error
+from hazeline.jobs.training import print_errors, print_test_error
 from hazeline.models.examples import DEFAULT_SEED, labelled_pairs, split_train_test
 from hazeline.models.forest import ForestSettings, train_forest
 from hazeline.operators.correlate import chosen_columns, correlate_lags, require_column
@@ -27,6 +27,8 @@ STANDARD_JOIN = (
 
 PRINTED_PREDICTIONS = 200
 
+MOISTURE = ("humidity", "precipitation")
+
 
 def load_study(
     spark: SparkSession,
@@ -149,6 +151,22 @@ def run_study(views: Views, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
+def study_moisture(views: Views, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Test whether humidity and precipitation add to the six measures; print report and errors.
+
+    The weather must have been loaded with ``WEATHER_WITH_MOISTURE``. Returns all pairs with both
+    correlations and, on the test side, ``prediction`` from eight measures and ``prediction_six``.
+    """
+    measures = [*REPORT_MEASURES, *MOISTURE]
+    correlations = sweep_offsets(views, columns=measures)
+    print_report(correlation_report(correlations, measures))
+    forests = {"prediction": [*FEATURES, *MOISTURE], "prediction_six": FEATURES}
+    pairs = train_and_test(views, seed, forests)
+    print_errors(pairs.where("split = 'test'"), dict.fromkeys(forests, "label"))
+    found = dict(correlations.select("y", "cr").collect())
+    return pairs.withColumns({f"cr_{y}": F.lit(found.get(y)).cast("double") for y in MOISTURE})
+
+
 def _present_columns(
     views: Views, query: str | None, target: str, columns: Sequence[str]
 ) -> list[str]:

@@ -3,6 +3,7 @@
 All models take the table of ``forecast_features``, which should be stored, as they read it often.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -15,7 +16,7 @@ from hazeline.analysis.network import station_rings
 from hazeline.functions.times import utc_date
 from hazeline.functions.weather import valid_value
 from hazeline.models.examples import assemble_features, first_test_day, training_set
-from hazeline.models.forest import ForestSettings, train_forest
+from hazeline.models.forest import Forest, ForestSettings, train_forest
 from hazeline.operators.clean import keep_latest
 from hazeline.schema import HAZY_AQI, RINGS
 from hazeline.session import concurrently, small_table
@@ -62,6 +63,27 @@ def forecast_features(reports: DataFrame, readings: DataFrame, stations: DataFra
     return with_later_means(daily_means(readings).join(weather, ["cityname", "obs_date"], "left"))
 
 
+def train_horizons(
+    training: Mapping[int, DataFrame], settings: ForestSettings = DAILY_FOREST
+) -> dict[int, Forest]:
+    """One forest for each horizon, from those of its days whose outcome is known."""
+    labelled = [_labelled(days, horizon) for horizon, days in training.items()]
+    steps = [partial(train_forest, days, DAILY_FEATURES, settings) for days in labelled]
+    return dict(zip(training, concurrently(labelled[0].sparkSession, *steps)))
+
+
+def with_forecasts(days: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
+    """Add each horizon's ``forecast_<h>d``, and the earliest ``best_date`` with the lowest one."""
+    rows = _with_known_weather(days.withColumn("as_given", F.struct("*")))
+    forecasts = {horizon: f"forecast_{horizon}d" for horizon in sorted(forests)}
+    for horizon, name in forecasts.items():
+        rows = forests[horizon].predict(rows, name)
+    lowest = F.array_min(F.array(*forecasts.values()))
+    best = F.coalesce(*[F.when(F.col(name) == lowest, h) for h, name in forecasts.items()])
+    best_date = F.date_add("obs_date", best).alias("best_date")
+    return rows.select("as_given.*", *forecasts.values(), best_date)
+
+
 def forecast_daily_aqi(days: DataFrame, settings: ForestSettings = DAILY_FOREST) -> DataFrame:
     """Forecast each of the later 30% of the days at every horizon, beside what was ``observed``.
 
@@ -73,23 +95,16 @@ def forecast_daily_aqi(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
         f"struct({h} AS horizon_days, aqi_{h}d AS observed, forecast_{h}d AS prediction)"
         for h in HORIZONS
     )
-    forecasts = _with_forecasts(days.where(_day_number() >= test_from), training, settings)
+    forests = train_horizons(training, settings)
+    forecasts = with_forecasts(days.where(_day_number() >= test_from), forests)
     return forecasts.selectExpr("cityname", "obs_date", f"inline(array({cases}))")
 
 
 def pick_best_day(days: DataFrame, settings: ForestSettings = DAILY_FOREST) -> DataFrame:
     """Forecast the three days after each city's latest and name the cleanest."""
     latest = keep_latest(days, ["cityname"], ["obs_date"])
-    forecasts = {h: F.col(f"forecast_{h}d") for h in HORIZONS}
-    lowest = F.least(*forecasts.values())
-    best = F.coalesce(*[F.when(forecast == lowest, h) for h, forecast in forecasts.items()])
-    return _with_forecasts(latest, dict.fromkeys(HORIZONS, days), settings).select(
-        "cityname",
-        "obs_date",
-        "mean_aqi",
-        *forecasts.values(),
-        F.date_add("obs_date", best).alias("best_date"),
-    )
+    forecasts = with_forecasts(latest, train_horizons(dict.fromkeys(HORIZONS, days), settings))
+    return forecasts.drop(*WEATHER_COLUMNS, *[f"aqi_{horizon}d" for horizon in HORIZONS])
 
 
 def backtest_forecasts(
@@ -147,20 +162,6 @@ def classify_haze_days(days: DataFrame, settings: ForestSettings = DAILY_FOREST)
     return test.select("cityname", "obs_date", "hazy_next", chance.alias("chance"))
 
 
-def _with_forecasts(
-    days: DataFrame, training: dict[int, DataFrame], settings: ForestSettings
-) -> DataFrame:
-    """Train one model per horizon on its days, and add each one's ``forecast_<h>d``."""
-    steps = [
-        partial(train_forest, _labelled(own_days, horizon), DAILY_FEATURES, settings)
-        for horizon, own_days in training.items()
-    ]
-    days = _with_known_weather(days)
-    for horizon, forest in zip(training, concurrently(days.sparkSession, *steps)):
-        days = forest.predict(days, f"forecast_{horizon}d")
-    return days
-
-
 def _labelled(days: DataFrame, horizon: int) -> DataFrame:
     """The days whose AQI at the horizon is known, with that as their ``label``."""
     label = F.col(f"aqi_{horizon}d")

@@ -64,7 +64,7 @@ class Forest:
             return rows.withColumn(name, F.lit(None).cast("double"))
         # Among very few examples a tree's bootstrap can draw none, and that tree votes for 0.
         least, greatest = map(F.lit, self.label_range)
-        bounded = F.least(F.greatest("prediction", least), greatest)
+        bounded = F.least(F.greatest(self.model.getPredictionCol(), least), greatest)
         scored = self.model.transform(assemble_features(rows, self.features))
         return scored.select(*rows.columns, bounded.alias(name))
 
@@ -101,6 +101,7 @@ def train_forest(
         maxDepth=settings.depth,
         impurity="variance",
         featureSubsetStrategy="onethird",
+        predictionCol="_mean_vote",
         **settings.for_mllib(),
     )
     return Forest(features, prepared.label_range, regressor.fit(prepared.rows))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.analysis import air, conditions, haze, network
+from hazeline.analysis import air, conditions, haze, network, neighbours
 from hazeline.plans.inputs import readings, reports
 from hazeline.sources.tables import read_table
 
@@ -63,3 +63,9 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations and station-hours that the network delivers, per day and trailing week."""
     return network.network_coverage(reports(spark, data_dir))
+
+
+def aqi_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's hourly AQI beside an estimate from the cities within 300 km."""
+    cities = read_table(spark, data_dir, "cities")
+    return neighbours.aqi_from_neighbours(readings(spark, data_dir), cities)

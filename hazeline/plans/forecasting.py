@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.analysis import air
+from hazeline.jobs import outlook
 from hazeline.models import forecast
 from hazeline.plans.inputs import readings, reports
+from hazeline.sources.restore import restored_text, restored_trees
 from hazeline.sources.tables import read_table
-from hazeline.workspace import materialize
+from hazeline.workspace import materialize, scratch_path
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,23 @@ def pick_best_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.pick_best_day(_stored_features(spark, data_dir))
 
 
+def forecast_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new city-day's forecasts and best day, from raw files and the history's saved models."""
+    model_path = scratch_path(spark, "forecasters")
+    outlook.save_forecasters(_stored_features(spark, data_dir), model_path)
+    with (
+        restored_text(read_table(spark, data_dir, "weather_lines")) as weather,
+        restored_text(read_table(spark, data_dir, "aqi_lines")) as aqi,
+        restored_trees(read_table(spark, data_dir, "archive_files")) as archives,
+    ):
+        return outlook.forecast_download(
+            outlook.Download(weather, aqi, archives),
+            read_table(spark, data_dir, "stations"),
+            model_path,
+            scratch_path(spark, "outlook"),
+        )
+
+
 def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of next-day forecasts, replayed with weekly retraining."""
     return forecast.backtest_forecasts(_stored_features(spark, data_dir))

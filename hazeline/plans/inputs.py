@@ -10,6 +10,7 @@ from hazeline.operators.pairs import Pairs
 from hazeline.operators.skew import spread_scan
 from hazeline.operators.views import Views, register_views
 from hazeline.session import concurrently
+from hazeline.sources.feeds import WEATHER, FeedLayout
 from hazeline.sources.restore import restored_text
 from hazeline.sources.tables import read_table
 from hazeline.workspace import materialize
@@ -56,10 +57,12 @@ def history_views(spark: SparkSession, data_dir: str) -> Views:
     return register_views(*filled_history(spark, data_dir))
 
 
-def study_views(spark: SparkSession, data_dir: str) -> Views:
+def study_views(
+    spark: SparkSession, data_dir: str, layout: FeedLayout = WEATHER, folders: int = 1
+) -> Views:
     """The raw weather delivery and the study's AQI, loaded from text files and registered."""
     with (
-        restored_text(read_table(spark, data_dir, "weather_lines")) as weather_files,
-        restored_text(read_table(spark, data_dir, "study_aqi_lines")) as aqi_files,
+        restored_text(read_table(spark, data_dir, "weather_lines"), folders) as weather_files,
+        restored_text(read_table(spark, data_dir, "study_aqi_lines"), folders) as aqi_files,
     ):
-        return load_study(spark, weather_files, aqi_files)
+        return load_study(spark, weather_files, aqi_files, layout=layout)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.analysis import network, quality
+from hazeline.analysis import drift, network, quality
 from hazeline.functions.times import utc_text
 from hazeline.jobs import downloads, load
 from hazeline.plans.inputs import report_lines, reports
@@ -98,3 +98,9 @@ def reconcile_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's monthly counts against the reports held, to check that a download is whole."""
     inventory = read_inventory(read_table(spark, data_dir, "inventory_lines"))
     return network.reconcile_inventory(inventory, reports(spark, data_dir))
+
+
+def weather_delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's newly delivered values depart from its history."""
+    delivery = feeds.read_weather(report_lines(spark, data_dir).select("line"))
+    return drift.delivery_drift(reports(spark, data_dir), delivery)

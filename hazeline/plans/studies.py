@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from hazeline.analysis import conditions
 from hazeline.jobs import downloads, study, training
+from hazeline.operators import report
 from hazeline.operators.views import NO_CAP
 from hazeline.plans.inputs import report_lines, study_views
 from hazeline.schema import REPORT_MEASURES
-from hazeline.sources.feeds import read_aqi
+from hazeline.session import small_table
+from hazeline.sources.feeds import WEATHER_WITH_MOISTURE, read_aqi
 from hazeline.sources.restore import original_name, restored_trees
 from hazeline.sources.tables import read_table
 from hazeline.workspace import scratch_path
 
+STATION_DAYS_QUERY = (
+    "select avg(windspd) meanWind, max(aqi) peak, count(*) n, avg(temp) Warmth, "
+    "min(visby) low_visby from origin o, aqi a where o.ts=a.ts "
+    "group by stationid, floor(o.ts/86400)"
+)
+
 
 def run_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations at offset 0 and the forest's test error, in one row."""
@@ -35,6 +43,30 @@ def lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.lag_report(study_views(spark, data_dir), start=-6, end=27, step=3)
 
 
+def sql_sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a lag report on an analyst's SQL: each station-day's peak AQI and weather."""
+    swept = study.lag_report(
+        study_views(spark, data_dir, folders=2),
+        start=-12,
+        end=37,
+        step=12,
+        query=STATION_DAYS_QUERY,
+        target="peak",
+        columns=("low_visby", "rain", "Warmth", "meanWind"),
+        factor=1000,
+    )
+    lines = list(enumerate(report.report_lines(swept), start=1))
+    return small_table(spark, lines, "line_no INT, report_line STRING")
+
+
+def study_humidity_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair with humidity and precipitation, and predictions with and without these two."""
+    return study.study_moisture(study_views(spark, data_dir, WEATHER_WITH_MOISTURE)).select(
+        *("stationid", "cityname", "ts", "humidity", "precipitation", "label"),
+        *("cr_humidity", "cr_precipitation", "split", "prediction", "prediction_six"),
+    )
+
+
 def train_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair with its side of a random split, and the forest's prediction on the test side."""
     pairs = study.train_and_test(study_views(spark, data_dir))

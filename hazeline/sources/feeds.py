@@ -4,15 +4,15 @@ Every function takes a table or stream with a ``line`` column and keeps its othe
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.text import field_at, first_remark, has_fields, leading_fields
+from hazeline.functions.text import field_at, first_remark, has_fields, leading_fields, to_int
 from hazeline.functions.times import COMPACT_CLOCK, SEPARATED_CLOCK, ClockFormat
 from hazeline.operators.clean import coerce_ints, mask_sentinels, parse_timestamps
-from hazeline.schema import MISSING_CODES
+from hazeline.schema import MISSING, MISSING_CODES
 
 # A weather report has over a thousand fields, and nearly all that matter come first. Only this
 # many are split off; a later one is looked up on its own.
@@ -24,7 +24,11 @@ EMPTY_RUN = 32
 
 @dataclass(frozen=True)
 class FeedLayout:
-    """Where a feed keeps its values. Positions count from 0, and field 0 names the series."""
+    """Where a feed keeps its values. Positions count from 0, and field 0 names the series.
+
+    Values are whole numbers whose gaps get filled. Amounts keep their fraction, and a missing one
+    is 0.
+    """
 
     name: str
     key: str
@@ -33,6 +37,7 @@ class FeedLayout:
     clock_fields: tuple[int, ...]
     value_fields: Mapping[str, int]
     missing_codes: Mapping[str, int] = field(default_factory=dict)
+    amount_fields: Mapping[str, int] = field(default_factory=dict)
     remarks_field: int | None = None
     drops_zero_time: bool = False
 
@@ -43,7 +48,8 @@ class FeedLayout:
     @property
     def columns(self) -> list[str]:
         """The columns of a parsed line."""
-        return [self.key, "ts", *self.values, *(["remarks"] if self.remarks_field else [])]
+        remarks = ["remarks"] if self.remarks_field else []
+        return [self.key, "ts", *self.values, *self.amount_fields, *remarks]
 
 
 # The record layouts of the two providers.
@@ -65,6 +71,11 @@ WEATHER = FeedLayout(
     remarks_field=1006,
     drops_zero_time=True,
 )
+WEATHER_WITH_MOISTURE = replace(
+    WEATHER,
+    value_fields={**WEATHER.value_fields, "humidity": 1004},
+    amount_fields={"precipitation": 27},
+)
 AQI = FeedLayout(
     name="aqi",
     key="cityname",
@@ -96,7 +107,8 @@ def read_feed(lines: DataFrame, layout: FeedLayout, zone: str = "UTC") -> DataFr
     """
     good = _cut_and_check(lines, layout, zone).where(F.col("reason").isNull())
     masked = mask_sentinels(coerce_ints(good, layout.values), layout.values, layout.missing_codes)
-    return masked.select(*lines.drop("line").columns, *layout.columns)
+    amounts = {name: _amount(F.col(name)) for name in layout.amount_fields}
+    return masked.withColumns(amounts).select(*lines.drop("line").columns, *layout.columns)
 
 
 def read_weather(lines: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -130,6 +142,10 @@ def used_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _amount(text: Column) -> Column:
+    return F.when(to_int(text) != MISSING, text.try_cast("double")).otherwise(0.0)
+
+
 def _field(position: int) -> Column:
     if position < LEADING_FIELDS:
         return F.get(leading_fields(F.col("line"), LEADING_FIELDS), position)
@@ -139,7 +155,8 @@ def _field(position: int) -> Column:
 def _cut_and_check(lines: DataFrame, layout: FeedLayout, zone: str) -> DataFrame:
     """Add the layout's columns as text, and then ``ts`` and ``reason``."""
     # In one projection, so that Spark evaluates the searches that these share only once.
-    texts = {name: _field(position) for name, position in layout.value_fields.items()}
+    positions = {**layout.value_fields, **layout.amount_fields}
+    texts = {name: _field(position) for name, position in positions.items()}
     texts[layout.key] = _field(0)
     texts["_clock"] = F.concat_ws(",", *map(_field, layout.clock_fields))
     texts["_is_whole"] = has_fields(F.col("line"), layout.min_fields)
