@@ -40,7 +40,7 @@ FEATURES = (
     "in_densest_container",
 )
 # An element that holds the page's title and this share of its words wraps the page.
-WRAPPER_SHARE = 0.7
+WRAPPER_SHARE = 0.5
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -77,7 +77,10 @@ class _Element:
     in_link: bool = False
     in_furniture: bool = False
     is_main: bool = False
+    is_header: bool = False
+    in_story: bool = False
     holds_title: bool = False
+    heads_story: bool = False
     words: int = 0
     article_side: int = 0
     in_densest: bool = False
@@ -167,6 +170,7 @@ def _describe(tag: str, attributes: dict, parent: _Element, in_article: bool) ->
     element = _Element(tag, parent, parent.block, parent.unseen or tag in UNSEEN_TAGS)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
     element.is_main = tag == "main" or attributes.get("role") == "main"
+    element.in_story = parent.in_story or element.is_main or tag == "article"
     element.holds_title = element.is_main or tag == "h1"
     names = set()
     if attributes:
@@ -176,6 +180,7 @@ def _describe(tag: str, attributes: dict, parent: _Element, in_article: bool) ->
         element.unseen |= bool(HIDING_STYLE.search(attributes.get("style") or ""))
     if tag in BLOCK_TAGS:
         element.block = element
+        element.is_header = tag == "header" or "header" in names
         # An article within an article is a reader's comment on it.
         element.in_furniture = tag in FURNITURE_TAGS or (tag == "article" and in_article)
         element.in_furniture |= tag not in ("html", "body") and bool(names & FURNITURE_WORDS)
@@ -185,7 +190,10 @@ def _describe(tag: str, attributes: dict, parent: _Element, in_article: bool) ->
 
 
 def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Pass the mark down from menus and the like, but not from a wrapper that is named like one."""
+    """Pass the mark down from menus and the like.
+
+    A wrapper that is merely named like one isn't marked, nor is the title in an article's header.
+    """
     for block in blocks:
         block.element.words += block.words
     for element in reversed(elements[1:]):
@@ -194,7 +202,11 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
     for element in elements[1:]:
         wraps_page = element.holds_title and element.words >= WRAPPER_SHARE * elements[0].words
         is_furniture = element.in_furniture and (element.tag == "header" or not wraps_page)
-        element.in_furniture = element.parent.in_furniture or is_furniture
+        inherited = element.parent.in_furniture
+        is_story_header = element.is_header and element.in_story and not inherited
+        element.heads_story = element.parent.heads_story or is_story_header
+        is_title = element.tag == "h1" and element.heads_story
+        element.in_furniture = (inherited or is_furniture) and not is_title
 
 
 def _mark_article(elements: list[_Element]) -> None:

@@ -37,8 +37,8 @@ class _Page:
 
     def build(self) -> tuple[str, str]:
         """The page's HTML, and its article."""
-        site_name = self._random.choice(("h1", "div"))
-        banner = f"<{site_name}>{self._link(1, 3)}</{site_name}>"
+        tag = self._random.choice(("h1", "div"))
+        banner = f"<{tag}>{self._random.choice((self._link, self._words))(1, 3)}</{tag}>"
         above = [
             self._maybe(0.6, self._region("header", banner + self._maybe(0.5, self._plain(2, 9)))),
             self._maybe(0.9, self._region("menu", self._links(1, 2))),
@@ -64,8 +64,11 @@ class _Page:
         body += [self._story_part() for _ in range(self._random.randint(0, 10))]
         self._random.shuffle(body)
         if self._markup != "bare":
-            body.insert(len(body) // 2, self._maybe(0.3, self._advert()))
-            body.append(self._maybe(0.2, self._comments()))
+            for _ in range(self._random.randint(0, 4)):
+                body.insert(self._random.randint(0, len(body)), self._inset())
+            body.append(self._maybe(0.3, self._comments()))
+        if self._markup == "elements" and self._random.random() < 0.3:
+            body[1:] = ["<section>", *body[1:], "</section>"]
         body.append(self._maybe(0.2, self._links(1, 8)))
         if self._random.random() < 0.15 and not title.startswith("<header"):
             return title + self._region("story", "".join(body))
@@ -78,11 +81,17 @@ class _Page:
         if draw < 0.2:
             return f"<ul>{''.join(self._kept('li', 1, 15) for _ in range(3))}</ul>"
         if draw < 0.35:
-            plain, linked = self._words(3, 40), self._words(1, 8)
+            plain, linked = self._words(2, 25), self._words(1, 20)
             self._article.append(f"{plain} {linked}")
             return f'<p>{plain} <a href="/">{linked}</a></p>'
         return self._kept("p", 1, 10) if draw < 0.55 else self._kept("p", 10, 200)
 
+    def _inset(self) -> str:
+        """Furniture in the middle of a story. Only its markup tells it from the article."""
+        name = self._random.choice(("advert", "sidebar", "newsletter", "related"))
+        tag = self._random.choice(("h1", "h2", "p"))
+        return self._region(name, f"<{tag}>{self._words(1, 9)}</{tag}>{self._plain(2, 120)}")
+
     def _comments(self) -> str:
         count = self._random.randint(1, 3)
         longest = 25 if self._markup == "bare" else 90

@@ -70,6 +70,11 @@ def test_the_article_is_found_in_every_layout(spark, tree):
     ]
 
 
+def test_the_tree_learns_to_heed_the_markup_and_then_the_shallow_features(tree):
+    assert (tree.feature, tree.above) == ("in_furniture", False)
+    assert "link_density" in str(tree) and "words" in str(tree)
+
+
 def test_held_out_pages_are_labelled_well(spark, tree):
     right = wrong = 0
     for article, text in extract_articles(labelled_pages(spark, seed=9), tree).collect():
