@@ -1,17 +1,11 @@
-"""Byte-level BPE encoding and decoding, with the words of a batch encoded together in a trie.
-
-Dropping the last token of a BPE encoding leaves the encoding of the shorter text (Berglund and van
-der Merwe, 2023). So one state for each prefix, its last token, describes all encodings. A
-depth-first walk over the trie of distinct words finds that state once for every shared prefix.
-"""
+"""Byte-level BPE encoding and decoding, with the new words of each batch encoded in one trie."""
 
 import json
-import math
 import re
+import string
 from array import array
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -31,24 +25,24 @@ from hazeline.llm.batches import (
     to_lists,
     utf8_bytes,
 )
+from hazeline.llm.bpe_trie import TrieEncoder
 from hazeline.llm.words import SPACE, WordCache, cut_before
 
 # In a byte-level vocabulary these bytes stand for themselves; the others follow from U+0100 on.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEADS = (*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-
-MAX_REMEMBERED_STEPS = 2**18
-WORD_END = ""
+# ASCII and Latin-1 letters in UTF-8, perhaps after a space. Such a chunk is surely one word.
+PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+(?![A-Za-z])|\xc3[^\x97\xb7])+")
 
 
 @dataclass(frozen=True)
 class BpeVocabulary:
     """Token ids, the merges in order of rank, and the added tokens that are matched literally."""
 
-    ids: Mapping[str, int]
-    merges: list[tuple[str, str]]
-    added: Mapping[str, int]
+    ids: Mapping[bytes, int]
+    merges: list[tuple[bytes, bytes]]
+    added: Mapping[bytes, int]
 
     @classmethod
     def from_file(cls, path: str) -> "BpeVocabulary":
@@ -61,19 +55,21 @@ class BpeVocabulary:
             or (splitter["add_prefix_space"], splitter.get("use_regex", True)) != (False, True)
             or any(map(model.get, options))
             or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
-            or any(" " in token["content"] for token in added)
+            or any(re.search(r"\s", token["content"]) for token in added)
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        literals = {token["content"]: token["id"] for token in added}
-        return cls(model["vocab"], list(map(tuple, merges)), literals)
+        to_byte = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), start=0x100))
+        raw = {token: token.translate(to_byte).encode("latin-1") for token in model["vocab"]}
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        return cls(
+            {raw[token]: id_ for token, id_ in model["vocab"].items()},
+            [(raw[left], raw[right]) for left, right in merges],
+            {token["content"].encode(): token["id"] for token in added},
+        )
 
     def spellings(self) -> pa.Array:
         """The bytes of each id, followed by one empty entry for ids that don't exist."""
-        others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-        to_byte = dict(enumerate(others, start=0x100))
-        by_id = {id_: token.translate(to_byte).encode("latin-1") for token, id_ in self.ids.items()}
-        by_id |= {id_: token.encode() for token, id_ in self.added.items()}
+        by_id = {id_: token for token, id_ in (*self.ids.items(), *self.added.items())}
         return pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 2)], pa.binary())
 
 
@@ -91,8 +87,8 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
         cache = WordCache(encoder.encode_chunks)
         for batch in batches:
             data, offsets = utf8_bytes(batch["text"])
-            chunks = cut_before(data, offsets, encoder.safe_cuts(data))
-            packed = cache.look_up(chunks.distinct)
+            chunks = cut_before(data, offsets, encoder.safe_cuts(data, offsets))
+            packed = cache.look_up(chunks.distinct.cast(pa.large_binary()))
             ids = np.frombuffer(b"".join(packed), np.int32)
             sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
             lengths = sizes[chunks.codes]
@@ -134,116 +130,51 @@ class TextEncoder:
     """Splits text into added tokens and words, and hands the distinct words to the trie."""
 
     def __init__(self, vocabulary: BpeVocabulary):
-        self._trie = TrieEncoder(vocabulary)
+        self._trie = TrieEncoder(vocabulary.ids, vocabulary.merges)
         self._splitter = ByteLevel(add_prefix_space=False)
         self._added = {text: array("i", [id_]).tobytes() for text, id_ in vocabulary.added.items()}
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._literals = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._begins_word = np.ones(256, bool)
-        self._begins_word[[*WHITE_SPACE_LEADS, *(text.encode()[0] for text in self._added)]] = False
-
-    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """Mark spaces that begin a word whatever surrounds them: the first or last of a run."""
-        after_word = (data[:-2] > SPACE) & (data[:-2] < 0x80)
-        cuts = np.zeros(len(data), bool)
-        cuts[1:-1] = (data[1:-1] == SPACE) & (after_word | self._begins_word[data[2:]])
-        return cuts
+        self._literals = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
+
+        codes = np.arange(256)
+        self._is_letter = np.isin(codes, list(string.ascii_letters.encode()))
+        self._ends_letters = (codes < 0x80) & ~self._is_letter
+        self._ends_letters[list(b"".join(self._added))] = False
+        self._begins_word = ~np.isin(codes, [*WHITE_SPACE_LEADS, *(text[0] for text in self._added)])
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each stretch of text, packed as 32-bit integers."""
-        parts = list(map(self._split, chunks))
-        words = {word for part in parts for word in part if isinstance(word, str)}
-        encoded = self._trie.encode_words(words) | {ids: ids for ids in self._added.values()}
-        return [b"".join(map(encoded.__getitem__, part)) for part in parts]
+    def safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mark bytes at which the tokenizer begins a word, whatever else surrounds them.
+
+        These are the end of a run of ASCII letters, the last space or line break before a word,
+        and that word itself after a line break. Most chunks between them are single words.
+        """
+        before_word = np.append(self._begins_word[data[1:]], False)[: len(data)]
+        before_word[offsets[offsets > 0] - 1] = False
+        ends_line = before_word & (data == ord("\n"))
+        cuts = ends_line | (before_word & (data == SPACE))
+        cuts[1:] |= ends_line[:-1] | (self._is_letter[data[:-1]] & self._ends_letters[data[1:]])
+        return cuts
 
-    def _split(self, chunk: str) -> list[str | bytes]:
-        """Words in the vocabulary's alphabet, and the packed ids of added tokens between them."""
+    def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of each of these distinct stretches of text, packed as 32-bit integers."""
+        compound = {
+            chunk: self._split(chunk)
+            for chunk in chunks
+            if not PLAIN_WORD.fullmatch(chunk) or self._literals.search(chunk)
+        }
+        words = set(chunks).difference(compound).union(*compound.values())
+        encoded = self._trie.encode(words) | self._added
+        encoded |= {chunk: b"".join(map(encoded.get, parts)) for chunk, parts in compound.items()}
+        return list(map(encoded.__getitem__, chunks))
+
+    def _split(self, chunk: bytes) -> list[bytes]:
+        """The added tokens of a chunk, and between them the tokenizer's own words."""
         parts = []
         for stretch in self._literals.split(chunk):
             if stretch in self._added:
-                parts.append(self._added[stretch])
+                parts.append(stretch)
             else:
-                parts += [word for word, _ in self._splitter.pre_tokenize_str(stretch)]
+                text = stretch.decode()
+                spans = self._splitter.pre_tokenize_str(text)
+                parts += [text[start:end].encode() for _, (start, end) in spans]
         return parts
-
-
-class TrieEncoder:
-    """Encodes sets of words by propagating last tokens down their trie."""
-
-    def __init__(self, vocabulary: BpeVocabulary):
-        self._ids = vocabulary.ids
-        self._ranks = {pair: rank for rank, pair in enumerate(vocabulary.merges)}
-        # A token can only appear if its own spelling merges into it. This keeps that last merge.
-        self._origins = {token: (-1, "", "") for token in self._ids if len(token) == 1}
-        for rank, (left, right) in enumerate(vocabulary.merges):
-            if left in self._origins and right in self._origins and self._meet(left, right):
-                self._origins.setdefault(left + right, (rank, left, right))
-        self._beginnings = {token[:end] for token in self._origins for end in range(len(token) + 1)}
-        self._advance = lru_cache(MAX_REMEMBERED_STEPS)(self._tokens_ending)
-        self._may_follow = lru_cache(MAX_REMEMBERED_STEPS)(self._stay_apart)
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
-        """The packed ids of each word."""
-        root = {}
-        # In sorted order, neighbours in the trie become neighbours in memory.
-        for word in sorted(words):
-            node = root
-            for char in word:
-                node = node.get(char) or node.setdefault(char, {})
-            node[WORD_END] = word
-
-        encoded = {}
-        last_tokens = [""]
-        waiting = [(1, char, child) for char, child in root.items()]
-        while waiting:
-            depth, tail, node = waiting.pop()
-            tail, candidates = self._advance(tail)
-            # Exactly one token that ends here can follow the encoding of what precedes it.
-            for token in candidates:
-                before = depth - len(token)
-                if not before or self._may_follow(last_tokens[before], token):
-                    break
-            last_tokens[depth:] = [token]
-            for char, child in node.items():
-                if char == WORD_END:
-                    encoded[child] = self._trace_back(last_tokens)
-                else:
-                    waiting.append((depth + 1, tail + char, child))
-        return encoded
-
-    def _trace_back(self, last_tokens: list[str]) -> bytes:
-        ids = array("i")
-        end = len(last_tokens) - 1
-        while end:
-            ids.append(self._ids[last_tokens[end]])
-            end -= len(last_tokens[end])
-        ids.reverse()
-        return ids.tobytes()
-
-    def _tokens_ending(self, tail: str) -> tuple[str, tuple[str, ...]]:
-        """The part of ``tail`` that a later token may reach back to, and the tokens that end it."""
-        while tail not in self._beginnings:
-            tail = tail[1:]
-        suffixes = (tail[start:] for start in range(len(tail)))
-        return tail, tuple(suffix for suffix in suffixes if suffix in self._origins)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether the two tokens are the encoding of their joint spelling."""
-        return (left, right) not in self._ranks and self._meet(left, right)
-
-    def _meet(self, left: str, right: str) -> bool:
-        """Whether both tokens form side by side before any merge reaches across their border.
-
-        Their merges are undone from the latest back. Each time, the parts that then touch must not
-        have had an earlier merge of their own; among equal merges the leftmost comes first.
-        """
-        while len(left) > 1 or len(right) > 1:
-            left_rank, _, left_end = self._origins[left]
-            right_rank, right_start, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, limit = left_end, left_rank
-            else:
-                right, limit = right_start, right_rank + 1
-            if self._ranks.get((left, right), math.inf) < limit:
-                return False
-        return True

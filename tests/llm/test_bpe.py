@@ -7,7 +7,8 @@ import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from hazeline.llm.bpe import BpeVocabulary, TrieEncoder, decode, encode
+from hazeline.llm.bpe import BpeVocabulary, decode, encode
+from hazeline.llm.bpe_trie import Trie, TrieEncoder
 from hazeline.llm.queries import BPE_FILE, tokenizer_file
 from hazeline.session import small_table
 from tests.comparing import rows_of
@@ -41,10 +42,20 @@ def test_the_trie_agrees_with_merging_under_random_merge_lists(seed):
             tokens.append(left + right)
     ids = {token: number for number, token in enumerate(tokens)}
     words = {"".join(dice.choices("aab", k=dice.randint(1, 16))) for _ in range(300)}
-    encoded = TrieEncoder(BpeVocabulary(ids, merges, {})).encode_words(words)
+    encoded = TrieEncoder(
+        {token.encode(): id_ for token, id_ in ids.items()},
+        [(left.encode(), right.encode()) for left, right in merges],
+    ).encode(map(str.encode, words))
     model = BPE(ids, merges)
-    for word in words:
-        assert array("i", encoded[word]).tolist() == [token.id for token in model.tokenize(word)]
+    assert encoded == {
+        word.encode(): array("i", [token.id for token in model.tokenize(word)]).tobytes()
+        for word in words
+    }
+
+
+def test_a_shared_prefix_is_one_path_of_the_trie():
+    nodes = [(depth, chr(label), ends) for depth, label, ends in Trie.of([b"b", b"ac", b"a", b"ab"])]
+    assert nodes == [(1, "a", True), (2, "b", True), (2, "c", True), (1, "b", True)]
 
 
 def test_texts_get_the_librarys_ids_and_decode_to_themselves(spark, vocabulary, library):
