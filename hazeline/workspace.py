@@ -6,6 +6,9 @@ is computed once even if machines are lost in between.
 
 import re
 import tempfile
+from collections.abc import Callable
+from contextlib import ExitStack
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,9 @@ from hazeline.sources.folders import ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Collects the folders of the tables that are stored on the way to a ``materialize_only``.
+_on_the_way: ContextVar[ExitStack | None] = ContextVar("on_the_way", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -44,4 +50,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into the shared folder, and return the stored copy."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+    folder = scratch_folder(rows.sparkSession, label)
+    if (intermediates := _on_the_way.get()) is not None:
+        intermediates.enter_context(folder)
+    return write_table(rows, f"{folder.path}/{label}")
+
+
+def materialize_only(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``build`` returns, and remove the tables that it stored on the way."""
+    with ExitStack() as intermediates:
+        token = _on_the_way.set(intermediates)
+        try:
+            rows = build()
+        finally:
+            _on_the_way.reset(token)
+        return materialize(rows, label)

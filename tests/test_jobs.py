@@ -11,6 +11,7 @@ from hazeline.cli import main
 from hazeline.jobs import load
 from hazeline.jobs.incremental import LOADED_FILES, loaded_weather
 from hazeline.session import small_table
+from hazeline.sources.folders import Folder
 from hazeline.sources.store import Store
 from hazeline.sources.tables import LINE_COLUMNS
 from tests.comparing import rows_of
@@ -195,3 +196,15 @@ def test_a_scratch_folder_goes_when_its_block_ends(spark):
         scratch.publish_text("note", "text")
         assert scratch.path.startswith(workspace.shared_root(spark))
     assert not scratch.exists()
+
+
+def test_tables_stored_on_the_way_go_once_the_result_is_stored(spark):
+    given, steps = workspace.materialize(spark.range(3), "given"), []
+
+    def build():
+        steps.append(workspace.materialize(given.where("id > 0"), "step"))
+        return steps[0]
+
+    result = workspace.materialize_only(build, "result")
+    assert (given.count(), result.count()) == (3, 2)
+    assert not any(Folder(spark, file).exists() for file in steps[0].inputFiles())
