@@ -17,7 +17,7 @@ from hazeline.llm.batches import Batches, from_lists, map_batches, offsets_of, r
 from hazeline.llm.bloom import BloomFilter
 from hazeline.llm.joins import without_documents
 from hazeline.llm.words import ngram_hashes, split_words
-from hazeline.workspace import materialize
+from hazeline.workspace import materialize, materialize_only
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,20 @@ def find_contamination(
     texts, and items shorter than a seed, match nothing. Rows that share an id, also a null one,
     count as one with their best alignment.
     """
+    return materialize_only(lambda: _copies(docs, items, settings), "copies")
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, settings: ContaminationSettings = ContaminationSettings()
+) -> DataFrame:
+    """The documents that hold no copy of an item, with all their columns.
+
+    Rows without an id stay, and rows that share an id stay or go together.
+    """
+    return without_documents(docs, find_contamination(docs, items, settings))
+
+
+def _copies(docs: DataFrame, items: DataFrame, settings: ContaminationSettings) -> DataFrame:
     items = materialize(_item_words(items, settings.seed_words), "items")
     total, longest = items.agg(F.sum(F.size("words")), F.max(F.size("words"))).first()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -88,17 +102,6 @@ def find_contamination(
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, items: DataFrame, settings: ContaminationSettings = ContaminationSettings()
-) -> DataFrame:
-    """The documents that hold no copy of an item, with all their columns.
-
-    Rows without an id stay, and rows that share an id stay or go together.
-    """
-    found = find_contamination(docs, items, settings).select("doc_id").distinct()
-    return without_documents(docs, materialize(found, "contaminated"))
-
-
 def _item_words(items: DataFrame, seed_words: int) -> DataFrame:
     """Each distinct item under a key ``item``, with the hashes of its words and n-grams."""
 

@@ -49,7 +49,7 @@ def _join_parts(contracted: DataFrame) -> DataFrame:
     """Merge the groups of different parts that share a document."""
     firsts = materialize(contracted.groupBy("doc_id").agg(F.min("group_id").alias("node")), "nodes")
     between = contracted.join(firsts, "doc_id").selectExpr("group_id AS a", "node AS b")
-    components = materialize(connected_components(between), "components")
+    components = connected_components(between)
     names = components.groupBy("component").agg(F.min("node").alias("group_id"))
     named = components.join(materialize(names, "names"), "component")
     return firsts.join(named, "node").select("doc_id", "group_id")

@@ -16,7 +16,7 @@ from hazeline.llm.jaccard.groups import linked_groups
 from hazeline.llm.jaccard.shingles import shingle_sets
 from hazeline.llm.jaccard.verification import verified_links, weight
 from hazeline.llm.joins import broadcast_if_small, without_documents
-from hazeline.workspace import materialize
+from hazeline.workspace import materialize, materialize_only
 
 
 @dataclass(frozen=True)
@@ -48,6 +48,18 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     without an integer id are left out, rows that share an id are one document with one of their
     texts (always the same), and other columns are ignored.
     """
+    return materialize_only(lambda: _classes(docs, settings), "classes")
+
+
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Keep the document with the smallest id of each class, with all its columns.
+
+    Rows without an id stay, and rows that share an id stay or go together.
+    """
+    return without_documents(docs, jaccard_join(docs, settings).where("doc_id != class_id"))
+
+
+def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     docs = docs.withColumn("choice", F.xxhash64("text"))
     signed = materialize(_one_row_per_id(_signatures(docs, settings)), "signatures")
@@ -74,15 +86,6 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep the document with the smallest id of each class, with all its columns.
-
-    Rows without an id stay, and rows that share an id stay or go together.
-    """
-    surplus = jaccard_join(docs, settings).where("doc_id != class_id").select("doc_id")
-    return without_documents(docs, materialize(surplus, "near-duplicates"))
-
-
 def _signatures(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     forest = Forest(settings.threshold, settings.recall, settings.trees, settings.seed)
 
