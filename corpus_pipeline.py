@@ -17,7 +17,7 @@ from hazeline.llm.pii.model import fit_span_classifier
 from hazeline.llm.pii.redaction import redact
 from hazeline.llm.queries import MIN_QUALITY_SCORE, encoded_with_digests, training_labels
 from hazeline.llm.tables import read_table
-from hazeline.workspace import materialize
+from hazeline.workspace import scratch_folder, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,8 +78,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder and read again, and removed once the next is stored.
+    """
+    folder = scratch_folder(spark, "pipeline")
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder.path}/{name}")
+        if previous:
+            folder.remove(previous)
+        previous = name
     return docs
