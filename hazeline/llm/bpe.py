@@ -140,7 +140,8 @@ class TextEncoder:
         self._is_letter = np.isin(codes, list(string.ascii_letters.encode()))
         self._ends_letters = (codes < 0x80) & ~self._is_letter
         self._ends_letters[list(b"".join(self._added))] = False
-        self._begins_word = ~np.isin(codes, [*WHITE_SPACE_LEADS, *(text[0] for text in self._added)])
+        self._begins_word = ~np.isin(codes, WHITE_SPACE_LEADS)
+        self._begins_word[[text[0] for text in self._added]] = False
 
     def safe_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Mark bytes at which the tokenizer begins a word, whatever else surrounds them.

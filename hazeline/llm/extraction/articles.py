@@ -31,7 +31,7 @@ class Split:
 Tree = Split | bool
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> Tree:
+def fit_block_tree(labelled: DataFrame, max_depth: int = 10) -> Tree:
     """Learn from pages given as ``html`` with their true ``article``, one block to a line.
 
     Raises ``ValueError`` if they hold no text.
@@ -42,7 +42,9 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> Tree:
     table = materialize(blocks.dropna().select("features", label).coalesce(1), "labelled-blocks")
     if table.isEmpty():
         raise ValueError("the labelled pages hold no text")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, seed=0)
+    learner = DecisionTreeClassifier(
+        impurity="entropy", maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, seed=0
+    )
     model = learner.fit(table.withColumn("features", array_to_vector("features")))
     return _read_tree(iter(model.toDebugString.splitlines()[1:]))
 

@@ -21,10 +21,11 @@ HEADING_LEVELS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ADVERT_WORDS = frozenset("ad ads advert advertisement advertising promo sponsor sponsored".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    "alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup recommended related replies "
-    "reply search share sharing side sidebar signup social subscribe toolbar topbar widget".split()
+    "alert announcement aside banner breadcrumb breadcrumbs byline comment comments complementary "
+    "consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination "
+    "popup recommended related replies reply respond responses search share sharing side sidebar "
+    "signup social subscribe toolbar topbar widget".split()
 )
 
 FEATURES = (
@@ -36,8 +37,7 @@ FEATURES = (
     "next_link_density",
     "heading_level",
     "in_furniture",
-    "article_side",
-    "in_densest_container",
+    "region",
 )
 # An element that holds the page's title and this share of its words wraps the page.
 WRAPPER_SHARE = 0.5
@@ -49,8 +49,8 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     """The visible blocks of a page in order, each as its text and the values of ``FEATURES``.
 
-    ``article_side`` is 1 inside the page's articles (or else its main element), -1 outside them,
-    and 0 on a page that marks neither.
+    ``region`` is 1 inside the page's core, -1 outside it, and 0 on a flat page that has none. The
+    core is its article or main element, or failing that the container with the most prose.
     """
     parser = _BlockParser()
     # The standard parser rejects marked sections that browsers read as comments.
@@ -58,8 +58,8 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     parser.close()
     blocks = parser.blocks
     _mark_furniture(parser.elements, blocks)
-    _mark_article(parser.elements)
-    _mark_densest_container(parser.elements, blocks)
+    core = _marked_articles(parser.elements) or _densest_containers(parser.elements, blocks)
+    _mark_regions(parser.elements, core)
 
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     return [
@@ -81,13 +81,12 @@ class _Element:
     in_story: bool = False
     holds_title: bool = False
     heads_story: bool = False
+    css_class: str | None = None
     words: int = 0
-    article_side: int = 0
-    in_densest: bool = False
+    region: int = 0
 
     def context(self) -> tuple[float, ...]:
-        level = HEADING_LEVELS.get(self.tag, 0)
-        return level, int(self.in_furniture), self.article_side, int(self.in_densest)
+        return HEADING_LEVELS.get(self.tag, 0), int(self.in_furniture), self.region
 
 
 @dataclass
@@ -179,7 +178,7 @@ def _describe(tag: str, attributes: dict, parent: _Element, in_article: bool) ->
         element.unseen |= "hidden" in attributes
         element.unseen |= bool(HIDING_STYLE.search(attributes.get("style") or ""))
     if tag in BLOCK_TAGS:
-        element.block = element
+        element.block, element.css_class = element, attributes.get("class")
         element.is_header = tag == "header" or "header" in names
         # An article within an article is a reader's comment on it.
         element.in_furniture = tag in FURNITURE_TAGS or (tag == "article" and in_article)
@@ -209,18 +208,15 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
         element.in_furniture = (inherited or is_furniture) and not is_title
 
 
-def _mark_article(elements: list[_Element]) -> None:
+def _marked_articles(elements: list[_Element]) -> set[_Element]:
     content = [element for element in elements if element.words and not element.in_furniture]
-    marked = {element for element in content if element.tag == "article"}
-    marked = marked or {element for element in content if element.is_main}
-    if marked:
-        elements[0].article_side = -1
-        for element in elements[1:]:
-            element.article_side = 1 if element in marked else element.parent.article_side
+    articles = {element for element in content if element.tag == "article"}
+    titled = {article for article in articles if article.holds_title}
+    return titled or articles or {element for element in content if element.is_main}
 
 
-def _mark_densest_container(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Find the element whose children, and at half weight grandchildren, hold most plain words."""
+def _densest_containers(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
+    """The element whose children, and at half weight grandchildren, hold most unlinked words."""
     own_blocks = Counter(block.element for block in blocks)
     prose = Counter()
     for block in blocks:
@@ -230,6 +226,20 @@ def _mark_densest_container(elements: list[_Element], blocks: list[_Block]) -> N
             plain_words = block.words * (1 - block.link_density)
             prose[holder] += plain_words
             prose[holder.parent or holder] += plain_words / 2
-    densest = max(prose, key=prose.get, default=None)
-    for element in elements:
-        element.in_densest = element is densest or bool(element.parent and element.parent.in_densest)
+    densest = max(prose, key=prose.get, default=elements[0])
+
+    def is_part(element: _Element) -> bool:
+        """An article may be cut into several siblings of one class."""
+        is_alike = element.parent is densest.parent and element.css_class == densest.css_class
+        return element is densest or (is_alike and bool(element.css_class))
+
+    parts = set(filter(is_part, elements))
+    holds_everything = sum(part.words for part in parts) == elements[0].words
+    # Without any link a page has no navigation, and is an article as a whole.
+    return set() if holds_everything and any(block.link_density for block in blocks) else parts
+
+
+def _mark_regions(elements: list[_Element], core: set[_Element]) -> None:
+    for element in elements if core else ():
+        outside = element.parent.region if element.parent else -1
+        element.region = 1 if element in core else outside

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.session import small_table
 
-# How a layout marks its regions: by HTML5 elements, by class names, or not at all.
-MARKUPS = ("elements", "elements", "classes", "bare")
+# How a layout marks its regions: by HTML5 elements, by class names, by boxes whose names say
+# nothing, or not at all.
+MARKUPS = ("elements", "elements", "classes", "boxes", "flat")
 REGION_ELEMENTS = {
     "header": "header",
     "menu": "nav",
@@ -22,7 +23,7 @@ REGION_ELEMENTS = {
 }
 
 
-def labelled_pages(spark: SparkSession, count: int = 200, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 250, seed: int = 0) -> DataFrame:
     """``count`` pages as ``html`` with the ``article`` that they hold, one block to a line."""
     generator = random.Random(seed)
     pages = [_Page(generator, MARKUPS[i % len(MARKUPS)]).build() for i in range(count)]
@@ -33,6 +34,7 @@ class _Page:
     def __init__(self, generator: random.Random, markup: str):
         self._random = generator
         self._markup = markup
+        self._is_telling = markup in ("elements", "classes")
         self._article = []
 
     def build(self) -> tuple[str, str]:
@@ -57,13 +59,13 @@ class _Page:
         return html, "\n".join(sorted(self._article, key=lambda text: html.index(text.split()[0])))
 
     def _story(self) -> str:
-        title = self._kept("h1", 1, 14) if self._random.random() < 0.9 else ""
+        title = self._kept("h1", 1, 14) if self._random.random() < 0.75 else ""
         if self._markup == "elements" and self._random.random() < 0.3:
             title = self._region("header", title + self._with_link(1, 5))
         body = [self._kept("p", 1 if self._markup == "elements" else 25, 90)]
         body += [self._story_part() for _ in range(self._random.randint(0, 10))]
         self._random.shuffle(body)
-        if self._markup != "bare":
+        if self._is_telling:
             for _ in range(self._random.randint(0, 4)):
                 body.insert(self._random.randint(0, len(body)), self._inset())
             body.append(self._maybe(0.3, self._comments()))
@@ -94,13 +96,13 @@ class _Page:
 
     def _comments(self) -> str:
         count = self._random.randint(1, 3)
-        longest = 25 if self._markup == "bare" else 90
+        longest = 25 if self._markup == "flat" else 60
         entries = (f"<p>{self._link(1, 2)}</p>{self._plain(3, longest)}" for _ in range(count))
         html = "".join(f"<div>{entry}</div>" for entry in entries)
         return self._region("comments", f"<h3>{self._words(1, 2)}</h3>{html}")
 
     def _sidebar(self) -> str:
-        blurb = self._maybe(0.5, self._plain(8, 25 if self._markup == "bare" else 70))
+        blurb = self._maybe(0.5, self._plain(8, 25 if self._markup == "flat" else 60))
         html = f"<h3>{self._words(1, 3)}</h3>{blurb}{self._links(2, 8)}"
         is_named = self._markup != "elements" or self._random.random() < 0.6
         return self._region("sidebar", html) if is_named else f"<div>{html}</div>"
@@ -111,7 +113,8 @@ class _Page:
     def _region(self, name: str, html: str) -> str:
         if self._markup == "elements" and name in REGION_ELEMENTS:
             return f"<{REGION_ELEMENTS[name]}>{html}</{REGION_ELEMENTS[name]}>"
-        return f'<div class="{"box" if self._markup == "bare" else name}">{html}</div>'
+        css_class = name if self._is_telling else f"c{self._random.getrandbits(16)}"
+        return html if self._markup == "flat" else f'<div class="{css_class}">{html}</div>'
 
     def _kept(self, tag: str, least: int, most: int) -> str:
         self._article.append(self._words(least, most))

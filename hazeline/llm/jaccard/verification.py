@@ -77,7 +77,8 @@ def _reduce(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     private = lists.where("doc_id IS NOT NULL").selectExpr("doc_id", "held AS private")
     majority = lists.where("doc_id IS NULL").selectExpr("group_id", "held AS majority")
-    own, core = (F.coalesce(name, F.array().cast("array<long>")) for name in ("private", "majority"))
+    nothing = F.array().cast("array<long>")
+    own, core = F.coalesce("private", nothing), F.coalesce("majority", nothing)
     size = F.size("shingles").cast("long")
     differences = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
     reduced = (

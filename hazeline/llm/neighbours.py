@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hazeline.llm.batches import Batches, map_batches
 from hazeline.session import parallelism
@@ -61,12 +62,12 @@ def nearest_neighbours(
         asking.toDF(*grid)
         .union(offered.toDF(*grid))
         .groupBy("query_block", "candidate_block", F.size("embedding"))
-        .applyInArrow(lambda cell: _search_cell(cell, k), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda cell: _search_cell(cell, k), from_arrow_schema(FOUND))
     )
     return map_batches(
         found.repartition("query_id").sortWithinPartitions("query_id"),
         lambda batches: _merge_cells(batches, k),
-        "query_id long, rank int, vec_id long, score double",
+        from_arrow_schema(RANKED),
     )
 
 

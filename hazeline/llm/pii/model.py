@@ -52,7 +52,7 @@ LABELERS = (
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A bias for each kind and a weight for each bit of evidence, with the labelers' reliability."""
+    """A bias for each kind, a weight for each bit of evidence, and the labelers' reliability."""
 
     biases: list[float]
     weights: Mapping[str, float]

@@ -54,7 +54,8 @@ def test_the_trie_agrees_with_merging_under_random_merge_lists(seed):
 
 
 def test_a_shared_prefix_is_one_path_of_the_trie():
-    nodes = [(depth, chr(label), ends) for depth, label, ends in Trie.of([b"b", b"ac", b"a", b"ab"])]
+    trie = Trie.of([b"b", b"ac", b"a", b"ab"])
+    nodes = [(depth, chr(label), ends_word) for depth, label, ends_word in trie]
     assert nodes == [(1, "a", True), (2, "b", True), (2, "c", True), (1, "b", True)]
 
 

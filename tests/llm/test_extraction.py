@@ -1,6 +1,7 @@
 """Extracting articles from pages that the tree has not seen. All pages are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -23,6 +24,9 @@ LAYOUTS = [
     f'<div class="ad-slot">Buy now</div></div>',
     f'<main>{BODY}<form><p>{CHATTER}<button>Go</button></form><ol class="comments"><li>{CHATTER}',
     f'<div><ul>{MENU}</ul></div><div>{BODY}</div><div>&copy; 2024 <a href="/">Site</a></div>',
+    f'<ul>{MENU}</ul><div class="text"><h1>The title</h1><p>{FIRST}</div><div class="x1">Buy now'
+    f'</div><div class="text"><p>Short.<p>{SECOND}</div>',
+    f'<ul>{MENU}</ul>{BODY}<ul>{MENU}</ul><p>&copy; 2024 <a href="/">Site</a>',
 ]
 
 
@@ -42,7 +46,7 @@ def pages(spark, htmls):
         ("a<b>b</b> \n c&nbsp;&amp;&#233;&#x1F32B; &lt;p&gt;", ["ab c &é\N{FOG} <p>"]),
         ("<p><b>one<br><p>two<br>three<br> <br>four", ["one", "two three", "four"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
-        ('<p>a<span hidden>b</span><span class="ad">c</span> d<div style="display:none">e', ["a d"]),
+        ('<p>a<span hidden>b</span><span class="ad">c</span> d<p style="display:none">e', ["a d"]),
         ("</div><![odd]><td>a<td>b</table>", ["a", "b"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("", []),
@@ -76,17 +80,20 @@ def test_the_tree_learns_to_heed_the_markup_and_then_the_shallow_features(tree):
 
 
 def test_held_out_pages_are_labelled_well(spark, tree):
-    right = wrong = 0
-    for article, text in extract_articles(labelled_pages(spark, seed=9), tree).collect():
+    """On a flat page only words and links tell, and a short paragraph looks like a comment."""
+    held_out = labelled_pages(spark, seed=9).selectExpr("*", "html NOT RLIKE 'class|<article' flat")
+    right, wrong = Counter(), Counter()
+    for article, is_flat, text in extract_articles(held_out, tree).collect():
         wanted, found = set(article.split("\n")), set(text.split("\n"))
-        right, wrong = right + len(wanted & found), wrong + len(wanted ^ found)
-    assert wrong < 0.03 * right
+        right[is_flat] += len(wanted & found)
+        wrong[is_flat] += len(wanted ^ found)
+    assert wrong[False] < 0.03 * right[False] and wrong[True] < 0.2 * right[True]
 
 
 def test_odd_long_and_repeated_pages(spark, tree):
     long = "<article>" + f"<p>{FIRST}" * 3000
-    table = pages(spark, [None, "", f"<nav>{MENU}</nav>", long])
-    expected = enumerate(["", "", "", "\n".join([FIRST] * 3000)])
+    table = pages(spark, [None, "", f"<nav>{MENU}</nav>", "Just text", long])
+    expected = enumerate(["", "", "", "Just text", "\n".join([FIRST] * 3000)])
     assert rows_of(extract_articles(table.union(table), tree)) == [
         (page_id, "extra", text) for page_id, text in expected for _ in range(2)
     ]

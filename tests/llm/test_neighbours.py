@@ -52,7 +52,7 @@ def test_heaps_carry_the_best_from_tile_to_tile(vectors, monkeypatch):
     ids = [*range(900), *range(10)]
     cell = {"vec_id": ids, "embedding": vectors[ids].tolist(), "is_query": np.arange(910) >= 900}
     found = neighbours._search_cell(pa.table(cell), 3).to_pylist()
-    expected = [(query, other, score) for query, _, other, score in exhaustive(vectors, range(10), 3)]
+    expected = [(query, *nearest) for query, _rank, *nearest in exhaustive(vectors, range(10), 3)]
     assert_same_rows([tuple(row.values()) for row in found], expected)
 
 

@@ -71,7 +71,8 @@ def model(spark):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     dice = random.Random(1)
-    parts = [*"@@..++--  ()a\n", "\N{FOG}", "1", "25", "256", "0007", "b.c", "1.2.", "555 0199", CARD]
+    parts = [*"@@..++--  ()a\n", "\N{FOG}", "1", "25", "256", "0007", "b.c", "1.2."]
+    parts += ["555 0199", CARD]
     texts = ["".join(dice.choices(parts, k=dice.randint(0, 40))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0" * 30 + "1.2.3.4", None]
     expected = list(map(plain_spans, texts))
@@ -89,7 +90,7 @@ def test_personal_data_is_replaced_and_all_else_is_left_alone(spark, model, caps
     clean = [*HARMLESS, *ODD_TEXTS, prose(random.Random(2), 500)]
     docs = documents(spark, [*REDACTIONS, *clean], "spans")
     redacted = redact(docs.union(docs), model)
-    expected = [(doc_id, text, "extra") for doc_id, text in enumerate([*REDACTIONS.values(), *clean])]
+    expected = [(*row, "extra") for row in enumerate([*REDACTIONS.values(), *clean])]
     assert rows_of(redacted) == sorted(expected * 2, key=lambda row: row[0])
     redacted.explain()
     assert not re.findall("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)

@@ -95,5 +95,5 @@ def test_filtering_keeps_good_rows_whole_and_as_often_as_they_came(spark, texts,
 @pytest.mark.parametrize("rows, score", [([], 0.5), ([(1, 1)], 1.0), ([(1, 0), (2, 0)], 0.0)])
 def test_one_class_or_none_gives_a_constant_score(spark, statistics, rows, score):
     model = quality.fit_quality_model(statistics, label_table(spark, rows), n_features=8)
-    assert rows_of(quality.score_quality(statistics, model).select("score").distinct()) == [(score,)]
+    assert set(rows_of(quality.score_quality(statistics, model), "score")) == {(score,)}
     assert quality.keep_good_documents(documents(spark, [None]), model, 0.7).count() == (score > 0)

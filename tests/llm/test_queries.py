@@ -32,7 +32,8 @@ def texts(sample_dir):
 def test_the_shard_listing_describes_every_document(spark, sample_dir, texts):
     listing = queries.shuffled_shards(spark, sample_dir)
     assert rows_of(listing, "doc_id", "size", "text_crc32") == [
-        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        (doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()))
+        for doc_id, text in texts.items()
     ]
     places = [divmod(place, len(texts) // 40) for place in range(len(texts))]
     assert rows_of(listing, "shard", "slot") == places

@@ -100,9 +100,11 @@ def test_validators_and_odd_records_decide_the_outcome(spark):
 
 def test_only_permitted_headers_are_updated(spark):
     page = b"long page " * 200_000
-    stored = ("Content-Length: 9", "Date: old", "Vary: a", "Vary: b", "X-Hop: kept", "X-Long: a", " b")
-    update = ("content-length: 0", "DATE: 10:30", "Vary: c", "Connection: close, X-Hop", "X-Hop: no")
-    records = [response("full", "u", 1, *stored, payload=page), revisit("r", "u", 2, *update, "Age:")]
+    stored = ["Content-Length: 9", "Date: old", "Vary: a", "Vary: b", "X-Hop: kept"]
+    stored += ["X-Long: a", " b"]
+    update = ["content-length: 0", "DATE: 10:30", "Vary: c", "Connection: close, X-Hop"]
+    update += ["X-Hop: no", "Age:"]
+    records = [response("full", "u", 1, *stored, payload=page), revisit("r", "u", 2, *update)]
     (row,) = resolved(spark, records).collect()
     assert (row.original_id, row.payload) == ("full", page)
     assert list(map(tuple, row.headers)) == [
