@@ -28,7 +28,7 @@ HISTORY_FILE = "history.json"
 
 @dataclass(frozen=True)
 class Download:
-    """Where new data lies: each feed's text files, and trees of both in which .csv files are AQI."""
+    """Each feed's text files, and folder trees of both in which the .csv files are AQI."""
 
     weather: Paths
     aqi: Paths

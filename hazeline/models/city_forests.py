@@ -69,7 +69,7 @@ def predict_by_city(reports: DataFrame, trees: DataFrame, settings: ForestSettin
 
 
 def _binned(examples: DataFrame, bins: int, heavy: HeavyKeys) -> DataFrame:
-    """Raise each value to the upper edge of its bin; a city's bins hold about as many pairs each."""
+    """Raise each value to the upper edge of its bin; a city's bins are about equally full."""
     histogram = (
         examples.select(CITY, "weight", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
         .groupBy(CITY, "feature", "value")

@@ -29,8 +29,9 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
             archives.read_archives(spark, roots)
             .groupBy(original_name(F.col("file_path")).alias("file_path"), "error")
             .agg(F.count("line").alias("n_lines"), characters.alias("n_characters"))
+            .select("file_path", "n_lines", "n_characters", "error")
         )
-        return materialize(overview.select("file_path", "n_lines", "n_characters", "error"), "files")
+        return materialize(overview, "overview")
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def test_more_pairs_than_a_bigint_holds_are_counted_exactly(pairs, caplog):
     assert f"n at offset 0 is {6 * (10**10 + 1) ** 2}" in caplog.text
 
 
-def test_the_fullest_offsets_are_not_reported_as_empty(spark, pairs, empty_dir, monkeypatch, caplog):
+def test_the_fullest_offsets_are_not_called_empty(spark, pairs, empty_dir, monkeypatch, caplog):
     counts = count_matches(pairs.weather, pairs.aqi, range(0, 2401, 120))
     huge = counts.withColumn("n_time_only", (counts.n_time_only + 10) * 10**18)
     monkeypatch.setattr(correlate, "count_matches", lambda *_arguments: huge)

@@ -175,7 +175,8 @@ def test_a_citys_forest_depends_on_neither_partitions_nor_other_cities(spark, aw
     is_own = "cityname = 'Alpha'"
     alone = replace(holdout, train=holdout.train.where(is_own), test=holdout.test.where(is_own))
     expected = rows_of(variants.train_per_city(alone, 10, QUICK))
-    with changed_settings(spark, {MIN_PIECE_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "11"}):
+    spread = {MIN_PIECE_ROWS_SETTING: "2", "spark.sql.shuffle.partitions": "11"}
+    with changed_settings(spark, spread):
         among_others = variants.train_per_city(holdout, 10, QUICK)
         assert rows_of(among_others.where(is_own)) == expected != []
         assert among_others.count() > len(expected)

@@ -79,7 +79,9 @@ def test_a_download_is_forecast_with_the_saved_models(spark, tmp_path, capsys):
         (tmp_path / name).mkdir()
         return write_tables(
             tmp_path / name,
-            weather_obs=[(d, "1", "Alpha", d * DAY, None, wind[d], *[None] * 5, clock(0)) for d in days],
+            weather_obs=[
+                (d, "1", "Alpha", d * DAY, None, wind[d], *[None] * 5, clock(0)) for d in days
+            ],
             aqi_obs=[(day, "Alpha", day * DAY, aqi[day], clock(0)) for day in days],
             stations=[("1", "SITE", "Alpha", "100km", 0.0, 0.0, None)] * 2,
         )
