@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import Batches, map_batches, to_lists
+from hazeline.llm.jaccard.crowds import compare_crowds, prefix_links
 from hazeline.llm.jaccard.forest import Forest, candidate_links
 from hazeline.llm.jaccard.groups import linked_groups
 from hazeline.llm.jaccard.shingles import shingle_sets
-from hazeline.llm.jaccard.verification import verified_links, weight
+from hazeline.llm.jaccard.tiles import compare_groups, weight
 from hazeline.llm.joins import broadcast_if_small, without_documents
 from hazeline.workspace import materialize, materialize_only
 
@@ -65,10 +66,9 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     signed = materialize(_one_row_per_id(_signatures(docs, settings)), "signatures")
     distinct = materialize(_collapse_copies(signed), "distinct-sets")
 
-    candidates = linked_groups(candidate_links(distinct), settings.block_size)
-    sets = materialize(_candidate_sets(docs, distinct, candidates, settings), "candidate-sets")
-    threshold = Fraction(settings.threshold).limit_denominator(10**6)
-    verified = materialize(verified_links(sets, threshold, settings.block_size), "verified")
+    members = _group_members(candidate_links(distinct), distinct, settings)
+    sets = materialize(_candidate_sets(docs, members, settings), "candidate-sets")
+    verified = materialize_only(lambda: _verify(sets, distinct, settings), "verified")
 
     classes = linked_groups(verified.selectExpr("doc_id AS a", "anchor AS b"), settings.block_size)
     links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -125,16 +125,19 @@ def _collapse_copies(signed: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_sets(
-    docs: DataFrame, distinct: DataFrame, candidates: DataFrame, settings: JoinSettings
-) -> DataFrame:
-    """Read the candidates' texts again and shingle them; no other set is ever stored."""
-    members = candidates.join(distinct.select("doc_id", "copies", "size"), "doc_id")
-    groups = members.groupBy("group_id").agg(
+def _group_members(links: DataFrame, distinct: DataFrame, settings: JoinSettings) -> DataFrame:
+    """A stored table of the linked sets, each with its group's id, number of sets and weight."""
+    groups = linked_groups(links, settings.block_size)
+    members = groups.join(distinct.select("doc_id", "copies", "size"), "doc_id")
+    sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_sets"), F.sum(weight(F.col("size"))).alias("group_weight")
     )
-    members = members.drop("size").join(materialize(groups, "group-sizes"), "group_id")
-    members = materialize(members, "candidates")
+    members = members.drop("size").join(materialize(sizes, "group-sizes"), "group_id")
+    return materialize(members.where("group_sets > 1"), "candidates")
+
+
+def _candidate_sets(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Read the candidates' texts again and shingle them; no other set is ever stored."""
     texts = _one_row_per_id(docs.join(broadcast_if_small(members), "doc_id"))
 
     def shingle(batches: Batches) -> Batches:
@@ -144,3 +147,17 @@ def _candidate_sets(
 
     shape = texts.drop("text").withColumn("shingles", F.lit(None).cast("array<long>"))
     return map_batches(texts, shingle, shape.schema)
+
+
+def _verify(sets: DataFrame, distinct: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare the sets of each group, after splitting crowded groups as far as that is safe."""
+    threshold = Fraction(settings.threshold).limit_denominator(10**6)
+    is_crowd = F.col("group_weight") > settings.block_size
+    if not sets.where(is_crowd).isEmpty():
+        members = _group_members(prefix_links(sets.where(is_crowd), threshold), distinct, settings)
+        regrouped = sets.where(is_crowd).select("doc_id", "shingles").join(members, "doc_id")
+        sets = sets.where(~is_crowd).unionByName(materialize(regrouped, "regrouped-sets"))
+    verified = compare_groups(sets.where(~is_crowd), threshold)
+    if sets.where(is_crowd).isEmpty():
+        return verified
+    return verified.union(compare_crowds(sets.where(is_crowd), threshold, settings.block_size))

@@ -1,12 +1,9 @@
-"""Exact comparison of the shingle sets within each group of candidates.
+"""Exact comparison of shingle sets, in tiles of bounded size. Links are counted, never listed.
 
 With the threshold p/q, sets A and B are linked when (|A| + |B|)(q - p) >= |A xor B|(q + p). That
 distance stays the same if both are replaced by their differences from any third set. So each set
-gets a ``slack`` of its own, and two are linked when their slacks and overlap add up to 0 or more.
-
-Links are counted in tiles of bounded size and never listed. In a group too large for one tile,
-sets are first reduced to their differences from the group's majority. Those with too many private
-shingles can have no link, and those of non-negative slack are all linked without being compared.
+gets a ``slack`` of its own, and two are linked when their slacks and the gain of each shingle that
+they share add up to 0 or more.
 """
 
 from dataclasses import dataclass
@@ -19,7 +16,6 @@ from pyspark.sql import functions as F
 
 from hazeline.llm.batches import from_lists, offsets_of, owners_of, ranges
 from hazeline.llm.jaccard.groups import smallest_connected
-from hazeline.workspace import materialize
 
 # A set takes at least this much room in a block, which bounds the number of pairs in a tile.
 MIN_SET_WEIGHT = 768
@@ -35,95 +31,32 @@ def weight(size: Column) -> Column:
     return F.greatest(size, F.lit(MIN_SET_WEIGHT))
 
 
-def verified_links(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    """Rows of ``doc_id``, an ``anchor`` connected to it, and a number of its ``links``.
-
-    ``sets`` is a stored table of distinct ``shingles`` with their ``doc_id`` and number of
-    ``copies``, and with the ``group_id``, ``group_sets`` and ``group_weight`` of their group. The
-    rows of a set add up to the documents in other sets that it is linked to, and the anchors
-    connect exactly what the links connect.
-    """
-    fits = F.col("group_weight") <= block_size
-    size = F.size("shingles")
-    whole = sets.where(fits).withColumn("slack", _slack(size, size, threshold))
-    tiles = whole.selectExpr(*SET_COLUMNS, "0 AS block", "0 AS first_block", "0 AS second_block")
-    if sets.where(~fits).isEmpty():
-        return _compare_tiles(tiles, threshold)
-    reduced = _with_blocks(_reduce(sets.where(~fits), threshold), block_size)
-    certain = reduced.where("slack >= 0").selectExpr(
-        "doc_id", "inner_anchor AS anchor", "inner_copies - copies AS links"
-    )
-    return _compare_tiles(tiles.union(_deal_to_tiles(reduced)), threshold).union(certain)
-
-
-def _slack(size: Column, distance: Column, threshold: Fraction) -> Column:
+def slack_of(size: Column, distance: Column, threshold: Fraction) -> Column:
+    """The slack of a set of ``size`` shingles that is given as ``distance`` differences."""
     p, q = threshold.as_integer_ratio()
     return size.cast("long") * (q - p) - distance.cast("long") * (q + p)
 
 
-def _reduce(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Replace sets by their shared differences from the majority; drop those that can't link."""
-    holders = (
-        sets.select("group_id", "group_sets", "doc_id", F.explode("shingles").alias("shingle"))
-        .groupBy("group_id", "group_sets", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-    )
-    # A private list is part of one set, and a majority list at most twice the mean set.
-    lists = materialize(
-        holders.where("holders = 1 OR 2 * holders > group_sets")
-        .groupBy("group_id", F.when(F.col("holders") == 1, F.col("doc_id")).alias("doc_id"))
-        .agg(F.collect_list("shingle").alias("held")),
-        "shingle-lists",
-    )
-    private = lists.where("doc_id IS NOT NULL").selectExpr("doc_id", "held AS private")
-    majority = lists.where("doc_id IS NULL").selectExpr("group_id", "held AS majority")
-    nothing = F.array().cast("array<long>")
-    own, core = F.coalesce("private", nothing), F.coalesce("majority", nothing)
-    size = F.size("shingles").cast("long")
-    differences = F.concat(F.array_except("shingles", core), F.array_except(core, "shingles"))
-    reduced = (
-        sets.join(private, "doc_id", "left")
-        .where((size - F.size(own)) * threshold.denominator >= size * threshold.numerator)
-        .join(majority, "group_id", "left")
-        .withColumn("differences", differences)
-        .withColumn("slack", _slack(size, F.size("differences"), threshold))
-        .withColumn("shingles", F.array_except("differences", own))
-    )
-    return materialize(reduced.select(*SET_COLUMNS), "reduced-sets")
+def gain_of(threshold: Fraction) -> int:
+    """What one shared shingle adds to the slack of a pair."""
+    return 2 * sum(threshold.as_integer_ratio())
 
 
-def _with_blocks(reduced: DataFrame, block_size: int) -> DataFrame:
-    """Add how many blocks the group's outer sets (of negative slack) and its inner sets fill."""
-    inner = F.col("slack") >= 0
+def compare_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``compare_tiles`` for groups that fit one tile each."""
+    size = F.size("shingles")
+    whole = sets.withColumn("slack", slack_of(size, size, threshold))
+    tiles = whole.selectExpr(*SET_COLUMNS, "0 AS block", "0 AS first_block", "0 AS second_block")
+    return compare_tiles(tiles, threshold)
 
-    def blocks(chosen: Column) -> Column:
-        room = F.sum(F.when(chosen, weight(F.size("shingles"))).otherwise(0))
-        return F.ceil(room / block_size).cast("int")
-
-    groups = reduced.groupBy("group_id").agg(
-        blocks(~inner).alias("outer_blocks"),
-        blocks(inner).alias("inner_blocks"),
-        F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"),
-        F.min(F.when(inner, F.col("doc_id"))).alias("inner_anchor"),
-    )
-    return reduced.join(materialize(groups, "blocks"), "group_id")
-
-
-def _deal_to_tiles(reduced: DataFrame) -> DataFrame:
-    """Send each set to the tiles of its block. Two inner blocks need no tile."""
-    inner, outer_blocks, draw = F.col("slack") >= 0, F.col("outer_blocks"), F.hash("doc_id")
-    block = F.when(inner, outer_blocks + F.pmod(draw, "inner_blocks"))
-    partners = outer_blocks + F.when(inner, 0).otherwise(F.col("inner_blocks"))
-    return (
-        reduced.where(partners > 0)
-        .withColumn("block", block.otherwise(F.pmod(draw, outer_blocks)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(*SET_COLUMNS, "block", F.least("block", "partner"), F.greatest("block", "partner"))
-    )
 
+def compare_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``doc_id``, an ``anchor`` connected to it, and a number of its ``links``.
 
-def _compare_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    gain = 2 * sum(threshold.as_integer_ratio())
+    The rows of a set add up to the ``copies`` of the other sets that it is linked to, and the
+    anchors connect exactly what the links connect.
+    """
+    gain = gain_of(threshold)
     return tiles.groupBy("group_id", "first_block", "second_block").applyInArrow(
         lambda tile: _compare_tile(tile, gain), "doc_id long, anchor long, links long"
     )

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs. All texts are made up."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from hazeline.llm.batches import offsets_of
-from hazeline.llm.jaccard import verification
+from hazeline.llm.jaccard import tiles
+from hazeline.llm.jaccard.crowds import prefix_links
 from hazeline.llm.jaccard.forest import HEIGHT, LABEL_BITS, Forest, candidate_links
 from hazeline.llm.jaccard.groups import linked_groups
 from hazeline.llm.jaccard.join import JoinSettings, drop_near_duplicates, jaccard_join
@@ -44,15 +46,16 @@ def brute_force(texts):
 
 @pytest.fixture(scope="module")
 def texts():
-    """Exact copies, a crowd of near ones, a drifting chain, a shared passage and odd texts."""
+    """Exact copies, near ones, a filled-in template, a drifting chain, a passage and odd texts."""
     dice = random.Random(1)
-    base, passage, exact, long = (words(dice, count) for count in (150, 80, 104, 30_000))
+    base, passage, template, exact, long = (words(dice, n) for n in (150, 80, 100, 104, 30_000))
     chain = [words(dice, 200)]
     for _ in range(30):
         chain.append(edited(dice, chain[-1], 3))
     made = [
         *(edited(dice, base, dice.randint(0, 5)) for _ in range(150)),
         *(passage + words(dice, dice.randint(5, 40)) for _ in range(60)),
+        *(template + words(dice, size) for size in (2, 2, 2, 16, 16, 16, 23, 23) for _ in range(4)),
         *chain,
         *(exact, exact[:84], exact[:83], long, edited(dice, long, 100)),
         *(words(dice, dice.randint(1, 300)) for _ in range(100)),
@@ -123,12 +126,23 @@ def test_links_in_several_parts_give_the_groups_of_one_part(spark):
     assert rows_of(linked_groups(table, 1000)) == rows_of(linked_groups(table, 25)) == expected
 
 
+def test_a_crowd_around_a_shared_passage_falls_apart_into_its_true_pairs(spark):
+    def own_shingles(doc_id):
+        first = 100 * (1 + (doc_id // 2 if doc_id < 20 else doc_id))
+        return range(first, first + 20)
+
+    rows = [(0, 40, doc_id, [*range(60), *own_shingles(doc_id)]) for doc_id in range(40)]
+    sets = small_table(spark, rows, "group_id INT, group_sets INT, doc_id INT, shingles ARRAY<INT>")
+    links = rows_of(prefix_links(sets, Fraction(4, 5)))
+    assert links == [(doc_id, doc_id - doc_id % 2) for doc_id in range(20)]
+
+
 def test_overlaps_add_up_common_and_rare_shingles_in_steps(monkeypatch):
-    monkeypatch.setattr(verification, "VALUES_PER_STEP", 500)
+    monkeypatch.setattr(tiles, "VALUES_PER_STEP", 500)
     dice = random.Random(5)
     sets = [{*dice.sample(range(30), 20), *dice.sample(range(900), 20)} for _ in range(120)]
     sets[3] = set()
     values = np.array([value for own in sets for value in own])
     left, right = np.arange(0, 120, 2), np.arange(1, 120, 2)
-    shared = verification._overlaps(values, offsets_of(list(map(len, sets))), left, right)
+    shared = tiles._overlaps(values, offsets_of(list(map(len, sets))), left, right)
     assert shared.tolist() == [[len(sets[a] & sets[b]) for b in right] for a in left]
