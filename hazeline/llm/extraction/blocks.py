@@ -43,6 +43,7 @@ FEATURES = (
 WRAPPER_SHARE = 0.5
 
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -53,8 +54,8 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     core is its article or main element, or failing that the container with the most prose.
     """
     parser = _BlockParser()
-    # The standard parser rejects marked sections that browsers read as comments.
-    parser.feed(html.replace("<![", "<! ["))
+    # The standard parser rejects marked sections and endless numbers, which browsers put up with.
+    parser.feed(DECIMAL_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     parser.close()
     blocks = parser.blocks
     _mark_furniture(parser.elements, blocks)

@@ -55,6 +55,7 @@ def nearest_neighbours(
     candidate_blocks = max(
         _block_count(candidates, block_values), parallelism(queries.sparkSession) // query_blocks
     )
+    queries, candidates = queries.distinct(), candidates.distinct()
     grid = ("vec_id", "embedding", "is_query", "query_block", "candidate_block")
     asking = queries.select("*", F.lit(True), _own(query_blocks), _every(candidate_blocks))
     offered = candidates.select("*", F.lit(False), _every(query_blocks), _own(candidate_blocks))
@@ -127,8 +128,8 @@ def _block_count(vectors: DataFrame, block_values: int) -> int:
 
 
 def _own(blocks: int) -> Column:
-    """Blocks go by id, so that a very common vector spreads like any other."""
-    return F.pmod(F.hash("vec_id"), F.lit(blocks))
+    """Blocks go by id and vector, so that neither a very common vector nor id crowds one."""
+    return F.pmod(F.hash("vec_id", "embedding"), F.lit(blocks))
 
 
 def _every(blocks: int) -> Column:

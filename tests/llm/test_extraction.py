@@ -48,7 +48,8 @@ def pages(spark, htmls):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c -->a', ["a"]),
         ('<p>a<span hidden>b</span><span class="ad">c</span> d<p style="display:none">e', ["a d"]),
         ("</div><![odd]><td>a<td>b</table>", ["a", "b"]),
-        ("<div>" * 5000 + "deep", ["deep"]),
+        pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep nesting"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
         ("", []),
     ],
 )
