@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from hazeline.llm.batches import (
@@ -81,25 +81,11 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     no tokens, a null id stays null, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_batches(batches: Batches) -> Batches:
-        encoder = TextEncoder(shared.value)
-        cache = WordCache(encoder.encode_chunks)
-        for batch in batches:
-            data, offsets = utf8_bytes(batch["text"])
-            chunks = cut_before(data, offsets, encoder.safe_cuts(data, offsets))
-            packed = cache.look_up(chunks.distinct.cast(pa.large_binary()))
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-            lengths = sizes[chunks.codes]
-            token_ids = to_lists(
-                ids[ranges(offsets_of(sizes)[chunks.codes], lengths)],
-                offsets_of(run_sums(lengths, chunks.offsets)),
-            )
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
-
-    schema = docs.select("doc_id").schema.add("token_ids", ArrayType(IntegerType()))
-    return map_batches(docs.select("doc_id", "text"), encode_batches, schema)
+    return map_batches(
+        docs.select("doc_id", "text"),
+        lambda batches: _encoded(batches, shared.value),
+        _encoded_schema(docs),
+    )
 
 
 def decode(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -110,20 +96,51 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """
     rows = rows.drop("text")
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings())
+    schema = rows.withColumn("text", F.lit(None).cast("string")).schema
+    return map_batches(rows, lambda batches: _decoded(batches, shared.value), schema)
 
-    def decode_batches(batches: Batches) -> Batches:
-        nothing = len(shared.value) - 1
-        for batch in batches:
-            lists = batch["token_ids"]
-            ids = lists.flatten().fill_null(nothing).to_numpy()
-            pieces = shared.value.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            joined = pc.binary_join(to_lists(pieces, offsets), b"").to_pylist()
-            texts = pa.array([raw.decode(errors="replace") for raw in joined], pa.string())
-            yield batch.append_column("text", texts)
 
-    schema = rows.withColumn("text", F.lit(None).cast("string")).schema
-    return map_batches(rows, decode_batches, schema)
+def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return map_batches(
+        docs.select("doc_id", "text"),
+        lambda batches: _decoded(_encoded(batches, shared.value), shared.value.spellings()),
+        _encoded_schema(docs).add("text", "string"),
+    )
+
+
+def _encoded_schema(docs: DataFrame) -> StructType:
+    return docs.select("doc_id").schema.add("token_ids", ArrayType(IntegerType()))
+
+
+def _encoded(batches: Batches, vocabulary: BpeVocabulary) -> Batches:
+    encoder = TextEncoder(vocabulary)
+    cache = WordCache(encoder.encode_chunks)
+    for batch in batches:
+        data, offsets = utf8_bytes(batch["text"])
+        chunks = cut_before(data, offsets, encoder.safe_cuts(data, offsets))
+        packed = cache.look_up(chunks.distinct.cast(pa.large_binary()))
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
+        lengths = sizes[chunks.codes]
+        token_ids = to_lists(
+            ids[ranges(offsets_of(sizes)[chunks.codes], lengths)],
+            offsets_of(run_sums(lengths, chunks.offsets)),
+        )
+        yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
+
+
+def _decoded(batches: Batches, spellings: pa.Array) -> Batches:
+    nothing = len(spellings) - 1
+    for batch in batches:
+        lists = batch["token_ids"]
+        ids = lists.flatten().fill_null(nothing).to_numpy()
+        pieces = spellings.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(to_lists(pieces, offsets), b"").to_pylist()
+        texts = pa.array([raw.decode(errors="replace") for raw in joined], pa.string())
+        yield batch.append_column("text", texts)
 
 
 class TextEncoder:

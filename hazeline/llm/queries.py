@@ -112,7 +112,7 @@ def encoded_with_digests(docs: DataFrame) -> DataFrame:
     """Each document's BPE ids, with digests of the ids and of the text that they decode to."""
     vocabulary = bpe.BpeVocabulary.from_file(tokenizer_file(BPE_FILE))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from hazeline.llm.bpe import BpeVocabulary, decode, encode
+from hazeline.llm.bpe import BpeVocabulary, decode, encode, encode_and_decode
 from hazeline.llm.bpe_trie import Trie, TrieEncoder
 from hazeline.llm.queries import BPE_FILE, tokenizer_file
 from hazeline.session import small_table
@@ -65,7 +65,7 @@ def test_texts_get_the_librarys_ids_and_decode_to_themselves(spark, vocabulary,
     texts += ["".join(dice.choices(AWKWARD_PARTS, k=dice.randint(1, 12))) for _ in range(3000)]
     texts += [f"a{char}a 1{char}1 .{char}. {char} b {char}" for char in map(chr, range(0x300))]
     docs = documents(spark, texts, "token_ids")
-    assert rows_of(decode(encode(docs, vocabulary), vocabulary)) == [
+    assert rows_of(encode_and_decode(docs, vocabulary)) == [
         (doc_id, library.encode(text or "", add_special_tokens=False).ids, text or "")
         for doc_id, text in enumerate(texts)
     ]
