@@ -1,4 +1,4 @@
-"""Jobs that must find a signal which was planted in made-up rows."""
+"""Jobs that must find a signal: one planted in made-up rows, and that of the sample tables."""
 
 import gzip
 import random
@@ -12,7 +12,7 @@ from hazeline.jobs import outlook
 from hazeline.plans import forecasting, learning, studies
 from hazeline.sources.tables import read_table
 from hazeline.workspace import materialize
-from tests.comparing import assert_same_table, rows_of, stated_result
+from tests.comparing import assert_same_table, rows_of, stated_frame, stated_result
 from tests.made_up import DAY, HOUR, clock, reading_at, report_at, write_tables
 
 
@@ -114,3 +114,28 @@ def test_a_download_is_forecast_with_the_saved_models(spark, tmp_path, capsys):
     unreadable = spark.read.parquet(f"{target}/unpacked").where("outcome = 'unreadable'")
     assert rows_of(unreadable, "file_path") == [("broken.Z",)]
     assert capsys.readouterr().out.count("mean squared error of forecast_") == 3
+
+
+def test_both_lagged_forests_beat_the_training_mean(spark, sample_dir):
+    readings = stated_frame("fill_aqi", sample_dir)
+    days = np.unique(readings.ts // DAY)
+    mean = readings.aqi[readings.ts // DAY < days[len(days) * 7 // 10]].mean()
+    scored = learning.train_on_best_lags(spark, sample_dir).toPandas().assign(constant=mean)
+    for name in ("prediction", "prediction_unshifted"):
+        assert squared_error(scored, name) < squared_error(scored, "constant")
+
+
+def test_both_moisture_forests_beat_the_test_variance(spark, sample_dir):
+    pairs = studies.study_humidity_precipitation(spark, sample_dir).toPandas()
+    assert len(pairs) == len(stated_frame("join_on_time", sample_dir))
+    test = pairs[pairs.split == "test"]
+    for name in ("prediction", "prediction_six"):
+        assert squared_error(test, name) < test.label.var(ddof=0)
+
+
+def test_the_downloads_forecasts_beat_the_historys_mean(spark, sample_dir):
+    history = stated_frame("forecast_features", sample_dir)
+    rows = forecasting.forecast_from_download(spark, sample_dir).toPandas()
+    rows["constant"] = history.aqi_1d.mean()
+    assert rows.obs_date.min() == history.obs_date.max() + timedelta(1)
+    assert squared_error(rows, "forecast_1d", "aqi_1d") < squared_error(rows, "constant", "aqi_1d")
