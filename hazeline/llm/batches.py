@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 Batches = Iterator[pa.RecordBatch]
 
-MAX_BATCH_BYTES = 4 * 2**20
+MAX_BATCH_BYTES = 2 * 2**20
 
 
 def map_batches(
