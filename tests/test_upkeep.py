@@ -47,7 +47,7 @@ def test_a_change_rewrites_only_its_days(spark, store):
     with store.change() as change:
         change.replace_days("t", small_table(spark, [(5, "new")], columns))
     assert rows_of(store.read("t", columns)) == [(-1, "old"), (5, "new")]
-    assert rows_of(store.snapshot().read("t", days=[-1, 7])) == [(-1, "old")]
+    assert rows_of(store.snapshot().read("t", parts=[-1, 7])) == [(-1, "old")]
     assert [Path(folder).name for folder in store.unused_folders()] == ["epoch_day=0"]
 
 
