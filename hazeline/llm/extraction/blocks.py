@@ -200,7 +200,8 @@ def _mark_furniture(elements: list[_Element], blocks: list[_Block]) -> None:
         element.parent.words += element.words
         element.parent.holds_title |= element.holds_title
     for element in elements[1:]:
-        wraps_page = element.holds_title and element.words >= WRAPPER_SHARE * elements[0].words
+        is_large = element.words >= WRAPPER_SHARE * elements[0].words
+        wraps_page = element.holds_title and (is_large or element.tag in ("article", "main"))
         is_furniture = element.in_furniture and (element.tag == "header" or not wraps_page)
         inherited = element.parent.in_furniture
         is_story_header = element.is_header and element.in_story and not inherited
@@ -236,8 +237,9 @@ def _densest_containers(elements: list[_Element], blocks: list[_Block]) -> set[_
 
     parts = set(filter(is_part, elements))
     holds_everything = sum(part.words for part in parts) == elements[0].words
-    # Without any link a page has no navigation, and is an article as a whole.
-    return set() if holds_everything and any(block.link_density for block in blocks) else parts
+    # A page whose navigation is all marked, or that has none, is otherwise an article as a whole.
+    has_loose_links = any(b.link_density == 1 and not b.element.in_furniture for b in blocks)
+    return set() if holds_everything and has_loose_links else parts
 
 
 def _mark_regions(elements: list[_Element], core: set[_Element]) -> None:

@@ -27,6 +27,8 @@ LAYOUTS = [
     f'<ul>{MENU}</ul><div class="text"><h1>The title</h1><p>{FIRST}</div><div class="x1">Buy now'
     f'</div><div class="text"><p>Short.<p>{SECOND}</div>',
     f'<ul>{MENU}</ul>{BODY}<ul>{MENU}</ul><p>&copy; 2024 <a href="/">Site</a>',
+    f"<nav>{MENU}</nav>{BODY}<footer>{CHATTER}</footer>",
+    f'<article class="has-comments">{BODY}</article><div id="comments">{CHATTER * 9}</div>',
 ]
 
 
