@@ -1,7 +1,9 @@
 """Preparing text corpora for language models: filtering, deduplication, redaction and tokens.
 
 Nothing else in the library depends on this package. The code that its tasks run travels with them,
-so executors need its third-party libraries but no installed copy of it.
+so executors need its third-party libraries but no installed copy of it. For that, its objects reach
+tasks inside closures, which Spark broadcasts when they are large; an explicit broadcast variable
+would refer to their classes by name.
 """
 
 import sys

@@ -80,10 +80,9 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     There is one row for each input row, repeated or not, and no shuffle. A null or empty text has
     no tokens, a null id stays null, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return map_batches(
         docs.select("doc_id", "text"),
-        lambda batches: _encoded(batches, shared.value),
+        lambda batches: _encoded(batches, vocabulary),
         _encoded_schema(docs),
     )
 
@@ -95,17 +94,16 @@ def decode(rows: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     and bytes that form no character become U+FFFD.
     """
     rows = rows.drop("text")
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.spellings())
+    spellings = vocabulary.spellings()
     schema = rows.withColumn("text", F.lit(None).cast("string")).schema
-    return map_batches(rows, lambda batches: _decoded(batches, shared.value), schema)
+    return map_batches(rows, lambda batches: _decoded(batches, spellings), schema)
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """``decode`` after ``encode``, with one Python worker for each task instead of two."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return map_batches(
         docs.select("doc_id", "text"),
-        lambda batches: _decoded(_encoded(batches, shared.value), shared.value.spellings()),
+        lambda batches: _decoded(_encoded(batches, vocabulary), vocabulary.spellings()),
         _encoded_schema(docs).add("text", "string"),
     )
 

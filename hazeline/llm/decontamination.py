@@ -128,13 +128,12 @@ def _item_words(items: DataFrame, seed_words: int) -> DataFrame:
 
 def _word_counts(docs: DataFrame, vocabulary: BloomFilter) -> DataFrame:
     """How often the corpus has each ``word`` of the items; the null word counts all its words."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
             words = split_words(batch["text"], keep_punctuation=False)
             hashes = words.distinct_hashes()
-            wanted = shared.value.passing(hashes)
+            wanted = vocabulary.passing(hashes)
             counts = np.bincount(words.codes, minlength=len(hashes))
             yield pa.record_batch({"word": hashes[wanted], "uses": counts[wanted]})
             yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "uses": [len(words.codes)]})
@@ -165,14 +164,13 @@ def _rare_seeds(items: DataFrame, counts: DataFrame, settings: ContaminationSett
 
 def _passages(docs: DataFrame, seeds: BloomFilter, seed_words: int, reach: int) -> DataFrame:
     """The stretches within ``reach`` words of a possible seed, merged where they overlap."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             words = split_words(batch["text"], keep_punctuation=False)
             hashes = words.hashes()
             grams, gram_offsets = ngram_hashes(hashes, words.offsets, seed_words)
-            hits = shared.value.passing(grams)
+            hits = seeds.passing(grams)
             texts = np.searchsorted(gram_offsets, hits, side="right") - 1
             places = hits - gram_offsets[texts]
             begins = (np.diff(texts, prepend=-1) > 0) | (np.diff(places, prepend=0) > 2 * reach)

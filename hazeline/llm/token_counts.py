@@ -57,10 +57,9 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     There is one row for each input row, repeated or not, and no shuffle. A null or empty text has
     0 tokens, a null id stays null, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Batches) -> Batches:
-        counter = PieceCounter(shared.value)
+        counter = PieceCounter(vocabulary)
         cache = WordCache(lambda words: list(map(counter.count, words)))
         for batch in batches:
             data, offsets = utf8_bytes(counter.normalise(batch["text"]))

@@ -2,7 +2,10 @@
 
 import hashlib
 import html
+import os
 import re
+import subprocess
+import sys
 import zlib
 
 import pandas as pd
@@ -72,6 +75,20 @@ def test_every_page_gives_the_blocks_of_its_article(spark, sample_dir):
     assert rows_of(queries.page_articles(spark, sample_dir)) == sorted(expected)
 
 
+def test_executors_need_no_copy_of_the_package(sample_dir, tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {os.path.dirname(corpus_pipeline.__file__)!r})
+from hazeline.llm import queries
+from hazeline.session import build_session
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+for query in (queries.benchmark_copies, queries.unigram_token_counts, queries.bpe_round_trip):
+    assert query(spark, {os.path.abspath(sample_dir)!r}).collect()
+"""
+    environment = {key: value for key, value in os.environ.items() if key != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, check=True)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     odd = [(-1 - number, text, None, None, None) for number, text in enumerate(ODD_TEXTS)]
     docs = read_table(spark, sample_dir, "documents")
