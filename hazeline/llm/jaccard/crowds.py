@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.llm.jaccard.storage import store
 from hazeline.llm.jaccard.tiles import SET_COLUMNS, compare_tiles, gain_of, slack_of, weight
 from hazeline.workspace import materialize
 
@@ -23,7 +24,7 @@ def prefix_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Similar sets share one of their rarest shingles: of as many as a partner may lack, plus one
     (Chaudhuri, Ganti and Kaushik, 2006). A set is tied to the first holder of each of those.
     """
-    shared = materialize(_holders(sets).where("holders > 1"), "shared-shingles")
+    shared = store(_holders(sets).where("holders > 1"), "shared-shingles", like=sets)
     p, q = threshold.as_integer_ratio()
     # The prefix begins with the set's private shingles, which tie it to nothing.
     length = F.expr(f"int(greatest(size(by_rarity) - (size * {p}L + {q - 1}) div {q} + 1, 0))")
@@ -40,11 +41,11 @@ def prefix_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def compare_crowds(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """The rows of ``compare_tiles`` for stored sets in groups of any size."""
-    reduced = materialize(_reduce(sets, threshold), "reduced-sets")
+    reduced = store(_reduce(sets, threshold), "reduced-sets", like=sets)
     twins = reduced.groupBy(*TWIN_KEY).agg(
         F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies")
     )
-    twins = materialize(twins, "twins")
+    twins = store(twins, "twins", like=reduced)
     between = materialize(_compare_reduced(twins, threshold, block_size), "twin-links")
 
     outside = between.groupBy("doc_id").agg(F.sum("links").alias("outside"))
@@ -70,12 +71,13 @@ def _holders(sets: DataFrame) -> DataFrame:
 def _reduce(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Replace each set by its differences from the majority, less those that no other set has."""
     # A private list is part of one set, and a majority list at most twice the mean set.
-    lists = materialize(
+    lists = store(
         _holders(sets)
         .where("holders = 1 OR 2 * holders > group_sets")
         .groupBy("group_id", F.expr("if(holders = 1, first_holder, NULL) AS doc_id"))
         .agg(F.collect_list("shingle").alias("held")),
         "shingle-lists",
+        like=sets,
     )
     private = lists.where("doc_id IS NOT NULL").selectExpr("doc_id", "held AS private")
     majority = lists.where("doc_id IS NULL").selectExpr("group_id", "held AS majority")
@@ -106,7 +108,7 @@ def _compare_reduced(sets: DataFrame, threshold: Fraction, block_size: int) -> D
         F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"),
         F.min(F.when(inner, F.col("doc_id"))).alias("inner_anchor"),
     )
-    sets = sets.join(materialize(groups, "blocks"), "group_id")
+    sets = sets.join(store(groups, "blocks", like=sets), "group_id")
     certain = sets.where(inner).selectExpr("doc_id", "inner_anchor", "inner_copies - copies")
 
     outer_blocks, draw = F.col("outer_blocks"), F.hash("doc_id")

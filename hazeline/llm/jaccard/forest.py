@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.batches import Batches, map_batches
+from hazeline.llm.jaccard.storage import store
 from hazeline.llm.words import GOLDEN
-from hazeline.workspace import materialize
 
 HEIGHT = 6
 LABEL_BITS = 10
@@ -99,7 +99,7 @@ def candidate_links(signed: DataFrame) -> DataFrame:
 
     tries = entries.repartitionByRange(*order).sortWithinPartitions(*order)
     walked = map_batches(tries, walk, f"{ENTRY_COLUMNS}, anchor long, may_be_cut boolean")
-    walked = materialize(walked, "forest")
+    walked = store(walked, "forest", like=signed)
     rejoined = (
         walked.where("may_be_cut")
         .groupBy("tree", F.shiftright("path", _dropped_bits(shallowest)))

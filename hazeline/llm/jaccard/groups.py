@@ -12,17 +12,16 @@ from hazeline.workspace import materialize
 
 
 def linked_groups(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Each ``doc_id`` of the links ``a, b``, with the smallest id connected to it as ``group_id``.
+    """Each ``doc_id`` of stored links ``a, b``, with its group's smallest id as ``group_id``.
 
     Parts of about ``links_per_task`` links are first contracted in memory. That leaves only the
     links between parts to the distributed search, which needs several shuffles for each step.
     """
-    links = materialize(links.select("a", "b").distinct(), "links")
     parts = max(1, math.ceil(links.count() / links_per_task))
     contracted = links.groupBy(F.pmod(F.hash("a"), F.lit(parts))).applyInArrow(
         _contract, "doc_id long, group_id long"
     )
-    contracted = materialize(contracted, "groups")
+    contracted = materialize(contracted.coalesce(parts), "groups")
     return contracted if parts == 1 else materialize(_join_parts(contracted), "groups")
 
 

@@ -15,6 +15,7 @@ from hazeline.llm.jaccard.crowds import compare_crowds, prefix_links
 from hazeline.llm.jaccard.forest import Forest, candidate_links
 from hazeline.llm.jaccard.groups import linked_groups
 from hazeline.llm.jaccard.shingles import shingle_sets
+from hazeline.llm.jaccard.storage import store
 from hazeline.llm.jaccard.tiles import compare_groups, weight
 from hazeline.llm.joins import broadcast_if_small, without_documents
 from hazeline.workspace import materialize, materialize_only
@@ -64,13 +65,14 @@ def _classes(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     docs = docs.withColumn("choice", F.xxhash64("text"))
     signed = materialize(_one_row_per_id(_signatures(docs, settings)), "signatures")
-    distinct = materialize(_collapse_copies(signed), "distinct-sets")
+    distinct = store(_collapse_copies(signed), "distinct-sets", like=signed)
 
     members = _group_members(candidate_links(distinct), distinct, settings)
     sets = materialize(_candidate_sets(docs, members, settings), "candidate-sets")
     verified = materialize_only(lambda: _verify(sets, distinct, settings), "verified")
 
-    classes = linked_groups(verified.selectExpr("doc_id AS a", "anchor AS b"), settings.block_size)
+    ties = verified.selectExpr("doc_id AS a", "anchor AS b").distinct()
+    classes = linked_groups(store(ties, "links", like=verified), settings.block_size)
     links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
     of_set = (
         distinct.join(classes, "doc_id", "left")
@@ -127,13 +129,13 @@ def _collapse_copies(signed: DataFrame) -> DataFrame:
 
 def _group_members(links: DataFrame, distinct: DataFrame, settings: JoinSettings) -> DataFrame:
     """A stored table of the linked sets, each with its group's id, number of sets and weight."""
-    groups = linked_groups(links, settings.block_size)
+    groups = linked_groups(store(links.distinct(), "links", like=distinct), settings.block_size)
     members = groups.join(distinct.select("doc_id", "copies", "size"), "doc_id")
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_sets"), F.sum(weight(F.col("size"))).alias("group_weight")
     )
-    members = members.drop("size").join(materialize(sizes, "group-sizes"), "group_id")
-    return materialize(members.where("group_sets > 1"), "candidates")
+    members = members.drop("size").join(store(sizes, "group-sizes", like=groups), "group_id")
+    return store(members.where("group_sets > 1"), "candidates", like=groups)
 
 
 def _candidate_sets(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -156,7 +158,7 @@ def _verify(sets: DataFrame, distinct: DataFrame, settings: JoinSettings) -> Dat
     if not sets.where(is_crowd).isEmpty():
         members = _group_members(prefix_links(sets.where(is_crowd), threshold), distinct, settings)
         regrouped = sets.where(is_crowd).select("doc_id", "shingles").join(members, "doc_id")
-        sets = sets.where(~is_crowd).unionByName(materialize(regrouped, "regrouped-sets"))
+        sets = sets.where(~is_crowd).unionByName(store(regrouped, "regrouped-sets", like=sets))
     verified = compare_groups(sets.where(~is_crowd), threshold)
     if sets.where(is_crowd).isEmpty():
         return verified
