@@ -104,7 +104,7 @@ def fit_quality_model(
     tasks = min(math.ceil(count / MIN_ROWS_PER_TASK), parallelism(examples.sparkSession))
     examples = examples.coalesce(tasks)
     gram, moments = _normal_equations(examples, features, mean_label)
-    inverse = np.linalg.inv(gram + penalty * np.eye(n_features))
+    inverse = ridge_inverse(gram, penalty)
     weights = inverse @ moments
     scores = _leave_one_out_scores(examples, features, mean_label, inverse, weights)
     return QualityModel(features, weights, *_calibrate(scores), examples=count)
@@ -137,6 +137,16 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float)
     return map_batches(docs, keep, docs.schema) if model.examples else docs
 
 
+def ridge_inverse(gram: np.ndarray, penalty: float) -> np.ndarray:
+    """The inverse of the symmetric ``gram`` with ``penalty`` added to its diagonal.
+
+    It is taken from the eigenvalues, because OpenBLAS's threaded LU, behind ``inv`` and ``solve``,
+    can deadlock in a process that has forked, as PySpark does to start the JVM.
+    """
+    values, vectors = np.linalg.eigh(gram)
+    return vectors / (values + penalty) @ vectors.T
+
+
 def pool_adjacent_violators(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Isotonic regression on ascending bins of (count, sum of scores, sum of labels).
 

@@ -1,6 +1,9 @@
 """The quality classifier, by held-out accuracy and against NumPy. All texts are made up."""
 
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,16 @@ from tests.comparing import rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_extra_columns, words
 
 TRAINED = 400
+INVERT_AFTER_FORK = """
+import os
+import numpy as np
+from hazeline.llm.quality import ridge_inverse
+
+gram = np.ones((512, 512))
+if os.fork() == 0:
+    os._exit(0)
+assert np.allclose(ridge_inverse(gram, 0.3) @ (gram + 0.3 * np.eye(512)), np.eye(512))
+"""
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +71,16 @@ def test_fourier_features_approximate_the_gaussian_kernel():
 def test_summed_normal_equations_give_the_ridge_fit_of_all_rows(model, texts):
     columns = model.features(text_statistics(pa.array(texts[:TRAINED])))
     labels = (np.arange(TRAINED) % 4 > 0) - 0.75
-    expected = np.linalg.solve(columns.T @ columns + 0.3 * np.eye(512), columns.T @ labels)
+    expected = np.linalg.lstsq(columns.T @ columns + 0.3 * np.eye(512), columns.T @ labels)[0]
     np.testing.assert_allclose(model.weights, expected, atol=1e-9)
     assert model.examples == TRAINED
 
 
+def test_the_equations_are_solved_in_a_process_that_has_just_forked():
+    root = Path(quality.__file__).parents[2]
+    subprocess.run([sys.executable, "-c", INVERT_AFTER_FORK], cwd=root, check=True, timeout=60)
+
+
 def test_unseen_texts_are_classified_and_odd_ones_get_a_probability(statistics, model):
     scores = np.array(rows_of(quality.score_quality(statistics, model)))[:, 1]
     assert len(scores) == 600 + len(ODD_TEXTS) and ((scores >= 0) & (scores <= 1)).all()
