@@ -19,6 +19,9 @@ from hazeline.llm.joins import without_documents
 from hazeline.llm.words import ngram_hashes, split_words
 from hazeline.workspace import materialize, materialize_only
 
+# No alignment is more times as long as its item: its gaps would cost more than its matches earn.
+MAX_STRETCH = 1 + MATCH // GAP
+
 
 @dataclass(frozen=True)
 class ContaminationSettings:
@@ -79,22 +82,13 @@ def _copies(docs: DataFrame, items: DataFrame, settings: ContaminationSettings)
     vocabulary = BloomFilter.build(items.select(F.explode("words")), total or 0)
     counts = materialize(_word_counts(docs, vocabulary), "word-counts")
     seeds = materialize(_rare_seeds(items, counts, settings), "seeds")
-    # No alignment is longer than this, since its gaps would cost more than its matches earn.
-    reach = (longest or 0) * (1 + MATCH // GAP)
+    reach = (longest or 0) * MAX_STRETCH
     seed_filter = BloomFilter.build(seeds.select("seed"), total or 0)
     passages = materialize(_passages(docs, seed_filter, settings.seed_words, reach), "passages")
 
-    pairs = (
-        passages.select("passage", F.explode(F.array_distinct("hits")).alias("seed"))
-        .join(seeds, "seed")
-        .select("passage", "item")
-        .distinct()
-        .join(passages.drop("hits"), "passage")
-        .join(items.selectExpr("item", "item_id", "words AS item_words"), "item")
-    )
     similarity = (F.col("score") / (MATCH * F.col("length"))).alias("similarity")
     return (
-        _align(pairs)
+        _align(_seeded_pairs(passages, seeds, items))
         .where(F.col("score") >= settings.required_score(F.col("length")))
         .groupBy("doc_id", "item_id")
         .agg(F.max(F.struct("score", similarity, "start_word", "end_word")).alias("best"))
@@ -186,13 +180,36 @@ def _passages(docs: DataFrame, seeds: BloomFilter, seed_words: int, reach: int)
                     "start": starts,
                     "words": to_lists(covered, offsets_of(lengths)),
                     "hits": to_lists(grams[hits], edges),
+                    "places": to_lists(places, edges),
                 }
             )
 
-    found = map_batches(docs, cut, "doc_id long, start long, words array<long>, hits array<long>")
+    columns = "doc_id long, start long, words array<long>, hits array<long>, places array<long>"
+    found = map_batches(docs, cut, columns)
     return found.withColumn("passage", F.xxhash64("doc_id", "start", "words"))
 
 
+def _seeded_pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item with the part of a passage that an alignment through its own seeds can reach.
+
+    Passages are cut for the longest item, and a short one need not pay for that.
+    """
+    reach = F.size("item_words") * MAX_STRETCH
+    start = F.greatest(F.col("first_seed") - reach, "start")
+    skipped, length = start - F.col("start"), F.col("last_seed") + reach - start
+    reached = F.slice("words", skipped.cast("int") + 1, length.cast("int"))
+    return (
+        passages.select("passage", F.inline(F.arrays_zip("hits", "places")))
+        .toDF("passage", "seed", "place")
+        .join(seeds, "seed")
+        .groupBy("passage", "item")
+        .agg(F.min("place").alias("first_seed"), F.max("place").alias("last_seed"))
+        .join(passages.drop("hits", "places"), "passage")
+        .join(items.selectExpr("item", "item_id", "words AS item_words"), "item")
+        .withColumns({"start": start, "words": reached})
+    )
+
+
 def _align(pairs: DataFrame) -> DataFrame:
     def align(batches: Batches) -> Batches:
         for batch in batches:

@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hazeline.llm import decontamination
 from hazeline.llm.alignment import smith_waterman
 from hazeline.llm.batches import offsets_of
 from hazeline.llm.decontamination import drop_contaminated, find_contamination
@@ -79,6 +80,25 @@ def test_a_copy_is_placed_in_a_long_text_among_odd_and_repeated_rows(spark):
     ]
 
 
+def test_a_short_item_is_aligned_only_near_its_own_seeds(spark, monkeypatch):
+    dice = random.Random(3)
+    short, long = ([f"{name}{n}" for n in range(size)] for name, size in (("s", 20), ("l", 900)))
+    text = words(dice, 4000) + short + words(dice, 500) + long + words(dice, 4000)
+    align, aligned = decontamination._align, {}
+
+    def watched(pairs):
+        aligned.update(rows_of(pairs.selectExpr("item_id", "size(words) AS length")))
+        return align(pairs)
+
+    monkeypatch.setattr(decontamination, "_align", watched)
+    items = item_table(spark, [(1, " ".join(short)), (2, " ".join(long))])
+    assert rows_of(find_contamination(documents(spark, [" ".join(text)]), items)) == [
+        (0, 1, 40, 1.0, 4000, 4020),
+        (0, 2, 1800, 1.0, 4520, 5420),
+    ]
+    assert aligned[1] < 7 * len(short)
+
+
 def test_empty_tables_contaminate_nothing(spark):
     docs = documents(spark, ["some words of text", None], "item_id")
     assert rows_of(drop_contaminated(docs, item_table(spark, []))) == rows_of(docs)
