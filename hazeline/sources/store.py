@@ -2,7 +2,8 @@
 
 A change writes new folders and then publishes a small numbered JSON file that lists the folders
 now in force, together with the job's progress. Readers go by the newest such file, so they see a
-change whole or not at all, and a job that is run again knows what it has already done.
+change whole or not at all, and a job that is run again knows what it has already done. A long run
+of appends is not listed again and again: the file refers to the earlier one that lists it.
 
 One job writes to a store at a time, and nothing is overwritten. A running job can ``tidy`` away
 what it wrote itself and has replaced since; ``unused_folders`` also names what earlier runs left.
@@ -23,6 +24,10 @@ from hazeline.sources.folders import WHOLE_FOLDER, Folder, NewFolder
 
 DAY_COLUMN = "epoch_day"
 PART_COLUMN = "part"
+MAX_LISTED_APPENDS = 64
+
+# The folders that one ``Store`` object has made, each with the name of its table.
+Written = list[tuple[str, NewFolder]]
 
 
 def epoch_day(time_column: str = "ts") -> Column:
@@ -56,11 +61,20 @@ class Snapshot:
 
     def read(self, table: str, parts: Iterable[int] | None = None) -> DataFrame:
         """A whole table, or only the given parts of it."""
+        stored = self.folders(table)
+        wanted = stored if parts is None else set(map(str, parts))
+        folders = [f"{self.path}/{at}" for part, at in stored.items() if part in wanted]
+        schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def folders(self, table: str) -> dict[str, str]:
+        """The folder of each of a table's parts, also of those that only earlier commits list."""
         entry = self.manifest["tables"][table]
-        wanted = entry["parts"] if parts is None else set(map(str, parts))
-        folders = [f"{self.path}/{at}" for part, at in entry["parts"].items() if part in wanted]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*folders, recursiveFileLookup=True)
+        folders = dict(entry["parts"])
+        while "earlier" in entry:
+            entry = _read_commit(Folder(self.spark, self.path), entry["earlier"])["tables"][table]
+            folders |= entry["parts"]
+        return folders
 
     def stored_and(
         self, table: str, rows: DataFrame, parts: Iterable[int] | None = None
@@ -74,7 +88,7 @@ class Snapshot:
 class Change(Snapshot):
     """A change in the making. It reads its own writes; others see none until it is published."""
 
-    def __init__(self, spark: SparkSession, path: str, manifest: dict, written: list[NewFolder]):
+    def __init__(self, spark: SparkSession, path: str, manifest: dict, written: Written):
         super().__init__(spark, path, manifest)
         self._written = written
 
@@ -115,7 +129,7 @@ class Change(Snapshot):
 
     def _new_folder(self, table: str) -> NewFolder:
         folder = NewFolder(self.spark, f"{self.path}/data", table)
-        self._written.append(folder)
+        self._written.append((table, folder))
         return folder
 
     def _listing(self, table: str, rows: DataFrame) -> dict:
@@ -130,14 +144,16 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._commits = self.folder / "commits"
-        self._written: list[NewFolder] = []
+        self._written: Written = []
+        self._newest = 0
 
     def snapshot(self) -> Snapshot:
-        """The state after the last published change."""
-        names = self._commits.names()
-        empty = {"number": 0, "tables": {}, "progress": {}}
-        manifest = json.loads(self._commits.read_text(names[-1])) if names else empty
-        return Snapshot(self.spark, self.folder.path, manifest)
+        """The state after the last published change. All commits are listed only once."""
+        if not self._newest and (names := self._commits.names()):
+            self._newest = int(names[-1].removesuffix(".json"))
+        while (self._commits / _commit_name(self._newest + 1)).exists():
+            self._newest += 1
+        return Snapshot(self.spark, self.folder.path, _read_commit(self.folder, self._newest))
 
     def read(self, table: str, columns: str) -> DataFrame:
         """The ``columns``, given as DDL, of a table as it is now; no rows if it is unwritten."""
@@ -147,39 +163,68 @@ class Store:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish all that the ``with`` block writes at once, or nothing if it fails."""
-        before = self.snapshot().manifest
+        before = _shortened(self.snapshot().manifest)
         change = Change(self.spark, self.folder.path, deepcopy(before), self._written)
         yield change
         if change.manifest != before:
             change.manifest["number"] += 1
-            name = f"{change.manifest['number']:012d}.json"
+            name = _commit_name(change.manifest["number"])
             self._commits.publish_text(name, json.dumps(change.manifest))
 
     def tidy(self) -> None:
-        """Remove what was written through this object and is out of use. Call between changes."""
-        used = self._used_entries()
-        for folder in self._written:
+        """Remove what was written through this object and is out of use. Call between changes.
+
+        A table whose list goes on in earlier commits is only appended to, and is left alone.
+        """
+        tables = self.snapshot().manifest["tables"]
+        used = _used_entries(entry["parts"] for entry in tables.values())
+        own = [(name, at) for name, at in self._written if "earlier" not in tables.get(name, {})]
+        for _, folder in own:
             for entry in _unused_entries(folder, used.get(folder.name)):
                 folder.remove(entry)
-        self._written[:] = [folder for folder in self._written if folder.name in used]
+        self._written[:] = [(table, folder) for table, folder in own if folder.name in used]
 
     def unused_folders(self) -> list[str]:
         """The data folders that were replaced or never published. Ask only between changes."""
-        used, data = self._used_entries(), self.folder / "data"
+        snapshot, data = self.snapshot(), self.folder / "data"
+        used = _used_entries(map(snapshot.folders, snapshot.manifest["tables"]))
         return [
             f"{data.path}/{name}/{entry}".removesuffix(f"/{WHOLE_FOLDER}")
             for name in data.names()
             for entry in _unused_entries(data / name, used.get(name))
         ]
 
-    def _used_entries(self) -> dict[str, set[str]]:
-        """For each data folder in use, which of its entries are."""
-        used = {}
-        for table in self.snapshot().manifest["tables"].values():
-            for path in table["parts"].values():
-                name, _, entry = path.removeprefix("data/").partition("/")
-                used.setdefault(name, set()).add(entry or WHOLE_FOLDER)
-        return used
+
+def _commit_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _read_commit(store: Folder, number: int) -> dict:
+    if not number:
+        return {"number": 0, "tables": {}, "progress": {}}
+    return json.loads((store / "commits").read_text(_commit_name(number)))
+
+
+def _shortened(manifest: dict) -> dict:
+    """A published manifest, with each long list of appends replaced by a reference to it."""
+
+    def short(entry: dict) -> dict:
+        appends = sum(at == f"data/{part}" for part, at in entry["parts"].items())
+        reference = {"parts": {}, "earlier": manifest["number"]}
+        return entry | reference if appends >= MAX_LISTED_APPENDS else entry
+
+    tables = {table: short(entry) for table, entry in manifest["tables"].items()}
+    return manifest | {"tables": tables}
+
+
+def _used_entries(listings: Iterable[dict[str, str]]) -> dict[str, set[str]]:
+    """For each data folder in use, which of its entries are."""
+    used = {}
+    for listing in listings:
+        for path in listing.values():
+            name, _, entry = path.removeprefix("data/").partition("/")
+            used.setdefault(name, set()).add(entry or WHOLE_FOLDER)
+    return used
 
 
 def _unused_entries(folder: Folder, used: set[str] | None) -> list[str]:

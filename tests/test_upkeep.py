@@ -60,6 +60,28 @@ def test_tidying_spares_what_another_run_wrote(spark, store):
     assert (len(store.unused_folders()), store.snapshot().read("t").count()) == (1, 3)
 
 
+def test_commits_stay_small_and_no_append_is_lost(spark, store, monkeypatch):
+    monkeypatch.setattr("hazeline.sources.store.MAX_LISTED_APPENDS", 2)
+
+    def append(writer, number):
+        with writer.change() as change:
+            change.append("t", spark.range(number, number + 1, numPartitions=1))
+
+    for number in range(7):
+        if number == 2:
+            stop_before_publishing(lambda: append(store, -1))
+        append(Store(spark, store.folder.path) if number == 4 else store, number)
+        store.tidy()
+    assert rows_of(store.read("t", "id BIGINT")) == [(number,) for number in range(7)]
+    assert len(store.unused_folders()) == 1
+    commits = Path(store.folder.path, "commits").glob("*.json")
+    assert max(commit.read_text().count("data/") for commit in commits) == 2
+
+    with store.change() as change:
+        change.replace("t", spark.range(1))
+    assert rows_of(store.read("t", "id BIGINT")) == [(0,)]
+
+
 def test_a_second_writer_is_refused(spark, store):
     with pytest.raises(FileExistsError), store.change() as slow:
         slow.progress["by"] = "slow"
