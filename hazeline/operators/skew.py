@@ -20,7 +20,9 @@ DEFAULT_MIN_PIECE_ROWS = 100_000
 PIECES_PER_TASK = 4
 MAX_PIECES = 100_000
 SAMPLES_PER_PIECE = 1000
+ROWS_PER_TASK = 2_000_000
 SALT = "_salt"
+TASK = "_task"
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,41 @@ def salted_join(
     return dealt.join(copied, [*heavy.keys, SALT], how).drop(SALT)
 
 
+@dataclass(frozen=True)
+class Dealer:
+    """Sends all rows of a key, or of one piece of a heavy key, to one task.
+
+    Joins and groupings on ``keys`` and any further columns then need no shuffle of their own. The
+    tasks grow in number with the facts. The keys must have one type in all tables.
+    """
+
+    heavy: HeavyKeys
+    tasks: int
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str], row_cost: int = 1) -> "Dealer":
+        """Count the facts and find their heavy keys; ``row_cost`` is as in ``find_heavy_keys``."""
+        tasks = max(parallelism(facts.sparkSession), math.ceil(facts.count() / ROWS_PER_TASK))
+        return cls(find_heavy_keys(facts, keys, row_cost), tasks)
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns on which dealt and copied rows meet."""
+        return [*self.heavy.keys, SALT, TASK]
+
+    def deal(self, facts: DataFrame, *spread_by: str) -> DataFrame:
+        """Send each row to one piece of its key, by a hash of ``spread_by``."""
+        return self._send(facts, F.pmod(F.hash(*spread_by), self.heavy.pieces()))
+
+    def copy(self, lookup: DataFrame) -> DataFrame:
+        """Send each row to every piece of its key."""
+        return self._send(lookup, F.explode(F.sequence(F.lit(0), self.heavy.pieces() - 1)))
+
+    def _send(self, rows: DataFrame, salt: Column) -> DataFrame:
+        task = (F.pmod(F.hash(*self.heavy.keys), F.lit(self.tasks)) + F.col(SALT)) % self.tasks
+        return rows.withColumn(SALT, salt).withColumn(TASK, task).repartitionById(self.tasks, TASK)
+
+
 def spread_scan(rows: DataFrame) -> DataFrame:
     """Deal a scan of few splits out to all cores, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

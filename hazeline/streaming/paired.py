@@ -8,57 +8,105 @@ from pyspark.sql import functions as F
 from hazeline.functions.weather import is_valid
 from hazeline.operators.clean import mask_sentinels
 from hazeline.operators.moments import merge_sums, pair_sums, pearson, side_sums, stacked_sums
+from hazeline.operators.skew import Dealer
 from hazeline.schema import MEASURES
 from hazeline.session import concurrently
 from hazeline.sources.store import Change
-from hazeline.streaming.arrivals import (
-    EVENT_TIME,
-    MAX_DISORDER,
-    STATE_PERIOD,
-    on_time,
-    state_part,
-    watermarked,
-)
-from hazeline.streaming.job import RESULT, AppendingJob, StoringJob
+from hazeline.streaming.arrivals import MAX_DISORDER, STATE_PERIOD, on_time, state_part
+from hazeline.streaming.job import RESULT, StoringJob
 from hazeline.workspace import scratch_folder, write_table
 
 
-class LiveJoin(AppendingJob):
+class PairingJob(StoringJob):
+    """A job on both feeds as one stream, in which the reports are the rows without an ``aqi``.
+
+    What may still find a partner waits in the tables ``WEATHER`` and ``AIR``. A batch reads and
+    rewrites only the parts of them that hold its own times. A part is dropped once both feeds have
+    moved so far past it that nothing more can arrive for it.
+    """
+
+    WEATHER: str
+    AIR: str
+    INSTANT = ("cityname", "ts")
+
+    def _advance(self, change: Change, rows: DataFrame) -> tuple[dict[str, list[int]], float]:
+        """Record how far each feed has come; give the parts it touches, and the first open one."""
+        feed = F.when(F.isnull("aqi"), self.WEATHER).otherwise(self.AIR)
+        touched = {self.WEATHER: [], self.AIR: []}
+        newest = change.progress.setdefault("newest_parts", {})
+        for name, part in rows.select(feed, state_part(F.col("ts"))).distinct().collect():
+            touched[name].append(part)
+            newest[name] = max(part, newest.get(name, part))
+        slowest = min(newest.get(name, -math.inf) for name in touched)
+        return touched, slowest - MAX_DISORDER // STATE_PERIOD
+
+    def _keep_open(self, change: Change, feed: str, rows: DataFrame, first_open: float) -> None:
+        """Drop a feed's closed parts, and replace the open ones that occur in ``rows``."""
+        part = state_part(F.col("ts"))
+        change.drop_parts(feed, [old for old in change.parts(feed) if old < first_open])
+        change.replace_parts(feed, rows.where(part >= first_open), part)
+
+
+class LiveJoin(PairingJob):
     """Pair each report with the valid readings of its city and instant, whichever comes first.
 
-    A live batch holds few instants, and Spark never splits a key of a stateful join. So a city's
-    reports are dealt to ``SALTS`` keys, each with a copy of its readings. A job has to keep that
-    number for as long as its folder.
+    Only rows that can still find a partner after their batch become state, so a long backlog costs
+    about as much as a batch join. Spark's join of two streams would hold all of it in memory.
     """
 
     COLUMNS = (
         "obs_id BIGINT, reading_id BIGINT, cityname STRING, ts BIGINT, aqi INT, "
         "temp INT, dewpt INT, visby INT, windspd INT, cloudhigh INT, winddir INT"
     )
-    SALTS = 8
+    WEATHER, AIR = "open_reports", "open_readings"
+    # A live batch holds few instants, so one is split long before it would fill a task.
+    REPORT_COST = 1000
 
     def transform(self, reports: DataFrame, readings: DataFrame) -> DataFrame:
-        weather = watermarked(mask_sentinels(reports, MEASURES))
-        aqi = watermarked(readings.where(is_valid("aqi")))
-        own_salt = F.pmod(F.hash("obs_id"), F.lit(self.SALTS)).alias("salt")
-        every_salt = F.explode(F.lit(list(range(self.SALTS)))).alias("salt")
-        dealt = weather.select("cityname", EVENT_TIME, own_salt, "obs_id", *MEASURES)
-        copied = aqi.select("cityname", EVENT_TIME, every_salt, "reading_id", "ts", "aqi")
-        return dealt.join(copied, ["cityname", EVENT_TIME, "salt"]).drop(EVENT_TIME, "salt")
+        weather = on_time(reports).select(*self.INSTANT, "obs_id", *MEASURES)
+        aqi = on_time(readings.where(is_valid("aqi"))).select(*self.INSTANT, "reading_id", "aqi")
+        return mask_sentinels(weather, MEASURES).unionByName(aqi, allowMissingColumns=True)
 
+    def apply(self, change: Change, batch: DataFrame, batch_id: int) -> None:
+        with scratch_folder(self.spark, "batch") as scratch:
+            rows = write_table(batch, f"{scratch.path}/rows")
+            touched, first_open = self._advance(change, rows)
+            weather = rows.where("aqi IS NULL").drop("reading_id", "aqi")
+            air = rows.where("aqi IS NOT NULL").drop("obs_id", *MEASURES)
 
-class RunningCorrelation(StoringJob):
+            # New pairs are new reports with all readings, and earlier reports with new readings.
+            gained = self._pairs(weather, change.stored_and(self.AIR, air, touched[self.WEATHER]))
+            if change.has(self.WEATHER):
+                earlier = change.read(self.WEATHER, touched[self.AIR])
+                awaited = air.where(state_part(F.col("ts")).isin(change.parts(self.WEATHER)))
+                gained = gained.unionByName(self._pairs(earlier, awaited))
+
+            def keep(feed: str, new: DataFrame) -> None:
+                waiting = change.stored_and(feed, new, touched[feed])
+                self._keep_open(change, feed, waiting, first_open)
+
+            concurrently(
+                self.spark,
+                lambda: change.append(RESULT, gained),
+                lambda: keep(self.WEATHER, weather),
+                lambda: keep(self.AIR, air),
+            )
+
+    def _pairs(self, weather: DataFrame, air: DataFrame) -> DataFrame:
+        dealer = Dealer.of(weather, self.INSTANT, self.REPORT_COST)
+        joined = dealer.deal(weather, "obs_id").join(dealer.copy(air).hint("merge"), dealer.keys)
+        return joined.select(*weather.columns, "reading_id", "aqi")
+
+
+class RunningCorrelation(PairingJob):
     """Each city's correlation of every measure with AQI, over all pairs since the feeds began.
 
     A pair whose measure is missing is skipped for that measure only. The state is each city's sums
-    over its pairs, and each feed's sums per instant; no rows are kept and no pairs formed. A batch
-    reads and rewrites only the parts of the state that hold its own times. A part is dropped once
-    both feeds have moved so far past it that nothing more can arrive for it.
+    over its pairs, and each feed's sums per instant; no rows are kept and no pairs formed.
     """
 
     COLUMNS = "cityname STRING, measure STRING, n BIGINT, cr DOUBLE"
     WEATHER, AIR, SUMS = "weather_sums", "aqi_sums", "pair_sums"
-    INSTANT = ("cityname", "ts")
     GROUPS = ("cityname", "measure")
 
     def transform(self, reports: DataFrame, readings: DataFrame) -> DataFrame:
@@ -81,10 +129,8 @@ class RunningCorrelation(StoringJob):
                 gained = gained.unionByName(pair_sums(earlier, air, ["cityname"], self.GROUPS))
 
             def keep(feed: str, sums: DataFrame, *keys: str) -> None:
-                part = state_part(F.col("ts"))
-                still_open = change.stored_and(feed, sums, touched[feed]).where(part >= first_open)
-                change.drop_parts(feed, [old for old in change.parts(feed) if old < first_open])
-                change.replace_parts(feed, merge_sums(still_open, keys), part)
+                waiting = merge_sums(change.stored_and(feed, sums, touched[feed]), keys)
+                self._keep_open(change, feed, waiting, first_open)
 
             concurrently(
                 self.spark,
@@ -93,17 +139,6 @@ class RunningCorrelation(StoringJob):
                 lambda: keep(self.AIR, air, *self.INSTANT),
             )
 
-    def _advance(self, change: Change, rows: DataFrame) -> tuple[dict[str, list[int]], float]:
-        """Record how far each feed has come; give the parts it touches, and the first open one."""
-        feed = F.when(F.isnull("aqi"), self.WEATHER).otherwise(self.AIR)
-        touched = {self.WEATHER: [], self.AIR: []}
-        newest = change.progress.setdefault("newest_parts", {})
-        for name, part in rows.select(feed, state_part(F.col("ts"))).distinct().collect():
-            touched[name].append(part)
-            newest[name] = max(part, newest.get(name, part))
-        slowest = min(newest.get(name, -math.inf) for name in touched)
-        return touched, slowest - MAX_DISORDER // STATE_PERIOD
-
     def _add_pairs(self, change: Change, gained: DataFrame) -> None:
         change.replace(self.SUMS, merge_sums(change.stored_and(self.SUMS, gained), self.GROUPS))
         correlations = pearson(change.read(self.SUMS), self.GROUPS, [("aqi", "value")])

@@ -191,3 +191,15 @@ def test_the_live_join_spreads_one_city_and_instant_over_tasks(spark, tmp_path):
     job.catch_up(*streams)
     per_task = [count for _, count in job.result().groupBy(F.input_file_name()).count().collect()]
     assert sum(per_task) == 400 and max(per_task) < 250
+
+
+def test_the_live_join_keeps_only_the_open_end_of_a_backlog(spark, tmp_path):
+    job = LiveJoin(spark, str(tmp_path))
+    reports, readings = hourly_feeds(spark, range(300))
+    first = job.transform(reports.where("obs_id != 280"), readings.where("reading_id != 290"))
+    job.apply_once(first, 0)
+    for table in (job.WEATHER, job.AIR):
+        assert job.store.snapshot().read(table).count() <= (2 * DAY + STATE_PERIOD) // HOUR
+    second = job.transform(reports.where("obs_id = 280"), readings.where("reading_id = 290"))
+    job.apply_once(second, 1)
+    assert rows_of(job.result(), "obs_id", "reading_id") == [(hour, hour) for hour in range(300)]
