@@ -5,10 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from hazeline.jobs.study import train_and_test
-from hazeline.models import linear, regimes, variants
+from hazeline.models import linear, regimes, selection, variants
 from hazeline.models.city_forests import grow_city_forests, predict_by_city
 from hazeline.models.examples import (
     hold_out_later_days,
@@ -352,3 +353,42 @@ def test_regimes_are_tight_clusters_of_standardised_weather(spark, sample_dir):
     assert list(centres.index) == [1, 2, 3, 4, 5, 6]
     assert (distances.idxmin() == days.regime.sort_index()).mean() >= 0.99
     assert distances.min().sum() < 0.35 * (points**2).to_numpy().sum()
+
+
+def noisy_examples(spark, count):
+    return spark.range(count).selectExpr(
+        "id AS obs_id",
+        "id AS ts",
+        "string(id % 2) AS cityname",
+        *[f"pmod(hash(id, '{name}'), 50) AS {name}" for name in FEATURES],
+        "double(pmod(hash(id), 300)) AS label",
+        "1D AS weight",
+    )
+
+
+@pytest.fixture
+def fits_at_once(monkeypatch):
+    """Make every fit count as large, and list how many are running whenever one starts."""
+    running, seen, fit = [], [], Estimator.fit
+
+    def watched(learner, rows):
+        running.append(learner)
+        seen.append(len(running))
+        model = fit(learner, rows)
+        running.remove(learner)
+        return model
+
+    monkeypatch.setattr("hazeline.models.examples.LARGE_FIT_PER_CORE", 0)
+    monkeypatch.setattr(Estimator, "fit", watched)
+    return seen
+
+
+def daily_pairs(spark):
+    rows = noisy_examples(spark, 28).withColumn("ts", F.col("ts") * DAY)
+    readings = rows.selectExpr("cityname", "ts", "int(label) AS aqi")
+    return Pairs(rows.drop("label", "weight"), readings)
+
+
+def test_large_folds_are_fitted_one_at_a_time(spark, fits_at_once):
+    assert selection.tune_forest(daily_pairs(spark), [2], [2]).count() == 1
+    assert fits_at_once == [1, 1, 1]
