@@ -1,85 +1,120 @@
-"""A random forest for every city, with all trees of all cities grown together, level by level.
+"""A random forest for every city, grown level by level from histograms of its examples.
 
-This follows PLANET (Panda and others, 2009). Each level is one aggregation of the examples by city,
-tree, node, feature and bin, so the number of jobs doesn't depend on the number of cities, and a
-large city is spread over tasks like any heavy key.
+This follows PLANET (Panda and others, 2009). Cities are cut into pieces of bounded size, and a task
+counts a piece by tree, node, feature and bin. Each level is one aggregation of those counts, so the
+number of jobs doesn't depend on the number of cities, and a large city is spread over tasks. The
+counts of a city in one piece are complete as they are, so its levels need no shuffle between them.
 
 Random draws are hashes and sums are whole numbers. A city's forest therefore depends on its own
-examples alone, and not on the partitioning or on the other cities.
+examples alone, and not on the pieces, the partitioning or the other cities.
 """
 
 import math
-from itertools import accumulate, combinations
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.models.forest import ForestSettings
 from hazeline.operators.ranks import with_cumulative_counts
-from hazeline.operators.skew import SALT, HeavyKeys, find_heavy_keys, salted_join, with_salt
+from hazeline.operators.skew import min_piece_rows
 from hazeline.schema import FEATURES
-from hazeline.session import parallelism
+from hazeline.tasks.trees import (
+    HISTOGRAM_COLUMNS,
+    LEAF,
+    TREE_COLUMNS,
+    VOTE_UNIT,
+    count_level,
+    grow_levels,
+    split_level,
+    vote,
+)
 from hazeline.workspace import materialize, scratch_folder, write_table
 
 CITY = "cityname"
-TREE = (CITY, "tree")
-
-# A tree is an array of nodes, level after level. A row whose ``feature`` exceeds ``edge`` goes on
-# to node ``child + 1`` and any other to ``child``; ``high`` and ``low`` are the mean labels of the
-# two sides. A leaf has no child and an infinite edge.
-NODES_TYPE = "array<struct<feature: int, edge: double, low: double, high: double, child: int>>"
+PIECE = (CITY, "piece")
 
 FEATURE_SUBSETS = [list(some) for some in combinations(range(len(FEATURES)), len(FEATURES) // 3)]
-POISSON_QUANTILES = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
-# The trees' votes are added up as whole multiples of this.
-VOTE_UNIT = 2.0**-24
+# A row meets every tree of its city, so the work is far more than the bytes suggest.
+ROWS_PER_TASK = 100_000
 
 
 def grow_city_forests(examples: DataFrame, settings: ForestSettings) -> DataFrame:
-    """A stored table of ``cityname``, ``tree`` and ``nodes``, from stored weighted examples.
+    """A stored table of ``TREE_COLUMNS``, from stored weighted examples.
 
     Each tree learns from a bootstrap of the reports and tries a third of the features per node.
     """
-    heavy = find_heavy_keys(examples, [CITY], row_cost=settings.trees)
-    trees = examples.select(CITY).distinct()
-    trees = trees.withColumn("tree", F.explode(F.lit(list(range(settings.trees)))))
-    trees = trees.withColumn("nodes", F.array().cast(NODES_TYPE))
+    total = F.rint(F.col("label") * F.col("weight")).alias("total")
+    rows = examples.select("obs_id", CITY, *FEATURES, F.col("weight").cast("double"), total)
     with scratch_folder(examples.sparkSession, "forests") as scratch:
-        binned = write_table(_binned(examples, settings.bins, heavy), f"{scratch.path}/examples")
-        for level in range(settings.depth):
-            placed = _descend(_meet_trees(binned, trees, heavy), level)
-            grown = _best_splits(_histograms(placed, settings.seed))
-            nodes = F.concat("nodes", F.coalesce("grown", F.array())).alias("nodes")
-            trees = trees.join(grown, list(TREE), "left").select(*TREE, nodes)
-            trees = write_table(trees, f"{scratch.path}/level-{level}")
-        return materialize(trees, "forests")
+        cities = _sizes(examples).join(_edges(examples, settings.bins), CITY)
+        cities = write_table(cities, f"{scratch.path}/cities")
+        whole, cut = cities.where("pieces = 1"), cities.where("pieces > 1")
+        rows = _with_pieces(rows, cities)
+        dealt, roots = _meet(rows.where("pieces = 1"), _roots(whole, settings), _tasks(whole))
+        grow = partial(grow_levels, FEATURE_SUBSETS, settings.depth)
+        drawn = _with_chances(dealt, settings), _with_subsets(roots, settings)
+        forests = _apply(grow, *drawn, PIECE, TREE_COLUMNS)
+        if not cut.isEmpty():
+            rows = write_table(rows.where("pieces > 1"), f"{scratch.path}/examples")
+            forests = forests.unionByName(_grow_across_pieces(rows, cut, settings, scratch.path))
+        return materialize(forests, "forests")
 
 
 def predict_by_city(reports: DataFrame, trees: DataFrame, settings: ForestSettings) -> DataFrame:
     """``obs_id, cityname, ts`` and the ``prediction`` for each report whose city has a forest."""
-    heavy = find_heavy_keys(reports, [CITY], row_cost=settings.trees)
-    rows = reports.select("obs_id", CITY, "ts", F.array(*FEATURES).alias("values"))
-    node = F.get("nodes", "node")
-    vote = F.when(_goes_high(node), node["high"]).otherwise(node["low"])
+    cities = materialize(_sizes(reports), "cities")
+    rows = _with_pieces(reports.select("obs_id", CITY, "ts", *FEATURES), cities)
+    voters = _with_pieces(trees.where(F.col("tree") < settings.trees), cities)
+    dealt, copied = _meet(rows, voters, _tasks(cities))
+    dealt = dealt.select("obs_id", *PIECE, "ts", _values())
+    scored = dealt.selectExpr("* EXCEPT (values)", "0D AS votes", "0L AS voters")
     return (
-        _descend(_meet_trees(rows, trees, heavy), settings.depth - 1)
+        _apply(vote, dealt, copied, PIECE, scored.schema.toNullable().toDDL())
         .groupBy("obs_id", CITY, "ts")
-        .agg((F.avg(F.rint(vote / VOTE_UNIT)) * VOTE_UNIT).alias("prediction"))
+        .agg((F.try_divide(F.sum("votes"), F.sum("voters")) * VOTE_UNIT).alias("prediction"))
     )
 
 
-def _binned(examples: DataFrame, bins: int, heavy: HeavyKeys) -> DataFrame:
-    """Raise each value to the upper edge of its bin; a city's bins are about equally full."""
+def _grow_across_pieces(
+    rows: DataFrame, cities: DataFrame, settings: ForestSettings, folder: str
+) -> DataFrame:
+    """Add up the histograms of each city's pieces and split its nodes, once for each level."""
+    count, split = (partial(step, FEATURE_SUBSETS) for step in (count_level, split_level))
+    trees, tasks = _roots(cities, settings), _tasks(cities)
+    for level in range(settings.depth):
+        dealt, copied = _meet(rows, trees, tasks)
+        drawn = _with_chances(dealt, settings), _with_subsets(copied, settings)
+        histograms = (
+            _apply(count, *drawn, PIECE, HISTOGRAM_COLUMNS)
+            .groupBy(CITY, "cell")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        )
+        grown = _apply(split, histograms, _with_subsets(trees, settings), [CITY], TREE_COLUMNS)
+        trees = write_table(grown.join(cities, CITY), f"{folder}/level-{level}")
+    return trees.select(CITY, "tree", "features", "numbers")
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    """Each city's ``n_rows``, and the number of ``pieces`` that they are cut into."""
+    pieces = F.ceil(F.count("*") / min_piece_rows(rows.sparkSession)).cast("int")
+    return rows.groupBy(CITY).agg(F.count("*").alias("n_rows"), pieces.alias("pieces"))
+
+
+def _edges(examples: DataFrame, bins: int) -> DataFrame:
+    """The rising upper ``edges`` of each feature's bins; a city's bins are about equally full."""
     histogram = (
         examples.select(CITY, "weight", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
         .groupBy(CITY, "feature", "value")
         .agg(F.sum("weight").alias("n"))
     )
     edge_lists = [
-        F.collect_list(F.when(F.col("feature") == feature, F.col("edge")))
+        F.sort_array(F.collect_list(F.when(F.col("feature") == feature, F.col("edge"))))
         for feature in range(len(FEATURES))
     ]
-    edges = (
+    return (
         with_cumulative_counts(histogram, [CITY, "feature"])
         .groupBy(CITY, "feature", F.expr(f"floor({bins} * (reached - n / 2) / n_all)"))
         .agg(F.max("value").alias("edge"))
@@ -87,84 +122,69 @@ def _binned(examples: DataFrame, bins: int, heavy: HeavyKeys) -> DataFrame:
         .agg(F.array(*edge_lists).alias("edges"))
     )
 
-    def raised(value: Column, own_edges: Column) -> Column:
-        return F.array_min(F.filter(own_edges, lambda edge: edge >= value))
 
-    return salted_join(examples, edges, heavy, "obs_id").select(
-        "obs_id",
-        CITY,
-        F.zip_with(F.array(*FEATURES), "edges", raised).alias("values"),
-        "weight",
-        F.rint(F.col("label") * F.col("weight")).alias("total"),
+def _roots(cities: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Each city with each of its trees, as a single leaf that has no mean yet."""
+    return cities.select(
+        "*",
+        F.explode(F.lit(list(range(settings.trees)))).alias("tree"),
+        F.lit([LEAF]).cast("array<tinyint>").alias("features"),
+        F.lit([math.nan]).alias("numbers"),
     )
 
 
-def _meet_trees(rows: DataFrame, trees: DataFrame, heavy: HeavyKeys) -> DataFrame:
-    """Each row with every tree of its city. The work is far more than the bytes suggest."""
-    dealt, copied = (
-        side.repartition(parallelism(rows.sparkSession), CITY, SALT)
-        for side in with_salt(rows, trees, heavy, "obs_id")
-    )
-    return dealt.join(copied.hint("merge"), [CITY, SALT])
+def _with_pieces(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """Add the city's ``pieces``. Only the cities that are cut are looked up, and they are few."""
+    cut = F.broadcast(cities.where("pieces > 1").select(CITY, "pieces"))
+    return rows.where(F.col(CITY).isNotNull()).join(cut, CITY, "left").fillna({"pieces": 1})
 
 
-def _descend(rows: DataFrame, levels: int) -> DataFrame:
-    """Add the ``node`` that each row reaches in so many steps from the root, or else its leaf."""
-    rows = rows.withColumn("node", F.lit(0))
-    node = F.get("nodes", "node")
-    step = F.coalesce(node["child"] + _goes_high(node).cast("int"), "node")
-    for _ in range(levels):
-        rows = rows.withColumn("node", step)
-    return rows
+def _tasks(cities: DataFrame) -> int:
+    """Twice the tasks that the cities would fill, because a hash deals pieces out unevenly."""
+    n_rows, pieces = cities.agg(F.sum("n_rows"), F.sum("pieces")).first()
+    cores = cities.sparkSession.sparkContext.defaultParallelism
+    return 2 * min(pieces, max(cores, math.ceil(n_rows / ROWS_PER_TASK))) if pieces else 1
 
 
-def _goes_high(node: Column) -> Column:
-    return F.get("values", node["feature"]) > node["edge"]
+def _meet(rows: DataFrame, trees: DataFrame, tasks: int) -> list[DataFrame]:
+    """Send each piece and a copy of its city's trees to one task.
 
+    They are sorted here, while they are narrow; their random draws are added afterwards.
+    """
+    dealt = rows.withColumn("piece", F.pmod(F.hash("obs_id"), "pieces"))
+    copied = trees.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    sides = (side.repartition(tasks, *PIECE) for side in (dealt, copied))
+    return [side.sortWithinPartitions(*PIECE) for side in sides]
 
-def _histograms(placed: DataFrame, seed: int) -> DataFrame:
-    """The pairs ``n`` and their ``total`` label in each bin of the features that new nodes try."""
-    chance = F.xxhash64(F.lit(seed), "obs_id", "tree") / 2.0**64 + 0.5
-    draws = sum((chance > quantile).cast("int") for quantile in POISSON_QUANTILES)
-    subset = F.pmod(F.hash(F.lit(seed), *TREE, "node"), F.lit(len(FEATURE_SUBSETS)))
-    tried = F.when(F.col("node") >= F.size("nodes"), F.get(F.lit(FEATURE_SUBSETS), subset))
-    return (
-        placed.withColumn("draws", draws)
-        .where(chance > POISSON_QUANTILES[0])
-        .withColumn("feature", F.explode(tried))
-        .groupBy(*TREE, "node", "feature", F.get("values", "feature").alias("edge"))
-        .agg(F.expr("sum(draws * weight) AS n"), F.expr("sum(draws * total) AS total"))
-    )
 
+def _values() -> Column:
+    return F.array(*FEATURES).cast("array<double>").alias("values")
 
-def _best_splits(histograms: DataFrame) -> DataFrame:
-    """Each tree's new nodes as the array ``grown``, split where that removes the most variance."""
-    bins = Window.partitionBy(*TREE, "node", "feature")
-    sums = {f"{name}_low": F.sum(name).over(bins.orderBy("edge")) for name in ("n", "total")}
-    sums |= {f"{name}_all": F.sum(name).over(bins) for name in ("n", "total")}
-    candidates = (
-        histograms.repartition(*TREE)
-        .withColumns(sums)
-        .selectExpr(
-            *TREE,
-            "node",
-            "feature",
-            "if(n_low < n_all, edge, double('inf')) AS edge",
-            "total_low / n_low AS low",
-            "try_divide(total_all - total_low, n_all - n_low) AS high",
-            "coalesce(n_low * (n_all - n_low) * (high - low) * (high - low), 0) AS gain",
-        )
-    )
-    # Where nothing is gained, the infinite edge wins and makes the node a leaf.
-    best = F.max(F.struct("gain", "edge", "feature", "low", "high")).alias("best")
-    tree, is_split = Window.partitionBy(*TREE), F.col("gain") > 0
-    child = F.max("node").over(tree) + 2 * F.count_if(is_split).over(tree.orderBy("node")) - 1
-    node = F.struct("node", F.struct("feature", "edge", "low", "high", "child").alias("fields"))
-    return (
-        candidates.groupBy(*TREE, "node")
-        .agg(best)
-        .select(*TREE, "node", "best.*")
-        .withColumn("child", F.when(is_split, child.cast("int")))
-        .groupBy(*TREE)
-        .agg(F.sort_array(F.collect_list(node))["fields"].alias("grown"))
-    )
+
+def _with_chances(examples: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Give each example a number from 0 to 1 per tree, which decides how often it is drawn."""
+    chances = [
+        F.xxhash64(F.lit(settings.seed), "obs_id", F.lit(tree)) / 2.0**64 + 0.5
+        for tree in range(settings.trees)
+    ]
+    return examples.select(*PIECE, _values(), "weight", "total", F.array(*chances).alias("chances"))
+
+
+def _with_subsets(trees: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Draw one of ``FEATURE_SUBSETS`` for every node that a tree can come to split."""
+
+    def subset(node: Column) -> Column:
+        return F.pmod(F.hash(F.lit(settings.seed), CITY, "tree", node), F.lit(len(FEATURE_SUBSETS)))
+
+    most_nodes = F.least(F.lit(2**settings.depth), 2 * F.col("n_rows")).cast("int")
+    return trees.withColumn("subsets", F.transform(F.sequence(F.lit(0), most_nodes - 1), subset))
+
+
+def _apply(
+    step: Callable, rows: DataFrame, trees: DataFrame, keys: Sequence[str], columns: str
+) -> DataFrame:
+    """Call ``step`` with the rows and the trees of each key."""
+    # Both sides may stem from one table, and a cogroup can't tell their columns apart unrenamed.
+    renamed = trees.select(*[F.col(name).alias(name) for name in trees.columns])
+    groups = rows.groupBy(*keys).cogroup(renamed.groupBy(*keys))
+    return groups.applyInArrow(lambda own_rows, own_trees: step(own_rows, own_trees), columns)

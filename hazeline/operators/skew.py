@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.session import parallelism
@@ -53,6 +53,11 @@ class HeavyKeys:
         return F.when(self.holds_row(), of_heavy_key).otherwise(1)
 
 
+def min_piece_rows(spark: SparkSession) -> int:
+    """The most rows that a key may have and never be split."""
+    return int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS)))
+
+
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HeavyKeys:
     """Estimate the rows of the largest keys, and name those that exceed a fair piece.
 
@@ -63,7 +68,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) ->
     """
     spark = rows.sparkSession
     budget = min(PIECES_PER_TASK * parallelism(spark), MAX_PIECES)
-    smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(DEFAULT_MIN_PIECE_ROWS))) / row_cost
+    smallest = min_piece_rows(spark) / row_cost
     share = min(1.0, SAMPLES_PER_PIECE / smallest)
     estimates = (
         rows.select(*keys)

@@ -392,3 +392,25 @@ def daily_pairs(spark):
 def test_large_folds_are_fitted_one_at_a_time(spark, fits_at_once):
     assert selection.tune_forest(daily_pairs(spark), [2], [2]).count() == 1
     assert fits_at_once == [1, 1, 1]
+
+
+def test_deeper_trees_take_no_more_jobs_for_cities_in_one_piece(spark):
+    context = spark.sparkContext
+
+    def jobs(depth):
+        context.setLocalProperty("spark.jobGroup.id", f"depth {depth}")
+        try:
+            grow_city_forests(noisy_examples(spark, 400), replace(QUICK, depth=depth))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"depth {depth}"))
+
+    assert jobs(8) - jobs(1) < 7
+
+
+def test_only_cities_with_both_a_forest_and_reports_are_scored(spark):
+    examples = noisy_examples(spark, 60)
+    reports = examples.withColumn("cityname", F.expr("if(cityname = '0', '0', 'elsewhere')"))
+    scored = predict_by_city(reports, grow_city_forests(examples, QUICK), QUICK)
+    assert rows_of(scored.dropna(), "obs_id") == [(number,) for number in range(0, 60, 2)]
+    assert scored.count() == 30
