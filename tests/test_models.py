@@ -414,3 +414,8 @@ def test_only_cities_with_both_a_forest_and_reports_are_scored(spark):
     scored = predict_by_city(reports, grow_city_forests(examples, QUICK), QUICK)
     assert rows_of(scored.dropna(), "obs_id") == [(number,) for number in range(0, 60, 2)]
     assert scored.count() == 30
+
+
+def test_large_rivals_are_fitted_one_at_a_time(spark, fits_at_once):
+    assert selection.compare_regressors(hold_out_later_days(daily_pairs(spark)), QUICK).count() == 4
+    assert fits_at_once == [1, 1, 1, 1]
