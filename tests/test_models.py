@@ -419,3 +419,12 @@ def test_only_cities_with_both_a_forest_and_reports_are_scored(spark):
 def test_large_rivals_are_fitted_one_at_a_time(spark, fits_at_once):
     assert selection.compare_regressors(hold_out_later_days(daily_pairs(spark)), QUICK).count() == 4
     assert fits_at_once == [1, 1, 1, 1]
+
+
+def test_a_very_large_fit_remembers_no_nodes_and_grows_the_same_trees(spark, monkeypatch):
+    examples = noisy_examples(spark, 400)
+    usual = train_forest(examples, settings=QUICK)
+    monkeypatch.setattr("hazeline.models.examples.MAX_TRACKED_PER_CORE", 0)
+    lean = train_forest(examples, settings=QUICK)
+    assert usual.model.getCacheNodeIds() and not lean.model.getCacheNodeIds()
+    assert rows_of(lean.predict(examples)) == rows_of(usual.predict(examples))
