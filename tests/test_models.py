@@ -15,6 +15,7 @@ from hazeline.models.examples import (
     hold_out_later_days,
     mean_squared_error,
     split_train_test,
+    training_set,
     weighted_examples,
 )
 from hazeline.models.forest import Forest, ForestSettings, train_forest
@@ -428,3 +429,9 @@ def test_a_very_large_fit_remembers_no_nodes_and_grows_the_same_trees(spark, mon
     lean = train_forest(examples, settings=QUICK)
     assert usual.model.getCacheNodeIds() and not lean.model.getCacheNodeIds()
     assert rows_of(lean.predict(examples)) == rows_of(usual.predict(examples))
+
+
+def test_no_training_task_gets_over_half_a_million_examples(spark):
+    count = 510_000 * spark.sparkContext.defaultParallelism
+    rows = training_set(spark.range(count).selectExpr("1 AS temp", "1D AS label"), ["temp"]).rows
+    assert count / rows.rdd.getNumPartitions() <= 500_000
