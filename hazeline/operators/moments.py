@@ -66,24 +66,41 @@ def pair_sums(
 
     With ``offsets`` the join is a lagged one, and ``groups`` may name ``offset_hours``.
     """
-    left, right = _sum_names(weather), _sum_names(aqi)
+    n_weather = "_n_weather" if keys else "cast(_n_weather AS DECIMAL(19, 0))"
+    sums = _pair_totals(_sum_names(weather), _sum_names(aqi), n_weather)
     weather = weather.withColumnRenamed("n", "_n_weather").drop("weight")
+    return _aggregate(join_sums(weather, aqi, keys, offsets), groups, sums)
+
+
+def join_sums(
+    weather: DataFrame, aqi: DataFrame, keys: Sequence[str], offsets: Iterable[int] | None = None
+) -> DataFrame:
+    """Give each weather row the ``side_sums`` of the readings that it meets, per offset if any."""
     aqi = aqi.withColumnRenamed("n", "_n_aqi").drop("weight")
-    n_weather = "_n_weather" if keys else "cast(_n_weather AS DECIMAL(19, 0))"
-    sums = {"n": f"sum({n_weather} * _n_aqi)", "weight": "sum(double(_n_weather) * _n_aqi)"}
-    for names, partners in ((left, "_n_aqi"), (right, "_n_weather")):
-        for name in names:
-            merge = _merge_function(name)
-            if merge == "sum":
-                sums[name] = f"sum(`{name}` * {partners})"
-            else:
-                sums[name] = f"{merge}(if({partners} > 0, `{name}`, NULL))"
-    for x in _summed_columns(left):
-        for y in _summed_columns(right):
-            sums[_dot(x, y)] = f"sum(`{x}__sum` * `{y}__sum`)"
     if offsets is None:
-        return _aggregate(join_on_time(weather, aqi, keys), groups, sums)
-    return _aggregate(join_lagged(weather, aqi, offsets, keys), groups, sums)
+        return join_on_time(weather, aqi, keys)
+    return join_lagged(weather, aqi, offsets, keys)
+
+
+def report_sums(
+    joined: DataFrame,
+    groups: Sequence[str],
+    columns: Sequence[str],
+    products: Iterable[ColumnPair] = (),
+    counted: str = "true",
+) -> DataFrame:
+    """``pair_sums`` from ``join_sums`` of single reports, whose ``columns`` are summed only now.
+
+    Sums are five times as wide as values, so this moves less where an instant has few reports.
+    A report that fails the SQL condition ``counted`` must have null ``columns``, and forms no pair.
+    """
+    terms = {_dot(x, y): f"double(`{x}`) * `{y}`" for x, y in products}
+    for name in columns:
+        terms |= {f"{name}__{part}": sql for part, sql in _column_terms(joined, name).items()}
+    sums = _pair_totals(list(terms), _sum_names(joined.drop(*columns)), "_n_weather")
+    terms["_n_weather"] = f"bigint({counted})"
+    rows = joined.withColumns({name: F.expr(sql) for name, sql in terms.items()})
+    return _aggregate(rows, groups, sums)
 
 
 def merge_sums(sums: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -175,7 +192,27 @@ def _count_sums(column: str | None) -> dict[str, str]:
     return {"n": count, "weight": f"double({count})"}
 
 
+def _pair_totals(left: Sequence[str], right: Sequence[str], n_weather: str) -> dict[str, str]:
+    sums = {"n": f"sum({n_weather} * _n_aqi)", "weight": "sum(double(_n_weather) * _n_aqi)"}
+    for names, partners in ((left, "_n_aqi"), (right, "_n_weather")):
+        for name in names:
+            merge = _merge_function(name)
+            if merge == "sum":
+                sums[name] = f"sum(`{name}` * {partners})"
+            else:
+                sums[name] = f"{merge}(if({partners} > 0, `{name}`, NULL))"
+    for x in _summed_columns(left):
+        for y in _summed_columns(right):
+            sums[_dot(x, y)] = f"sum(`{x}__sum` * `{y}__sum`)"
+    return sums
+
+
 def _column_sums(rows: DataFrame, column: str) -> dict[str, str]:
+    terms = _column_terms(rows, column)
+    return {part: f"{_merge_function(part)}({sql})" for part, sql in terms.items()}
+
+
+def _column_terms(rows: DataFrame, column: str) -> dict[str, str]:
     value = f"`{column}`"
     if dict(rows.dtypes)[column] == "int":
         square = f"(bigint({value}) * {value})"
@@ -183,11 +220,11 @@ def _column_sums(rows: DataFrame, column: str) -> dict[str, str]:
     else:
         high, low = "0", f"double({value}) * {value}"
     return {
-        "sum": f"sum(double({value}))",
-        "high": f"sum(double({high}))",
-        "low": f"sum(double({low}))",
-        "min": f"min({value})",
-        "max": f"max({value})",
+        "sum": f"double({value})",
+        "high": f"double({high})",
+        "low": f"double({low})",
+        "min": value,
+        "max": value,
     }
 
 

@@ -7,7 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.operators.align import join_lagged, join_on_time
-from hazeline.operators.moments import ColumnPair, pair_sums, pairwise_pearson, pearson, side_sums
+from hazeline.operators.moments import (
+    ColumnPair,
+    join_sums,
+    pair_sums,
+    pairwise_pearson,
+    pearson,
+    report_sums,
+    side_sums,
+)
+from hazeline.operators.skew import Dealer
 
 
 @dataclass(frozen=True)
@@ -56,6 +65,17 @@ class Pairs:
         # Adaptive execution splits a crowded instant only if the join shuffles both sides itself.
         return self.join_reports(instants.hint("rebalance"))
 
+    def dealer(self) -> Dealer | None:
+        """What brings each key's rows together; None without keys of one type on both sides."""
+        weather, aqi = (side.select(*self.keys) for side in (self.weather, self.aqi))
+        return Dealer.of(weather, self.keys) if self.keys and weather.dtypes == aqi.dtypes else None
+
+    def dealt_reports(self, dealer: Dealer, columns: Sequence[str]) -> DataFrame:
+        """The reports' instant and ``columns``, dealt out. With ids, even an instant is split."""
+        spread_by = "obs_id" if "obs_id" in self.weather.columns else "ts"
+        needed = dict.fromkeys([*dealer.keys, "ts", *columns])
+        return dealer.deal(self.weather, spread_by).select(*needed)
+
     def sums(self, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """The sums of ``columns`` over the pairs in which none of them is null.
 
@@ -98,16 +118,28 @@ class Pairs:
         offsets: Iterable[int] | None = None,
         products: Sequence[ColumnPair] = (),
     ) -> DataFrame:
-        def summed(side: DataFrame, names: Sequence[str], groups: Sequence[str]) -> DataFrame:
-            within = [(x, y) for x, y in products if x in names and y in names]
-            return side_sums(side, list(dict.fromkeys([*self.instant, *groups])), names, within)
+        """The readings are summed per instant first, and on time alone the reports are too.
 
-        weather, aqi = (
-            summed(side, names, groups)
-            for (side, names), (_, groups) in zip(self._sides(columns), self._sides(by))
+        Within a key an instant has few reports, so they travel as they are. They meet their
+        readings in one task per key, which leaves few partial sums for each group.
+        """
+
+        def within(names: Sequence[str]) -> list[ColumnPair]:
+            return [(x, y) for x, y in products if x in names and y in names]
+
+        (_, measures), (_, of_aqi) = self._sides(columns)
+        weather_groups, aqi_groups = (
+            list(dict.fromkeys([*self.instant, *names])) for _, names in self._sides(by)
         )
+        aqi = side_sums(self.aqi, aqi_groups, of_aqi, within(of_aqi))
         groups = by if offsets is None else [*by, "offset_hours"]
-        return pair_sums(self._guarded(weather), aqi, self.keys, groups, offsets)
+        dealer = self.dealer()
+        if not dealer:
+            weather = side_sums(self.weather, weather_groups, measures, within(measures))
+            return pair_sums(self._guarded(weather), aqi, self.keys, groups, offsets)
+        reports = self.dealt_reports(dealer, [*weather_groups, *measures])
+        joined = join_sums(self._guarded(reports), dealer.copy(aqi), dealer.keys, offsets)
+        return report_sums(joined, groups, measures, within(measures))
 
     def _sides(self, columns: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
         """Both tables with their share of the columns; one that both have goes to the weather."""

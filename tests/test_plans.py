@@ -25,6 +25,17 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan):
+    """The names of the columns that each shuffle moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [set(re.findall(r"(\w[\w ]*)#\d+", columns)) for columns in inputs]
+
+
+def assert_reports_travel_narrow(plan):
+    timed = [columns for columns in shuffled_columns(plan) if columns & {"ts", "_first_ts"}]
+    assert timed and max(map(len, timed)) <= 12
+
+
 def test_all_six_fills_share_one_shuffle_and_one_sort(spark, sample_dir, plan_of):
     plan = plan_of(cleaning.fill_weather(spark, sample_dir))
     assert (steps(plan, "Exchange"), steps(plan, "Sort")) == (1, 1)
@@ -80,3 +91,9 @@ def test_new_deliveries_are_picked_by_the_scan(spark, sample_dir, plan_of, tmp_p
 def test_no_step_is_a_cross_join_a_single_task_or_python(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert not re.findall("Cartesian|NestedLoop|SinglePartition|Python", plan)
+
+
+def test_station_lags_move_narrow_reports_once_after_the_fill(spark, awkward_dir, plan_of):
+    plan = plan_of(correlation.best_lag_per_station(spark, awkward_dir))
+    assert_reports_travel_narrow(plan)
+    assert sum("temp" in columns for columns in shuffled_columns(plan)) == 2
