@@ -20,6 +20,7 @@ from hazeline.streaming.replay import replay, watch_parquet
 from hazeline.streaming.weather import ArrivalScreening, LiveFill, ReportScoring, WeatherIngest
 from tests.comparing import assert_same_table, rows_of, stated_result
 from tests.made_up import DAY, HOUR, clock
+from tests.measuring import recorded_stages
 
 
 def stopping_in_its_second_batch(job_class):
@@ -203,3 +204,12 @@ def test_the_live_join_keeps_only_the_open_end_of_a_backlog(spark, tmp_path):
     second = job.transform(reports.where("obs_id = 280"), readings.where("reading_id = 290"))
     job.apply_once(second, 1)
     assert rows_of(job.result(), "obs_id", "reading_id") == [(hour, hour) for hour in range(300)]
+
+
+def test_screening_shuffles_a_backlog_only_for_its_verdicts(spark, tmp_path):
+    job = ArrivalScreening(spark, str(tmp_path))
+    reports, _ = hourly_feeds(spark, range(2000))
+    with recorded_stages(spark) as stages:
+        job.apply_once(job.transform(reports), 0)
+    assert 2000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 2000
+    assert rows_of(job.store.snapshot().read(job.NEWEST), "obs_id") == [(1999,)]
