@@ -6,15 +6,16 @@ A histogram has its group's columns, ``value`` and the count ``n``.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.times import HOUR
-from hazeline.operators.align import join_lagged
 from hazeline.operators.moments import within_unit_range
 from hazeline.operators.pairs import Pairs
 from hazeline.operators.series import Series
+from hazeline.operators.skew import broadcast_if_few
 from hazeline.schema import MEASURES
 from hazeline.workspace import materialize
 
@@ -51,19 +52,24 @@ def rank_correlation(
     The pairs are never formed. A reading is ranked with the weight of the reports it meets; each
     report then takes along the summed ranks of its readings into the measure's histogram. The
     offsets travel as columns, so a report is repeated once per measure however many there are.
+    Those wide rows are made in the task that holds their key's reports, and are not shuffled.
     ``rho`` is null with fewer than two pairs or a constant side.
     """
     groups = [*by, "offset_hours"]
-    reports = pairs.weather.groupBy(*pairs.instant).agg(F.count("*").alias("n_reports"))
     readings = pairs.aqi.groupBy(*pairs.instant, "aqi").agg(F.count("*").alias("n_readings"))
-    matched = materialize(join_lagged(reports, readings, offsets, pairs.keys), "matched")
+    readings = materialize(readings, "readings")
+    if dealer := pairs.dealer():
+        placed = Pairs(pairs.dealt_reports(dealer, measures), dealer.copy(readings), dealer.keys)
+    else:
+        placed = Pairs(pairs.weather, readings, pairs.keys)
+    reports = placed.weather.groupBy(*placed.instant).agg(F.count("*").alias("n_reports"))
+    matched = replace(placed, weather=reports).lagged_rows(offsets)
     aqi_counts = matched.groupBy(*groups, "aqi").agg(F.expr("sum(n_reports * n_readings) AS n"))
-    aqi_ranks = with_centred_rank(aqi_counts, groups, "aqi").select(*groups, "aqi", "rank")
-    terms = {
-        "n": "n_readings",
-        "aqi_ranks": "n_readings * rank",
-        "aqi_squares": "n_readings * rank * rank",
-    }
+    aqi_ranks = materialize(with_centred_rank(aqi_counts, groups, "aqi").dropna(), "ranks")
+    aqi_squares = aqi_ranks.groupBy(*groups).agg(F.expr("sum(n * rank * rank) AS aqi_squares"))
+    ranks = aqi_ranks.select(*groups, "aqi", "rank")
+    ranks = dealer.copy(ranks) if dealer and {*pairs.keys} <= {*by} else broadcast_if_few(ranks)
+    terms = {"n": "n_readings", "aqi_ranks": "n_readings * rank"}
     offsets = sorted(set(offsets))
     totals = {
         f"`{name} at {offset}`": f"sum(if(offset_hours = {offset}, {term}, 0))"
@@ -71,8 +77,8 @@ def rank_correlation(
         for name, term in terms.items()
     }
     partners = (
-        matched.join(aqi_ranks, [*groups, "aqi"])
-        .groupBy(*pairs.keys, F.expr(f"ts - {HOUR}L * offset_hours AS ts"))
+        matched.join(ranks, ranks.drop("rank").columns)
+        .groupBy(*placed.keys, F.expr(f"ts - {HOUR}L * offset_hours AS ts"))
         .agg(*[F.expr(f"{total} AS {column}") for column, total in totals.items()])
     )
 
@@ -82,16 +88,19 @@ def rank_correlation(
 
     values = F.create_map(*[part for name in measures for part in (F.lit(name), name)])
     histogram = (
-        pairs.join_reports(partners.hint("rebalance"))
+        placed.join_reports(partners if dealer else partners.hint("rebalance"))
         .select("*", F.explode(values).alias("measure", "value"))
         .groupBy(*by, "measure", "value")
         .agg(F.array(*map(summed_at, offsets)).alias("offsets"))
         .select(*by, "measure", "value", F.inline("offsets"))
         .where("n > 0")
     )
-    rho = F.expr("try_divide(sum(rank * aqi_ranks), sqrt(sum(n * rank * rank) * sum(aqi_squares)))")
+    sums = ("sum(n) AS n", "sum(rank * aqi_ranks) AS products", "sum(n * rank * rank) AS squares")
+    rho = F.expr("try_divide(products, sqrt(squares * aqi_squares))")
     return (
         with_centred_rank(histogram, [*groups, "measure"])
         .groupBy(*groups, "measure")
-        .agg(F.sum("n").alias("n"), within_unit_range(rho).alias("rho"))
+        .agg(*map(F.expr, sums))
+        .join(aqi_squares, groups)
+        .select(*groups, "measure", "n", within_unit_range(rho).alias("rho"))
     )

@@ -16,6 +16,7 @@ from hazeline.operators.correlate import (
 )
 from hazeline.operators.moments import pair_sums, pearson, side_sums
 from hazeline.operators.pairs import Pairs
+from hazeline.operators.ranks import rank_correlation
 from hazeline.operators.report import (
     correlation_report,
     narrow_counts,
@@ -25,6 +26,7 @@ from hazeline.operators.report import (
 from hazeline.plans import pairing
 from hazeline.session import small_table
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import recorded_stages
 
 HOUR = 3600
 
@@ -182,3 +184,12 @@ def test_absent_columns_are_rejected(answer):
         correlate_target(answer, "pm10")
     with pytest.raises(ValueError, match="no column 'dewpt'"):
         correlate_all(answer)
+
+
+def test_a_rank_sweep_shuffles_no_row_per_instant_and_offset(spark):
+    rows = spark.range(5000).selectExpr("'Alpha'", f"id * {HOUR}", "int(id % 5)")
+    pairs = Pairs(rows.toDF("cityname", "ts", "temp"), rows.toDF("cityname", "ts", "aqi"))
+    with recorded_stages(spark) as stages:
+        swept = rows_of(rank_correlation(pairs, range(0, 100, 5), ["temp"]), "n", "rho")
+    assert swept == [(n, pytest.approx(1)) for n in range(4905, 5001, 5)]
+    assert sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 8 * 5000
