@@ -213,3 +213,18 @@ def test_screening_shuffles_a_backlog_only_for_its_verdicts(spark, tmp_path):
         job.apply_once(job.transform(reports), 0)
     assert 2000 <= sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 2000
     assert rows_of(job.store.snapshot().read(job.NEWEST), "obs_id") == [(1999,)]
+
+
+class Idle(WeatherIngest):
+    """Consumes nothing, so that all the work of a replay is its staging."""
+
+    def catch_up(self, *feeds, **options):
+        pass
+
+
+def test_a_replay_stages_its_batches_without_holding_rows(spark, tmp_path):
+    reports, _ = hourly_feeds(spark, range(300))
+    with recorded_stages(spark) as stages:
+        replay(Idle(spark, str(tmp_path)), reports)
+    assert sum(stage.outputRecords() for stage in stages) == 300
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
