@@ -97,3 +97,7 @@ def test_station_lags_move_narrow_reports_once_after_the_fill(spark, awkward_dir
     plan = plan_of(correlation.best_lag_per_station(spark, awkward_dir))
     assert_reports_travel_narrow(plan)
     assert sum("temp" in columns for columns in shuffled_columns(plan)) == 2
+
+
+def test_city_lags_shuffle_no_sums_per_instant_of_the_weather(spark, awkward_dir, plan_of):
+    assert_reports_travel_narrow(plan_of(correlation.correlate_lags(spark, awkward_dir)))
