@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from hazeline.jobs.upsert import take_new_deliveries
+from hazeline.models import linear
+from hazeline.operators.correlate import correlate_columns
 from hazeline.plans import cities, cleaning, correlation, loading, pairing
-from hazeline.plans.inputs import readings
+from hazeline.plans.inputs import history_pairs, readings
 from hazeline.sources.store import Store
 
 
@@ -101,3 +103,17 @@ def test_station_lags_move_narrow_reports_once_after_the_fill(spark, awkward_dir
 
 def test_city_lags_shuffle_no_sums_per_instant_of_the_weather(spark, awkward_dir, plan_of):
     assert_reports_travel_narrow(plan_of(correlation.correlate_lags(spark, awkward_dir)))
+
+
+def test_forward_selection_multiplies_after_the_join(spark, awkward_dir, plan_of, monkeypatch):
+    plans = []
+
+    def explained(pairs, wanted):
+        matrix = correlate_columns(pairs, wanted)
+        plans.append(plan_of(matrix))
+        return matrix
+
+    monkeypatch.setattr(linear, "correlate_columns", explained)
+    linear.forward_select_measures(history_pairs(spark, awkward_dir))
+    (plan,) = plans
+    assert_reports_travel_narrow(plan)
