@@ -228,3 +228,12 @@ def test_a_replay_stages_its_batches_without_holding_rows(spark, tmp_path):
         replay(Idle(spark, str(tmp_path)), reports)
     assert sum(stage.outputRecords() for stage in stages) == 300
     assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+
+
+def test_a_replay_stages_raw_lines_compressed(spark, tmp_path):
+    rows = [(number, "dat.txt", f"{number}{',' * 1000}", clock(number)) for number in range(600)]
+    lines = small_table(spark, rows, SCHEMAS["weather_lines"])
+    with recorded_stages(spark) as stages:
+        replay(Idle(spark, str(tmp_path)), lines, as_text=True)
+    assert sum(stage.outputRecords() for stage in stages) == 600
+    assert sum(stage.outputBytes() for stage in stages) < 600 * 100
