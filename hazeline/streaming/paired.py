@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.weather import is_valid
 from hazeline.operators.clean import mask_sentinels
-from hazeline.operators.moments import merge_sums, pair_sums, pearson, side_sums, stacked_sums
+from hazeline.operators.moments import (
+    join_sums,
+    merge_sums,
+    pair_sums,
+    pearson,
+    report_sums,
+    side_sums,
+    stacked_sums,
+)
 from hazeline.operators.skew import Dealer
 from hazeline.schema import MEASURES
 from hazeline.session import concurrently
@@ -118,15 +126,18 @@ class RunningCorrelation(PairingJob):
         with scratch_folder(self.spark, "batch") as scratch:
             rows = write_table(batch, f"{scratch.path}/rows")
             touched, first_open = self._advance(change, rows)
-            weather = stacked_sums(rows.where("aqi IS NULL"), self.INSTANT, MEASURES)
+            reports = rows.where("aqi IS NULL").drop("aqi")
+            still_open = reports.where(state_part(F.col("ts")) >= first_open)
+            weather = stacked_sums(still_open, self.INSTANT, MEASURES)
             air = side_sums(rows.where("aqi IS NOT NULL"), self.INSTANT, ["aqi"])
 
             # New pairs are new reports with all readings, and earlier reports with new readings.
             all_air = change.stored_and(self.AIR, air, touched[self.WEATHER])
-            gained = pair_sums(weather, all_air, ["cityname"], self.GROUPS)
+            gained = self._report_sums(reports, all_air)
             if change.has(self.WEATHER):
                 earlier = change.read(self.WEATHER, touched[self.AIR])
-                gained = gained.unionByName(pair_sums(earlier, air, ["cityname"], self.GROUPS))
+                awaited = air.where(state_part(F.col("ts")).isin(change.parts(self.WEATHER)))
+                gained = gained.unionByName(pair_sums(earlier, awaited, ["cityname"], self.GROUPS))
 
             def keep(feed: str, sums: DataFrame, *keys: str) -> None:
                 waiting = merge_sums(change.stored_and(feed, sums, touched[feed]), keys)
@@ -139,6 +150,15 @@ class RunningCorrelation(PairingJob):
                 lambda: keep(self.AIR, air, *self.INSTANT),
             )
 
+    def _report_sums(self, reports: DataFrame, air: DataFrame) -> DataFrame:
+        """The sums over the pairs of single reports, which are taken apart only after the join."""
+        dealer = Dealer.of(reports, ["cityname"])
+        dealt = dealer.deal(reports, "ts", *MEASURES).hint("merge")
+        values = F.create_map(*[part for name in MEASURES for part in (F.lit(name), name)])
+        joined = join_sums(dealt, dealer.copy(air), dealer.keys)
+        stacked = joined.select("*", F.explode(values).alias("measure", "value"))
+        return report_sums(stacked, self.GROUPS, ["value"], counted="value IS NOT NULL")
+
     def _add_pairs(self, change: Change, gained: DataFrame) -> None:
         change.replace(self.SUMS, merge_sums(change.stored_and(self.SUMS, gained), self.GROUPS))
         correlations = pearson(change.read(self.SUMS), self.GROUPS, [("aqi", "value")])

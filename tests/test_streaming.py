@@ -237,3 +237,11 @@ def test_a_replay_stages_raw_lines_compressed(spark, tmp_path):
         replay(Idle(spark, str(tmp_path)), lines, as_text=True)
     assert sum(stage.outputRecords() for stage in stages) == 600
     assert sum(stage.outputBytes() for stage in stages) < 600 * 100
+
+
+def test_running_correlations_shuffle_no_row_per_instant_and_measure(spark, tmp_path):
+    job = RunningCorrelation(spark, str(tmp_path))
+    with recorded_stages(spark) as stages:
+        job.apply_once(job.transform(*hourly_feeds(spark, range(2000))), 0)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 5 * 2000
+    assert rows_of(job.result(), "n", "cr") == [(2000, pytest.approx(1))] * 6
