@@ -3,7 +3,7 @@
 import pytest
 
 from hazeline import session
-from hazeline.plans import live
+from hazeline.plans import learning, live
 from hazeline.session import changed_settings
 from tests.made_up import clock, reading_at, report_at, write_tables
 from tests.measuring import recorded_stages
@@ -67,3 +67,7 @@ def test_overlapping_blocks_keep_the_highest_demand_and_restore_the_session(spar
             block.__exit__(None, None, None)
             seen.append(spark.conf.get(PARTITIONS))
     assert seen == ["30", "20", "5", "5"]
+
+
+def test_held_out_instants_are_gathered_and_scored_in_small_tasks(rows_per_task):
+    assert rows_per_task(learning.mean_squared_error) <= ROWS / 2
