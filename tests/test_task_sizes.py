@@ -71,3 +71,7 @@ def test_overlapping_blocks_keep_the_highest_demand_and_restore_the_session(spar
 
 def test_held_out_instants_are_gathered_and_scored_in_small_tasks(rows_per_task):
     assert rows_per_task(learning.mean_squared_error) <= ROWS / 2
+
+
+def test_later_days_are_gathered_and_predicted_in_small_tasks(rows_per_task):
+    assert rows_per_task(learning.predict) <= ROWS / 2
