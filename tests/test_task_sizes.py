@@ -75,3 +75,7 @@ def test_held_out_instants_are_gathered_and_scored_in_small_tasks(rows_per_task)
 
 def test_later_days_are_gathered_and_predicted_in_small_tasks(rows_per_task):
     assert rows_per_task(learning.predict) <= ROWS / 2
+
+
+def test_strong_measures_are_chosen_and_scored_in_small_tasks(rows_per_task):
+    assert rows_per_task(learning.train_on_strong_measures) <= ROWS / 2
