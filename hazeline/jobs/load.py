@@ -9,6 +9,7 @@ from hazeline.functions.text import split_fields
 from hazeline.operators.fill import fill_gaps
 from hazeline.operators.report import format_records, warn_of_rows
 from hazeline.operators.series import Series
+from hazeline.operators.skew import sized_shuffles
 from hazeline.operators.views import AQI_VIEW, WEATHER_VIEW
 from hazeline.schema import MEASURES
 from hazeline.session import concurrently
@@ -45,7 +46,8 @@ def load_feed(
         parsed = read_feed(read_lines(spark, paths).select("line"), layout, zone)
         stored = write_table(numbered(parsed), f"{scratch.path}/{layout.name}")
         filled = fill_gaps(feed_series(stored, layout), layout.values)
-        table = write_table(filled.select(*layout.columns), target)
+        with sized_shuffles(spark, stored.count()):
+            table = write_table(filled.select(*layout.columns), target)
     table.createOrReplaceTempView(name)
     return table
 

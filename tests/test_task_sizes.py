@@ -4,7 +4,9 @@ import pytest
 
 from hazeline import session
 from hazeline.plans import learning, live
+from hazeline.plans.inputs import study_views
 from hazeline.session import changed_settings
+from hazeline.sources.feeds import WEATHER_WITH_MOISTURE
 from tests.made_up import clock, reading_at, report_at, write_tables
 from tests.measuring import recorded_stages
 
@@ -79,3 +81,10 @@ def test_later_days_are_gathered_and_predicted_in_small_tasks(rows_per_task):
 
 def test_strong_measures_are_chosen_and_scored_in_small_tasks(rows_per_task):
     assert rows_per_task(learning.train_on_strong_measures) <= ROWS / 2
+
+
+def test_loaded_feeds_are_filled_in_small_tasks(rows_per_task):
+    def load(spark, data_dir):
+        return study_views(spark, data_dir, WEATHER_WITH_MOISTURE).weather.read()
+
+    assert rows_per_task(load) <= ROWS / 2
