@@ -115,7 +115,9 @@ def train_and_test(
     weather is unshifted, whatever SQL is shown.
     """
     forests = forests or {"prediction": FEATURES}
-    examples = split_train_test(labelled_pairs(views.pairs()).drop("remarks", "aqi"), seed=seed)
+    pairs = views.pairs()
+    with pairs.sized_shuffles():
+        examples = split_train_test(labelled_pairs(pairs).drop("remarks", "aqi"), seed=seed)
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
     settings = ForestSettings(seed=seed)
     fits = [partial(train_forest, train, features, settings) for features in forests.values()]

@@ -3,7 +3,7 @@
 import pytest
 
 from hazeline import session
-from hazeline.plans import learning, live
+from hazeline.plans import learning, live, studies
 from hazeline.plans.inputs import study_views
 from hazeline.session import changed_settings
 from hazeline.sources.feeds import WEATHER_WITH_MOISTURE
@@ -88,3 +88,7 @@ def test_loaded_feeds_are_filled_in_small_tasks(rows_per_task):
         return study_views(spark, data_dir, WEATHER_WITH_MOISTURE).weather.read()
 
     assert rows_per_task(load) <= ROWS / 2
+
+
+def test_a_studys_pairs_are_formed_in_small_tasks(rows_per_task):
+    assert rows_per_task(studies.train_and_test) <= ROWS / 2
