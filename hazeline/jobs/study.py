@@ -79,7 +79,8 @@ def sweep_offsets(
         correlations = correlate_lags(views.pairs(), offsets, measures, target=target)
     else:
         correlations = views.correlate_lags(query, start, end, step, target, measures)
-    stored = materialize(correlations, "correlations")
+    with views.pairs().sized_shuffles():
+        stored = materialize(correlations, "correlations")
     warn_of_empty_offsets(offsets, stored)
     return stored
 

@@ -92,3 +92,8 @@ def test_loaded_feeds_are_filled_in_small_tasks(rows_per_task):
 
 def test_a_studys_pairs_are_formed_in_small_tasks(rows_per_task):
     assert rows_per_task(studies.train_and_test) <= ROWS / 2
+
+
+@pytest.mark.parametrize("query", [studies.run_study, studies.study_humidity_precipitation])
+def test_a_studys_report_is_summed_in_small_tasks(rows_per_task, query):
+    assert rows_per_task(query) <= ROWS / 2
