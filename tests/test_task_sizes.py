@@ -97,3 +97,7 @@ def test_a_studys_pairs_are_formed_in_small_tasks(rows_per_task):
 @pytest.mark.parametrize("query", [studies.run_study, studies.study_humidity_precipitation])
 def test_a_studys_report_is_summed_in_small_tasks(rows_per_task, query):
     assert rows_per_task(query) <= ROWS / 2
+
+
+def test_lagged_examples_are_gathered_in_small_tasks(rows_per_task):
+    assert rows_per_task(learning.train_on_best_lags) <= ROWS / 2
