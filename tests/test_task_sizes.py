@@ -3,8 +3,9 @@
 import pytest
 
 from hazeline import session
+from hazeline.analysis.lags import city_lags
 from hazeline.plans import learning, live, studies
-from hazeline.plans.inputs import study_views
+from hazeline.plans.inputs import history_pairs, study_views
 from hazeline.session import changed_settings
 from hazeline.sources.feeds import WEATHER_WITH_MOISTURE
 from tests.made_up import clock, reading_at, report_at, write_tables
@@ -101,3 +102,10 @@ def test_a_studys_report_is_summed_in_small_tasks(rows_per_task, query):
 
 def test_lagged_examples_are_gathered_in_small_tasks(rows_per_task):
     assert rows_per_task(learning.train_on_best_lags) <= ROWS / 2
+
+
+def test_city_lags_fill_their_tables_in_small_tasks(rows_per_task):
+    def peaks(spark, data_dir):
+        return city_lags(history_pairs(spark, data_dir), range(3))
+
+    assert rows_per_task(peaks) <= ROWS / 2
