@@ -28,7 +28,9 @@ def forward_select_measures(pairs: Pairs, measures: Sequence[str] = FEATURES) ->
     decimals go by name. No rows if AQI never varies.
     """
     names = ["aqi", *sorted(measures)]
-    cells = correlate_columns(pairs, list(combinations_with_replacement(names, 2))).collect()
+    correlations = correlate_columns(pairs, list(combinations_with_replacement(names, 2)))
+    with pairs.sized_shuffles():
+        cells = correlations.collect()
     unexplained = np.zeros((len(names), len(names)))
     for cell in cells:
         x, y = names.index(cell.x), names.index(cell.y)

@@ -109,3 +109,7 @@ def test_city_lags_fill_their_tables_in_small_tasks(rows_per_task):
         return city_lags(history_pairs(spark, data_dir), range(3))
 
     assert rows_per_task(peaks) <= ROWS / 2
+
+
+def test_forward_selection_fills_its_tables_in_small_tasks(rows_per_task):
+    assert rows_per_task(learning.forward_select_measures) <= ROWS / 2
